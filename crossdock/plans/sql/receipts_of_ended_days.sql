@@ -1,0 +1,2 @@
+-- The headers of all days that have ended.
+SELECT * FROM receipts WHERE created_date < timezone('Europe/Oslo', now())::DATE
