@@ -37,6 +37,17 @@ def whole_units(amount: Column) -> Column:
     return F.greatest(F.ceil(amount).cast("long"), F.lit(0))
 
 
+def units_for(quantity: Column, pct: Column, rounding: Rounding = "truncate") -> Column:
+    """`whole_units` of `percentage_of`, by way of integer millionths wherever those fit 64 bits.
+
+    This runs once per receipt line and takes half as many operations on wide decimals, which are slow.
+    """
+    exact = quantity * (pct * 10_000).cast(DecimalType(18, 2))
+    millionths = (F.round(exact) if rounding == "half_up" else exact).try_cast("long")
+    units = F.call_function("div", F.try_add(millionths, F.lit(999_999)), F.lit(1_000_000))
+    return F.greatest(F.coalesce(units, F.ceil(percentage_of(quantity, pct, rounding)).cast("long")), F.lit(0))
+
+
 def round_up_to(units: Column, pack: Column) -> Column:
     """The smallest multiple of `pack` that holds `units`."""
     return units + F.pmod(-units, pack)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossdock.functions.quantities import MEASURE, percentage_of, reduce_scale
+from crossdock.functions.quantities import MEASURE, percentage_of, reduce_scale, units_for
 from crossdock.operators.joins import lookup
 from crossdock.rules import Rounding, ZeroOverride
 
@@ -44,5 +44,9 @@ def keep_positive_pct(rows: DataFrame) -> DataFrame:
 
 
 def allocate_quantity(rows: DataFrame, rounding: Rounding = "truncate") -> DataFrame:
-    """Add `allocated_qty`: `pct_used` percent of `received_qty`. There is no cap at 100 percent."""
-    return rows.withColumn("allocated_qty", percentage_of(F.col("received_qty"), F.col("pct_used"), rounding))
+    """Add `allocated_qty`, which is `pct_used` percent of `received_qty`, and the `allocated_units` that cover it.
+
+    There is no cap at 100 percent. An allocation that is not positive takes 0 units.
+    """
+    share = F.col("received_qty"), F.col("pct_used"), rounding
+    return rows.withColumns({"allocated_qty": percentage_of(*share), "allocated_units": units_for(*share)})

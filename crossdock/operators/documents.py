@@ -76,12 +76,12 @@ def request_parts(
     line = F.struct(
         line_num.alias("LineNum"),
         F.col("item_code").alias("ItemCode"),
-        F.col("quantity").cast("double").alias("Quantity"),
+        F.col("quantity").alias("Quantity"),
         F.col("from_warehouse").alias("FromWarehouseCode"),
         F.col("to_warehouse").alias("WarehouseCode"),
     )
     part = (document_no.cast("int").alias("document_no"), (line_num / part_lines).cast("int").alias("part_no"))
-    numbered = number_lines(plan.select(*keys, *LINE_KEY, "item_code", "quantity"), keys)
+    numbered = number_lines(plan.select(*keys, *LINE_KEY, "item_code", F.col("quantity").cast("double")), keys)
     return numbered.groupBy(*keys, *part).agg(F.sort_array(F.collect_list(line)).alias(LINES))
 
 

@@ -5,9 +5,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossdock.functions.quantities import QUANTITY, reduce_scale, round_up_to, takes_outer_pack, whole_units
+from crossdock.functions.quantities import reduce_scale, round_up_to, takes_outer_pack
 from crossdock.operators.joins import lookup
 from crossdock.rules import STANDARD_RULES, Rounding
+from crossdock.sources.sizes import broadcast_if_small
 
 
 def units_of_type(item_units: DataFrame, unit_type: str = STANDARD_RULES.unit_type) -> DataFrame:
@@ -45,7 +46,7 @@ def outer_pack_size() -> Column:
 
 def attach_pack_sizes(items: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add `inner_size` and `outer_size` to one row per item, null where the item has no such unit."""
-    return items.join(sizes, "item_code", "left")
+    return items.join(broadcast_if_small(sizes), "item_code", "left")
 
 
 def pack_of(size: Column, rounding: Rounding = "truncate") -> Column:
@@ -61,10 +62,8 @@ def default_pack_sizes(rows: DataFrame, rounding: Rounding = "truncate") -> Data
 
 
 def round_to_inner_pack(rows: DataFrame) -> DataFrame:
-    """Add `allocated_units`, the allocation in whole units, and `quantity`, those rounded up to inner packs."""
-    quantity = round_up_to(F.col("allocated_units"), F.col("inner_pack"))
-    with_units = rows.withColumn("allocated_units", whole_units(F.col("allocated_qty")))
-    return with_units.withColumn("quantity", quantity.cast(QUANTITY))
+    """Add `quantity`: the `allocated_units` rounded up to inner packs, as a whole number."""
+    return rows.withColumn("quantity", round_up_to(F.col("allocated_units"), F.col("inner_pack")))
 
 
 def promote_to_outer_pack(rows: DataFrame, threshold: Decimal = STANDARD_RULES.outer_threshold) -> DataFrame:
@@ -74,8 +73,7 @@ def promote_to_outer_pack(rows: DataFrame, threshold: Decimal = STANDARD_RULES.o
     """
     units, outer = F.col("allocated_units"), F.col("outer_pack")
     promoted = takes_outer_pack(units, F.col("inner_pack"), outer, threshold)
-    quantity = F.when(promoted, round_up_to(units, outer).cast(QUANTITY)).otherwise(F.col("quantity"))
-    return rows.withColumn("quantity", quantity)
+    return rows.withColumn("quantity", F.when(promoted, round_up_to(units, outer)).otherwise(F.col("quantity")))
 
 
 def keep_positive_quantity(rows: DataFrame, quantity: str = "quantity") -> DataFrame:

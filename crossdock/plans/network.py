@@ -6,14 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossdock.functions.quantities import (
-    MEASURE,
-    QUANTITY,
-    percentage_of,
-    round_to_packs,
-    sum_quantity,
-    whole_units,
-)
+from crossdock.functions.quantities import MEASURE, QUANTITY, round_to_packs, sum_quantity, units_for
 from crossdock.operators.joins import lookup
 from crossdock.operators.receipts import LINE_KEY
 from crossdock.operators.routes import ROUTE, distinct_routes
@@ -102,7 +95,7 @@ def _quantity_per_hop(rules: Rules) -> Column:
         return round_to_packs(units, F.col("inner_pack"), F.col("outer_pack"), rules.outer_threshold)
 
     def add_hop(quantities: Column, _: Column) -> Column:
-        allocated = percentage_of(F.element_at(quantities, -1).cast(MEASURE), F.col("pct_used"), rules.rounding)
-        return F.concat(quantities, F.transform(F.array(whole_units(allocated)), pack))
+        units = units_for(F.element_at(quantities, -1).cast(MEASURE), F.col("pct_used"), rules.rounding)
+        return F.concat(quantities, F.transform(F.array(units), pack))
 
-    return F.aggregate(F.array_repeat(F.lit(0), F.col("depth") - 1), F.array(F.col("quantity").cast("long")), add_hop)
+    return F.aggregate(F.array_repeat(F.lit(0), F.col("depth") - 1), F.array("quantity"), add_hop)

@@ -16,7 +16,7 @@ from crossdock.plans.network import cascade, reachable_warehouses
 from crossdock.plans.transfers import allocations, transfer_plan
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.scratch import scratch_folder
-from crossdock.sources.tables import read_tables
+from crossdock.sources.tables import PLAN_INPUTS, read_tables
 
 
 def plan_transfers(
@@ -66,7 +66,7 @@ def build_request_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_plan_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals per request of a plan that is stored load by load and then refreshed once more."""
-    tables, stored = read_tables(spark, data_dir, verify=True), StoredPlan(spark, scratch_folder(spark, "plan"))
+    tables, stored = read_tables(spark, data_dir, verify=PLAN_INPUTS), StoredPlan(spark, scratch_folder(spark, "plan"))
     stored.refresh(tables)
     stored.refresh(tables)
     return stored.request_totals()

@@ -1,3 +1,3 @@
 -- The routes along which each transferred line goes.
 -- uses: plan_rows
-SELECT receipt_id, line_no, from_warehouse, to_warehouse, quantity FROM plan_rows
+SELECT receipt_id, line_no, from_warehouse, to_warehouse, quantity::BIGINT AS quantity FROM plan_rows

@@ -131,7 +131,7 @@ def lines_in_final_packs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_with_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rounded lines that move something, at any warehouse."""
-    return packs.keep_positive_quantity(lines_in_final_packs(spark, data_dir), "allocated_qty")
+    return packs.keep_positive_quantity(lines_in_final_packs(spark, data_dir), "allocated_units")
 
 
 def lines_per_route(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from crossdock.operators.routes import SOURCE_DAY, attach_route
 from crossdock.plans.items import allocated_items, item_terms
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.schemas import DATE, INT, LONG, TEXT, schema_of
+from crossdock.sources.sizes import use_idle_cores
 from crossdock.sources.tables import Tables
 
 PLAN_SCHEMA = schema_of(
@@ -26,6 +27,9 @@ PLAN_SCHEMA = schema_of(
     pct_used=MEASURE,
 )
 
+# The columns of a receipt line that go by another name in the plan.
+PLAN_NAMES = {"quantity": "received_qty", "warehouse_code": "from_warehouse"}
+
 
 def source_lines(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     """What the plan starts from: each line at a routed warehouse, with its date and both percentages."""
@@ -46,12 +50,10 @@ def allocations(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
 
 def candidate_lines(tables: Tables, terms: DataFrame) -> DataFrame:
     """Positive lines at a warehouse with a route, joined to their header and to their row of `terms`."""
-    positive = keep_positive_quantity(tables.receipt_lines)
-    routed = lines_at(positive, tables.routes.select("from_warehouse"))
-    dated = join_receipt_lines(tables.receipts, routed, hot_in=tables.receipt_lines)
-    return join_items(dated, terms, hot_in=tables.receipt_lines).withColumnsRenamed(
-        {"quantity": "received_qty", "warehouse_code": "from_warehouse"}
-    )
+    lines = tables.receipt_lines
+    dated = join_receipt_lines(tables.receipts, keep_positive_quantity(lines), hot_in=lines)
+    routed = lines_at(use_idle_cores(dated, lines, "receipt_id"), tables.routes.select("from_warehouse"))
+    return join_items(routed, terms, hot_in=lines).withColumnsRenamed(PLAN_NAMES)
 
 
 def planned_lines(tables: Tables, rules: Rules = STANDARD_RULES, terms: DataFrame | None = None) -> DataFrame:
@@ -64,17 +66,17 @@ def planned_lines(tables: Tables, rules: Rules = STANDARD_RULES, terms: DataFram
     return (
         candidate_lines(tables, item_terms(tables, rules) if terms is None else terms)
         .transform(allocate_quantity, rules.rounding)
-        .transform(keep_positive_quantity, "allocated_qty")
+        .transform(keep_positive_quantity, "allocated_units")
         .transform(round_to_inner_pack)
         .transform(promote_to_outer_pack, rules.outer_threshold)
     )
 
 
 def routed_lines(tables: Tables, rules: Rules = STANDARD_RULES, terms: DataFrame | None = None) -> DataFrame:
-    """`planned_lines` once per route, with `received_qty` at the two places that a transfer states."""
+    """`planned_lines` once per route, with its quantities at the two decimal places that a transfer states."""
     received = reduce_scale(F.col("received_qty"), QUANTITY.scale, rules.rounding).cast(QUANTITY)
-    lines = planned_lines(tables, rules, terms).withColumn("received_qty", received)
-    return attach_route(lines, tables.routes, LINE_KEY)
+    stated = {"quantity": F.col("quantity").cast(QUANTITY), "received_qty": received}
+    return attach_route(planned_lines(tables, rules, terms).withColumns(stated), tables.routes, LINE_KEY)
 
 
 def transfer_plan(tables: Tables, rules: Rules = STANDARD_RULES, terms: DataFrame | None = None) -> DataFrame:

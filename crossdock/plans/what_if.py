@@ -10,10 +10,10 @@ from crossdock.functions.quantities import (
     MEASURE_TOTAL,
     QUANTITY,
     QUANTITY_TOTAL,
-    percentage_of,
     round_to_packs,
     sum_quantity,
     takes_outer_pack,
+    units_for,
     whole_units,
 )
 from crossdock.operators.documents import REQUEST_KEY
@@ -32,7 +32,7 @@ def excluding_zero_percent(tables: Tables) -> DataFrame:
     """Per route, the plan beside the `strict` one in which an item percentage of exactly 0 excludes the item."""
     excluded = F.col("item_pct").eqNullSafe(0).alias("excluded")
     per_item = planned_lines(tables).groupBy("from_warehouse", "item_code", excluded)
-    per_item = per_item.agg(F.count("*").alias("lines"), sum_quantity().alias("quantity"))
+    per_item = per_item.agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
     stays = ~F.col("excluded")
     per_source = per_item.groupBy("from_warehouse").agg(
         F.sum("lines").alias("line_count"),
@@ -51,7 +51,7 @@ def rounding_half_up(tables: Tables) -> DataFrame:
     )
 
     def units(rounding: Rounding) -> Column:
-        return whole_units(percentage_of(F.col("received_qty"), F.col("pct_used"), rounding))
+        return units_for(F.col("received_qty"), F.col("pct_used"), rounding)
 
     def packed(*units_inner_outer: str) -> Column:
         return round_to_packs(*map(F.col, units_inner_outer), STANDARD_RULES.outer_threshold).cast(QUANTITY)

@@ -11,15 +11,14 @@ from crossdock.operators.packs import keep_positive_quantity, promote_to_outer_p
 from crossdock.operators.receipts import LINE_KEY, join_items, join_receipt_lines
 from crossdock.operators.routes import SOURCE_DAY, attach_route_count, route_counts
 from crossdock.plans.items import item_terms, percentage_sources
+from crossdock.plans.transfers import PLAN_NAMES
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.tables import Tables
 
-_PLAN_NAMES = {"quantity": "received_qty", "warehouse_code": "from_warehouse"}
-
 
 def dispositions(tables: Tables) -> DataFrame:
     """For every line, `planned` or the first rule that drops it, and the number of routes that it goes along."""
-    source = tables.receipt_lines.withColumnsRenamed(_PLAN_NAMES)
+    source = tables.receipt_lines.withColumnsRenamed(PLAN_NAMES)
     lines = join_receipt_lines(tables.receipts, source, "left")
     lines = lookup(lines, route_counts(tables.routes), ["from_warehouse"], "left", spread=LINE_KEY)
     lines = allocate_quantity(join_items(lines, percentage_sources(tables), "left", hot_in=source))
@@ -30,7 +29,7 @@ def dispositions(tables: Tables) -> DataFrame:
         .when(F.col("pct_source") == "no_group", "no_group")
         .when(F.col("pct_source") == "none", "no_percentage")
         .when(F.zeroifnull("received_qty") <= 0, "no_quantity")
-        .when(F.col("allocated_qty") == 0, "too_small")
+        .when(F.col("allocated_units") == 0, "too_small")
         .otherwise("planned")
     )
     route_count = F.when(F.col("disposition") == "planned", F.col("route_count")).otherwise(0).cast("int")
@@ -40,7 +39,7 @@ def dispositions(tables: Tables) -> DataFrame:
 
 def overcommitments(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The days on which all routes from a warehouse together take more of an item than it received, net."""
-    source = tables.receipt_lines.withColumnsRenamed(_PLAN_NAMES)
+    source = tables.receipt_lines.withColumnsRenamed(PLAN_NAMES)
     routed = attach_route_count(source, tables.routes, LINE_KEY)
     dated = join_receipt_lines(tables.receipts, routed, hot_in=source)
     # Returns stay in, planned at 0, so that one pass gives both sums.

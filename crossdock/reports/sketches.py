@@ -47,7 +47,7 @@ def _merge(sketches: DataFrame, *keys: str) -> DataFrame:
 
 def line_size_quantiles(tables: Tables, rank_error: float = 0.0005) -> DataFrame:
     """The `QUANTILES` of each item group's planned quantities. Each is a real quantity within `rank_error`."""
-    estimates = F.percentile_approx(F.col("quantity").cast("long"), list(QUANTILES.values()), math.ceil(1 / rank_error))
+    estimates = F.percentile_approx("quantity", list(QUANTILES.values()), math.ceil(1 / rank_error))
     groups = routed_lines(tables).groupBy("group_id").agg(F.count("*").alias("line_count"), estimates.alias("estimates"))
     named = (F.col("estimates")[index].cast(QUANTITY).alias(name) for index, name in enumerate(QUANTILES))
     return groups.select("group_id", "line_count", *named)

@@ -22,7 +22,7 @@ ABC_SHARES = {"A": Decimal("0.80"), "B": Decimal("0.95")}
 def volume_rollup(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Lines, quantity and requests by month, source, destination and item group, and by each shorter prefix."""
     per_source = planned_lines(tables, rules).groupBy(*SOURCE_DAY, "group_id")
-    per_source = per_source.agg(F.count("*").alias("lines"), sum_quantity().alias("quantity"))
+    per_source = per_source.agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
     levels = ("month_start", *ROUTE, "group_id")
     totals = (
         attach_route(per_source, tables.routes)
@@ -45,7 +45,7 @@ def rounding_surplus(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame
     rule = F.when(inner > 1, "inner").when(promoted, "outer").otherwise("piece").alias("rounding_rule")
     lines = attach_route_count(planned_lines(tables, rules), tables.routes, LINE_KEY)
     per_weight = lines.groupBy(month_start("business_date").alias("month_start"), "group_id", rule, routes).agg(
-        F.count("*").alias("lines"), sum_quantity().alias("quantity"), F.sum("allocated_qty").alias("allocated")
+        F.count("*").alias("lines"), F.sum("quantity").alias("quantity"), F.sum("allocated_qty").alias("allocated")
     )
     totals = per_weight.groupBy("month_start", "group_id", "rounding_rule").agg(
         F.sum(F.col("lines") * routes).alias("line_count"),
@@ -61,7 +61,7 @@ def top_items(tables: Tables, ranks: int = 10, rules: Rules = STANDARD_RULES) ->
         "from_warehouse", month_start("business_date").alias("month_start"), "item_code"
     )
     keys = ["to_warehouse", "month_start"]
-    sent = attach_route(per_source.agg(sum_quantity().alias("quantity")), tables.routes)
+    sent = attach_route(per_source.agg(F.sum("quantity").alias("quantity")), tables.routes)
     # The rollup's null item is the month's total. It outranks every item, so it survives the cut with them.
     totals = sent.groupingSets([[*keys, "item_code"], keys], *keys, "item_code").agg(sum_quantity().alias("total_quantity"))
     # Spark applies a rank limit in each task before the shuffle, so a busy destination never gathers in one.
@@ -81,7 +81,7 @@ def top_items(tables: Tables, ranks: int = 10, rules: Rules = STANDARD_RULES) ->
 def abc_classes(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Every transferred item ranked by planned volume, with its cumulative share and its class."""
     lines = attach_route_count(planned_lines(tables, rules), tables.routes, LINE_KEY)
-    over_all_routes = F.col("quantity").cast("long") * F.col("route_count")
+    over_all_routes = F.col("quantity") * F.col("route_count")
     items = lines.groupBy("item_code").agg(sum_quantity(over_all_routes).alias("total_quantity"))
     ranked = running(
         items,
@@ -99,9 +99,9 @@ def abc_classes(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
 
 def inbound_load(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Each destination's intake on every calendar day, over the week up to it, and over the week before that."""
-    per_source = planned_lines(tables, rules).groupBy(*SOURCE_DAY).agg(sum_quantity().alias("quantity"))
+    per_source = planned_lines(tables, rules).groupBy(*SOURCE_DAY).agg(F.sum("quantity").alias("quantity"))
     planned = attach_route(per_source, tables.routes).groupBy("to_warehouse", F.col("business_date").alias("planned_on"))
-    planned = planned.agg(sum_quantity().alias("quantity"))
+    planned = planned.agg(F.sum("quantity").alias("quantity"))
 
     # From here on a destination has one row per day at most.
     planned_on = F.col("planned_on")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crossdock.sources.ingest import SourceStore
+from crossdock.sources.schemas import SOURCE_SCHEMAS
 from crossdock.sources.scratch import scratch_folder
 from crossdock.sources.tables import read_tables
 
@@ -10,5 +11,5 @@ from crossdock.sources.tables import read_tables
 def ingest_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each source table are stored as valid, and how many are quarantined for which reason."""
     store = SourceStore(spark, scratch_folder(spark, "sources"))
-    store.ingest(read_tables(spark, data_dir, verify=True))
+    store.ingest(read_tables(spark, data_dir, verify=SOURCE_SCHEMAS))
     return store.row_counts()

@@ -1,14 +1,36 @@
-"""The size check behind every broadcast and every single-task shortcut."""
+"""The size checks behind every broadcast and every shortcut for small inputs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_MEBIBYTE = 1 << 20
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The summed size of everything that `rows` is read from. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether everything that `rows` is read from fits the session's broadcast threshold.
+    """Whether the inputs of `rows` together fit the session's broadcast threshold.
 
     Spark's own estimate multiplies the sizes of joined inputs, so it takes every joined lookup table for
     huge. The sum of the inputs is the right bound for a result that has no more rows than they do.
     """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """For a join whose keys are unique on both sides, and which therefore shuffles evenly if `rows` is large."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def use_idle_cores(rows: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
+    """Deal `rows` out by `keys` if Spark reads their `source` in so few splits that most cores would idle.
+
+    A split is at least four mebibytes, which can be a million rows. A large source is left as it is, and so is
+    one too small to repay a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if _MEBIBYTE < input_bytes(source) < cores * _MEBIBYTE else rows

@@ -7,9 +7,11 @@ read the table that it is about to replace. A table has one writer at a time.
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from crossdock.sources.folders import Folder, OwnFolder
 from crossdock.sources.scratch import materialize_with
+from crossdock.sources.sizes import is_small
 
 COMMITTED = "_COMMITTED"
 _COMMIT_NAME = re.compile(r"commit=(\d+)-([\w.-]+)", re.ASCII)
@@ -30,6 +33,23 @@ class Commit:
     label: str
     folder: Folder
 
+    @cached_property
+    def parts(self) -> dict[str, Folder]:
+        """The sub-folders of a split table, by their value."""
+        return {name.partition("=")[2]: self.folder / name for name in self.folder.names() if "=" in name}
+
+
+@contextmanager
+def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """By default Spark starts a task for every folder that it lists, which costs more than the listing."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
 
 class StoredTable(ABC):
     """A folder of commits, optionally split by one column. Subclasses say which commits make up the table."""
@@ -48,6 +68,7 @@ class StoredTable(ABC):
         self.split_by = split_by
         self.file_format = file_format
         self._finished: dict[str, Commit] = {}
+        self._removed: set[str] = set()
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -74,25 +95,33 @@ class StoredTable(ABC):
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, dots, dashes and underscores: {label!r}")
         folder = self.root.create_child(name)
-        writer = self._lay_out(rows).select(self.schema.names).write.format(self.file_format).mode("append")
+        writer = self._lay_out(rows).selectExpr(*self.schema.names).write.format(self.file_format).mode("append")
         (writer.partitionBy(self.split_by) if self.split_by else writer).save(folder.path)
-        for day in days:
-            (folder / f"{self.split_by}={day}").create()
+        commit = Commit(number, label, folder)
+        for day in map(str, days):
+            if day not in commit.parts:
+                commit.parts[day] = folder.create_child(f"{self.split_by}={day}")
         folder.mark(COMMITTED)
-        self._finished[name] = Commit(number, label, folder)
-        return self._finished[name]
+        self._finished[name] = commit
+        return commit
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Bring each folder's rows together for few files; adaptive execution splits what is too large."""
-        return rows.hint("rebalance", self.split_by) if self.split_by else rows
+        """Bring each folder's rows together, so that there are few files."""
+        if not self.split_by:
+            return rows
+        # Rebalancing splits a folder that is too large for one task, but would give all small ones to one task.
+        if is_small(rows):
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.split_by)
+        return rows.hint("rebalance", self.split_by)
 
     def _read(self, folders: Sequence[Folder], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema
-        if not folders:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        reader = reader.options(basePath=self.root.path, lineSep="\n", mode="FAILFAST")
-        return reader.load([folder.path for folder in folders]).select(schema.names)
+        reader = self.spark.read.format(self.file_format).schema(schema).options(lineSep="\n", mode="FAILFAST")
+        if not folders or not self.split_by:
+            return reader.load([folder.path for folder in folders])
+        with _one_listing_task_per_core(self.spark):
+            rows = reader.option("basePath", self.root.path).load([folder.path for folder in folders])
+        return rows.selectExpr(*schema.names)
 
 
 class AppendTable(StoredTable):
@@ -115,10 +144,11 @@ class VersionedTable(StoredTable):
 
     def discard_superseded(self) -> list[str]:
         """Remove the superseded folders that this object wrote, and return the paths of the others."""
-        folders = self.superseded()
+        folders = [folder for folder in self.superseded() if folder.path not in self._removed]
         for folder in folders:
             if isinstance(folder, OwnFolder):
                 folder.remove()
+                self._removed.add(folder.path)
         return [folder.path for folder in folders if not isinstance(folder, OwnFolder)]
 
 
@@ -165,11 +195,5 @@ class DailyTable(VersionedTable):
         return [folder for day, folder in versions if folder is not current[day]]
 
     def _versions(self, after: int = 0) -> list[tuple[date, Folder]]:
-        prefix = f"{self.split_by}="
-        return [
-            (date.fromisoformat(name.removeprefix(prefix)), commit.folder / name)
-            for commit in self.commits()
-            if commit.number > after
-            for name in commit.folder.names()
-            if name.startswith(prefix)
-        ]
+        commits = (commit for commit in self.commits() if commit.number > after)
+        return [(date.fromisoformat(day), folder) for commit in commits for day, folder in commit.parts.items()]

@@ -1,11 +1,14 @@
 """The input tables as one bundle of DataFrames."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crossdock.sources.schemas import SCHEMAS, check_schema
+from crossdock.sources.schemas import SCHEMAS, SOURCE_SCHEMAS, check_schema
+
+PLAN_INPUTS = (*SOURCE_SCHEMAS, "routes")
 
 
 class Tables:
@@ -41,19 +44,18 @@ class Tables:
         return Tables(lambda name: tables[name] if name in tables else self[name])
 
 
-def read_tables(spark: SparkSession, data_dir: str, *, verify: bool = False) -> Tables:
+def read_tables(spark: SparkSession, data_dir: str, *, verify: Collection[str] = ()) -> Tables:
     """Read `<data_dir>/<table>.parquet` by column name with the declared schemas.
 
-    Parquet reads a missing column as nulls, which would plan nothing without an error. Jobs with side
-    effects therefore pass `verify`, which compares each table's stored schema with the declared one first.
+    Parquet reads a missing column as nulls, which would plan nothing without an error. Jobs with side effects
+    therefore name their inputs in `verify`, whose stored schemas are compared with the declared ones at once.
     """
 
-    def open_table(name: str) -> DataFrame:
-        path = f"{data_dir}/{name}.parquet"
-        if not verify:
-            return spark.read.schema(SCHEMAS[name]).parquet(path)
-        stored = spark.read.parquet(path)
+    def verified(name: str) -> DataFrame:
+        stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
         check_schema(name, stored.schema)
-        return stored.select(SCHEMAS[name].names)
+        return stored.selectExpr(*SCHEMAS[name].names)
 
-    return Tables(open_table)
+    tables = Tables(lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
+    with ThreadPoolExecutor() as pool:
+        return tables.replace(**dict(zip(verify, pool.map(verified, verify))))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from crossdock.operators.documents import REQUEST_KEY
 from crossdock.operators.routes import single_route
 from crossdock.operators.runs import failed_runs, resolve_business_date
+from crossdock.sources.schemas import SOURCE_SCHEMAS
 from crossdock.sources.scratch import scratch_folder
-from crossdock.sources.tables import read_tables
+from crossdock.sources.tables import PLAN_INPUTS, read_tables
 from crossdock.sync.job import ALL_DAYS, Days, Run, SyncState, catch_up, create_requests, sync_transfers
 from crossdock.sync.markers import last_syncs, parse_markers
 from crossdock.sync.run_queue import process_runs
@@ -31,7 +32,7 @@ def nightly_sync(
 ) -> DataFrame:
     """The lines of the requests that the production run at `clock` creates for the day before."""
     state = _empty_state(spark)
-    sync_transfers(read_tables(spark, data_dir, verify=True), state, Run(prod=True, clock=clock))
+    sync_transfers(read_tables(spark, data_dir, verify=PLAN_INPUTS), state, Run(prod=True, clock=clock))
     return state.outbox.lines().select(*_LINE_COLUMNS)
 
 
@@ -42,7 +43,7 @@ def preview_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """One production run over all dates and routes: how many lines each created request holds."""
-    return sync_transfers(read_tables(spark, data_dir, verify=True), _empty_state(spark), Run(prod=True, days=ALL_DAYS))
+    return sync_transfers(read_tables(spark, data_dir, verify=PLAN_INPUTS), _empty_state(spark), Run(prod=True, days=ALL_DAYS))
 
 
 def rerun_chosen_day(
@@ -59,7 +60,7 @@ def rerun_chosen_day(
 
     A forced run adds a request even if the day has one, and never changes an earlier request.
     """
-    tables = read_tables(spark, data_dir, verify=True).replace(routes=single_route(spark))
+    tables = read_tables(spark, data_dir, verify=SOURCE_SCHEMAS).replace(routes=single_route(spark))
     state = _empty_state(spark)
     for run_no, (date_from, date_to) in enumerate(date_arguments, start=1):
         run = Run(prod=True, force=True, date_from=date_from, date_to=date_to, clock=clock, run_id=str(run_no))
@@ -72,7 +73,7 @@ def backfill_sync(spark: SparkSession, data_dir: str, first_stage_ends: date = d
 
     The stop comes at the worst moment: the requests are written, but the ledger does not list them yet.
     """
-    tables, state = read_tables(spark, data_dir, verify=True), _empty_state(spark)
+    tables, state = read_tables(spark, data_dir, verify=PLAN_INPUTS), _empty_state(spark)
     sync_transfers(tables, state, Run(prod=True, days=Days(last=first_stage_ends)))
     create_requests(tables, state, Run(prod=True, days=ALL_DAYS))
     sync_transfers(tables, state, Run(prod=True, days=ALL_DAYS))
@@ -81,7 +82,7 @@ def backfill_sync(spark: SparkSession, data_dir: str, first_stage_ends: date = d
 
 def catch_up_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that missed or failed nights left out, with the number of runs that failed on each."""
-    tables, state = read_tables(spark, data_dir, verify=True), _empty_state(spark)
+    tables, state = read_tables(spark, data_dir, verify=[*PLAN_INPUTS, "sync_runs"]), _empty_state(spark)
     catch_up(tables, state, Run(prod=True))
     failures = failed_runs(tables.sync_runs, tables.routes).groupBy(*REQUEST_KEY).count()
     created = state.outbox.summaries().join(failures, list(REQUEST_KEY), "left")
@@ -92,20 +93,20 @@ def split_large_requests(spark: SparkSession, data_dir: str, max_lines: int = 10
     """The documents that all requests become for a receiver that takes at most `max_lines` lines at once."""
     state = _empty_state(spark)
     run = Run(prod=True, days=ALL_DAYS, max_lines=max_lines)
-    create_requests(read_tables(spark, data_dir, verify=True), state, run)
+    create_requests(read_tables(spark, data_dir, verify=PLAN_INPUTS), state, run)
     return state.outbox.summaries().drop("run_id")
 
 
 def write_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, total and first and last item of every request, after writing them all to an outbox."""
     state = _empty_state(spark)
-    create_requests(read_tables(spark, data_dir, verify=True), state, Run(prod=True, days=ALL_DAYS))
+    create_requests(read_tables(spark, data_dir, verify=PLAN_INPUTS), state, Run(prod=True, days=ALL_DAYS))
     return state.outbox.summaries().drop("run_id", "document_no")
 
 
 def process_run_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each recorded start of the sync does with the receipts that had arrived by then."""
-    return process_runs(read_tables(spark, data_dir, verify=True), _empty_state(spark).outbox)
+    return process_runs(read_tables(spark, data_dir, verify=[*PLAN_INPUTS, "sync_runs"]), _empty_state(spark).outbox)
 
 
 def resolve_business_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,13 +124,13 @@ def read_sync_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 def advance_sync_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's marker as rebuilt from its last production run that went well."""
     markers = _empty_state(spark).markers
-    markers.put(last_syncs(read_tables(spark, data_dir, verify=True).sync_runs))
+    markers.put(last_syncs(read_tables(spark, data_dir, verify=["sync_runs"]).sync_runs))
     return markers.read().select("job", F.col("last_sync_text").alias("last_sync"))
 
 
 def merge_sync_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest marker copies merged with the run history: unreadable ones repaired, none moved back."""
-    tables, markers = read_tables(spark, data_dir, verify=True), _empty_state(spark).markers
+    tables, markers = read_tables(spark, data_dir, verify=["sync_markers", "sync_runs"]), _empty_state(spark).markers
     markers.restore(tables.sync_markers)
     markers.advance(last_syncs(tables.sync_runs))
     return markers.read().select("job", "last_sync", "action")
