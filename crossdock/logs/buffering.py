@@ -29,7 +29,13 @@ def _buffer(max_events: int, interval: int) -> Recurrence:
             return first_seq, size + 1, now + interval, 1
         return first_seq, size + 1, deadline, 0
 
-    return Recurrence(add_event, ("seq", "micros"), {"first_seq": 0, "size": 0, "deadline": 0, "flushed": 0})
+    def guess_end(start: State, last_start: State, last_end: State) -> State:
+        # In a flood the timer never fires, so events carried in shift every batch. Any pause erases them instead.
+        first_seq, size, deadline, _ = last_end
+        size = (size + start[1] - last_start[1] - 1) % max_events + 1
+        return last_end if size == last_end[1] else (first_seq, size, deadline, int(size == max_events))
+
+    return Recurrence(add_event, ("seq", "micros"), {"first_seq": 0, "size": 0, "deadline": 0, "flushed": 0}, guess_end)
 
 
 def buffer_flushes(logs: DataFrame, max_events: int = BATCH_EVENTS, seconds: int = BATCH_SECONDS) -> DataFrame:

@@ -32,6 +32,7 @@ def forecast_lines(tables: Tables, last_training_day: date, days_ahead: int = 14
     recent_from = max(first_day, last_training_day - timedelta(weeks=RECENT_WEEKS, days=-1))
     recent = training.where(F.col("business_date") >= recent_from)
     network_days = recent.groupBy("business_date", "weekday").agg(F.sum("lines").alias("lines"))
+    # Seven rows at most, so it can be broadcast.
     network = network_days.groupBy("weekday").agg(_weekday_median(recent_from, last_training_day).alias("network"))
     own = training.groupBy("from_warehouse", "weekday").agg(_weekday_median(first_day, last_training_day).alias("own"))
 

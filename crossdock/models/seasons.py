@@ -29,6 +29,7 @@ def season_clusters(tables: Tables, clusters: int = 4, min_lines: int = 10) -> D
 
     # Shares are averaged as decimals, because a sum of floats depends on the order of its terms.
     means = (F.avg(F.col(name).cast(DecimalType(16, 15))).cast("double").alias(f"mean_{name}") for name in shares)
+    # One row per cluster, so it can be broadcast.
     centres = F.broadcast(assigned.groupBy("cluster_id").agg(*means))
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in shares))
     return assigned.join(centres, "cluster_id").select("item_code", "line_count", "cluster_id", distance.alias("centre_distance"))

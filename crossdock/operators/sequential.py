@@ -18,6 +18,11 @@ State = tuple[int, ...]
 _NO_SLICE = -1
 
 
+def same_end_or_unchanged(start: State, last_start: State, last_end: State) -> State:
+    """A piece that left the state untouched will do so again; any other will end as it did last time."""
+    return start if last_end == last_start else last_end
+
+
 @dataclass(frozen=True)
 class Recurrence:
     """`step(state, *inputs)` gives the state after a row. States and inputs are integers and never null.
@@ -25,11 +30,14 @@ class Recurrence:
     Attributes:
         inputs: the columns passed to `step`.
         initial: the name of each part of the state, and its value before a group's first row.
+        guess_end: where a piece will end from a new start, given its last walk. A good guess saves passes; a bad
+            one never changes the result.
     """
 
     step: Callable[..., State]
     inputs: Sequence[str]
     initial: dict[str, int]
+    guess_end: Callable[[State, State, State], State] = same_end_or_unchanged
 
     @property
     def start(self) -> State:
@@ -73,8 +81,8 @@ def _hand_over(
     """The exact state in which each slice leaves the group that goes on in the next one.
 
     All pieces are walked in parallel from a guessed start, and walked again if the guess proves wrong. Every
-    pass settles at least one more piece of each group. Two or three passes settle them all when the
-    recurrence either forgets its start within a piece or leaves it untouched.
+    pass settles at least one more piece of each group, and with good guesses two or three settle them all.
+    One state per partition is collected.
     """
     walked: dict[int, tuple[State, State]] = {}
     while True:
@@ -83,9 +91,11 @@ def _hand_over(
         for piece in sorted(previous):
             start = ends.get(previous[piece], recurrence.start)
             last_start, last_end = walked.get(piece, (None, None))
-            ends[piece] = start if last_end == last_start else last_end
-            if start != last_start:
+            if start == last_start:
+                ends[piece] = last_end
+            else:
                 starts[piece] = start
+                ends[piece] = recurrence.guess_end(start, last_start, last_end) if last_end else start
         if not starts:
             return ends
         states = _walk(pieces.where(F.col(SLICE).isin(list(starts))), keys, order, recurrence, ends)

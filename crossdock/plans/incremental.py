@@ -12,6 +12,7 @@ from crossdock.functions.dates import local_date, month_start
 from crossdock.functions.quantities import sum_quantity
 from crossdock.operators.documents import REQUEST_KEY
 from crossdock.operators.receipts import LINE_KEY
+from crossdock.plans.scope import for_receipts
 from crossdock.plans.transfers import PLAN_SCHEMA, routed_lines
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.schemas import DATE
@@ -36,10 +37,10 @@ class StoredPlan:
 
         The newest finished load is merged again, because its month may have gone on since.
         """
-        receipts = tables.receipts
         if finished := self.finished_loads():
-            receipts = receipts.where(F.col("loaded_at") >= datetime.combine(max(finished), time(), timezone.utc))
-        receipts = receipts.withColumn("load", month_start(local_date("loaded_at", "UTC")))
+            since = datetime.combine(max(finished), time(), timezone.utc)
+            tables = for_receipts(tables, tables.receipts.where(F.col("loaded_at") >= since))
+        receipts = tables.receipts.withColumn("load", month_start(local_date("loaded_at", "UTC")))
         # Lines carry no arrival time, so all loads are planned in one scan rather than one scan each.
         plan = routed_lines(tables.replace(receipts=receipts), self.rules).select(self.table.schema.names)
         plan, touched = materialize_with(plan, F.collect_set(F.struct("load", "business_date")), "load")

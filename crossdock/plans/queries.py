@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from crossdock.operators.documents import REQUEST_KEY, build_requests, to_wire_records
 from crossdock.operators.ordered import number_rows
-from crossdock.operators.receipts import LINE_KEY, receipts_on
+from crossdock.operators.receipts import LINE_KEY
 from crossdock.plans import what_if
 from crossdock.plans.carry_over import plan_with_credit
 from crossdock.plans.incremental import StoredPlan
 from crossdock.plans.items import percentage_sources, with_packs
 from crossdock.plans.network import cascade, reachable_warehouses
+from crossdock.plans.scope import for_days
 from crossdock.plans.transfers import allocations, transfer_plan
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.scratch import scratch_folder
@@ -28,9 +29,8 @@ def plan_transfers(
     rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """One pack-rounded transfer row per receipt line and route; by default for all dates and configured routes."""
-    tables = read_tables(spark, data_dir)
-    receipts = receipts_on(tables.receipts, first_day, last_day)
-    return transfer_plan(tables.replace(receipts=receipts, routes=tables.routes if routes is None else routes), rules)
+    tables = for_days(read_tables(spark, data_dir), first_day, last_day)
+    return transfer_plan(tables if routes is None else tables.replace(routes=routes), rules)
 
 
 def item_pack_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

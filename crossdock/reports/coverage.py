@@ -33,11 +33,13 @@ def late_shortfall(tables: Tables) -> DataFrame:
     """Per synced date and route, the plan rows whose receipt arrived after the last run that covers them."""
     last_runs = covering_runs(tables.sync_runs, tables.routes).groupBy(*REQUEST_KEY)
     last_runs = last_runs.agg(F.max("requested_at").alias("last_run_at"))
-    synced = lookup(planned_lines(tables), last_runs, SOURCE_DAY, spread=LINE_KEY, hot_in=line_sources(tables))
+    receipts = planned_lines(tables).groupBy(*SOURCE_DAY, "receipt_id", "loaded_at")
+    receipts = receipts.agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
+    synced = lookup(receipts, last_runs, SOURCE_DAY, spread=["receipt_id"], hot_in=line_sources(tables))
     missed = synced.where(F.col("loaded_at") > F.col("last_run_at"))
     return missed.groupBy(*REQUEST_KEY, "last_run_at").agg(
-        F.count_distinct("receipt_id").alias("missed_receipts"),
-        F.count("*").alias("missed_lines"),
+        F.count("*").alias("missed_receipts"),
+        F.sum("lines").alias("missed_lines"),
         sum_quantity().alias("missed_quantity"),
     )
 

@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from crossdock.sources.folders import Folder
+from crossdock.sources.folders import Folder, OwnFolder
 from crossdock.sources.sizes import is_small
 
+_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -23,12 +28,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the shared folder. It is removed when the application ends."""
+    """A new, empty folder in the shared folder. It is removed when its `scratch_scope` or the application ends."""
     folder = Folder(spark, shared_folder(spark)).create_child(f"{purpose}-{uuid.uuid4().hex}")
-    folder.remove_on_exit()
+    scoped = _scoped_folders.get()
+    if scoped is None:
+        folder.remove_on_exit()
+    else:
+        scoped.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, so that a long-lived job does not pile them up."""
+    folders: list[OwnFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame, *split_by: str) -> DataFrame:
     """Compute `rows` once and cut their lineage by writing them to the shared folder.
 

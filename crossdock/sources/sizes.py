@@ -22,7 +22,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """For a join whose keys are unique on both sides, and which therefore shuffles evenly if `rows` is large."""
+    """For a join without hot keys, which can simply shuffle if `rows` is large."""
     return F.broadcast(rows) if is_small(rows) else rows
 
 

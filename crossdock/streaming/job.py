@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crossdock.sources.schemas import SCHEMAS
+from crossdock.sources.scratch import scratch_scope
 
 
 def read_stream(spark: SparkSession, table: str, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -24,6 +25,8 @@ def read_stream(spark: SparkSession, table: str, path: str, files_per_batch: int
 class StreamJob(ABC):
     """A job whose progress and tables live under `path`. Started again on that path, it resumes."""
 
+    # The tables that the job takes as streams, in the order in which `start` expects them.
+    inputs: tuple[str, ...]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -39,6 +42,9 @@ class StreamJob(ABC):
     def apply_batch(self, batch: DataFrame, label: str) -> None:
         """Bring the job's tables up to date with one batch of `prepare`'s rows."""
 
+    def finish(self) -> None:
+        """Settle what is still open once the input has ended for good. Most jobs have nothing open."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's result so far, from its tables."""
@@ -47,9 +53,12 @@ class StreamJob(ABC):
         """Look for input every `interval`, such as `"1 minute"`; without one, stop once all input is processed."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        writer = writer.foreachBatch(lambda batch, number: self.apply_batch(batch, f"batch-{number}"))
-        return writer.option("checkpointLocation", f"{self.path}/progress").start()
+        return writer.foreachBatch(self._on_batch).option("checkpointLocation", f"{self.path}/progress").start()
 
     def drain(self, *streams: DataFrame) -> None:
         """Process all input that is there, then stop."""
         self.start(*streams).awaitTermination()
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            self.apply_batch(batch, f"batch-{number}")

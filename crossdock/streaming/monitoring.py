@@ -21,6 +21,7 @@ RUN_LIMIT_SECONDS = 600
 class LiveMarkers(StreamJob):
     """Keeps each job's marker current from run reports in any order. The state is one entry per job."""
 
+    inputs = ("sync_runs",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -45,6 +46,8 @@ class LogForwarder(StreamJob):
     from the span of the arriving events are consulted, and no state grows with the log.
     """
 
+    inputs = ("run_logs",)
+
     def __init__(self, spark: SparkSession, path: str, transport: Transport) -> None:
         super().__init__(spark, path)
         self.shipper = LogShipper(spark, f"{path}/batches", transport)
@@ -69,6 +72,8 @@ class ErrorAlerts(StreamJob):
     the alerts of each day that gets a new error are counted afresh.
     """
 
+    inputs = ("run_logs",)
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         error_schema = schema_of(seq=LONG, job=TEXT, run_id=TEXT, level=TEXT, ts=INSTANT, utc_date=DATE)
@@ -114,6 +119,7 @@ class UnfinishedRunAlerts(StreamJob):
     The state is the first opening and closing event of each run. The table holds only runs with an alert.
     """
 
+    inputs = ("run_logs",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str, limit_seconds: int = RUN_LIMIT_SECONDS) -> None:

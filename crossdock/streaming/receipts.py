@@ -11,6 +11,7 @@ from crossdock.operators.documents import REQUEST_KEY, request_parts
 from crossdock.operators.receipts import LINE_KEY, join_receipt_lines
 from crossdock.operators.routes import SOURCE_DAY, attach_route
 from crossdock.plans.items import item_terms
+from crossdock.plans.scope import for_receipts, headers_near
 from crossdock.plans.transfers import PLAN_SCHEMA, planned_lines, transfer_plan
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.schemas import DATE, INSTANT, INT, LONG, SCHEMAS, TEXT, schema_of
@@ -33,20 +34,23 @@ class PlanningJob(StreamJob):
         self.rules = rules
         self.terms = materialize(item_terms(tables, rules))
 
-    def plan(self, **arrived: DataFrame) -> DataFrame:
-        return transfer_plan(self.tables.replace(**arrived), self.rules, self.terms)
+    def plan(self, receipts: DataFrame) -> DataFrame:
+        return transfer_plan(for_receipts(self.tables, receipts), self.rules, self.terms)
 
 
 class LivePlan(PlanningJob):
     """Plans a stream of receipt lines, and appends each line's transfer rows to a table exactly once."""
 
+    inputs = ("receipt_lines",)
+
     def __init__(self, spark: SparkSession, path: str, tables: Tables, rules: Rules = STANDARD_RULES) -> None:
         super().__init__(spark, path, tables, rules)
         self.rows = AppendTable(spark, f"{path}/plan", PLAN_SCHEMA)
 
     def apply_batch(self, batch: DataFrame, label: str) -> None:
         if not self.rows.has(label):
-            self.rows.append(self.plan(receipt_lines=batch), label)
+            tables = self.tables.replace(receipts=headers_near(self.tables.receipts, batch), receipt_lines=batch)
+            self.rows.append(transfer_plan(tables, self.rules, self.terms), label)
 
     def result(self) -> DataFrame:
         return self.rows.read()
@@ -55,6 +59,8 @@ class LivePlan(PlanningJob):
 class LiveTotals(PlanningJob):
     """Keeps a preview of every request from a stream of headers. A late receipt updates its own, older date."""
 
+    inputs = ("receipts",)
+
     def __init__(self, spark: SparkSession, path: str, tables: Tables, rules: Rules = STANDARD_RULES) -> None:
         super().__init__(spark, path, tables, rules)
         schema = schema_of(
@@ -71,7 +77,7 @@ class LiveTotals(PlanningJob):
     def apply_batch(self, batch: DataFrame, label: str) -> None:
         if self.totals.has(label):
             return
-        lines = planned_lines(self.tables.replace(receipts=batch), self.rules, self.terms)
+        lines = planned_lines(for_receipts(self.tables, batch), self.rules, self.terms)
         # A header arrives once and brings all its lines, so even the counts of receipts add up across batches.
         added = lines.groupBy(*SOURCE_DAY).agg(
             F.count_distinct("receipt_id").alias("receipt_count"),
@@ -103,6 +109,8 @@ class DayCloser(PlanningJob):
     the job only after its day was closed, go to a table of late rows instead.
     """
 
+    inputs = ("receipts",)
+
     def __init__(
         self, spark: SparkSession, path: str, tables: Tables, rules: Rules = STANDARD_RULES, zone: str = BUSINESS_ZONE
     ) -> None:
@@ -130,7 +138,7 @@ class DayCloser(PlanningJob):
         is_late = (F.col("created_date") <= closed_on_arrival) | ~self._is_open()
 
         if not self.late_rows.has(label):
-            self.late_rows.append(self.plan(receipts=batch.where(is_late)), label)
+            self.late_rows.append(self.plan(batch.where(is_late)), label)
         waiting = self.waiting.read().where(self._is_open()).unionByName(batch.where(~is_late))
         self._close(waiting, batch.agg(F.max(closed_on_arrival)).first()[0])
         self.waiting.discard_superseded()
@@ -144,7 +152,7 @@ class DayCloser(PlanningJob):
     def _close(self, waiting: DataFrame, last_day: date | None) -> None:
         if last_day and last_day > (self.closed_through() or date.min):
             label = f"through-{last_day}"
-            parts = request_parts(self.plan(receipts=waiting.where(F.col("created_date") <= last_day)))
+            parts = request_parts(self.plan(waiting.where(F.col("created_date") <= last_day)))
             self.outbox.write_requests(parts.withColumn("run_id", F.lit(label)), label=label)
 
     def result(self) -> DataFrame:
@@ -162,6 +170,8 @@ class ReceiptMatcher(StreamJob):
     job keeps only the headers' dates and the lines that are still waiting, both as tables.
     """
 
+    inputs = ("receipts", "receipt_lines")
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         matched_schema = schema_of(
@@ -183,10 +193,11 @@ class ReceiptMatcher(StreamJob):
         if not self.headers.has(label):
             self.headers.append(batch.where(~is_line), label)
         lines = self.waiting.read().union(batch.where(is_line).select(self.waiting.schema.names))
+        headers = headers_near(self.headers.read(), lines)
         if not self.matched.has(label):
-            self.matched.append(join_receipt_lines(self.headers.read(), lines), label)
+            self.matched.append(join_receipt_lines(headers, lines), label)
         self.waiting.discard_superseded()
-        self.waiting.replace(join_receipt_lines(self.headers.read(), lines, "left_anti"), label)
+        self.waiting.replace(join_receipt_lines(headers, lines, "left_anti"), label)
 
     def finish(self) -> None:
         """At the end of the input, write the lines that are still waiting apart as orphans."""

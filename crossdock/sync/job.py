@@ -12,8 +12,9 @@ from crossdock.functions.dates import BUSINESS_ZONE, is_between
 from crossdock.functions.markers import marker_time
 from crossdock.operators.documents import DEFAULT_COMMENT, REQUEST_KEY, request_parts
 from crossdock.operators.joins import lookup
-from crossdock.operators.receipts import LINE_KEY, receipts_on
+from crossdock.operators.receipts import LINE_KEY
 from crossdock.operators.runs import covering_runs, resolve_business_date
+from crossdock.plans.scope import for_days
 from crossdock.plans.transfers import line_sources, request_sizes, transfer_plan
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.store import Commit
@@ -140,7 +141,8 @@ def chosen_day(spark: SparkSession, run: Run) -> Days:
 def create_requests(tables: Tables, state: SyncState, run: Run) -> Commit:
     """The first step of a production run: write the requests of `run.days` that do not exist yet."""
     state.ledger.record(state.outbox)
-    plan = transfer_plan(_within(tables, run.days), run.rules)
+    tables = for_days(tables, run.days.first, run.days.last)
+    plan = transfer_plan(tables, run.rules)
     if not run.force:
         finished = _finished(state, run.days)
         plan = lookup(plan, finished, REQUEST_KEY, "left_anti", spread=LINE_KEY, hot_in=line_sources(tables))
@@ -149,13 +151,9 @@ def create_requests(tables: Tables, state: SyncState, run: Run) -> Commit:
 
 
 def _preview(tables: Tables, state: SyncState, run: Run) -> DataFrame:
-    sizes = request_sizes(_within(tables, run.days), run.rules)
+    sizes = request_sizes(for_days(tables, run.days.first, run.days.last), run.rules)
     return sizes if run.force else sizes.join(_finished(state, run.days), list(REQUEST_KEY), "left_anti")
 
 
-def _within(tables: Tables, days: Days) -> Tables:
-    return tables.replace(receipts=receipts_on(tables.receipts, days.first, days.last))
-
-
 def _finished(state: SyncState, days: Days) -> DataFrame:
     return state.ledger.read().where(is_between(F.col("business_date"), days.first, days.last)).select(*REQUEST_KEY)

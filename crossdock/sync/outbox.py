@@ -77,6 +77,7 @@ class Outbox:
             F.max_by("last_item", "part_no").alias("last_item"),
         )
 
-    def texts(self) -> DataFrame:
+    def texts(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """One row per stored part: `request_id`, `part_no` and the JSON text of its `body`."""
-        return self.table.read(schema=_record_schema(TEXT)).select(request_id().alias("request_id"), "part_no", "body")
+        records = self.table.read(commits, _record_schema(TEXT))
+        return records.select(request_id().alias("request_id"), "part_no", "body")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crossdock.operators.documents import REQUEST_KEY, request_parts
 from crossdock.operators.joins import lookup
+from crossdock.operators.ordered import number_rows
 from crossdock.operators.receipts import LINE_KEY
 from crossdock.operators.routes import SOURCE_DAY
 from crossdock.operators.runs import resolve_business_date, with_route, with_visible_totals
@@ -16,6 +17,8 @@ from crossdock.sync.outbox import Outbox
 
 # Receipts only ever arrive, so runs of one date and route that see equally many lines see the same lines.
 _VIEW_KEY = (*REQUEST_KEY, "line_count")
+# The most runs for which one task copies a part.
+_TEAM_SIZE = 50
 
 
 def process_runs(tables: Tables, outbox: Outbox, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -42,7 +45,12 @@ def process_runs(tables: Tables, outbox: Outbox, rules: Rules = STANDARD_RULES)
 
 def _requests_of(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """The request parts of each run. Runs that saw the same lines share the work of sorting and nesting them."""
-    views = runs.groupBy(*_VIEW_KEY).agg(F.min("requested_at").alias("requested_at"))
-    seen = lookup(lines, views, SOURCE_DAY, spread=LINE_KEY, hot_in=lines)
-    parts = request_parts(seen.where(F.col("loaded_at") <= F.col("requested_at")), _VIEW_KEY)
-    return parts.join(runs.select(*_VIEW_KEY, "run_id"), list(_VIEW_KEY))
+    team_key = (*_VIEW_KEY, "team")
+    numbered = number_rows(runs.select(*_VIEW_KEY, "run_id", "requested_at"), _VIEW_KEY, ["run_id"], "turn")
+    teams = numbered.groupBy(*_VIEW_KEY, F.floor(F.col("turn") / _TEAM_SIZE).alias("team")).agg(
+        F.min("requested_at").alias("requested_at"), F.collect_list("run_id").alias("run_ids")
+    )
+    seen = lookup(lines, teams.drop("run_ids"), SOURCE_DAY, spread=LINE_KEY, hot_in=lines)
+    parts = request_parts(seen.where(F.col("loaded_at") <= F.col("requested_at")), team_key)
+    shared = lookup(parts, teams, team_key, spread=["part_no"], hot_in=lines)
+    return shared.withColumn("run_id", F.explode("run_ids"))

@@ -1,6 +1,7 @@
 """Building small input tables, and comparing results with their SQL definitions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -8,11 +9,27 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from crossdock.sources.schemas import SCHEMAS
 
+# Nothing counts as small, and partitions stay apart, so that a few rows take the paths meant for very many.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
@@ -32,12 +49,21 @@ def _typed(value: object, arrow_type: pa.DataType) -> object:
     return value
 
 
+def _arrow_table(schema: StructType, rows: Sequence[tuple]) -> pa.Table:
+    fields = to_arrow_schema(schema)
+    records = [{f.name: _typed(value, f.type) for f, value in zip(fields, row, strict=True)} for row in rows]
+    return pa.Table.from_pylist(records, fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """Rows of a named input table or of a DDL schema. Decimals, dates and UTC times may be given as text."""
+    fields = SCHEMAS[schema] if schema in SCHEMAS else StructType.fromDDL(schema)
+    return spark.createDataFrame(_arrow_table(fields, rows), fields)
+
+
 def write_table(path: Path, table: str, rows: Sequence[tuple]) -> None:
-    """Write tuples in the table's column order. Decimals, dates and UTC times may be given as text."""
-    schema = to_arrow_schema(SCHEMAS[table])
-    records = [{f.name: _typed(value, f.type) for f, value in zip(schema, row, strict=True)} for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(_arrow_table(SCHEMAS[table], rows), path)
 
 
 def write_tables(folder: Path, **rows: Sequence[tuple]) -> str:
@@ -48,9 +74,9 @@ def write_tables(folder: Path, **rows: Sequence[tuple]) -> str:
     return str(folder)
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first, with instants in UTC."""
-    table = (frame.select(*columns) if columns else frame).toArrow()
+    table = (result.select(*columns) if columns else result).toArrow()
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
