@@ -30,7 +30,10 @@ def marker_value(body: Column | str) -> Column:
     # seal that the text cannot contain, trailing text is a syntax error or displaces the seal.
     seal = F.sha2(text, 256)
     sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, "array<struct<last_sync: variant, seal: string>>", _STRICT_JSON)
-    value = F.get(parsed, 0)["last_sync"]
-    is_whole = F.get(parsed, 1)["seal"] == seal
-    return F.when(is_whole & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
+    as_text, as_typed = (
+        F.from_json(sealed, f"array<struct<last_sync: {kind}, seal: string>>", _STRICT_JSON) for kind in ("string", "variant")
+    )
+    # Read as text, the number 20240116 would pass for a date.
+    value, typed = F.get(as_text, 0)["last_sync"], F.get(as_typed, 0)["last_sync"]
+    is_string = (F.schema_of_variant(typed) == "STRING") & (typed.cast("string") == value)
+    return F.when((F.get(as_text, 1)["seal"] == seal) & is_string, value)

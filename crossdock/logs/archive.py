@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crossdock.functions.dates import BUSINESS_ZONE
-from crossdock.logs.text import format_events, in_file_order
+from crossdock.logs.text import format_events, in_file_order, parse_records, read_log_lines
 from crossdock.operators.joins import lookup
 from crossdock.sources.schemas import DATE, INSTANT, LONG, TEXT, schema_of
 from crossdock.sources.scratch import materialize_with
@@ -55,6 +55,10 @@ class LogArchive:
         if left := self.events.discard_superseded() + self.text.discard_superseded():
             log.info("%d folders of earlier runs are no longer part of the archive, such as %s", len(left), left[0])
 
+    def parse_text(self) -> DataFrame:
+        """The records in the archive's current text."""
+        return parse_records(read_log_lines(self.text.spark, *(day.path for day in self.text.day_folders().values())))
+
     def _job_days(self, arrived: DataFrame) -> DataFrame:
         """Every day of every job: whether it `is_held` already, `is_new` in part, and `is_kept` from now on."""
         held = self.events.read().select(*_JOB_DAY, F.lit(False).alias("is_new"))

@@ -16,9 +16,10 @@ _ITEMS_PER_PARTITION = 250_000
 
 def season_clusters(tables: Tables, clusters: int = 4, min_lines: int = 10) -> DataFrame:
     """Each item's `cluster_id` by k-means on its share of lines per calendar month, and its `centre_distance`."""
-    profiles, item_count = materialize_with(_profiles(tables, min_lines), F.count("*"))
     shares = list(_SHARES.values())
-    if item_count:
+    differ = F.min(F.array(shares)) != F.max(F.array(shares))
+    profiles, (item_count, profiles_differ) = materialize_with(_profiles(tables, min_lines), F.struct(F.count("*"), differ))
+    if profiles_differ:
         # The seed picks starting points by position, so the layout must depend on the rows alone.
         laid_out = profiles.repartition(1 + item_count // _ITEMS_PER_PARTITION, "item_code").sortWithinPartitions("item_code")
         assembler = VectorAssembler(inputCols=shares, outputCol="features")

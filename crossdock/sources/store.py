@@ -6,6 +6,7 @@ read the table that it is about to replace. A table has one writer at a time.
 """
 
 import re
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -23,6 +24,7 @@ from crossdock.sources.sizes import is_small
 
 COMMITTED = "_COMMITTED"
 _COMMIT_NAME = re.compile(r"commit=(\d+)-([\w.-]+)", re.ASCII)
+_listing = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -43,12 +45,13 @@ class Commit:
 def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
     """By default Spark starts a task for every folder that it lists, which costs more than the listing."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    with _listing:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
 
 
 class StoredTable(ABC):

@@ -32,7 +32,7 @@ class SyncState:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.outbox = Outbox(spark, f"{path}/outbox")
-        self.ledger = Ledger(spark, f"{path}/ledger")
+        self.ledger = Ledger(spark, f"{path}/ledger", self.outbox)
         self.markers = MarkerStore(spark, f"{path}/markers")
 
 
@@ -101,7 +101,7 @@ def sync_transfers(tables: Tables, state: SyncState, run: Run) -> DataFrame:
             return _preview(tables, state, run)
 
         created = create_requests(tables, state, run)
-        state.ledger.record(state.outbox)
+        state.ledger.record()
         last_sync = marker_time(F.lit(run.clock), run.zone)
         state.markers.put(tables.routes.select("job", F.lit(run.run_id).alias("run_id"), last_sync.alias("last_sync")))
         log.info("requests written to %s", created.folder.path)
@@ -120,7 +120,6 @@ def catch_up(tables: Tables, state: SyncState, run: Run) -> DataFrame:
     if not run.prod:
         covered_keys = covered.select(*REQUEST_KEY).distinct()
         return sync_transfers(tables, state, run).join(covered_keys, list(REQUEST_KEY), "left_anti")
-    state.ledger.record(state.outbox)
     state.ledger.adopt(covered)
     return sync_transfers(tables, state, run)
 
@@ -140,7 +139,7 @@ def chosen_day(spark: SparkSession, run: Run) -> Days:
 
 def create_requests(tables: Tables, state: SyncState, run: Run) -> Commit:
     """The first step of a production run: write the requests of `run.days` that do not exist yet."""
-    state.ledger.record(state.outbox)
+    state.ledger.record()
     tables = for_days(tables, run.days.first, run.days.last)
     plan = transfer_plan(tables, run.rules)
     if not run.force:
@@ -156,4 +155,4 @@ def _preview(tables: Tables, state: SyncState, run: Run) -> DataFrame:
 
 
 def _finished(state: SyncState, days: Days) -> DataFrame:
-    return state.ledger.read().where(is_between(F.col("business_date"), days.first, days.last)).select(*REQUEST_KEY)
+    return state.ledger.finished().where(is_between(F.col("business_date"), days.first, days.last)).select(*REQUEST_KEY)

@@ -1,39 +1,53 @@
 """The ledger: the business dates and routes that are finished, which later runs skip."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossdock.operators.documents import REQUEST_KEY
 from crossdock.sources.schemas import DATE, TEXT, schema_of
-from crossdock.sources.store import AppendTable
+from crossdock.sources.store import AppendTable, Commit
 from crossdock.sync.outbox import Outbox
 
 LEDGER_SCHEMA = schema_of(business_date=DATE, from_warehouse=TEXT, to_warehouse=TEXT, run_id=TEXT)
+_THROUGH = "through-outbox-"
 
 
 class Ledger:
     """One row per finished request, with the run that finished it."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, outbox: Outbox) -> None:
+        self.outbox = outbox
         self.table = AppendTable(spark, path, LEDGER_SCHEMA)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def record(self, outbox: Outbox) -> None:
-        """List every write to `outbox` that is not listed yet.
+    def finished(self) -> DataFrame:
+        """The listed requests, and those that a stopped run wrote without listing them. Changes nothing."""
+        unrecorded = self._unrecorded()
+        return self.read().union(self._requests_in(unrecorded)) if unrecorded else self.read()
+
+    def record(self) -> None:
+        """List every write to the outbox that is not listed yet.
 
         Keys are read back from the outbox, so none is recorded before its request exists, and requests that a
         stopped run left unrecorded are picked up instead of being created again.
         """
-        recorded = {commit.label for commit in self.table.commits()}
-        for commit in outbox.table.commits():
-            label = f"outbox-{commit.number}"
-            if label not in recorded:
-                records = outbox.table.read([commit])
-                self.table.append(records.where((F.col("document_no") == 0) & (F.col("part_no") == 0)), label)
+        if unrecorded := self._unrecorded():
+            self.table.append(self._requests_in(unrecorded), f"{_THROUGH}{unrecorded[-1].number}")
 
     def adopt(self, covering_runs: DataFrame) -> None:
         """List the dates and routes that runs outside this ledger have synced."""
         covered = covering_runs.groupBy(*REQUEST_KEY).agg(F.min("run_id").alias("run_id"))
-        self.table.append(covered.join(self.read(), list(REQUEST_KEY), "left_anti"), "history")
+        self.table.append(covered.join(self.finished(), list(REQUEST_KEY), "left_anti"), "history")
+
+    def _unrecorded(self) -> list[Commit]:
+        labels = (commit.label for commit in self.table.commits() if commit.label.startswith(_THROUGH))
+        recorded = max((int(label.removeprefix(_THROUGH)) for label in labels), default=0)
+        return [commit for commit in self.outbox.table.commits() if commit.number > recorded and commit.parts]
+
+    def _requests_in(self, commits: Sequence[Commit]) -> DataFrame:
+        first_parts = self.outbox.table.read(commits).where((F.col("document_no") == 0) & (F.col("part_no") == 0))
+        return first_parts.select(LEDGER_SCHEMA.names)

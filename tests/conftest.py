@@ -17,10 +17,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         # Neither UTC nor the business zone, and with other clock changes, to expose any reliance on it.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+        # Tests run many short queries, on which the JVM's optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    # Tests run many short queries, on which the JVM's optimising compiler costs more than it gains.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = build_session("crossdock tests", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

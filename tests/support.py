@@ -1,7 +1,10 @@
 """Building small input tables, and comparing results with their SQL definitions."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import io
+import json
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -14,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crossdock.sources.schemas import SCHEMAS
+from crossdock.sync.transports import SpoolFolder
 
 # Nothing counts as small, and partitions stay apart, so that a few rows take the paths meant for very many.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -31,6 +35,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+def side_by_side(check: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """The outcome of `check` for each name. Small queries are mostly planning, which one thread does slowly."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
@@ -81,6 +91,24 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, with paths and pushed filters in full."""
+    with session_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        with redirect_stdout(io.StringIO()) as text:
+            result.explain()
+    return text.getvalue()
+
+
+def files_under(folder: Path | str) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def spooled(spool: SpoolFolder) -> list[tuple[str, object]]:
+    """The keys and parsed bodies that a spool folder holds, by key."""
+    records = [json.loads(line) for path in Path(spool.path).glob("*.json") for line in path.read_bytes().splitlines()]
+    return sorted(((record["key"], record["body"]) for record in records), key=lambda record: record[0])
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of the folder."""
     connection = duckdb.connect()

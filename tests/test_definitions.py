@@ -8,7 +8,7 @@ import crossdock
 from crossdock.cli import named_queries
 from crossdock.definitions import definition
 from crossdock.plans import steps
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, session_settings, side_by_side
 
 QUERIES = named_queries()
 STATED = {path.stem for path in Path(crossdock.__file__).parent.glob("*/sql/*.sql")}
@@ -21,8 +21,27 @@ WITH_SQL = [name for name in QUERIES if SAME_ROWS_AS.get(name, name) in STATED]
 MAIN_QUERIES = [name for name in WITH_SQL if QUERIES[name].__module__ != steps.__name__]
 
 
-def check(spark, name, data_dir):
-    return assert_matches_sql(QUERIES[name](spark, data_dir), definition(SAME_ROWS_AS.get(name, name)), data_dir)
+def compare_all(spark, names, data_dir):
+    def compare(name):
+        return assert_matches_sql(QUERIES[name](spark, data_dir), definition(SAME_ROWS_AS.get(name, name)), data_dir)
+
+    return side_by_side(compare, names)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(spark, awkward_data):
+    return compare_all(spark, WITH_SQL, awkward_data)
+
+
+@pytest.fixture(scope="module")
+def without_shortcuts(spark, awkward_data):
+    with session_settings(spark, AS_IF_LARGE):
+        return compare_all(spark, MAIN_QUERIES, awkward_data)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty_data):
+    return side_by_side(lambda name: QUERIES[name](spark, empty_data).collect(), QUERIES)
 
 
 def test_only_sketches_models_and_text_lack_a_definition():
@@ -40,15 +59,20 @@ def test_only_sketches_models_and_text_lack_a_definition():
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows(spark, awkward_data, name):
-    assert check(spark, name, awkward_data) > 0
+def test_on_awkward_rows(on_awkward_rows, name):
+    assert on_awkward_rows[name].result() > 0
 
 
 @pytest.mark.parametrize("name", MAIN_QUERIES)
-def test_on_awkward_rows_without_the_shortcuts_for_small_inputs(spark, as_if_large, awkward_data, name):
-    assert check(spark, name, awkward_data) > 0
+def test_without_the_shortcuts_for_small_inputs(without_shortcuts, name):
+    assert without_shortcuts[name].result() > 0
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_empty_results(on_empty_tables, name):
+    assert on_empty_tables[name].result() == []
 
 
-@pytest.mark.parametrize("name", ["plan_transfers", "nightly_sync", "read_sync_markers", "ship_logs"])
-def test_on_the_sample_tables(spark, sample_data, name):
-    assert check(spark, name, sample_data) > 0
+def test_on_the_sample_tables(spark, sample_data):
+    outcomes = compare_all(spark, ["plan_transfers", "nightly_sync", "read_sync_markers", "ship_logs"], sample_data)
+    assert all(outcome.result() > 0 for outcome in outcomes.values())
