@@ -31,7 +31,8 @@ def marker_value(body: Column | str) -> Column:
     seal = F.sha2(text, 256)
     sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     as_text, as_typed = (
-        F.from_json(sealed, f"array<struct<last_sync: {kind}, seal: string>>", _STRICT_JSON) for kind in ("string", "variant")
+        F.from_json(sealed, f"array<struct<last_sync: {kind}, seal: string>>", _STRICT_JSON)
+        for kind in ("string", "variant")
     )
     # Read as text, the number 20240116 would pass for a date.
     value, typed = F.get(as_text, 0)["last_sync"], F.get(as_typed, 0)["last_sync"]

@@ -30,9 +30,11 @@ def window_batches(events: DataFrame, max_events: int = BATCH_EVENTS, seconds: i
     keys = ("run_id", "window_start")
     numbered = number_rows(events.withColumn("window_start", window_start("ts", seconds)), keys, ["ts", "seq"], "n")
     entry = F.struct("n", "seq", F.struct(*MONITOR_FIELDS).alias("event"))
-    batches = numbered.groupBy(*keys, (F.col("n") / max_events).cast("int").alias("batch_no"))
-    batches = batches.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return batches.select(*keys, "batch_no", F.col("entries.seq").alias("seqs"), F.to_json("entries.event").alias("body"))
+    return (
+        numbered.groupBy(*keys, (F.col("n") / max_events).cast("int").alias("batch_no"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(*keys, "batch_no", F.col("entries.seq").alias("seqs"), F.to_json("entries.event").alias("body"))
+    )
 
 
 def _batch_id() -> Column:

@@ -45,10 +45,10 @@ def _with_job_record(runs: DataFrame) -> DataFrame:
     """Add the counts and last times of the job's runs that had finished strictly before each run started."""
     # A result becomes known no earlier than its own start, even if the recorded clocks say otherwise.
     known_at = F.when(F.col("finished_at").isNotNull(), F.greatest("finished_at", "requested_at"))
-    moments = runs.select("*", F.posexplode(F.array("requested_at", known_at)).alias("is_result", "at")).dropna(subset="at")
+    moments = runs.select("*", F.posexplode(F.array("requested_at", known_at)).alias("is_result", "at"))
     is_failure = (F.col("is_result") == 1) & F.col("failed")
     timeline = running(
-        moments,
+        moments.dropna(subset="at"),
         ["job"],
         ["at", "is_result", "run_id"],
         results=sum_of("is_result"),

@@ -50,9 +50,9 @@ def _log_if_positive(name: str) -> Column:
 
 
 def _features(tables: Tables) -> DataFrame:
-    doublings = F.floor(F.log2("quantity"))
-    bands = keep_positive_quantity(tables.receipt_lines).groupBy("item_code")
-    bands = bands.agg(F.floor(F.sum(doublings) / F.count("*") / 2).alias("band"))
+    # An item's band is the power of four that its typical received quantity falls into.
+    band = F.floor(F.avg(F.floor(F.log2("quantity"))) / 2).alias("band")
+    bands = keep_positive_quantity(tables.receipt_lines).groupBy("item_code").agg(band)
     groups = tables.item_groups.withColumn("known_group", F.col("group_id"))
     items = with_packs(join_item_groups(tables.item_master, groups, "left"), tables).join(bands, "item_code", "left")
     return items.select(
@@ -73,18 +73,22 @@ def _fit(examples: DataFrame) -> DataFrame:
 
     Examples are first summed into cells of equal features, so the windows run over groups, not over items.
     """
-    cells = examples.groupBy(F.col("fold").alias("own_fold"), "group_log", *FACTORS)
-    cells = cells.agg(F.count("*").alias("examples"), F.sum("label").alias("labels"))
-    cells = cells.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1))))
     count, labels = F.col("examples"), F.col("labels")
 
-    def mean(total: Column, window: Window, neutral: int) -> Column:
+    def mean(total: Column, *keys: str, neutral: int = 0) -> Column:
+        window = Window.partitionBy("fold", *keys)
         return (F.sum(total).over(window) / (F.sum(count).over(window) + neutral)).cast(_LOG)
 
-    cells = cells.where(F.col("fold") != F.col("own_fold")).withColumn("typical", mean(labels, Window.partitionBy("fold"), 0))
-    cells = cells.withColumn("unexplained", labels - count * F.coalesce("group_log", "typical"))
+    cells = (
+        examples.groupBy(F.col("fold").alias("own_fold"), "group_log", *FACTORS)
+        .agg(F.count("*").alias("examples"), F.sum("label").alias("labels"))
+        .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1))))
+        .where(F.col("fold") != F.col("own_fold"))
+        .withColumn("typical", mean(labels))
+        .withColumn("unexplained", labels - count * F.coalesce("group_log", "typical"))
+    )
     for factor, neutral in FACTORS.items():
         effect = f"{factor}_effect"
-        cells = cells.withColumn(effect, mean(F.col("unexplained"), Window.partitionBy("fold", factor), neutral))
+        cells = cells.withColumn(effect, mean(F.col("unexplained"), factor, neutral=neutral))
         cells = cells.withColumn("unexplained", F.col("unexplained") - count * F.col(effect))
     return cells

@@ -10,30 +10,31 @@ from crossdock.operators.receipts import join_receipt_lines
 from crossdock.sources.scratch import materialize_with
 from crossdock.sources.tables import Tables
 
-_SHARES = {month: f"share_{month}" for month in range(1, 13)}
+_SHARES = [f"share_{month}" for month in range(1, 13)]
 _ITEMS_PER_PARTITION = 250_000
 
 
 def season_clusters(tables: Tables, clusters: int = 4, min_lines: int = 10) -> DataFrame:
     """Each item's `cluster_id` by k-means on its share of lines per calendar month, and its `centre_distance`."""
-    shares = list(_SHARES.values())
-    differ = F.min(F.array(shares)) != F.max(F.array(shares))
-    profiles, (item_count, profiles_differ) = materialize_with(_profiles(tables, min_lines), F.struct(F.count("*"), differ))
-    if profiles_differ:
-        # The seed picks starting points by position, so the layout must depend on the rows alone.
-        laid_out = profiles.repartition(1 + item_count // _ITEMS_PER_PARTITION, "item_code").sortWithinPartitions("item_code")
-        assembler = VectorAssembler(inputCols=shares, outputCol="features")
-        model = KMeans(k=clusters, seed=0, tol=1e-3, predictionCol="cluster_id").fit(assembler.transform(laid_out))
-        assigned = model.transform(assembler.transform(profiles))
-    else:
-        assigned = profiles.withColumn("cluster_id", F.lit(0))
-
+    assigned = _assign(_profiles(tables, min_lines), clusters)
     # Shares are averaged as decimals, because a sum of floats depends on the order of its terms.
-    means = (F.avg(F.col(name).cast(DecimalType(16, 15))).cast("double").alias(f"mean_{name}") for name in shares)
+    means = (F.avg(F.col(name).cast(DecimalType(16, 15))).cast("double").alias(f"mean_{name}") for name in _SHARES)
     # One row per cluster, so it can be broadcast.
     centres = F.broadcast(assigned.groupBy("cluster_id").agg(*means))
-    distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in shares))
-    return assigned.join(centres, "cluster_id").select("item_code", "line_count", "cluster_id", distance.alias("centre_distance"))
+    distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in _SHARES)).alias("centre_distance")
+    return assigned.join(centres, "cluster_id").select("item_code", "line_count", "cluster_id", distance)
+
+
+def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
+    differ = F.min(F.array(_SHARES)) != F.max(F.array(_SHARES))
+    profiles, (item_count, any_differ) = materialize_with(profiles, F.struct(F.count("*"), differ))
+    if not any_differ:
+        return profiles.withColumn("cluster_id", F.lit(0))
+
+    points = VectorAssembler(inputCols=_SHARES, outputCol="features").transform(profiles)
+    # The seed picks starting points by position, so the layout must depend on the rows alone.
+    laid_out = points.repartition(1 + item_count // _ITEMS_PER_PARTITION, "item_code").sortWithinPartitions("item_code")
+    return KMeans(k=clusters, seed=0, tol=1e-3, predictionCol="cluster_id").fit(laid_out).transform(points)
 
 
 def _profiles(tables: Tables, min_lines: int) -> DataFrame:
@@ -41,6 +42,6 @@ def _profiles(tables: Tables, min_lines: int) -> DataFrame:
     lines = join_receipt_lines(headers, tables.receipt_lines)
     profiles = lines.groupBy("item_code").agg(
         F.count("*").alias("line_count"),
-        *((F.count_if(F.col("month") == month) / F.count("*")).alias(name) for month, name in _SHARES.items()),
+        *((F.count_if(F.col("month") == month) / F.count("*")).alias(name) for month, name in enumerate(_SHARES, 1)),
     )
     return profiles.where(F.col("line_count") >= min_lines).join(tables.item_master, "item_code", "left_semi")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossdock.sources.sizes import is_small
+from crossdock.sources.sizes import is_small, shuffle_partitions
 
 EVEN_SALTS = 16
 SAMPLE_FRACTION = 0.01
@@ -52,7 +52,7 @@ def _salts_for_hot_keys(rows: DataFrame, on: Sequence[str]) -> Column:
     counts = rows.select(key.alias("key")).sample(SAMPLE_FRACTION, seed=0).rollup("key").count()
     most_frequent = dict(counts.orderBy(F.desc("count")).take(MOST_SALTED_KEYS + 1))
     sampled = most_frequent.pop(None, 0)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
 
     keys_by_salts = defaultdict(list)
     for hot_key, count in most_frequent.items():

@@ -1,8 +1,8 @@
 """Running values over ordered groups of any size.
 
 A plain window sorts each group in one task, and one request, job or item can hold a large share of all
-rows. Large inputs are therefore cut into *slices*: consecutive ranges of the sort order, of about equal
-size. Each slice is scanned on its own, and a group that spans several slices receives one carry per slice.
+rows. Such hot groups are therefore cut into *slices*: consecutive ranges of the sort order, of about equal
+size. Each slice is scanned on its own and then corrected by a carry that sums up the other slices.
 
 In every function `order` should leave few ties within a group, as tied rows cannot be put in different slices.
 """
@@ -14,8 +14,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crossdock.sources.scratch import materialize
-from crossdock.sources.sizes import is_small
+from crossdock.sources.scratch import materialize, materialize_with
+from crossdock.sources.sizes import is_small, shuffle_partitions
 
 SLICE = "_slice"
 
@@ -45,12 +45,48 @@ def max_of(value: Column | str, frame: Frame = "so_far") -> Running:
     return Running(F.max, F.greatest, value, frame)
 
 
-def cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Add `SLICE`, which ascends with `keys` and `order`.
+@dataclass(frozen=True)
+class Groups:
+    """Rows in two parts: the groups that stay `whole`, and the hot ones, if any, `sliced` with a `SLICE` column."""
+
+    whole: DataFrame
+    sliced: DataFrame | None = None
+
+    def with_links(self, keys: Sequence[str], links: DataFrame) -> DataFrame:
+        """All rows with `SLICE`, and with the columns of `links` where its `_piece` is their group and slice.
+
+        Only the first and the last group of a slice can reach beyond it, so there are at most two links per
+        shuffle partition and they can be broadcast.
+        """
+        rows = self.whole.unionByName(self.sliced, allowMissingColumns=True)
+        return rows.join(F.broadcast(links), F.struct(*keys, SLICE) == F.col("_piece"), "left").drop("_piece")
+
 
-    Range boundaries come from a sample and differ between runs, so the result is stored before it is read twice.
+def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> Groups:
+    """Cut up the groups that would more than fill a shuffle partition. `SLICE` ascends with `keys` and `order`.
+
+    An input that is small enough to broadcast has no group that is too large for a task.
     """
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+
+    def sliced(hot_rows: DataFrame) -> DataFrame:
+        # Range boundaries come from a sample and differ between runs, so they are fixed by storing the result.
+        return materialize(hot_rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+
+    if not keys:
+        return Groups(rows.limit(0), sliced(rows))
+    if is_small(rows):
+        return Groups(rows)
+
+    rows, total = materialize_with(rows, F.count("*"))
+    fair_share = total / shuffle_partitions(rows)
+    oversized = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > fair_share)
+    # Fewer groups than there are partitions can each exceed a partition's share, so they can be broadcast.
+    hot, hot_count = materialize_with(oversized.select(F.struct(*keys).alias("_hot")), F.count("*"))
+    if not hot_count:
+        return Groups(rows)
+    is_hot = F.struct(*keys) == F.col("_hot")
+    whole, hot_rows = (rows.join(F.broadcast(hot), is_hot, how) for how in ("left_anti", "left_semi"))
+    return Groups(whole, sliced(hot_rows))
 
 
 def running(rows: DataFrame, keys: Sequence[str], order: Order, **values: Running) -> DataFrame:
@@ -58,19 +94,15 @@ def running(rows: DataFrame, keys: Sequence[str], order: Order, **values: Runnin
 
     Without `keys` all rows form one group.
     """
-    if keys and is_small(rows):
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: spec.combine(_over(spec, window), F.lit(None)) for name, spec in values.items()})
-
-    sliced = cut_into_slices(rows, keys, order)
-    window = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    local = sliced.withColumns({name: _over(spec, window) for name, spec in values.items()})
-    # Only the first and the last group of a slice can reach beyond it: at most two carries per partition.
-    carries = F.broadcast(_carries(sliced, keys, values))
-    return local.join(carries, F.struct(*keys, SLICE) == F.col("_piece"), "left").select(
-        *rows.columns,
-        *(spec.combine(F.col(name), F.col("_carry")[name]).alias(name) for name, spec in values.items()),
-    )
+    groups = slice_hot_groups(rows, keys, order)
+    if groups.sliced is None:
+        pieces, window = groups.whole, Window.partitionBy(*keys).orderBy(*order)
+        carry = {name: F.lit(None) for name in values}
+    else:
+        pieces = groups.with_links(keys, _carries(groups.sliced, keys, values))
+        window, carry = Window.partitionBy(*keys, SLICE).orderBy(*order), F.col("_carry")
+    results = (spec.combine(_over(spec, window), carry[name]).alias(name) for name, spec in values.items())
+    return pieces.select(*rows.columns, *results)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from crossdock.operators.ordered import SLICE, Order, cut_into_slices
+from crossdock.operators.ordered import SLICE, Order, slice_hot_groups
 from crossdock.sources.scratch import materialize
-from crossdock.sources.sizes import is_small
 
 State = tuple[int, ...]
 
@@ -47,20 +46,19 @@ class Recurrence:
 def scan_groups(rows: DataFrame, keys: Sequence[str], order: Order, recurrence: Recurrence) -> DataFrame:
     """Run `recurrence` over each group of `keys` in `order`, and add the state after each row as columns.
 
-    Rows stream through a task in constant memory. A large input is also cut into slices, so that a long
-    group is shared among tasks, each starting from the state in which the slice before it ends.
+    Rows stream through a task in constant memory. A hot group is also cut into slices, so that it is shared
+    among tasks, each starting from the state in which the slice before it ends.
     """
-    if is_small(rows):
-        whole = rows.withColumns({SLICE: F.lit(0), "_previous": F.lit(_NO_SLICE)})
+    groups = slice_hot_groups(rows, keys, order)
+    if groups.sliced is None:
+        whole = groups.whole.withColumns({SLICE: F.lit(_NO_SLICE), "_previous": F.lit(_NO_SLICE)})
         return _walk(whole, keys, order, recurrence, {}).select(*rows.columns, *recurrence.initial)
 
-    sliced = cut_into_slices(rows, keys, order)
-    links = materialize(_links(sliced, keys))
-    # Only the first and the last group of a slice can reach beyond it: at most two links per partition.
-    pieces = sliced.join(F.broadcast(links), F.struct(*keys, SLICE) == F.col("_piece"), "left").drop("_piece")
-    pieces = pieces.fillna({"_previous": _NO_SLICE, "_goes_on": False})
+    links = materialize(_links(groups.sliced, keys))
+    pieces = groups.with_links(keys, links).fillna({"_previous": _NO_SLICE})
     previous = dict(links.where("_goes_on").select(f"_piece.{SLICE}", "_previous").collect())
-    handed_over = _hand_over(pieces.where("_goes_on"), previous, keys, order, recurrence)
+    going_on = pieces.where(F.col(SLICE).isNotNull() & F.col("_goes_on"))
+    handed_over = _hand_over(going_on, previous, keys, order, recurrence)
     return _walk(pieces, keys, order, recurrence, handed_over).select(*rows.columns, *recurrence.initial)
 
 

@@ -33,7 +33,11 @@ def _move_offset(state: State, due_before: int, due: int, outer: int, most_loose
     return offset, due % outer if ships_loose else offset
 
 
-_OFFSETS = Recurrence(_move_offset, ("due_before", "due", "outer_pack", "most_loose"), {"offset_before": 0, "offset": 0})
+_OFFSETS = Recurrence(
+    step=_move_offset,
+    inputs=("due_before", "due", "outer_pack", "most_loose"),
+    initial={"offset_before": 0, "offset": 0},
+)
 
 
 def plan_with_credit(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:

@@ -30,16 +30,19 @@ THRESHOLDS = tuple(map(Decimal, ("0.5", "0.6", "0.7", "0.8", "0.9", "1.0")))
 
 def excluding_zero_percent(tables: Tables) -> DataFrame:
     """Per route, the plan beside the `strict` one in which an item percentage of exactly 0 excludes the item."""
-    excluded = F.col("item_pct").eqNullSafe(0).alias("excluded")
-    per_item = planned_lines(tables).groupBy("from_warehouse", "item_code", excluded)
-    per_item = per_item.agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
     stays = ~F.col("excluded")
-    per_source = per_item.groupBy("from_warehouse").agg(
-        F.sum("lines").alias("line_count"),
-        sum_quantity().alias("total_quantity"),
-        F.sum(F.when(stays, F.col("lines")).otherwise(0)).alias("strict_line_count"),
-        sum_quantity(F.when(stays, F.col("quantity"))).alias("strict_quantity"),
-        F.count_if("excluded").alias("excluded_items"),
+    per_source = (
+        planned_lines(tables)
+        .groupBy("from_warehouse", "item_code", F.col("item_pct").eqNullSafe(0).alias("excluded"))
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
+        .groupBy("from_warehouse")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            sum_quantity().alias("total_quantity"),
+            F.sum(F.when(stays, F.col("lines")).otherwise(0)).alias("strict_line_count"),
+            sum_quantity(F.when(stays, F.col("quantity"))).alias("strict_quantity"),
+            F.count_if("excluded").alias("excluded_items"),
+        )
     )
     return attach_route(per_source, tables.routes).select(*ROUTE, *per_source.columns[1:])
 
@@ -47,7 +50,7 @@ def excluding_zero_percent(tables: Tables) -> DataFrame:
 def rounding_half_up(tables: Tables) -> DataFrame:
     """The plan rows whose quantity changes if allocations and pack sizes round half up instead of truncating."""
     terms = item_terms(tables).withColumns(
-        {"inner_half_up": pack_of(F.col("inner_size"), "half_up"), "outer_half_up": pack_of(F.col("outer_size"), "half_up")}
+        {f"{side}_half_up": pack_of(F.col(f"{side}_size"), "half_up") for side in ("inner", "outer")}
     )
 
     def units(rounding: Rounding) -> Column:
@@ -81,8 +84,8 @@ def compare_thresholds(tables: Tables, thresholds: Sequence[Decimal] = THRESHOLD
         )
         for threshold in thresholds
     ]
-    per_source = planned_lines(tables).groupBy("from_warehouse")
-    per_source = per_source.agg(F.count("*").alias("lines"), F.array(*outcomes).alias("outcomes"))
+    lines = planned_lines(tables)
+    per_source = lines.groupBy("from_warehouse").agg(F.count("*").alias("lines"), F.array(*outcomes).alias("outcomes"))
     weighted = attach_route_count(per_source, tables.routes).select("*", F.inline("outcomes"))
     routes = F.col("route_count")
     return weighted.select(
@@ -99,8 +102,8 @@ def consolidate(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
 
     The saving is negative where only the sum passes the threshold for an outer pack.
     """
-    per_item = planned_lines(tables, rules).groupBy(*SOURCE_DAY, "item_code", "inner_pack", "outer_pack")
-    per_item = per_item.agg(
+    lines = planned_lines(tables, rules)
+    per_item = lines.groupBy(*SOURCE_DAY, "item_code", "inner_pack", "outer_pack").agg(
         F.count("*").alias("line_count"),
         F.sum("allocated_qty").cast(MEASURE_TOTAL).alias("allocated_qty"),
         sum_quantity().alias("separate_qty"),

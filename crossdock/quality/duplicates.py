@@ -53,6 +53,7 @@ def _compare(paired: DataFrame, lines: DataFrame) -> DataFrame:
     is_original = F.col("receipt_id") == F.col("original_id")
     # Both have equally many lines, so they are alike if the original has each line of the suspect as often.
     on = ["original_id", "content", "count"]
-    unmatched = lookup(tallies.where(~is_original), tallies.where(is_original).select(on), on, "left_anti", hot_in=tallies)
+    of_originals = tallies.where(is_original).select(on)
+    unmatched = lookup(tallies.where(~is_original), of_originals, on, "left_anti", hot_in=tallies)
     differing = unmatched.select("receipt_id", F.lit(True).alias("differs")).distinct()
     return paired.where(~is_original).join(differing, "receipt_id", "left").fillna({"differs": False})

@@ -7,6 +7,7 @@ from crossdock.operators.joins import lookup
 from crossdock.operators.packs import default_pack_sizes, inner_pack_size, join_conversions, outer_pack_size
 from crossdock.plans.items import pack_units
 from crossdock.sources.scratch import materialize
+from crossdock.sources.sizes import broadcast_if_small
 from crossdock.sources.tables import Tables
 
 # The kinds of slip between a typed code and the intended one. A positive kind is a wrong character at that place.
@@ -15,10 +16,9 @@ _SAME, _EXTRA, _MISSING = 0, -1, -2
 
 def pack_findings(tables: Tables) -> DataFrame:
     """One row per item and reason to doubt its pack sizes, with the sizes that the plan uses."""
-    sizes = tables.unit_conversions.groupBy("unit_id")
-    sizes = sizes.agg(F.min("base_qty").alias("smallest"), F.max("base_qty").alias("base_qty"))
-    per_item = join_conversions(pack_units(tables), sizes, "left").groupBy("item_code")
-    per_item = per_item.agg(
+    size_range = F.min("base_qty").alias("smallest"), F.max("base_qty").alias("base_qty")
+    units = join_conversions(pack_units(tables), tables.unit_conversions.groupBy("unit_id").agg(*size_range), "left")
+    per_item = units.groupBy("item_code").agg(
         inner_pack_size(),
         outer_pack_size(),
         F.min(F.when(F.col("is_inner"), F.col("smallest"))).alias("smallest_inner"),
@@ -49,13 +49,19 @@ def code_suggestions(lines: DataFrame, items: DataFrame) -> DataFrame:
     typed = lines.dropna(subset="item_code").groupBy("item_code").agg(F.count("*").alias("line_count"))
     unknown = materialize(typed.join(items, "item_code", "left_anti").withColumn("plain", _plain_code()))
 
-    intended = _slips(items.select("item_code", _plain_code().alias("plain")), whole=_EXTRA, shortened=_MISSING)
-    offers = intended.groupBy("kind", "rest").agg(F.count("*").alias("candidates"), F.min("item_code").alias("code"))
-    matches = _slips(unknown.select("plain").distinct(), whole=_MISSING, shortened=_EXTRA).join(offers, ["kind", "rest"])
-    by_distance = matches.groupBy("plain", (F.col("kind") != _SAME).cast("int").alias("edit_distance")).agg(
-        F.sum("candidates").alias("candidates"), F.min("code").alias("suggested_code")
+    entry = ["kind", "rest"]
+    wanted = materialize(_slips(unknown.select("plain").distinct(), whole=_MISSING, shortened=_EXTRA))
+    known = _slips(items.select("item_code", _plain_code().alias("plain")), whole=_EXTRA, shortened=_MISSING)
+    offers = known.join(broadcast_if_small(wanted), entry, "left_semi").groupBy(entry)
+    offers = offers.agg(F.count("*").alias("candidates"), F.min("item_code").alias("suggested_code"))
+
+    nearest = (
+        wanted.join(offers, entry)
+        .groupBy("plain", (F.col("kind") != _SAME).cast("int").alias("edit_distance"))
+        .agg(F.sum("candidates").alias("candidates"), F.min("suggested_code").alias("suggested_code"))
+        .groupBy("plain")
+        .agg(F.min(F.struct("edit_distance", "suggested_code", "candidates")).alias("best"))
     )
-    nearest = by_distance.groupBy("plain").agg(F.min(F.struct("edit_distance", "suggested_code", "candidates")).alias("best"))
     return lookup(unknown, nearest, ["plain"], "left", hot_in=unknown).select(
         "item_code",
         "line_count",

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from crossdock.functions.quantities import sum_quantity
 from crossdock.operators.documents import REQUEST_KEY
 from crossdock.operators.joins import lookup
-from crossdock.operators.receipts import LINE_KEY
 from crossdock.operators.routes import ROUTE, SOURCE_DAY
 from crossdock.operators.runs import covering_runs, routed_production_runs, with_visible_totals
 from crossdock.plans.transfers import line_sources, planned_lines
@@ -24,17 +23,23 @@ def uncovered_stretches(runs: DataFrame, routes: DataFrame, first_day: date, las
     previous = F.lag(day).over(Window.partitionBy(*ROUTE).orderBy(day))
     start = F.coalesce(F.date_add(previous, 1), F.lit(first_day))
     gaps = fences.select(
-        *ROUTE, start.alias("first_day"), F.date_sub(day, 1).alias("last_day"), F.datediff(day, start).alias("day_count")
+        *ROUTE,
+        start.alias("first_day"),
+        F.date_sub(day, 1).alias("last_day"),
+        F.datediff(day, start).alias("day_count"),
     )
     return gaps.where(F.col("day_count") > 0)
 
 
 def late_shortfall(tables: Tables) -> DataFrame:
     """Per synced date and route, the plan rows whose receipt arrived after the last run that covers them."""
-    last_runs = covering_runs(tables.sync_runs, tables.routes).groupBy(*REQUEST_KEY)
-    last_runs = last_runs.agg(F.max("requested_at").alias("last_run_at"))
-    receipts = planned_lines(tables).groupBy(*SOURCE_DAY, "receipt_id", "loaded_at")
-    receipts = receipts.agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
+    runs = covering_runs(tables.sync_runs, tables.routes)
+    last_runs = runs.groupBy(*REQUEST_KEY).agg(F.max("requested_at").alias("last_run_at"))
+    receipts = (
+        planned_lines(tables)
+        .groupBy(*SOURCE_DAY, "receipt_id", "loaded_at")
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
+    )
     synced = lookup(receipts, last_runs, SOURCE_DAY, spread=["receipt_id"], hot_in=line_sources(tables))
     missed = synced.where(F.col("loaded_at") > F.col("last_run_at"))
     return missed.groupBy(*REQUEST_KEY, "last_run_at").agg(

@@ -66,9 +66,8 @@ def overlapped_runs(runs: DataFrame, routes: DataFrame) -> DataFrame:
         F.struct(start.alias("at"), F.lit(True).alias("is_start"), takes_time.cast("int").alias("change")),
         F.when(takes_time, F.struct(end.alias("at"), F.lit(False).alias("is_start"), F.lit(-1).alias("change"))),
     )
-    timeline = with_route(production_runs(runs), routes).select(*ROUTE, "run_id", end, F.inline(F.array_compact(moments)))
     swept = running(
-        timeline,
+        with_route(production_runs(runs), routes).select(*ROUTE, "run_id", end, F.inline(F.array_compact(moments))),
         ROUTE,
         ["at", "is_start", "run_id"],
         overlap_count=sum_of("change", "before"),

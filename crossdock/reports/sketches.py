@@ -28,10 +28,14 @@ class AssortmentSketches:
         self.table = SnapshotTable(spark, path, schema)
 
     def rebuild(self, tables: Tables) -> None:
-        per_source = planned_lines(tables).groupBy("from_warehouse", month_start("business_date").alias("month_start"))
         # A sketch ignores the empty string, which is a valid code, so it is fed hashes.
         sketch = F.hll_sketch_agg(F.xxhash64("item_code"), SKETCH_BITS).alias("sketch")
-        sent = attach_route(per_source.agg(F.count("*").alias("line_count"), sketch), tables.routes, ["month_start"])
+        per_source = (
+            planned_lines(tables)
+            .groupBy("from_warehouse", month_start("business_date").alias("month_start"))
+            .agg(F.count("*").alias("line_count"), sketch)
+        )
+        sent = attach_route(per_source, tables.routes, spread=["month_start"])
         self.table.replace(_merge(sent, "to_warehouse", "month_start"))
 
     def widths(self) -> DataFrame:
@@ -42,13 +46,14 @@ class AssortmentSketches:
 
 
 def _merge(sketches: DataFrame, *keys: str) -> DataFrame:
-    return sketches.groupBy(*keys).agg(F.sum("line_count").alias("line_count"), F.hll_union_agg("sketch").alias("sketch"))
+    merged = F.sum("line_count").alias("line_count"), F.hll_union_agg("sketch").alias("sketch")
+    return sketches.groupBy(*keys).agg(*merged)
 
 
 def line_size_quantiles(tables: Tables, rank_error: float = 0.0005) -> DataFrame:
     """The `QUANTILES` of each item group's planned quantities. Each is a real quantity within `rank_error`."""
-    estimates = F.percentile_approx("quantity", list(QUANTILES.values()), math.ceil(1 / rank_error))
-    groups = routed_lines(tables).groupBy("group_id").agg(F.count("*").alias("line_count"), estimates.alias("estimates"))
+    estimates = F.percentile_approx("quantity", list(QUANTILES.values()), math.ceil(1 / rank_error)).alias("estimates")
+    groups = routed_lines(tables).groupBy("group_id").agg(F.count("*").alias("line_count"), estimates)
     named = (F.col("estimates")[index].cast(QUANTITY).alias(name) for index, name in enumerate(QUANTILES))
     return groups.select("group_id", "line_count", *named)
 

@@ -10,7 +10,7 @@ from crossdock.functions.quantities import MEASURE_TOTAL, QUANTITY_TOTAL, sum_qu
 from crossdock.operators.documents import REQUEST_KEY
 from crossdock.operators.ordered import running, sum_of
 from crossdock.operators.receipts import LINE_KEY
-from crossdock.operators.routes import ROUTE, SOURCE_DAY, attach_route, attach_route_count
+from crossdock.operators.routes import ROUTE, attach_route, attach_route_count
 from crossdock.plans.transfers import planned_lines
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.tables import Tables
@@ -19,13 +19,18 @@ from crossdock.sources.tables import Tables
 ABC_SHARES = {"A": Decimal("0.80"), "B": Decimal("0.95")}
 
 
+def _routed_totals(tables: Tables, rules: Rules, *keys: Column | str) -> DataFrame:
+    """The planned `lines` and `quantity` per route and `keys`, summed per source before they are repeated."""
+    lines = planned_lines(tables, rules)
+    totals = F.count("*").alias("lines"), F.sum("quantity").alias("quantity")
+    return attach_route(lines.groupBy("from_warehouse", *keys).agg(*totals), tables.routes)
+
+
 def volume_rollup(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Lines, quantity and requests by month, source, destination and item group, and by each shorter prefix."""
-    per_source = planned_lines(tables, rules).groupBy(*SOURCE_DAY, "group_id")
-    per_source = per_source.agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
     levels = ("month_start", *ROUTE, "group_id")
     totals = (
-        attach_route(per_source, tables.routes)
+        _routed_totals(tables, rules, "business_date", "group_id")
         .select("*", month_start("business_date").alias("month_start"), F.struct(*REQUEST_KEY).alias("request"))
         .rollup(*levels)
         .agg(
@@ -57,13 +62,11 @@ def rounding_surplus(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame
 
 def top_items(tables: Tables, ranks: int = 10, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The items that each destination is sent most of in each month, with their share of all that it is sent."""
-    per_source = planned_lines(tables, rules).groupBy(
-        "from_warehouse", month_start("business_date").alias("month_start"), "item_code"
-    )
+    sent = _routed_totals(tables, rules, month_start("business_date").alias("month_start"), "item_code")
     keys = ["to_warehouse", "month_start"]
-    sent = attach_route(per_source.agg(F.sum("quantity").alias("quantity")), tables.routes)
-    # The rollup's null item is the month's total. It outranks every item, so it survives the cut with them.
-    totals = sent.groupingSets([[*keys, "item_code"], keys], *keys, "item_code").agg(sum_quantity().alias("total_quantity"))
+    # The row without an item is the month's total. It outranks every item, so it survives the cut with them.
+    items_and_months = sent.groupingSets([[*keys, "item_code"], keys], *keys, "item_code")
+    totals = items_and_months.agg(sum_quantity().alias("total_quantity"))
     # Spark applies a rank limit in each task before the shuffle, so a busy destination never gathers in one.
     ranking = Window.partitionBy(*keys).orderBy(F.desc("total_quantity"), F.asc_nulls_first("item_code"))
     best = totals.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= ranks + 1)
@@ -99,9 +102,11 @@ def abc_classes(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
 
 def inbound_load(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Each destination's intake on every calendar day, over the week up to it, and over the week before that."""
-    per_source = planned_lines(tables, rules).groupBy(*SOURCE_DAY).agg(F.sum("quantity").alias("quantity"))
-    planned = attach_route(per_source, tables.routes).groupBy("to_warehouse", F.col("business_date").alias("planned_on"))
-    planned = planned.agg(F.sum("quantity").alias("quantity"))
+    planned = (
+        _routed_totals(tables, rules, F.col("business_date").alias("planned_on"))
+        .groupBy("to_warehouse", "planned_on")
+        .agg(F.sum("quantity").alias("quantity"))
+    )
 
     # From here on a destination has one row per day at most.
     planned_on = F.col("planned_on")
@@ -125,19 +130,17 @@ def inbound_load(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
 
 def pick_lists(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Each request's items as whole outer packs, then whole inner packs, then loose units."""
-    per_item = planned_lines(tables, rules).groupBy(*SOURCE_DAY, "item_code", "inner_pack", "outer_pack")
-    per_item = per_item.agg(sum_quantity().alias("total_quantity"))
 
     def take(units: Column, pack: Column) -> tuple[Column, Column]:
         packs = F.when(pack > 1, F.call_function("div", units, pack)).otherwise(0)
         return packs, units - packs * pack
 
-    outer_packs, rest = take(F.col("total_quantity").cast("long"), F.col("outer_pack"))
+    outer_packs, rest = take(F.col("quantity"), F.col("outer_pack"))
     inner_packs, loose_units = take(rest, F.col("inner_pack"))
-    return attach_route(per_item, tables.routes).select(
+    return _routed_totals(tables, rules, "business_date", "item_code", "inner_pack", "outer_pack").select(
         *REQUEST_KEY,
         "item_code",
-        "total_quantity",
+        F.col("quantity").cast(QUANTITY_TOTAL).alias("total_quantity"),
         outer_packs.alias("outer_packs"),
         inner_packs.alias("inner_packs"),
         loose_units.alias("loose_units"),

@@ -1,6 +1,5 @@
 """Loading the source tables, and setting aside the rows whose references are broken."""
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from crossdock.operators.joins import lookup
 from crossdock.sources.schemas import SOURCE_SCHEMAS, TEXT
 from crossdock.sources.store import SnapshotTable
 from crossdock.sources.tables import Tables
+from crossdock.sources.threads import in_parallel
 
 OK = "ok"
 
@@ -46,6 +46,7 @@ class SourceStore:
     """The ingested tables. Each is split by status: `status=ok` is the table, the rest is its quarantine."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
         self._stored = {
             name: SnapshotTable(spark, f"{path}/{name}", StructType([*schema, StructField("status", TEXT)]), "status")
             for name, schema in SOURCE_SCHEMAS.items()
@@ -54,10 +55,7 @@ class SourceStore:
     def ingest(self, tables: Tables) -> None:
         """Replace the stored tables. All inputs are opened first, so a wrong schema fails before any write."""
         checked = {name: with_status(tables, name) for name in self._stored}
-        # The small tables would otherwise leave the cluster idle while they wait for each other.
-        with ThreadPoolExecutor(len(checked)) as pool:
-            for write in [pool.submit(self._stored[name].replace, rows) for name, rows in checked.items()]:
-                write.result()
+        in_parallel(self.spark, lambda name: self._stored[name].replace(checked[name]), checked)
 
     def tables(self) -> Tables:
         """The valid rows, ready to plan from."""
@@ -69,5 +67,7 @@ class SourceStore:
 
     def row_counts(self) -> DataFrame:
         """The `row_count` per `table_name` and `status`."""
-        statuses = [table.read().select(F.lit(name).alias("table_name"), "status") for name, table in self._stored.items()]
+        statuses = [
+            table.read().select(F.lit(name).alias("table_name"), "status") for name, table in self._stored.items()
+        ]
         return reduce(DataFrame.union, statuses).groupBy("table_name", "status").agg(F.count("*").alias("row_count"))

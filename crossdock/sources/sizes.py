@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MEBIBYTE = 1 << 20
-
 
 def input_bytes(rows: DataFrame) -> int:
     """The summed size of everything that `rows` is read from. A source of unknown size counts as huge."""
@@ -26,11 +24,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of `rows` starts with."""
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
+
+
 def use_idle_cores(rows: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
     """Deal `rows` out by `keys` if Spark reads their `source` in so few splits that most cores would idle.
 
     A split is at least four mebibytes, which can be a million rows. A large source is left as it is, and so is
     one too small to repay a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if _MEBIBYTE < input_bytes(source) < cores * _MEBIBYTE else rows
+    cores, mebibytes = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(source) / 2**20
+    return rows.repartition(min(cores, int(4 * mebibytes)), *keys) if 1 < mebibytes < cores else rows

@@ -1,12 +1,12 @@
 """The input tables as one bundle of DataFrames."""
 
 from collections.abc import Callable, Collection
-from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crossdock.sources.schemas import SCHEMAS, SOURCE_SCHEMAS, check_schema
+from crossdock.sources.threads import in_parallel
 
 PLAN_INPUTS = (*SOURCE_SCHEMAS, "routes")
 
@@ -57,5 +57,4 @@ def read_tables(spark: SparkSession, data_dir: str, *, verify: Collection[str] =
         return stored.selectExpr(*SCHEMAS[name].names)
 
     tables = Tables(lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
-    with ThreadPoolExecutor() as pool:
-        return tables.replace(**dict(zip(verify, pool.map(verified, verify))))
+    return tables.replace(**dict(zip(verify, in_parallel(spark, verified, verify))))

@@ -43,7 +43,8 @@ def preview_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """One production run over all dates and routes: how many lines each created request holds."""
-    return sync_transfers(read_tables(spark, data_dir, verify=PLAN_INPUTS), _empty_state(spark), Run(prod=True, days=ALL_DAYS))
+    tables = read_tables(spark, data_dir, verify=PLAN_INPUTS)
+    return sync_transfers(tables, _empty_state(spark), Run(prod=True, days=ALL_DAYS))
 
 
 def rerun_chosen_day(

@@ -39,8 +39,8 @@ def process_runs(tables: Tables, outbox: Outbox, rules: Rules = STANDARD_RULES)
     runs = materialize(runs.withColumn("action", action))
     outbox.write_requests(_requests_of(runs.where(F.col("action") == "created"), lines))
 
-    marker_advanced = ((F.col("mode") == "prod") & (F.col("action") != "unknown_job")).alias("marker_advanced")
-    return runs.select("run_id", "job", "mode", "business_date", "line_count", "total_quantity", "action", marker_advanced)
+    report = runs.select("run_id", "job", "mode", "business_date", "line_count", "total_quantity", "action")
+    return report.withColumn("marker_advanced", (F.col("mode") == "prod") & (F.col("action") != "unknown_job"))
 
 
 def _requests_of(runs: DataFrame, lines: DataFrame) -> DataFrame:

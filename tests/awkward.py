@@ -70,7 +70,7 @@ MARKER_BODIES = [
     "{'last_sync': '2024-04-07'}",
 ]
 
-MESSAGES = ["run opened", "run closed", "", " padded ", "step 12 of 345", 'a "b"\\\t😀', "failed\n\n  at line 7\n", "x\ry"]
+MESSAGES = ["run opened", "run closed", "", " padded ", "12 of 345", 'a "b"\\\t😀', "failed\n\n  at line 7\n", "x\ry"]
 LEVELS = ["DEBUG", "INFO", "INFO", "INFO", "WARNING", "ERROR", "CRITICAL", "TRACE", "info"]
 
 
@@ -150,7 +150,8 @@ def _units() -> dict[str, list[tuple]]:
 def _runs(pick: random.Random) -> list[tuple]:
     runs = []
     for number in range(150):
-        start = utc(pick.choice(DAYS)) + timedelta(hours=pick.choice([12, 22, 23, 26]), seconds=pick.choice([0, 0, 5, 9]))
+        midnight = utc(pick.choice(DAYS))
+        start = midnight + timedelta(hours=pick.choice([12, 22, 23, 26]), seconds=pick.choice([0, 0, 5, 9]))
         seconds = pick.choice([None, -1, 0, 0.0015, 5, 7.25, 4000])
         runs.append(
             (
@@ -184,5 +185,6 @@ def _log_events(pick: random.Random, runs: list[tuple]) -> list[tuple]:
         else:
             offset = timedelta(seconds=pick.choice([0, 0.9995, 2, 3, 600, 600.000001, 3600]))
         events.append((seq, job, run_id, pick.choice(LEVELS), pick.choice(MESSAGES), start + offset))
-    daily = [(1000 + n, "main", f"night-{n}", "INFO", "tick", utc("2024-03-18T23:30") + timedelta(n)) for n in range(18)]
+    first_night = utc("2024-03-18T23:30")
+    daily = [(1000 + n, "main", f"night-{n}", "INFO", "tick", first_night + timedelta(days=n)) for n in range(18)]
     return events + daily + events[::20]

@@ -119,13 +119,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> int:
+def rows_matching_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> int:
     """Fail unless `result` has the columns, types and rows, in any order, that `sql` gives. Returns their number."""
     with connect(data_dir) as connection:
         connection.register("actual", result if isinstance(result, pa.Table) else result.toArrow())
         connection.execute(f"CREATE TABLE expected AS {sql}")
         actual, expected = (connection.sql(f"FROM {name}") for name in ("actual", "expected"))
-        assert list(zip(actual.columns, map(str, actual.types))) == list(zip(expected.columns, map(str, expected.types)))
+        assert actual.columns == expected.columns, f"{actual.columns} are not {expected.columns}"
+        assert actual.types == expected.types, f"{actual.types} are not {expected.types}"
 
         columns = ", ".join(
             f'round("{name}", 10)' if str(column_type) == "DOUBLE" else f'"{name}"'

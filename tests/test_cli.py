@@ -12,7 +12,7 @@ from crossdock.streaming.monitoring import LiveMarkers
 from crossdock.sync.delivery import DeliveryFailed
 from crossdock.sync.transports import SpoolFolder
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, frame, rows_of, spooled, write_table
+from tests.support import rows_matching_sql, frame, rows_of, spooled, write_table
 
 
 def run(*arguments):
@@ -22,10 +22,11 @@ def run(*arguments):
 def test_from_raw_tables_to_a_delivered_request_and_its_log(spark, awkward_data, tmp_path):
     sources, state, receiver, monitor = (tmp_path / name for name in ("sources", "state", "receiver", "monitor"))
     run("ingest", "--data", awkward_data, "--state", sources)
-    sync = ("sync", "--data", tmp_path, "--ingested", sources, "--state", state, "--route", "999", "221")
-    run(*sync, "--date-from", "2024-01-15")
+    scope = ("--route", "999", "221", "--date-from", "2024-01-15")
+    sync = ("sync", "--data", tmp_path, "--ingested", sources, "--state", state, *scope)
+    run(*sync)
     assert not state.exists()
-    run(*sync, "--date-from", "2024-01-15", "--prod", "--comment", "by hand", "--run-log", tmp_path / "run_logs.parquet")
+    run(*sync, "--prod", "--comment", "by hand", "--run-log", tmp_path / "run_logs.parquet")
 
     (tmp_path / "service.json").write_text(json.dumps({"url": "nowhere://documents"}))
     with pytest.raises(DeliveryFailed):
@@ -45,13 +46,15 @@ def test_from_raw_tables_to_a_delivered_request_and_its_log(spark, awkward_data,
 def test_a_stream_job(spark, awkward_data, tmp_path):
     write_table(tmp_path / "sync_runs" / "first.parquet", "sync_runs", awkward_tables()["sync_runs"])
     run("stream", "markers", "--landing", tmp_path, "--state", tmp_path / "job", "--finish")
-    assert assert_matches_sql(LiveMarkers(spark, str(tmp_path / "job")).result(), definition("last_syncs"), awkward_data)
+    markers = LiveMarkers(spark, str(tmp_path / "job")).result()
+    assert rows_matching_sql(markers, definition("last_syncs"), awkward_data)
 
 
 def test_a_query_is_written_to_a_new_folder_only(spark, awkward_data, tmp_path):
     query = ("query", "failure_streaks", "--data", awkward_data, "--output", tmp_path / "streaks")
     run(*query)
-    assert assert_matches_sql(spark.read.parquet(str(tmp_path / "streaks")), definition("failure_streaks"), awkward_data)
+    written = spark.read.parquet(str(tmp_path / "streaks"))
+    assert rows_matching_sql(written, definition("failure_streaks"), awkward_data)
     with pytest.raises(Exception, match="already exists"):
         run(*query)
 

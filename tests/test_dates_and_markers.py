@@ -102,7 +102,12 @@ def test_the_later_instant_wins_when_the_clocks_go_back(spark):
 
 
 def test_advancing_repairs_markers_and_never_moves_one_back(spark, tmp_path):
-    copies = {"ahead": '{"last_sync": "2025-01-01"}', "behind": '{"last_sync": "2023-01-01"}', "broken": "{", "idle": None}
+    copies = {
+        "ahead": '{"last_sync": "2025-01-01"}',
+        "behind": '{"last_sync": "2023-01-01"}',
+        "broken": "{",
+        "idle": None,
+    }
     store = MarkerStore(spark, str(tmp_path))
     store.restore(frame(spark, "sync_markers", [(job, "2024-01-01", body) for job, body in copies.items()]))
     updates = [(job, "run", "2024-01-01T00:00:00.000") for job in ("ahead", "behind", "broken", "new")]

@@ -8,7 +8,7 @@ import crossdock
 from crossdock.cli import named_queries
 from crossdock.definitions import definition
 from crossdock.plans import steps
-from tests.support import AS_IF_LARGE, assert_matches_sql, session_settings, side_by_side
+from tests.support import AS_IF_LARGE, rows_matching_sql, session_settings, side_by_side
 
 QUERIES = named_queries()
 STATED = {path.stem for path in Path(crossdock.__file__).parent.glob("*/sql/*.sql")}
@@ -23,7 +23,7 @@ MAIN_QUERIES = [name for name in WITH_SQL if QUERIES[name].__module__ != steps._
 
 def compare_all(spark, names, data_dir):
     def compare(name):
-        return assert_matches_sql(QUERIES[name](spark, data_dir), definition(SAME_ROWS_AS.get(name, name)), data_dir)
+        return rows_matching_sql(QUERIES[name](spark, data_dir), definition(SAME_ROWS_AS.get(name, name)), data_dir)
 
     return side_by_side(compare, names)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crossdock.operators import sequential
 from crossdock.operators.joins import lookup
-from crossdock.operators.ordered import SLICE, cut_into_slices, lower_median, max_of, running, sum_of
+from crossdock.operators.ordered import SLICE, lower_median, max_of, running, slice_hot_groups, sum_of
 from crossdock.operators.sequential import Recurrence, scan_groups
 from tests.support import AS_IF_LARGE, frame, plan_of, rows_of, session_settings
 
@@ -42,7 +42,8 @@ def test_a_lookup_deals_a_hot_key_out_over_the_partitions(spark):
     table = spark.range(300_000).toDF("key")
     with session_settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "32"}):
         joined = lookup(facts, table, ["key"], spread=["id"], hot_in=facts)
-        sizes = [size for _, size in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+        tasks = joined.select(F.spark_partition_id().alias("task"))
+        sizes = [size for _, size in tasks.groupBy("task").count().collect()]
     assert sum(sizes) == 300_000
     assert max(sizes) < 2 * 300_000 / 32
 
@@ -72,9 +73,11 @@ def test_running_without_keys_ranks_all_rows_in_several_tasks(spark, rows):
     assert rows_of(ranked, "turn", "place") == [(turn, 600 - turn) for turn in range(600)]
 
 
-def test_slices_cut_through_a_hot_group(spark, as_if_large, rows):
-    sliced = cut_into_slices(frame(spark, SCHEMA, rows), ["key"], ["turn"])
-    assert max(size for _, size in sliced.groupBy(SLICE).count().collect()) < len(rows) / 6
+def test_only_hot_groups_are_sliced(spark, as_if_large, rows):
+    groups = slice_hot_groups(frame(spark, SCHEMA, rows), ["key"], ["turn"])
+    assert rows_of(groups.sliced.select("key").distinct()) == [(None,), ("hot",)]
+    assert max(size for _, size in groups.sliced.groupBy(SLICE).count().collect()) < len(rows) / 8
+    assert set(rows_of(groups.whole) + rows_of(groups.sliced.drop(SLICE))) == set(rows)
 
 
 def test_lower_median(spark, any_size):
@@ -95,7 +98,8 @@ def scan_by_loop(rows, recurrence):
 
 def test_a_recurrence_that_never_forgets_is_still_exact(spark, any_size, rows):
     checksum = Recurrence(lambda state, turn: ((state[0] * 31 + turn) % 1_000_003,), ["turn"], {"checksum": 7})
-    assert set(rows_of(scan_groups(frame(spark, SCHEMA, rows), ["key"], ["turn"], checksum))) == scan_by_loop(rows, checksum)
+    result = scan_groups(frame(spark, SCHEMA, rows), ["key"], ["turn"], checksum)
+    assert set(rows_of(result)) == scan_by_loop(rows, checksum)
 
 
 @pytest.mark.parametrize("every", [3, 550])

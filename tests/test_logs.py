@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from crossdock.logs.archive import LogArchive
 from crossdock.logs.buffering import buffer_flushes
@@ -29,7 +28,11 @@ def flushes_by_simulation(log_rows):
     for seq, _, run_id, level, _, ts in log_rows:
         if level in ("INFO", "WARNING", "ERROR", "CRITICAL"):
             runs[run_id].add((ts, seq))
-    return sorted((run_id, n, *flush) for run_id in runs for n, flush in enumerate(flushes_of_run(sorted(runs[run_id]))))
+    return [
+        (run_id, batch_no, *flush)
+        for run_id in sorted(runs)
+        for batch_no, flush in enumerate(flushes_of_run(sorted(runs[run_id])))
+    ]
 
 
 def flushes_of_run(events):
@@ -89,13 +92,15 @@ def test_a_run_that_is_one_long_flood_is_batched_in_parallel(spark, as_if_large,
 @pytest.mark.parametrize("data", ["awkward_data", "sample_data"])
 def test_flushes_of_whole_logs_equal_a_simulation(spark, request, data):
     folder = request.getfixturevalue(data)
-    assert rows_of(batch_log_events(spark, folder)) == flushes_by_simulation(rows_of(read_tables(spark, folder).run_logs))
+    log_rows = rows_of(read_tables(spark, folder).run_logs)
+    assert rows_of(batch_log_events(spark, folder)) == flushes_by_simulation(log_rows)
 
 
 def test_the_monitor_gets_ordered_arrays_of_five_field_events(spark, tmp_path):
     monitor = SpoolFolder(str(tmp_path / "monitor"))
-    rows = [(7, "job", "run", "WARNING", 'a\n"😀"', utc("2024-02-01T00:00:01.9999")), (8, "job", "run", "INFO", "", START)]
-    assert LogShipper(spark, str(tmp_path / "batches"), monitor).ship(monitor_events(frame(spark, "run_logs", rows))) == 0
+    rows = [(7, "job", "run", "WARNING", 'a\n"😀"', "2024-02-01T00:00:01.9999"), (8, "job", "run", "INFO", "", START)]
+    shipper = LogShipper(spark, str(tmp_path / "batches"), monitor)
+    assert shipper.ship(monitor_events(frame(spark, "run_logs", rows))) == 0
     common = {"integration_name": "job", "run_id": "run"}
     first = {**common, "level": "info", "message": "", "timestamp": 1706745600000}
     second = {**common, "level": "warning", "message": 'a\n"😀"', "timestamp": 1706745601999}
@@ -151,7 +156,8 @@ def test_text_that_a_stopped_run_did_not_write_is_made_up_for(spark, tmp_path, m
 def test_an_archive_parses_back_to_its_events(spark, any_size, awkward_data, tmp_path):
     logs, archive = read_tables(spark, awkward_data).run_logs, LogArchive(spark, str(tmp_path), keep=1000)
     archive.add(logs)
-    assert rows_of(archive.parse_text(), "level", "job", "message") == rows_of(logs.distinct(), "level", "job", "message")
+    columns = ("level", "job", "message")
+    assert rows_of(archive.parse_text(), *columns) == rows_of(logs.distinct(), *columns)
 
 
 def test_records_stay_whole_across_splits_and_never_span_files(spark, as_if_large, tmp_path):

@@ -11,7 +11,7 @@ from crossdock.models.forecast import forecast_lines
 from crossdock.models.percentages import suggest_percentages
 from crossdock.models.seasons import season_clusters
 from crossdock.sources.tables import read_tables
-from tests.support import assert_matches_sql, connect, day, rows_of, utc, write_tables
+from tests.support import rows_matching_sql, connect, day, rows_of, utc, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,8 @@ def test_the_forecast_beats_the_mean_without_seeing_the_future(spark, tables, sa
     forecast = queries.forecast_route_volume(spark, sample_data)
     rows = as_pandas(forecast)
     assert (rows.predicted_lines >= 0).all()
-    assert (rows.predicted_lines - rows.actual_lines).abs().sum() <= 0.9 * (rows.baseline_lines - rows.actual_lines).abs().sum()
+    errors = rows[["predicted_lines", "baseline_lines"]].sub(rows.actual_lines, axis=0).abs().sum()
+    assert errors.predicted_lines <= 0.9 * errors.baseline_lines
 
     past = tables.replace(receipts=tables.receipts.where("created_date <= '2024-03-24'").repartition(3))
     blind = forecast_lines(past, day("2024-03-24"))
@@ -43,7 +44,8 @@ def test_the_forecast_reports_true_means_and_volumes(spark, awkward_data):
         SELECT business_date, from_warehouse, to_warehouse, baseline_lines, coalesce(line_count, 0) AS actual_lines
         FROM (SELECT *, DATE '2024-03-24' + ahead AS business_date FROM means)
         LEFT JOIN volume USING (business_date, from_warehouse, to_warehouse)"""
-    assert assert_matches_sql(queries.forecast_route_volume(spark, awkward_data).drop("predicted_lines"), expected, awkward_data)
+    forecast = queries.forecast_route_volume(spark, awkward_data)
+    assert rows_matching_sql(forecast.drop("predicted_lines"), expected, awkward_data)
 
 
 def test_suggestions_beat_the_median_without_seeing_their_own_item(spark, tables, sample_data):
@@ -112,7 +114,8 @@ def test_clusters_are_tight_exact_and_repeatable(spark, tables, sample_data):
     distances = np.linalg.norm(profiles - profiles.groupby(rows.cluster_id).transform("mean"), axis=1)
     assert rows.centre_distance.to_numpy() == pytest.approx(distances, abs=1e-12)
     assert (distances**2).sum() <= 0.5 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
-    assert rows_of(season_clusters(tables.replace(receipt_lines=tables.receipt_lines.repartition(5)))) == rows_of(clusters)
+    reshuffled = tables.replace(receipt_lines=tables.receipt_lines.repartition(5))
+    assert rows_of(season_clusters(reshuffled)) == rows_of(clusters)
 
 
 def test_fewer_profiles_than_clusters(spark, tmp_path):

@@ -9,7 +9,7 @@ from crossdock.definitions import definition
 from crossdock.plans.network import reachable_warehouses
 from crossdock.quality.duplicates import repeated_receipts
 from crossdock.quality.queries import unknown_item_matches
-from tests.support import assert_matches_sql, frame, rows_of, write_tables
+from tests.support import rows_matching_sql, frame, rows_of, write_tables
 
 
 @pytest.mark.parametrize("every_hash_collides", [False, True])
@@ -43,7 +43,7 @@ def test_suggestions_equal_a_comparison_of_all_short_codes(spark, tmp_path):
         item_master=[(code, None, None) for code in codes[3::23]],
         receipt_lines=[(1, n, code, 1, "999") for n, code in enumerate(codes)],
     )
-    assert assert_matches_sql(unknown_item_matches(spark, folder), definition("unknown_item_matches"), folder) > 700
+    assert rows_matching_sql(unknown_item_matches(spark, folder), definition("unknown_item_matches"), folder) > 700
 
 
 def test_a_long_ring_of_warehouses_is_followed_all_the_way(spark):

@@ -14,7 +14,7 @@ from crossdock.streaming.monitoring import ErrorAlerts, LiveMarkers, LogForwarde
 from crossdock.streaming.receipts import DayCloser, LivePlan, LiveTotals, ReceiptMatcher
 from crossdock.sync.transports import SpoolFolder
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, day, rows_of, spooled, utc, write_table, write_tables
+from tests.support import rows_matching_sql, day, rows_of, spooled, utc, write_table, write_tables
 
 ROWS = awkward_tables()
 
@@ -67,7 +67,7 @@ def stream(spark, tmp_path, monkeypatch):
 def test_lines_are_planned_exactly_once(spark, any_size, stream, awkward_data):
     stream.of(LivePlan, read_tables(spark, awkward_data)).deliver(receipt_lines=ROWS["receipt_lines"][::2])
     job = stream.deliver(stop_after_writes=[1], receipt_lines=ROWS["receipt_lines"][1::2])
-    assert assert_matches_sql(job.result(), definition("plan_transfers"), awkward_data)
+    assert rows_matching_sql(job.result(), definition("plan_transfers"), awkward_data)
 
 
 def test_totals_count_a_repeated_batch_once(spark, stream, awkward_data):
@@ -76,7 +76,7 @@ def test_totals_count_a_repeated_batch_once(spark, stream, awkward_data):
     totals = f"""SELECT business_date, from_warehouse, to_warehouse, count(DISTINCT receipt_id) AS receipt_count,
                         count(*) AS line_count, sum(quantity) AS total_quantity, max(loaded_at) AS last_loaded_at
                  FROM ({definition("plan_rows")}) GROUP BY ALL"""
-    assert assert_matches_sql(job.result(), totals, awkward_data)
+    assert rows_matching_sql(job.result(), totals, awkward_data)
 
 
 def test_a_day_closes_at_four_and_its_request_never_changes(spark, stream, tmp_path):
@@ -94,7 +94,11 @@ def test_a_day_closes_at_four_and_its_request_never_changes(spark, stream, tmp_p
     # The clocks go forward that night, so Saturday closes at 02:00 UTC.
     job = stream.deliver(receipts=[(0, saturday, "2024-03-30T12:00")])
     assert rows_of(job.result()) == []
-    around_closing = [(1, saturday, "2024-03-31T01:59:59.999999"), (2, saturday, "2024-03-31T02:00"), (3, sunday, "2024-03-31")]
+    around_closing = [
+        (3, sunday, "2024-03-31T00:00"),
+        (1, saturday, "2024-03-31T01:59:59.999999"),
+        (2, saturday, "2024-03-31T02:00"),
+    ]
     job = stream.deliver(stop_after_writes=[1, 1, 1], receipts=around_closing)
     assert rows_of(job.result(), *columns) == [(saturday, 11, 100)]
 
@@ -111,7 +115,8 @@ def test_lines_wait_for_their_header_across_restarts(stream):
     def line(receipt_id, line_no):
         return receipt_id, line_no, None, None, None
 
-    job = stream.of(ReceiptMatcher).deliver(receipts=[header(1), header(4)], receipt_lines=[line(1, 0), line(2, 0), line(3, 0)])
+    stream.of(ReceiptMatcher)
+    job = stream.deliver(receipts=[header(1), header(4)], receipt_lines=[line(1, 0), line(2, 0), line(3, 0)])
     assert rows_of(job.result(), "receipt_id", "line_no", "status") == [(1, 0, "matched")]
     job = stream.deliver(stop_after_writes=[1, 1, 1], receipts=[header(2)], receipt_lines=[line(1, 1)])
     job.finish()
@@ -128,7 +133,7 @@ def test_a_late_report_never_moves_a_marker_back(stream, awkward_data):
     newest_first = sorted(ROWS["sync_runs"], key=lambda run: run[2], reverse=True)
     stream.of(LiveMarkers).deliver(sync_runs=newest_first[:60:2])
     job = stream.deliver(stop_after_writes=[1], sync_runs=newest_first[1:60:2] + newest_first[60:])
-    assert assert_matches_sql(job.result(), definition("last_syncs"), awkward_data)
+    assert rows_matching_sql(job.result(), definition("last_syncs"), awkward_data)
 
 
 def test_each_event_is_forwarded_once_in_small_ordered_arrays(stream, tmp_path, awkward_data):
@@ -136,10 +141,10 @@ def test_each_event_is_forwarded_once_in_small_ordered_arrays(stream, tmp_path,
     stream.of(LogForwarder, monitor).deliver(run_logs=ROWS["run_logs"][::4])
     stream.deliver(run_logs=ROWS["run_logs"])
     job = stream.deliver(stop_after_writes=[1], run_logs=ROWS["run_logs"][::7])
-    event_count = assert_matches_sql(job.result().drop("batch_id"), definition("shape_log_events"), awkward_data)
+    event_count = rows_matching_sql(job.result().drop("batch_id"), definition("shape_log_events"), awkward_data)
 
     arrays = dict(spooled(monitor))
-    assert rows_of(job.result().groupBy("batch_id").count()) == sorted((key, len(array)) for key, array in arrays.items())
+    assert dict(rows_of(job.result().groupBy("batch_id").count())) == {key: len(array) for key, array in arrays.items()}
     assert sum(len(array) for _, array in spooled(monitor)) == event_count and max(map(len, arrays.values())) == 50
     for array in arrays.values():
         assert len({(event["run_id"], event["timestamp"] // 2000) for event in array}) == 1
@@ -152,7 +157,12 @@ def test_late_and_repeated_errors_update_their_own_hour(stream):
 
     first = [error(1, "a", "1T10:30"), error(2, "a", "2T09:00"), error(3, "a", "1T10:00", "error")]
     stream.of(ErrorAlerts).deliver(run_logs=first)
-    second = [first[0], error(4, "a", "1T10:00", "CRITICAL"), error(5, "b", "1T10:59:59.999999"), error(6, "b", "1T11:00")]
+    second = [
+        first[0],
+        error(4, "a", "1T10:00", "CRITICAL"),
+        error(5, "b", "1T10:59:59.999999"),
+        error(6, "b", "1T11:00"),
+    ]
     assert rows_of(stream.deliver(stop_after_writes=[1, 1], run_logs=second).result()) == [
         ("job", utc("2024-02-01T10:00"), 3, 1, 2, utc("2024-02-01T10:00")),
         ("job", utc("2024-02-01T11:00"), 1, 0, 1, utc("2024-02-01T11:00")),
@@ -179,4 +189,5 @@ def test_an_alert_is_withdrawn_when_a_timely_close_arrives_late(stream):
         event(0, "killed", "opened", 0, job="true job"),
     ]
     job = stream.deliver(stop_after_writes=[1], run_logs=later + opened)
-    assert rows_of(job.result(), "run_id", "job", "status") == [("killed", "true job", "unfinished"), ("slow", "job", "slow")]
+    alerts = rows_of(job.result(), "run_id", "job", "status")
+    assert alerts == [("killed", "true job", "unfinished"), ("slow", "job", "slow")]

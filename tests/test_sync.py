@@ -38,11 +38,12 @@ MONDAY_REQUEST = request(("10", 1), ("9", 2), ("a", 3), ("A", 4), ("b", 5), ("b"
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
-    lines = [(1, 0, "b", 5), (1, 1, "a", 3), (2, 0, "A", 4), (2, 1, "a", 0), (3, 0, "10", 1), (3, 1, "9", 2), (4, 0, "b", 6)]
+    receipts = {1: {"b": 5, "a": 3}, 2: {"A": 4, "a": 0}, 3: {"10": 1, "9": 2}, 4: {"b": 6}, 5: {"a": 7}}
+    lines = [(receipt, n, *line, "999") for receipt in receipts for n, line in enumerate(receipts[receipt].items())]
     folder = write_tables(
         tmp_path_factory.mktemp("sync"),
         receipts=[*((n, MONDAY, f"2024-01-15T1{n}:00") for n in (1, 2, 3, 4)), (5, TUESDAY, "2024-01-16T10:00")],
-        receipt_lines=[(*line, "999") for line in [*lines, (5, 0, "a", 7)]],
+        receipt_lines=lines,
         item_master=[(code, 1, None) for code in ("a", "A", "b", "9", "10")],
         item_groups=[(1, 100)],
         routes=[("main", "999", "221"), ("twin", "999", "221"), ("idle", "777", "778")],
@@ -56,7 +57,8 @@ def state(spark, tmp_path):
 
 
 def outbox_records(folder):
-    return [json.loads(line) for path in sorted(folder.glob("outbox/*/*/*.json")) for line in path.read_text().splitlines()]
+    files = sorted(folder.glob("outbox/*/*/*.json"))
+    return [json.loads(line) for path in files for line in path.read_text().splitlines()]
 
 
 def recorded_run(run_id, requested_at, prod=True, outcome="ok", job="main"):
@@ -136,7 +138,8 @@ def test_each_queued_production_run_writes_what_had_arrived(spark, any_size, tab
     ]
     run_queue.process_runs(tables.replace(sync_runs=frame(spark, "sync_runs", runs)), state.outbox)
     written = sorted((record["run_id"], record["body"]) for record in outbox_records(tmp_path))
-    assert written == [("at first arrival", request(("a", 3), ("b", 5))), *((f"night {n}", MONDAY_REQUEST) for n in range(3))]
+    assert written[0] == ("at first arrival", request(("a", 3), ("b", 5)))
+    assert written[1:] == [(f"night {n}", MONDAY_REQUEST) for n in range(3)]
 
 
 def test_documents_do_not_depend_on_partitioning_or_part_size(tables, as_if_large):
@@ -147,9 +150,9 @@ def test_documents_do_not_depend_on_partitioning_or_part_size(tables, as_if_larg
 
 def test_lines_are_ordered_by_full_upper_case_and_code_point(spark):
     codes = ["", "10", "9", "sr", "ß", "SS", "ſt", "z", "_", "å", "Æ", "ø", "\uffee", "😀"]
-    rows = [(MONDAY, "999", "221", 1, line_no, code) for line_no, code in enumerate(codes)]
-    schema = "business_date date, from_warehouse string, to_warehouse string, receipt_id long, line_no int, item_code string"
-    assert rows_of(number_lines(frame(spark, schema, rows[::-1])), "line_num", "item_code") == list(enumerate(codes))
+    rows = [(MONDAY, 1, line_no, code) for line_no, code in enumerate(codes)]
+    plan = frame(spark, "business_date date, receipt_id long, line_no int, item_code string", rows[::-1])
+    assert rows_of(number_lines(plan, ["business_date"]), "line_num", "item_code") == list(enumerate(codes))
 
 
 def test_the_stored_plan_follows_arrivals_and_ends_equal_to_the_whole_plan(spark, awkward_data, tmp_path):
