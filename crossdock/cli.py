@@ -132,7 +132,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         job = kind(spark, args.state)
     streams = [read_stream(spark, name, f"{args.landing}/{name}", args.files_per_batch) for name in job.inputs]
-    job.start(*streams, interval=args.interval).awaitTermination()
+    job.start(*streams, interval=args.interval, partitions=args.partitions).awaitTermination()
     if args.finish:
         job.finish()
 
@@ -207,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--landing", required=True, help="folder under which <table>/ receives Parquet files")
     streaming.add_argument("--interval", help='keep running and look for files this often, such as "1 minute"')
     streaming.add_argument("--files-per-batch", type=int, help="the most files in one batch")
+    streaming.add_argument("--partitions", type=int, help="shuffle and state partitions; the session's by default")
     streaming.add_argument("--finish", action="store_true", help="the input has ended: settle what is still open")
 
     parser = argparse.ArgumentParser(prog="crossdock", description=__doc__)

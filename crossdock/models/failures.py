@@ -2,8 +2,8 @@
 
 from datetime import datetime
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,21 +42,28 @@ def failure_risks(runs: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def _with_job_record(runs: DataFrame) -> DataFrame:
-    """Add the counts and last times of the job's runs that had finished strictly before each run started."""
+    """Add the counts and latest results of the job's runs that had finished strictly before each run started."""
     # A result becomes known no earlier than its own start, even if the recorded clocks say otherwise.
     known_at = F.when(F.col("finished_at").isNotNull(), F.greatest("finished_at", "requested_at"))
     moments = runs.select("*", F.posexplode(F.array("requested_at", known_at)).alias("is_result", "at"))
-    is_failure = (F.col("is_result") == 1) & F.col("failed")
+    is_result = F.col("is_result") == 1
+    is_failure = is_result & F.col("failed")
+    result = F.struct("at", "failed")
     timeline = running(
         moments.dropna(subset="at"),
         ["job"],
         ["at", "is_result", "run_id"],
         results=sum_of("is_result"),
         failures=sum_of(is_failure.cast("int")),
-        last_result_at=max_of(F.when(F.col("is_result") == 1, F.col("at"))),
+        last=max_of(F.when(is_result, result)),
+        last_scheduled=max_of(F.when(is_result & _is_scheduled(), result)),
         last_failure_at=max_of(F.when(is_failure, F.col("at"))),
     )
-    return timeline.where(F.col("is_result") == 0)
+    return timeline.where(~is_result)
+
+
+def _is_scheduled() -> Column:
+    return F.col("date_from").isNull()
 
 
 def _features() -> dict[str, Column]:
@@ -64,9 +71,11 @@ def _features() -> dict[str, Column]:
     days_since_failure = (F.unix_seconds("requested_at") - F.unix_seconds("last_failure_at")) / 86_400
     weekday = F.weekday(local_date("requested_at"))
     flags = {
-        "last_failed": F.col("last_failure_at") == F.col("last_result_at"),
+        "last_failed": F.col("last.failed"),
+        # A manual rerun that succeeds in the daytime says little about whether the nightly fault is gone.
+        "last_night_failed": _is_scheduled() & F.col("last_scheduled.failed"),
         "failed_recently": days_since_failure < RECENT_DAYS,
-        "has_date_argument": F.col("date_from").isNotNull(),
+        "is_scheduled": _is_scheduled(),
         **{f"weekday_{day}": weekday == day for day in range(6)},
     }
     numbers = {name: F.when(flag, 1.0).otherwise(0.0) for name, flag in flags.items()}
@@ -76,11 +85,8 @@ def _features() -> dict[str, Column]:
 def _fit(examples: DataFrame, features: list[str]) -> Column:
     """The fitted risk as an expression. Features take few values, so the fit runs on counts of equal examples."""
     cells = examples.groupBy(*features, F.col("failed").cast("double").alias("label")).count()
-    cells = VectorAssembler(inputCols=features, outputCol="features").transform(cells).cache()
-    try:
-        model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-4).fit(cells)
-    finally:
-        cells.unpersist()
+    points = VectorAssembler(inputCols=features, outputCol="features").transform(cells)
+    model = LogisticRegression(weightCol="count", regParam=1e-3).fit(points)
     # Rounding removes the last digits, which depend on the order in which partitions were summed.
     weights = [round(float(weight), 6) for weight in model.coefficients]
     log_odds = sum((weight * F.col(name) for weight, name in zip(weights, features)), F.lit(round(model.intercept, 6)))

@@ -1,6 +1,8 @@
-"""The Spark session that the command line runs its jobs in."""
+"""The Spark session and its settings."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,7 +26,21 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_changing_settings = threading.RLock()
+
 
 def build_session(name: str = "crossdock", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and `spark.checkpoint.dir` come from the cluster or `settings`."""
     return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def briefly_set(spark: SparkSession, setting: str, value: int | None) -> Iterator[None]:
+    """Change a setting that Spark offers only per session, not per call, for the block. None leaves it as it is."""
+    with _changing_settings:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, before if value is None else value)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)

@@ -6,10 +6,8 @@ read the table that it is about to replace. A table has one writer at a time.
 """
 
 import re
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -18,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crossdock.session import briefly_set
 from crossdock.sources.folders import Folder, OwnFolder
 from crossdock.sources.scratch import materialize_with
 from crossdock.sources.sizes import is_small
 
 COMMITTED = "_COMMITTED"
 _COMMIT_NAME = re.compile(r"commit=(\d+)-([\w.-]+)", re.ASCII)
-_listing = threading.Lock()
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -41,19 +40,6 @@ class Commit:
         return {name.partition("=")[2]: self.folder / name for name in self.folder.names() if "=" in name}
 
 
-@contextmanager
-def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """By default Spark starts a task for every folder that it lists, which costs more than the listing."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with _listing:
-        before = spark.conf.get(setting)
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, before)
-
-
 class StoredTable(ABC):
     """A folder of commits, optionally split by one column. Subclasses say which commits make up the table."""
 
@@ -122,7 +108,8 @@ class StoredTable(ABC):
         reader = self.spark.read.format(self.file_format).schema(schema).options(lineSep="\n", mode="FAILFAST")
         if not folders or not self.split_by:
             return reader.load([folder.path for folder in folders])
-        with _one_listing_task_per_core(self.spark):
+        # By default Spark starts a task for every folder that it lists, which costs more than the listing.
+        with briefly_set(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
             rows = reader.option("basePath", self.root.path).load([folder.path for folder in folders])
         return rows.selectExpr(*schema.names)
 

@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from crossdock.session import briefly_set
 from crossdock.sources.schemas import SCHEMAS
 from crossdock.sources.scratch import scratch_scope
 
@@ -49,15 +50,22 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result so far, from its tables."""
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Look for input every `interval`, such as `"1 minute"`; without one, stop once all input is processed."""
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
+    def start(self, *streams: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start the job on one stream per entry of `inputs`.
+
+        Args:
+            interval: look for input this often, such as `"1 minute"`. Without it, stop once all is processed.
+            partitions: shuffle partitions for this job, as batches are far smaller than what the session is
+                sized for. Those of its state are fixed at the first start.
+        """
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.foreachBatch(self._on_batch).option("checkpointLocation", f"{self.path}/progress").start()
+        with briefly_set(self.spark, "spark.sql.shuffle.partitions", partitions):
+            return writer.option("checkpointLocation", f"{self.path}/progress").start()
 
-    def drain(self, *streams: DataFrame) -> None:
+    def drain(self, *streams: DataFrame, partitions: int | None = None) -> None:
         """Process all input that is there, then stop."""
-        self.start(*streams).awaitTermination()
+        self.start(*streams, partitions=partitions).awaitTermination()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         with scratch_scope():

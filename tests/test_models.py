@@ -73,11 +73,12 @@ def test_suggestions_need_two_examples(spark, tmp_path, own, expected):
     assert third is None if first is None else 9.99 < third < 40.01
 
 
-def test_failed_runs_get_higher_risks(spark, sample_data):
-    rows = as_pandas(queries.predict_run_failures(spark, sample_data))
+@pytest.mark.parametrize("data", ["sample_data", "larger_data"])
+def test_failed_runs_get_higher_risks(spark, request, data):
+    rows = as_pandas(queries.predict_run_failures(spark, request.getfixturevalue(data)))
     assert rows.failure_risk.between(0, 1).all()
     failed, others = (rows.failure_risk[rows.failed == flag].to_numpy() for flag in (True, False))
-    assert np.mean(np.sign(failed[:, None] - others) + 1) / 2 >= 0.68
+    assert np.mean(np.sign(failed[:, None] - others) + 1) / 2 >= 0.72
 
 
 def test_a_risk_uses_nothing_that_was_unknown_at_the_start(spark, any_size, awkward_data):
