@@ -25,6 +25,7 @@ from crossdock.plans.incremental import StoredPlan
 from crossdock.rules import STANDARD_RULES, Rounding, Rules, ZeroOverride
 from crossdock.session import build_session
 from crossdock.sources.database import Database, DatabaseTable, extract_tables
+from crossdock.sources.folders import Folder
 from crossdock.sources.ingest import SourceStore
 from crossdock.sources.schemas import SOURCE_SCHEMAS
 from crossdock.sources.tables import Tables, read_tables
@@ -97,7 +98,7 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     courier = Courier(spark, SyncState(spark, args.state).outbox, f"{args.state}/deliveries")
-    log.info("%d requests delivered", courier.deliver(_transport(args), args.connections))
+    log.info("%d requests delivered", courier.deliver(_transport(spark, args), args.connections))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,7 +121,7 @@ def _archive_logs(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ship_logs(spark: SparkSession, args: argparse.Namespace) -> None:
     events = monitor_events(read_tables(spark, args.data, verify=["run_logs"]).run_logs)
-    LogShipper(spark, args.state, _transport(args)).ship(events)
+    LogShipper(spark, args.state, _transport(spark, args)).ship(events)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,7 +129,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if issubclass(kind, PlanningJob):
         job = kind(spark, args.state, _plan_inputs(spark, args, streamed=kind.inputs), _rules(args))
     elif kind is LogForwarder:
-        job = kind(spark, args.state, _transport(args))
+        job = kind(spark, args.state, _transport(spark, args))
     else:
         job = kind(spark, args.state)
     streams = [read_stream(spark, name, f"{args.landing}/{name}", args.files_per_batch) for name in job.inputs]
@@ -169,9 +170,9 @@ def _database(settings_file: Path) -> Database:
     return Database(tables=tables, **settings)
 
 
-def _transport(args: argparse.Namespace) -> Transport:
+def _transport(spark: SparkSession, args: argparse.Namespace) -> Transport:
     if args.spool:
-        return SpoolFolder(args.spool)
+        return SpoolFolder(Folder(spark, args.spool).qualified())
     settings = json.loads(args.service.read_text(encoding="utf-8"))
     sign_in = settings.pop("sign_in", None)
     return HttpService(sign_in=SignIn(**sign_in) if sign_in else None, **settings)

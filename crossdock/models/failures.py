@@ -24,11 +24,11 @@ def failure_risks(runs: DataFrame, cutoff: datetime) -> DataFrame:
     and arguments and its job's record up to the run's start.
     """
     failed = F.col("outcome") == "failed"
-    judged = production_runs(runs).where(went_well() | failed).withColumn("failed", failed)
+    labelled = production_runs(runs).where(went_well() | failed).withColumn("failed", failed)
     features = _features()
     is_past = F.col("requested_at") < cutoff
     trains = F.coalesce(is_past & (F.col("finished_at") < cutoff), F.lit(False)).alias("trains")
-    described = _with_job_record(judged).select(
+    described = _with_job_record(labelled).select(
         "run_id", "job", "failed", "requested_at", trains, *(value.alias(name) for name, value in features.items())
     )
     described, (examples, failures) = materialize_with(

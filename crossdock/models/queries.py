@@ -1,4 +1,4 @@
-"""The models over a data folder. Those with a cut-off also show the later truth, so that they can be judged."""
+"""The models over a data folder. Those with a cut-off also show the later truth, to measure them by."""
 
 from datetime import date, datetime, timezone
 

@@ -13,6 +13,7 @@ from crossdock.operators.routes import SOURCE_DAY, attach_route_count, route_cou
 from crossdock.plans.items import item_terms, percentage_sources
 from crossdock.plans.transfers import PLAN_NAMES
 from crossdock.rules import STANDARD_RULES, Rules
+from crossdock.sources.sizes import use_idle_cores
 from crossdock.sources.tables import Tables
 
 
@@ -33,18 +34,18 @@ def dispositions(tables: Tables) -> DataFrame:
         .otherwise("planned")
     )
     route_count = F.when(F.col("disposition") == "planned", F.col("route_count")).otherwise(0).cast("int")
-    judged = lines.withColumn("disposition", disposition)
-    return judged.select(*LINE_KEY, "business_date", "disposition", route_count.alias("route_count"))
+    classed = lines.withColumn("disposition", disposition)
+    return classed.select(*LINE_KEY, "business_date", "disposition", route_count.alias("route_count"))
 
 
 def overcommitments(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The days on which all routes from a warehouse together take more of an item than it received, net."""
     source = tables.receipt_lines.withColumnsRenamed(PLAN_NAMES)
-    routed = attach_route_count(source, tables.routes, LINE_KEY)
-    dated = join_receipt_lines(tables.receipts, routed, hot_in=source)
+    dated = use_idle_cores(join_receipt_lines(tables.receipts, source), source, "receipt_id")
+    routed = attach_route_count(dated, tables.routes, LINE_KEY)
     # Returns stay in, planned at 0, so that one pass gives both sums.
     lines = (
-        join_items(dated, item_terms(tables, rules), hot_in=source)
+        join_items(routed, item_terms(tables, rules), hot_in=source)
         .transform(allocate_quantity, rules.rounding)
         .transform(round_to_inner_pack)
         .transform(promote_to_outer_pack, rules.outer_threshold)

@@ -1,10 +1,12 @@
 """Where the recorded runs and the plan disagree: days left out, goods left behind and days posted twice."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crossdock.functions.dates import wall_time
 from crossdock.functions.quantities import sum_quantity
 from crossdock.operators.documents import REQUEST_KEY
 from crossdock.operators.joins import lookup
@@ -13,6 +15,8 @@ from crossdock.operators.runs import covering_runs, routed_production_runs, with
 from crossdock.plans.transfers import line_sources, planned_lines
 from crossdock.sources.tables import Tables
 
+CLOSING_HOURS = (0, 2, 4, 8, 24, 72)
+
 
 def uncovered_stretches(runs: DataFrame, routes: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Each route's maximal stretches of days in the period that no production run has synced."""
@@ -61,3 +65,34 @@ def repeated_postings(tables: Tables) -> DataFrame:
         (total - F.max("total_quantity")).alias("excess_quantity"),
     )
     return requests.where(F.col("run_count") > 1)
+
+
+def contradicted_outcomes(tables: Tables) -> DataFrame:
+    """The production runs that reported `empty` although lines had arrived, or `ok` although none had.
+
+    Either the run went wrong without failing, or receipts or item data were changed afterwards.
+    """
+    columns = ("run_id", "job", *REQUEST_KEY, "requested_at", "outcome")
+    seen = with_visible_totals(covering_runs(tables.sync_runs, tables.routes).select(*columns), planned_lines(tables))
+    return seen.where((F.col("outcome") == "ok") != (F.col("line_count") > 0))
+
+
+def lateness_by_closing_hour(tables: Tables, hours: Sequence[int] = CLOSING_HOURS) -> DataFrame:
+    """Per source, the lines and quantity that would come too late if each day closed some `hours` after its end.
+
+    Hours are those on the local clock. A line counts once, however many routes it goes along.
+    """
+    next_midnight = F.date_add("created_date", 1).cast("timestamp_ntz")
+    delay = F.timestamp_diff("MICROSECOND", next_midnight, wall_time("loaded_at"))
+
+    def outcome(hour: int) -> Column:
+        is_late = F.col("delay") >= hour * 3_600_000_000
+        late_quantity = sum_quantity(F.when(is_late, F.col("quantity"))).alias("late_quantity")
+        return F.struct(F.lit(hour).alias("closing_hour"), F.count_if(is_late).alias("late_lines"), late_quantity)
+
+    return (
+        planned_lines(tables.replace(receipts=tables.receipts.withColumn("delay", delay)))
+        .groupBy("from_warehouse")
+        .agg(F.count("*").alias("line_count"), F.array(*map(outcome, hours)).alias("outcomes"))
+        .select("from_warehouse", "line_count", F.inline("outcomes"))
+    )

@@ -38,9 +38,9 @@ def weekly_health(runs: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
 def failing_spells(runs: DataFrame) -> DataFrame:
     """Each job's maximal streaks of production runs that did not go well, and the start of the run that did."""
     good = F.col("good")
-    judged = production_runs(runs).select("job", "run_id", "requested_at", went_well().alias("good"))
+    classed = production_runs(runs).select("job", "run_id", "requested_at", went_well().alias("good"))
     # A streak and the good run that ends it have the same number of good runs before them.
-    numbered = running(judged, ["job"], ["requested_at", "run_id"], streak=sum_of(good.cast("int"), "before"))
+    numbered = running(classed, ["job"], ["requested_at", "run_id"], streak=sum_of(good.cast("int"), "before"))
     streaks = numbered.groupBy("job", "streak").agg(
         F.min(F.struct("requested_at", "run_id")).alias("first"),
         F.count_if(~good).alias("run_count"),

@@ -74,6 +74,16 @@ def duplicate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.repeated_postings(read_tables(spark, data_dir))
 
 
+def contradicted_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production runs whose reported outcome does not fit the receipts that had arrived by their start."""
+    return coverage.contradicted_outcomes(read_tables(spark, data_dir))
+
+
+def closing_hour_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each source would miss if its day were synced 0 to 72 hours after midnight, for choosing a schedule."""
+    return coverage.lateness_by_closing_hour(read_tables(spark, data_dir))
+
+
 def weekly_job_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's production runs by week: outcomes and durations."""
     return health.weekly_health(read_tables(spark, data_dir).sync_runs)

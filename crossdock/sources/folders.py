@@ -20,6 +20,11 @@ class Folder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The absolute path with its file system, so that code outside Spark cannot take it for a local one."""
+        file_system, path = self._locate()
+        return file_system.makeQualified(path).toString()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         file_system, path = self._locate()

@@ -35,7 +35,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         folder.remove_on_exit()
     else:
         scoped.append(folder)
-    return folder.path
+    return folder.qualified()
 
 
 @contextmanager

@@ -1,4 +1,4 @@
--- The rows of each source table by the first reference check that they fail.
+-- The rows of each source table by the first check that they fail.
 WITH statuses (table_name, status) AS (
     SELECT 'receipt_lines',
            CASE WHEN receipt_id NOT IN (SELECT receipt_id FROM receipts) THEN 'no_header'

@@ -83,15 +83,15 @@ def test_failed_runs_get_higher_risks(spark, request, data):
 
 def test_a_risk_uses_nothing_that_was_unknown_at_the_start(spark, any_size, awkward_data):
     runs, cutoff = read_tables(spark, awkward_data).sync_runs, utc("2024-03-01")
-    judged = runs.where(F.col("prod_flag") & F.col("outcome").isin("ok", "empty", "failed"))
-    scored = judged.where(F.col("requested_at") >= cutoff)
+    labelled = runs.where(F.col("prod_flag") & F.col("outcome").isin("ok", "empty", "failed"))
+    scored = labelled.where(F.col("requested_at") >= cutoff)
     risks = dict(rows_of(failure_risks(runs, cutoff), "run_id", "failure_risk"))
     assert sorted(risks) == [run_id for (run_id,) in rows_of(scored, "run_id")]
 
     run = scored.where("finished_at < requested_at").first()
     unknown = (F.col("run_id") == run.run_id) | (F.col("finished_at") >= run.requested_at)
     flipped = F.when(F.col("outcome") == "failed", "ok").otherwise("failed")
-    other_future = judged.withColumn("outcome", F.when(unknown, flipped).otherwise(F.col("outcome"))).repartition(3)
+    other_future = labelled.withColumn("outcome", F.when(unknown, flipped).otherwise(F.col("outcome"))).repartition(3)
     assert dict(rows_of(failure_risks(other_future, cutoff), "run_id", "failure_risk"))[run.run_id] == risks[run.run_id]
 
 

@@ -75,7 +75,7 @@ def test_a_label_cannot_leave_the_table(spark, tmp_path, rows):
 def test_scratch_space_is_in_the_shared_folder_and_ends_with_its_scope(spark, rows):
     with scratch_scope():
         folder = scratch_folder(spark, "trial")
-        assert folder.startswith(shared_folder(spark)) and Path(folder.removeprefix("file:")).is_dir()
+        assert shared_folder(spark) in folder and Path(folder.removeprefix("file:")).is_dir()
         assert rows_of(materialize(rows((MONDAY, 1)))) == [(MONDAY, 1)]
     assert not Path(folder.removeprefix("file:")).exists()
 
