@@ -33,7 +33,8 @@ from crossdock.streaming.job import StreamJob, read_stream
 from crossdock.streaming.monitoring import ErrorAlerts, LiveMarkers, LogForwarder, UnfinishedRunAlerts
 from crossdock.streaming.receipts import DayCloser, LivePlan, LiveTotals, PlanningJob, ReceiptMatcher
 from crossdock.sync.delivery import Courier
-from crossdock.sync.job import Days, Run, SyncState, catch_up, sync_transfers
+from crossdock.sync.job import Days, Run, SyncState, catch_up, chosen_day, sync_transfers
+from crossdock.sync.top_up import top_up
 from crossdock.sync.transports import HttpService, SignIn, SpoolFolder, Transport
 
 log = logging.getLogger(__name__)
@@ -87,10 +88,11 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.command == "sync":
         dates = {"date_from": args.date_from, "date_to": args.date_to, "force": args.force}
     else:
-        dates = {"days": Days(args.first_day, args.last_day)}
+        # A day that is still going on would be marked finished without the rest of its receipts.
+        dates = {"days": Days(args.first_day, args.last_day or chosen_day(spark, Run(zone=args.zone)).last)}
     options = {"max_lines": args.max_lines, "comment": args.comment, "zone": args.zone, "rules": _rules(args)}
     run = Run(prod=args.prod, test=args.test, **dates, **options)
-    job = catch_up if args.command == "catch-up" else sync_transfers
+    job = {"catch-up": catch_up, "top-up": top_up}.get(args.command, sync_transfers)
     with recorded(spark, args.run_log, args.command, run.run_id) if args.run_log else nullcontext():
         tables = _plan_inputs(spark, args, ["sync_runs"] if job is catch_up else [])
         job(tables, SyncState(spark, args.state), run).show(truncate=False)
@@ -203,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     receiver.add_argument("--spool", help="leave the bodies in this folder instead")
 
     day_range.add_argument("--first-day", type=date.fromisoformat, help="first business date; open by default")
-    day_range.add_argument("--last-day", type=date.fromisoformat, help="last business date; open by default")
+    day_range.add_argument("--last-day", type=date.fromisoformat, help="last business date; yesterday by default")
 
     streaming.add_argument("--landing", required=True, help="folder under which <table>/ receives Parquet files")
     streaming.add_argument("--interval", help='keep running and look for files this often, such as "1 minute"')
@@ -224,8 +226,10 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--date-from", "--date_from", help="the ISO date to sync; if invalid, yesterday is synced")
     sync.add_argument("--date-to", "--date_to", help="logged and otherwise ignored; see backfill for a range")
     sync.add_argument("--force", action="store_true", help="create requests even where the day already has one")
-    command("backfill", _sync, "sync every unfinished day in a range", data, state, planning, syncing, day_range)
-    command("catch-up", _sync, "sync the days that no recorded run covers", data, state, planning, syncing, day_range)
+    over_days = (data, state, planning, syncing, day_range)
+    command("backfill", _sync, "sync every unfinished day in a range", *over_days)
+    command("catch-up", _sync, "sync the days that no recorded run covers", *over_days)
+    command("top-up", _sync, "request what synced days have gained since", *over_days)
 
     deliver = command("deliver", _deliver, "offer the outbox's pending requests to their receiver", state, sending)
     deliver.add_argument("--connections", type=int, help="the most tasks that send at once")

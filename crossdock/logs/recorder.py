@@ -16,6 +16,7 @@ class _EventList(logging.Handler):
         super().__init__()
         self.job, self.run_id = job, run_id
         self.events: list[tuple] = []
+        self.has_error = False
         # Events with equal numbers count as copies, so each run numbers its own from a far-off starting point.
         self.first_seq = int.from_bytes(hashlib.sha256(run_id.encode()).digest()[:8], "big") >> 2
 
@@ -23,6 +24,7 @@ class _EventList(logging.Handler):
         logged_at = datetime.fromtimestamp(record.created, timezone.utc)
         seq = self.first_seq + len(self.events)
         self.events.append((seq, self.job, self.run_id, record.levelname, self.format(record), logged_at))
+        self.has_error |= record.levelno >= logging.ERROR
 
 
 @contextmanager
@@ -34,6 +36,10 @@ def recorded(spark: SparkSession, path: str, job: str, run_id: str) -> Iterator[
     logger.addHandler(handler)
     try:
         yield
+    except Exception:
+        if not handler.has_error:
+            logger.exception("run %s failed", run_id)
+        raise
     finally:
         logger.removeHandler(handler)
         logger.setLevel(level)

@@ -37,9 +37,9 @@ def order_by_item(plan: DataFrame) -> DataFrame:
     return plan.orderBy(_ignoring_case("to_warehouse"), _ignoring_case("item_code"), *LINE_KEY, "to_warehouse")
 
 
-def number_lines(plan: DataFrame, keys: Sequence[str] = REQUEST_KEY) -> DataFrame:
-    """Add `line_num`, which counts each request's rows from 0 by item, ignoring case, then in receipt order."""
-    numbered = number_rows(plan, keys, [_ignoring_case("item_code"), *LINE_KEY], "line_num")
+def number_lines(plan: DataFrame, keys: Sequence[str] = REQUEST_KEY, ties: Sequence[str] = LINE_KEY) -> DataFrame:
+    """Add `line_num`, which counts each request's rows from 0 by item, ignoring case, then by `ties`."""
+    numbered = number_rows(plan, keys, [_ignoring_case("item_code"), *ties], "line_num")
     return numbered.withColumn("line_num", F.col("line_num").cast("int"))
 
 
@@ -61,11 +61,16 @@ def to_wire_records(plan: DataFrame, *keep: str | Column) -> DataFrame:
 
 
 def request_parts(
-    plan: DataFrame, keys: Sequence[str] = REQUEST_KEY, max_lines: int | None = None, part_lines: int = PART_LINES
+    plan: DataFrame,
+    keys: Sequence[str] = REQUEST_KEY,
+    ties: Sequence[str] = LINE_KEY,
+    max_lines: int | None = None,
+    part_lines: int = PART_LINES,
 ) -> DataFrame:
     """Nest each request's ordered lines: one row per `keys`, `document_no` and `part_no`, with `LINES`.
 
     Args:
+        ties: what orders the lines of items that are equal but for case; by default their receipts.
         max_lines: cut a request into documents of this many lines, each numbered from 0. By default it is one.
         part_lines: a longer document comes in several consecutive parts, so that no row or task holds it whole.
     """
@@ -81,7 +86,8 @@ def request_parts(
         F.col("to_warehouse").alias("WarehouseCode"),
     )
     part = (document_no.cast("int").alias("document_no"), (line_num / part_lines).cast("int").alias("part_no"))
-    numbered = number_lines(plan.select(*keys, *LINE_KEY, "item_code", F.col("quantity").cast("double")), keys)
+    needed = dict.fromkeys([*keys, *ties, "item_code"])
+    numbered = number_lines(plan.select(*needed, F.col("quantity").cast("double")), keys, ties)
     return numbered.groupBy(*keys, *part).agg(F.sort_array(F.collect_list(line)).alias(LINES))
 
 

@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossdock.functions.quantities import MEASURE, QUANTITY, round_to_packs, sum_quantity, units_for
+from crossdock.functions.quantities import MEASURE, round_to_packs, sum_quantity, units_for
 from crossdock.operators.joins import lookup
 from crossdock.operators.receipts import LINE_KEY
 from crossdock.operators.routes import ROUTE, distinct_routes
@@ -69,14 +69,12 @@ def cascade(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     paths = materialize(route_paths(tables.routes))
     depths = paths.groupBy("source").agg(F.max("hop").alias("depth"))
     lines = planned_lines(tables, rules).withColumnRenamed("from_warehouse", "source")
-    alike = lookup(lines, depths, ["source"], spread=LINE_KEY).groupBy(
-        "business_date", "source", "depth", "pct_used", "inner_pack", "outer_pack", "quantity"
-    )
-    hops = alike.count().select("*", F.posexplode(_quantity_per_hop(rules)).alias("hops_before", "units"))
     per_source = (
-        hops.where(F.col("units") > 0)
+        lookup(lines, depths, ["source"], spread=LINE_KEY)
+        .select("business_date", "source", F.posexplode(_quantity_per_hop(rules)).alias("hops_before", "units"))
+        .where(F.col("units") > 0)
         .groupBy("business_date", "source", (F.col("hops_before") + 1).alias("hop"))
-        .agg(F.sum("count").alias("lines"), F.sum(F.col("count") * F.col("units")).cast(QUANTITY).alias("units"))
+        .agg(F.count("*").alias("lines"), sum_quantity("units").alias("units"))
     )
     return (
         lookup(per_source, paths, ["source", "hop"], spread=["business_date"])

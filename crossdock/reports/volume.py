@@ -28,19 +28,33 @@ def _routed_totals(tables: Tables, rules: Rules, *keys: Column | str) -> DataFra
 
 def volume_rollup(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Lines, quantity and requests by month, source, destination and item group, and by each shorter prefix."""
-    levels = ("month_start", *ROUTE, "group_id")
-    totals = (
-        _routed_totals(tables, rules, "business_date", "group_id")
-        .select("*", month_start("business_date").alias("month_start"), F.struct(*REQUEST_KEY).alias("request"))
+    # A route has at most one request a day, so a month's requests fit one integer with a bit for each day.
+    days = F.bit_or(F.call_function("shiftleft", F.lit(1), F.day("business_date") - 1)).alias("days")
+    per_source = (
+        planned_lines(tables, rules)
+        .groupBy(month_start("business_date").alias("month_start"), "from_warehouse", "group_id")
+        .agg(F.count("*").alias("line_count"), sum_quantity().alias("total_quantity"), days)
+    )
+    by_group = attach_route(per_source, tables.routes)
+
+    levels = ("month_start", *ROUTE)
+    sums = F.sum("line_count").alias("line_count"), sum_quantity("total_quantity").alias("total_quantity")
+    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
+    subtotals = (
+        by_group.groupBy(*levels)
+        .agg(*sums, F.bit_count(F.bit_or("days")).alias("requests"))
         .rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.sum("lines").alias("line_count"),
-            sum_quantity().alias("total_quantity"),
-            F.count_distinct("request").alias("request_count"),
-        )
+        .agg(depth, *sums, F.sum("requests").alias("request_count"))
+    )
+    details = by_group.select(
+        F.lit(len(levels) + 1).alias("depth"),
+        *levels,
+        "group_id",
+        "line_count",
+        "total_quantity",
+        F.bit_count("days").cast("long").alias("request_count"),
     )
-    return totals.select("depth", *levels, "line_count", "total_quantity", "request_count")
+    return details.unionByName(subtotals, allowMissingColumns=True)
 
 
 def rounding_surplus(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:

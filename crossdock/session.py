@@ -11,6 +11,8 @@ SESSION_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where a lookup table's partitions turn out this small, hash them instead of sorting the receipt lines.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     # A speculative copy of a delivery task would offer the same requests a second time.
     "spark.speculation": "false",

@@ -42,13 +42,19 @@ def with_status(tables: Tables, name: str) -> DataFrame:
     return rows.select(*source.columns, F.coalesce(*failures, F.lit(OK)).alias("status"))
 
 
+class _CheckedTable(SnapshotTable):
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        """A few statuses make few files without a shuffle, which would also cost the lines their id order."""
+        return rows
+
+
 class SourceStore:
     """The ingested tables. Each is split by status: `status=ok` is the table, the rest is its quarantine."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._stored = {
-            name: SnapshotTable(spark, f"{path}/{name}", StructType([*schema, StructField("status", TEXT)]), "status")
+            name: _CheckedTable(spark, f"{path}/{name}", StructType([*schema, StructField("status", TEXT)]), "status")
             for name, schema in SOURCE_SCHEMAS.items()
         }
 
@@ -59,6 +65,8 @@ class SourceStore:
 
     def tables(self) -> Tables:
         """The valid rows, ready to plan from."""
+        if absent := [name for name, table in self._stored.items() if not table.commits()]:
+            raise FileNotFoundError(f"not ingested yet: {', '.join(absent)}")
         return Tables(lambda name: self._stored[name].read().where(F.col("status") == OK).drop("status"))
 
     def quarantine(self, name: str) -> DataFrame:

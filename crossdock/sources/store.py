@@ -105,8 +105,11 @@ class StoredTable(ABC):
 
     def _read(self, folders: Sequence[Folder], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema
+        if not folders:
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         reader = self.spark.read.format(self.file_format).schema(schema).options(lineSep="\n", mode="FAILFAST")
-        if not folders or not self.split_by:
+        if not self.split_by:
             return reader.load([folder.path for folder in folders])
         # By default Spark starts a task for every folder that it lists, which costs more than the listing.
         with briefly_set(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):

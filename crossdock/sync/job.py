@@ -2,14 +2,17 @@
 
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossdock.functions.dates import BUSINESS_ZONE, is_between
 from crossdock.functions.markers import marker_time
+from crossdock.logs.events import RUN_CLOSED, RUN_OPENED
 from crossdock.operators.documents import DEFAULT_COMMENT, REQUEST_KEY, request_parts
 from crossdock.operators.joins import lookup
 from crossdock.operators.receipts import LINE_KEY
@@ -47,6 +50,9 @@ class Days:
         if self.first and self.last and self.first > self.last:
             raise ValueError(f"the range starts on {self.first}, after its end on {self.last}")
 
+    def contain(self, day: str) -> Column:
+        return is_between(F.col(day), self.first, self.last)
+
 
 ALL_DAYS = Days()
 
@@ -83,20 +89,33 @@ class Run:
             raise ValueError("the clock needs a time zone")
 
 
+@contextmanager
+def logged(run: Run) -> Iterator[None]:
+    """Log that `run` opens, how it was called, whether it fails, and that it closes."""
+    log.info(RUN_OPENED)
+    if run.prod and run.test:
+        log.warning("production and test mode were both asked for; production wins")
+    log.info("mode: %s", "production" if run.prod else "test")
+    if run.date_to:
+        log.info("date_to %r has no effect", run.date_to)
+    try:
+        yield
+    except Exception:
+        log.exception("run %s failed", run.run_id)
+        raise
+    finally:
+        log.info(RUN_CLOSED)
+
+
 def sync_transfers(tables: Tables, state: SyncState, run: Run) -> DataFrame:
     """Carry out `run` for every route in `tables`, and return the `line_count` of each of its requests.
 
     A preview changes nothing. A production run writes the requests, then the ledger, then the markers, so a
     failure at any point leaves no marker claiming a sync that did not happen, and a rerun finishes the work.
     """
-    log.info("run opened")
-    try:
-        if run.prod and run.test:
-            log.warning("production and test mode were both asked for; running in production")
+    with logged(run):
         run = replace(run, days=run.days or chosen_day(state.spark, run))
-        log.info("%s run for %s to %s", "production" if run.prod else "test", run.days.first, run.days.last)
-        if run.date_to:
-            log.info("date_to %r has no effect", run.date_to)
+        log.info("business dates: %s to %s", run.days.first or "the first", run.days.last or "the last")
         if not run.prod:
             return _preview(tables, state, run)
 
@@ -104,13 +123,8 @@ def sync_transfers(tables: Tables, state: SyncState, run: Run) -> DataFrame:
         state.ledger.record()
         last_sync = marker_time(F.lit(run.clock), run.zone)
         state.markers.put(tables.routes.select("job", F.lit(run.run_id).alias("run_id"), last_sync.alias("last_sync")))
-        log.info("requests written to %s", created.folder.path)
+        log.info("requests for %d business dates written to %s", len(created.parts), created.folder.path)
         return state.outbox.summaries([created]).groupBy(*REQUEST_KEY).agg(F.sum("line_count").alias("line_count"))
-    except Exception:
-        log.exception("run %s failed", run.run_id)
-        raise
-    finally:
-        log.info("run closed")
 
 
 def catch_up(tables: Tables, state: SyncState, run: Run) -> DataFrame:
@@ -155,4 +169,4 @@ def _preview(tables: Tables, state: SyncState, run: Run) -> DataFrame:
 
 
 def _finished(state: SyncState, days: Days) -> DataFrame:
-    return state.ledger.finished().where(is_between(F.col("business_date"), days.first, days.last)).select(*REQUEST_KEY)
+    return state.ledger.finished().where(days.contain("business_date")).select(*REQUEST_KEY)

@@ -24,11 +24,6 @@ def _record_schema(body: DataType) -> StructType:
     )
 
 
-def request_id() -> Column:
-    """The key under which a request is delivered, such as `2024-01-15/999/221/<run>/0`. It is plain ASCII."""
-    return F.concat_ws("/", *(F.url_encode(F.col(name).cast("string")) for name in DOCUMENT_KEY))
-
-
 def quantity_in(lines: Column) -> Column:
     """The summed `Quantity` of an array of request lines. Quantities are whole, so the cast is exact."""
     zero = F.lit(0).cast(QUANTITY_TOTAL)
@@ -78,6 +73,12 @@ class Outbox:
         )
 
     def texts(self, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """One row per stored part: `request_id`, `part_no` and the JSON text of its `body`."""
-        records = self.table.read(commits, _record_schema(TEXT))
-        return records.select(request_id().alias("request_id"), "part_no", "body")
+        """One row per stored part: `request_id`, `part_no` and the JSON text of its `body`.
+
+        An id is `<date>/<from>/<to>/<run>/<document>/<commit number>` in plain ASCII. The commit keeps it unique
+        even if a caller uses one run id twice.
+        """
+        records = self.table.read(commits, _record_schema(TEXT).add("commit", TEXT))
+        key = (F.url_encode(F.col(name).cast("string")) for name in DOCUMENT_KEY)
+        request_id = F.concat_ws("/", *key, F.substring_index("commit", "-", 1).cast(INT))
+        return records.select(request_id.alias("request_id"), "part_no", "body")

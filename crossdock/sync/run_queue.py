@@ -24,7 +24,8 @@ _TEAM_SIZE = 50
 def process_runs(tables: Tables, outbox: Outbox, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Carry out every row of `sync_runs` on the receipts that had arrived by its start, and report on each.
 
-    Runs are independent: two production runs of one date and route both create a request.
+    Runs are independent: two production runs of one date and route both create a request. A run whose request
+    is in the outbox already does not create it again.
     """
     lines = planned_lines(tables, rules).select(*SOURCE_DAY, *LINE_KEY, "item_code", "quantity", "loaded_at")
     lines = materialize(lines)
@@ -37,7 +38,9 @@ def process_runs(tables: Tables, outbox: Outbox, rules: Rules = STANDARD_RULES)
         .otherwise("created")
     )
     runs = materialize(runs.withColumn("action", action))
-    outbox.write_requests(_requests_of(runs.where(F.col("action") == "created"), lines))
+    done = outbox.table.read().select("run_id").distinct()
+    creating = runs.where(F.col("action") == "created").join(done, "run_id", "left_anti")
+    outbox.write_requests(_requests_of(creating, lines))
 
     report = runs.select("run_id", "job", "mode", "business_date", "line_count", "total_quantity", "action")
     return report.withColumn("marker_advanced", (F.col("mode") == "prod") & (F.col("action") != "unknown_job"))

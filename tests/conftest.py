@@ -13,7 +13,8 @@ from tests.support import AS_IF_LARGE, session_settings, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.master": "local[*]",
+        # A failed task gets a second attempt, as on a cluster.
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         # Neither UTC nor the business zone, and with other clock changes, to expose any reliance on it.
         "spark.sql.session.timeZone": "America/New_York",

@@ -105,7 +105,8 @@ def files_under(folder: Path | str) -> dict[Path, bytes]:
 
 def spooled(spool: SpoolFolder) -> list[tuple[str, object]]:
     """The keys and parsed bodies that a spool folder holds, by key."""
-    records = [json.loads(line) for path in Path(spool.path).glob("*.json") for line in path.read_bytes().splitlines()]
+    finished = Path(spool.path).glob("[!.]*.json")
+    records = [json.loads(line) for path in finished for line in path.read_bytes().splitlines()]
     return sorted(((record["key"], record["body"]) for record in records), key=lambda record: record[0])
 
 

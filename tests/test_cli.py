@@ -1,6 +1,8 @@
 """The command line, end to end."""
 
 import json
+from datetime import datetime
+from zoneinfo import ZoneInfo
 
 import pytest
 
@@ -12,7 +14,7 @@ from crossdock.streaming.monitoring import LiveMarkers
 from crossdock.sync.delivery import DeliveryFailed
 from crossdock.sync.transports import SpoolFolder
 from tests.awkward import awkward_tables
-from tests.support import rows_matching_sql, frame, rows_of, spooled, write_table
+from tests.support import rows_matching_sql, frame, rows_of, spooled, write_table, write_tables
 
 
 def run(*arguments):
@@ -43,6 +45,27 @@ def test_from_raw_tables_to_a_delivered_request_and_its_log(spark, awkward_data,
     assert any("INFO [sync] run closed" in path.read_text() for path in (tmp_path / "archive").rglob("*.txt"))
 
 
+def test_a_run_that_cannot_open_its_tables_leaves_an_error_in_its_log(spark, tmp_path):
+    paths = ("--data", tmp_path, "--ingested", tmp_path / "nothing", "--state", tmp_path / "state")
+    with pytest.raises(FileNotFoundError, match="not ingested"):
+        run("sync", "--prod", *paths, "--run-log", tmp_path / "run_logs.parquet")
+    assert rows_of(read_tables(spark, str(tmp_path)).run_logs, "level") == [("ERROR",)]
+
+
+def test_a_backfill_stops_before_the_day_that_is_still_going_on(spark, tmp_path, capsys):
+    today = datetime.now(ZoneInfo("Europe/Oslo")).date()
+    folder = write_tables(
+        tmp_path,
+        receipts=[(1, "2024-01-15", "2024-01-15"), (2, today, "2024-01-15")],
+        receipt_lines=[(receipt_id, 0, "item", 1, "999") for receipt_id in (1, 2)],
+        item_master=[("item", 1, 100)],
+        item_groups=[(1, None)],
+    )
+    run("backfill", "--data", folder, "--state", tmp_path / "state", "--route", "999", "221")
+    shown = capsys.readouterr().out
+    assert "2024-01-15" in shown and str(today) not in shown
+
+
 def test_a_stream_job(spark, awkward_data, tmp_path):
     write_table(tmp_path / "sync_runs" / "first.parquet", "sync_runs", awkward_tables()["sync_runs"])
     run("stream", "markers", "--landing", tmp_path, "--state", tmp_path / "job", "--finish")

@@ -14,6 +14,7 @@ from crossdock.plans.transfers import PLAN_SCHEMA, planned_lines, transfer_plan
 from crossdock.sources.tables import read_tables
 from crossdock.sync import run_queue
 from crossdock.sync.job import ALL_DAYS, Days, Run, SyncState, catch_up, create_requests, sync_transfers
+from crossdock.sync.top_up import top_up
 from tests.support import day, files_under, frame, rows_of, utc, write_tables
 
 CLOCK = utc("2024-01-15T23:30")
@@ -127,6 +128,16 @@ def test_catching_up_twice_creates_only_the_uncovered_day(spark, tables, state,
     assert rows_of(state.ledger.read(), "business_date") == [(MONDAY,), (TUESDAY,)]
 
 
+def test_a_top_up_requests_only_what_a_synced_day_has_gained(tables, state, tmp_path):
+    early = tables.replace(receipts=tables.receipts.where("receipt_id <= 2"))
+    sync_transfers(early, state, Run(prod=True, clock=CLOCK))
+    shrunk_and_grown = tables.replace(receipts=tables.receipts.where("receipt_id <> 2"))
+    for run in (Run(), Run(prod=True)):
+        assert rows_of(top_up(shrunk_and_grown, state, run), "item_code", "quantity") == [("10", 1), ("9", 2), ("b", 6)]
+    assert top_up(shrunk_and_grown, state, Run(prod=True)).isEmpty()
+    assert [record["body"] for record in outbox_records(tmp_path)[1:]] == [request(("10", 1), ("9", 2), ("b", 6))]
+
+
 def test_each_queued_production_run_writes_what_had_arrived(spark, any_size, tables, state, tmp_path, monkeypatch):
     monkeypatch.setattr(run_queue, "_TEAM_SIZE", 2)
     runs = [
@@ -136,7 +147,8 @@ def test_each_queued_production_run_writes_what_had_arrived(spark, any_size, tab
         recorded_run("retired", CLOCK, job="gone"),
         *(recorded_run(f"night {n}", CLOCK) for n in range(3)),
     ]
-    run_queue.process_runs(tables.replace(sync_runs=frame(spark, "sync_runs", runs)), state.outbox)
+    for queue in (runs[:2], runs):
+        run_queue.process_runs(tables.replace(sync_runs=frame(spark, "sync_runs", queue)), state.outbox)
     written = sorted((record["run_id"], record["body"]) for record in outbox_records(tmp_path))
     assert written[0] == ("at first arrival", request(("a", 3), ("b", 5)))
     assert written[1:] == [(f"night {n}", MONDAY_REQUEST) for n in range(3)]
