@@ -1,10 +1,16 @@
 """The log as text: `2024-02-01 03:10:00 INFO [job] message`, where a message may span lines."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossdock.functions.dates import BUSINESS_ZONE, local_date, wall_time_text
 from crossdock.operators.ordered import running, sum_of
+from crossdock.sources.scratch import reusable
 
 # The start of a record. The groups capture the time, the level and the job.
 RECORD_START = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) ([^ ]+) \[([^\[\]]*)\] "
@@ -22,27 +28,54 @@ def in_file_order(lines: DataFrame) -> DataFrame:
 
 
 def read_log_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """The lines of text files as `value`, each with its `file` and a `position` that ascends within the file.
+    """The lines of text files as `text`, placed by `file`, `split` and a `row` that counts up within the split.
 
     Large files are read in splits, not whole. Only a line feed ends a line.
     """
-    lines = spark.read.schema("value string").text(list(paths), lineSep="\n", recursiveFileLookup=True)
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    return lines.select(F.col("_metadata.file_path").alias("file"), position.alias("position"), "value")
+    lines = spark.read.schema("text string").text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    return lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        "text",
+    )
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Turn `read_log_lines` into `logged_at`, `level`, `job` and `message`.
 
     A line that does not start a record continues the one before it in its file, or is dropped if there is none.
+    Records are put together where they are read. Only the pieces at the edges of a batch of lines, which may
+    belong to a record in another task, are shuffled.
     """
-    starts_record = F.col("value").rlike(RECORD_START).cast("int")
-    numbered = running(lines, ["file"], ["position"], record_no=sum_of(starts_record)).where(F.col("record_no") > 0)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
-    records = numbered.groupBy("file", "record_no").agg(F.array_join(in_order, "\n").alias("text"))
+    marked = lines.withColumn("starts_record", F.col("text").rlike(RECORD_START))
+    pieces = reusable(marked.mapInArrow(_join_neighbours, f"{marked.schema.toDDL()}, is_whole boolean"))
+
+    edges = running(
+        pieces.where("NOT is_whole"), ["file"], ["split", "row"], record_no=sum_of(F.col("starts_record").cast("int"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("split", "row", "text")))["text"]
+    stitched = edges.where("record_no > 0").groupBy("file", "record_no").agg(F.array_join(in_order, "\n").alias("text"))
+
+    records = pieces.where("is_whole").select("text").union(stitched.select("text"))
     return records.select(
         F.regexp_extract("text", RECORD_START, 1).try_cast("timestamp_ntz").alias("logged_at"),
         F.regexp_extract("text", RECORD_START, 2).alias("level"),
         F.regexp_extract("text", RECORD_START, 3).alias("job"),
         F.regexp_replace("text", RECORD_START, "").alias("message"),
     )
+
+
+def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each line with the continuation lines after it. A record `is_whole` if the next one is seen to start."""
+    for lines in batches:
+        starts_record = lines["starts_record"].to_numpy(zero_copy_only=False)
+        files = lines["file"].dictionary_encode().indices
+        adjacent = (np.diff(files) == 0) & (np.diff(lines["split"]) == 0) & (np.diff(lines["row"]) == 1)
+        follows_previous = np.concatenate([[False], adjacent, [False]])
+
+        firsts = np.flatnonzero(starts_record | ~follows_previous[:-1])
+        bounds = np.append(firsts, len(lines))
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, lines["text"]), pa.scalar("\n", lines["text"].type))
+        pieces = lines.take(firsts).set_column(lines.schema.get_field_index("text"), "text", texts)
+        yield pieces.append_column("is_whole", pa.array(starts_record[firsts] & follows_previous[bounds[1:]]))

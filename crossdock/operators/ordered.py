@@ -78,6 +78,10 @@ def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> Grou
         return Groups(rows)
 
     rows, total = materialize_with(rows, F.count("*"))
+    # Large inputs may have been filtered or aggregated down to little, which shows only now.
+    if is_small(rows):
+        return Groups(rows)
+
     fair_share = total / shuffle_partitions(rows)
     oversized = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > fair_share)
     # Fewer groups than there are partitions can each exceed a partition's share, so they can be broadcast.
