@@ -6,11 +6,13 @@ import json
 import logging
 from collections.abc import Callable, Collection, Sequence
 from contextlib import nullcontext
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from importlib import import_module
 from pathlib import Path
-from typing import get_args
+from types import UnionType
+from typing import get_args, get_type_hints
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +26,7 @@ from crossdock.operators.routes import single_route
 from crossdock.plans.incremental import StoredPlan
 from crossdock.rules import STANDARD_RULES, Rounding, Rules, ZeroOverride
 from crossdock.session import build_session
-from crossdock.sources.database import Database, DatabaseTable, extract_tables
+from crossdock.sources.database import Database, DatabaseTable, extract_tables, read_database
 from crossdock.sources.folders import Folder
 from crossdock.sources.ingest import SourceStore
 from crossdock.sources.schemas import SOURCE_SCHEMAS
@@ -141,13 +143,28 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = named_queries()[args.name](spark, args.data)
+    query = named_queries()[args.name]
+    result = query(spark, args.data, **{name: _argument(query, name, text) for name, text in args.set})
     if args.output:
         result.write.format(args.format).save(args.output)
     else:
         result.show(truncate=60)
 
 
+def _argument(query: Callable, name: str, text: str) -> object:
+    """`text` as the type that the query declares for its parameter `name`."""
+    declared = get_type_hints(query).get(name)
+    for kind, parse in ((int, int), (date, date.fromisoformat), (datetime, _instant)):
+        if kind is declared or (isinstance(declared, UnionType) and kind in get_args(declared)):
+            return parse(text)
+    raise ValueError(f"{query.__name__} has no number, date or time parameter called {name!r}")
+
+
+def _instant(text: str) -> datetime:
+    written = datetime.fromisoformat(text)
+    return written if written.tzinfo else written.replace(tzinfo=ZoneInfo(BUSINESS_ZONE))
+
+
 def _plan_inputs(
     spark: SparkSession, args: argparse.Namespace, more: Collection[str] = (), streamed: Collection[str] = ()
 ) -> Tables:
@@ -156,9 +173,14 @@ def _plan_inputs(
     if args.ingested:
         ingested = SourceStore(spark, args.ingested).tables()
         given = {name: ingested[name] for name in sources}
+    if args.database:
+        live = read_database(spark, _database(args.database), args.rounding)
+        given = {name: live[name] for name in sources}
     if args.route:
         given["routes"] = single_route(spark, *args.route)
     from_files = [name for name in (*sources, "routes", *more) if name not in given]
+    if from_files and not args.data:
+        raise ValueError(f"--data is needed for {', '.join(from_files)}")
     return read_tables(spark, args.data, verify=from_files).replace(**given)
 
 
@@ -187,7 +209,10 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--data", required=True, help="folder that holds <table>.parquet")
     state.add_argument("--state", required=True, help="folder in which the job keeps its tables between runs")
 
-    planning.add_argument("--ingested", help="take the source tables from this state folder of `ingest`")
+    planning.add_argument("--data", help="folder that holds <table>.parquet for the tables not given otherwise")
+    origin = planning.add_mutually_exclusive_group()
+    origin.add_argument("--ingested", help="take the source tables from this state folder of `ingest`")
+    origin.add_argument("--database", type=Path, help="take them from the database that this JSON file describes")
     planning.add_argument("--route", nargs=2, metavar=("FROM", "TO"), help="this route instead of the routes table")
     planning.add_argument("--zero-override", choices=get_args(ZeroOverride), default=STANDARD_RULES.zero_override)
     planning.add_argument("--rounding", choices=get_args(Rounding), default=STANDARD_RULES.rounding)
@@ -222,11 +247,11 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    sync = command("sync", _sync, "sync one day, by default yesterday", data, state, planning, syncing)
+    sync = command("sync", _sync, "sync one day, by default yesterday", state, planning, syncing)
     sync.add_argument("--date-from", "--date_from", help="the ISO date to sync; if invalid, yesterday is synced")
     sync.add_argument("--date-to", "--date_to", help="logged and otherwise ignored; see backfill for a range")
     sync.add_argument("--force", action="store_true", help="create requests even where the day already has one")
-    over_days = (data, state, planning, syncing, day_range)
+    over_days = (state, planning, syncing, day_range)
     command("backfill", _sync, "sync every unfinished day in a range", *over_days)
     command("catch-up", _sync, "sync the days that no recorded run covers", *over_days)
     command("top-up", _sync, "request what synced days have gained since", *over_days)
@@ -239,18 +264,21 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--data", help="folder that holds <table>.parquet")
     source.add_argument("--database", type=Path, help="JSON file with the JDBC url, options and table names")
 
-    command("refresh-plan", _refresh_plan, "merge newly arrived receipts into the stored plan", data, state, planning)
+    command("refresh-plan", _refresh_plan, "merge newly arrived receipts into the stored plan", state, planning)
     archive = command("archive-logs", _archive_logs, "add log events to the text archive", data, state)
     archive.add_argument("--keep", type=int, default=KEEP_DAYS, help="days that a job keeps besides its current one")
     command("ship-logs", _ship_logs, "send log events to the monitor, best effort", data, state, sending)
 
     jobs = command("stream", _stream, "run a streaming job").add_subparsers(dest="job", required=True)
     for name, kind in STREAM_JOBS.items():
-        needs = [data, planning] if issubclass(kind, PlanningJob) else [sending] if kind is LogForwarder else []
+        needs = [planning] if issubclass(kind, PlanningJob) else [sending] if kind is LogForwarder else []
         jobs.add_parser(name, help=inspect.getdoc(kind).splitlines()[0], parents=[state, streaming, *needs])
 
     query = command("query", _query, "run a report or any other named query", data)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
+    query.add_argument(
+        "--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a date, clock or limit it takes"
+    )
     query.add_argument("--output", help="new folder for the whole result; by default its first rows are shown")
     query.add_argument("--format", default="parquet", help="file format of --output")
     command("list", None, "list the named queries")

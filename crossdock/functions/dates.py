@@ -51,7 +51,13 @@ def month_start(day: Column | str) -> Column:
 
 def is_between(day: Column, first: date | Column | None, last: date | Column | None) -> Column:
     """Whether `day` lies from `first` to `last`, both included. A missing end is open."""
-    return (F.lit(True) if first is None else day >= first) & (F.lit(True) if last is None else day <= last)
+
+    def as_column(end: date | Column) -> Column:
+        # By way of text, because a date literal fails for years before 1000.
+        return F.lit(end.isoformat()).cast("date") if isinstance(end, date) else end
+
+    after_start = F.lit(True) if first is None else day >= as_column(first)
+    return after_start if last is None else after_start & (day <= as_column(last))
 
 
 def parse_iso_date(text: Column | str) -> Column:

@@ -1,5 +1,7 @@
 """Groups of items that are received at the same time of year."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -11,7 +13,6 @@ from crossdock.sources.scratch import materialize_with
 from crossdock.sources.tables import Tables
 
 _SHARES = [f"share_{month}" for month in range(1, 13)]
-_ITEMS_PER_PARTITION = 250_000
 
 
 def season_clusters(tables: Tables, clusters: int = 4, min_lines: int = 10) -> DataFrame:
@@ -32,8 +33,9 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
         return profiles.withColumn("cluster_id", F.lit(0))
 
     points = VectorAssembler(inputCols=_SHARES, outputCol="features").transform(profiles)
-    # The seed picks starting points by position, so the layout must depend on the rows alone.
-    laid_out = points.repartition(1 + item_count // _ITEMS_PER_PARTITION, "item_code").sortWithinPartitions("item_code")
+    # The seed picks starting points by position, so the layout must depend on the rows alone, not on the cluster.
+    partitions = 1 + math.isqrt(item_count) // 25
+    laid_out = points.repartition(partitions, "item_code").sortWithinPartitions("item_code")
     return KMeans(k=clusters, seed=0, tol=1e-3, predictionCol="cluster_id").fit(laid_out).transform(points)
 
 

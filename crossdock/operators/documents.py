@@ -39,8 +39,7 @@ def order_by_item(plan: DataFrame) -> DataFrame:
 
 def number_lines(plan: DataFrame, keys: Sequence[str] = REQUEST_KEY, ties: Sequence[str] = LINE_KEY) -> DataFrame:
     """Add `line_num`, which counts each request's rows from 0 by item, ignoring case, then by `ties`."""
-    numbered = number_rows(plan, keys, [_ignoring_case("item_code"), *ties], "line_num")
-    return numbered.withColumn("line_num", F.col("line_num").cast("int"))
+    return number_rows(plan, keys, [_ignoring_case("item_code"), *ties], "line_num")
 
 
 def to_wire_records(plan: DataFrame, *keep: str | Column) -> DataFrame:
@@ -79,7 +78,7 @@ def request_parts(
     position = F.col("line_num")
     document_no, line_num = (F.lit(0), position) if max_lines is None else (position / max_lines, position % max_lines)
     line = F.struct(
-        line_num.alias("LineNum"),
+        line_num.cast("int").alias("LineNum"),
         F.col("item_code").alias("ItemCode"),
         F.col("quantity").alias("Quantity"),
         F.col("from_warehouse").alias("FromWarehouseCode"),

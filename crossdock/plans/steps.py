@@ -159,7 +159,7 @@ def plan_in_item_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line number that each receipt line gets in its request."""
     numbered = documents.number_lines(transfer_plan(read_tables(spark, data_dir)))
-    return numbered.select(*REQUEST_KEY, "line_num", *LINE_KEY, "item_code", "quantity")
+    return numbered.select(*REQUEST_KEY, F.col("line_num").cast("int"), *LINE_KEY, "item_code", "quantity")
 
 
 def request_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossdock.functions.dates import local_date
 from crossdock.operators.documents import REQUEST_KEY
 from crossdock.operators.routes import single_route
 from crossdock.operators.runs import failed_runs, resolve_business_date
@@ -20,7 +19,6 @@ from crossdock.sources.tables import PLAN_INPUTS, read_tables
 from crossdock.sync.job import ALL_DAYS, Days, Run, SyncState, catch_up, create_requests, sync_transfers
 from crossdock.sync.markers import last_syncs, parse_markers
 from crossdock.sync.run_queue import process_runs
-from crossdock.sync.top_up import top_up
 
 _LINE_COLUMNS = (*REQUEST_KEY, "line_num", "item_code", "quantity")
 
@@ -92,15 +90,6 @@ def catch_up_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return created.select(*REQUEST_KEY, "line_count", "total_quantity", F.zeroifnull("count").alias("failed_runs"))
 
 
-def top_up_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the supplementary requests that late receipts call for if every day is synced at midnight."""
-    tables, state = read_tables(spark, data_dir, verify=PLAN_INPUTS), _empty_state(spark)
-    by_midnight = tables.receipts.where(local_date("loaded_at") <= F.col("created_date"))
-    create_requests(tables.replace(receipts=by_midnight), state, Run(prod=True, days=ALL_DAYS))
-    top_up(tables, state, Run(prod=True))
-    return state.outbox.lines(state.outbox.table.commits()[-1:]).select(*_LINE_COLUMNS)
-
-
 def split_large_requests(spark: SparkSession, data_dir: str, max_lines: int = 100) -> DataFrame:
     """The documents that all requests become for a receiver that takes at most `max_lines` lines at once."""
     state = _empty_state(spark)

@@ -25,7 +25,7 @@ def test_from_raw_tables_to_a_delivered_request_and_its_log(spark, awkward_data,
     sources, state, receiver, monitor = (tmp_path / name for name in ("sources", "state", "receiver", "monitor"))
     run("ingest", "--data", awkward_data, "--state", sources)
     scope = ("--route", "999", "221", "--date-from", "2024-01-15")
-    sync = ("sync", "--data", tmp_path, "--ingested", sources, "--state", state, *scope)
+    sync = ("sync", "--ingested", sources, "--state", state, *scope)
     run(*sync)
     assert not state.exists()
     run(*sync, "--prod", "--comment", "by hand", "--run-log", tmp_path / "run_logs.parquet")
@@ -46,7 +46,7 @@ def test_from_raw_tables_to_a_delivered_request_and_its_log(spark, awkward_data,
 
 
 def test_a_run_that_cannot_open_its_tables_leaves_an_error_in_its_log(spark, tmp_path):
-    paths = ("--data", tmp_path, "--ingested", tmp_path / "nothing", "--state", tmp_path / "state")
+    paths = ("--ingested", tmp_path / "nothing", "--state", tmp_path / "state")
     with pytest.raises(FileNotFoundError, match="not ingested"):
         run("sync", "--prod", *paths, "--run-log", tmp_path / "run_logs.parquet")
     assert rows_of(read_tables(spark, str(tmp_path)).run_logs, "level") == [("ERROR",)]
@@ -82,6 +82,17 @@ def test_a_query_is_written_to_a_new_folder_only(spark, awkward_data, tmp_path):
         run(*query)
 
 
+def test_a_query_takes_its_parameters_from_the_command_line(spark, awkward_data, tmp_path):
+    period = ("--set", "first_day", "2030-01-01", "--set", "last_day", "2030-01-03")
+    run("query", "missed_business_days", "--data", awkward_data, *period, "--output", tmp_path / "missed")
+    assert set(rows_of(spark.read.parquet(str(tmp_path / "missed")), "day_count")) == {(3,)}
+    clock = ("--set", "clock", "2020-01-01T12:00")
+    run("query", "stale_sync_markers", "--data", awkward_data, *clock, "--output", tmp_path / "stale")
+    assert set(rows_of(spark.read.parquet(str(tmp_path / "stale")), "status")) == {("missing",)}
+    with pytest.raises(ValueError, match="no number, date or time parameter"):
+        run("query", "failure_streaks", "--data", awkward_data, *clock)
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     run("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())

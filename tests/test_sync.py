@@ -80,7 +80,7 @@ def test_a_run_without_a_mode_only_previews(tables, state, tmp_path):
 
 
 def test_a_day_without_receipts_creates_nothing_but_counts_as_synced(tables, any_size, state, tmp_path):
-    assert rows_of(sync_transfers(tables, state, Run(prod=True, date_from="2020-01-01", clock=CLOCK))) == []
+    assert rows_of(sync_transfers(tables, state, Run(prod=True, date_from="0001-01-01", clock=CLOCK))) == []
     assert outbox_records(tmp_path) == []
     assert rows_of(state.markers.read(), "body") == [(MARKER,)] * 3
 
