@@ -20,21 +20,27 @@ def marker_body(last_sync: Column | str) -> Column:
     return F.concat(F.lit('{"last_sync": "'), last_sync, F.lit('"}'))
 
 
-def marker_value(body: Column | str) -> Column:
-    """The string under `last_sync`, or null unless `body` is exactly one strict JSON object that has one.
+def decode_marker(body: Column | str) -> Column:
+    """The costly half of reading a marker, for `marker_value`. Keep it in a column so that it runs once.
 
     One leading byte-order mark is allowed, as editors add it.
     """
     text = F.regexp_replace(body, "\\A\ufeff", "")
     # Spark's parser stops after the first value and ignores the rest. Inside an array, and followed by a
     # seal that the text cannot contain, trailing text is a syntax error or displaces the seal.
-    seal = F.sha2(text, 256)
+    seal = F.md5(text)
     sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    as_text, as_typed = (
-        F.from_json(sealed, f"array<struct<last_sync: {kind}, seal: string>>", _STRICT_JSON)
-        for kind in ("string", "variant")
-    )
+
+    def read_as(kind: str) -> Column:
+        return F.from_json(sealed, f"array<struct<last_sync: {kind}, seal: string>>", _STRICT_JSON)
+
+    return F.struct(seal.alias("seal"), read_as("string").alias("as_text"), read_as("variant").alias("as_typed"))
+
+
+def marker_value(decoded: Column) -> Column:
+    """The string under `last_sync`, or null unless the marker is exactly one strict JSON object that has one."""
+    is_whole = F.get(decoded["as_text"], 1)["seal"] == decoded["seal"]
+    value, typed = (F.get(decoded[reading], 0)["last_sync"] for reading in ("as_text", "as_typed"))
     # Read as text, the number 20240116 would pass for a date.
-    value, typed = F.get(as_text, 0)["last_sync"], F.get(as_typed, 0)["last_sync"]
     is_string = (F.schema_of_variant(typed) == "STRING") & (typed.cast("string") == value)
-    return F.when((F.get(as_text, 1)["seal"] == seal) & is_string, value)
+    return F.when(is_whole & is_string, value)

@@ -17,7 +17,8 @@ from crossdock.plans.transfers import PLAN_SCHEMA, routed_lines
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.schemas import DATE
 from crossdock.sources.scratch import materialize_with
-from crossdock.sources.store import DailyTable
+from crossdock.sources.sizes import broadcast_if_small
+from crossdock.sources.store import AppendTable
 from crossdock.sources.tables import Tables
 
 
@@ -25,7 +26,7 @@ class StoredPlan:
     """The plan as a table split by business date. A *load* is the receipts that arrived in one UTC month."""
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD_RULES) -> None:
-        self.table = DailyTable(spark, path, StructType([*PLAN_SCHEMA, StructField("load", DATE)]), "business_date")
+        self.table = AppendTable(spark, path, StructType([*PLAN_SCHEMA, StructField("load", DATE)]), "business_date")
         self.rules = rules
 
     def finished_loads(self) -> list[date]:
@@ -53,9 +54,13 @@ class StoredPlan:
         return sorted(days_by_load)
 
     def merge_load(self, load: date, rows: DataFrame, days: Collection[date]) -> None:
-        """Upsert one load's `rows` by line and destination into the `days` that they belong to."""
-        others = self.table.read(days).join(rows, [*LINE_KEY, "to_warehouse"], "left_anti")
-        self.table.replace_days(rows.unionByName(others), days, f"load-{load}")
+        """Add those of a load's `rows` whose line and destination are not stored yet in their `days`.
+
+        A stored row is never changed, so a late receipt adds a file to its day instead of having it written again.
+        """
+        key = [*LINE_KEY, "to_warehouse"]
+        stored = self.table.read_days(days).select(key)
+        self.table.append(rows.join(broadcast_if_small(stored), key, "left_anti"), f"load-{load}")
 
     def request_totals(self) -> DataFrame:
         """Per business date and route: the stored lines and quantity, and the loads that contributed them."""

@@ -127,6 +127,11 @@ class AppendTable(StoredTable):
         """The rows of all commits or the given ones, optionally under another schema."""
         return self._read([commit.folder for commit in (self.commits() if commits is None else commits)], schema)
 
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of some days of a table that is split by date. Other days are not even listed."""
+        wanted = set(map(str, days))
+        return self._read([part for commit in self.commits() for day, part in commit.parts.items() if day in wanted])
+
 
 class VersionedTable(StoredTable):
     """A table in which newer commits take the place of older ones."""

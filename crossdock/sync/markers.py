@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossdock.functions.dates import BUSINESS_ZONE, parse_iso_wall_time
-from crossdock.functions.markers import marker_body, marker_time, marker_value
+from crossdock.functions.markers import decode_marker, marker_body, marker_time, marker_value
 from crossdock.operators.runs import production_runs, went_well
 from crossdock.sources.schemas import TEXT, schema_of
 from crossdock.sources.store import SnapshotTable
@@ -14,8 +14,12 @@ MARKER_SCHEMA = schema_of(job=TEXT, body=TEXT, run_id=TEXT, action=TEXT)
 
 def parse_markers(markers: DataFrame) -> DataFrame:
     """Add `last_sync_text` as `body` states it and the wall time `last_sync`; null where unreadable."""
-    with_text = markers.withColumn("last_sync_text", marker_value("body"))
-    return with_text.withColumn("last_sync", parse_iso_wall_time("last_sync_text"))
+    return (
+        markers.withColumn("_decoded", decode_marker("body"))
+        .withColumn("last_sync_text", marker_value(F.col("_decoded")))
+        .withColumn("last_sync", parse_iso_wall_time("last_sync_text"))
+        .drop("_decoded")
+    )
 
 
 def latest_copies(copies: DataFrame) -> DataFrame:

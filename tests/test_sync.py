@@ -173,10 +173,11 @@ def test_the_stored_plan_follows_arrivals_and_ends_equal_to_the_whole_plan(spark
     StoredPlan(spark, str(tmp_path)).refresh(so_far)
 
     stored = StoredPlan(spark, str(tmp_path))
-    autumn = stored.table.day_folders()[day("2023-10-28")]
+    before, autumn = files_under(tmp_path), stored.table.read_days([day("2023-10-28")]).inputFiles()
     arrivals = {loaded_at.date().replace(day=1) for (loaded_at,) in rows_of(planned_lines(tables), "loaded_at")}
     assert stored.refresh(tables) == sorted(load for load in arrivals if load.year == 2024)
-    assert stored.table.day_folders()[day("2023-10-28")] == autumn
+    assert before.items() <= files_under(tmp_path).items()
+    assert stored.table.read_days([day("2023-10-28")]).inputFiles() == autumn != []
     assert rows_of(stored.table.read(), *PLAN_SCHEMA.names) == rows_of(transfer_plan(tables))
 
 
