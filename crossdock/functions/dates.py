@@ -24,7 +24,8 @@ def wall_time(instant: Column | str, zone: str = BUSINESS_ZONE) -> Column:
 
 def local_date(instant: Column | str, zone: str = BUSINESS_ZONE) -> Column:
     """The calendar day in `zone` at `instant`."""
-    return wall_time(instant, zone).cast("date")
+    seconds = F.unix_seconds(F.from_utc_timestamp(instant, zone))
+    return F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
 
 
 def instant_at(day: Column, hour: int, zone: str = BUSINESS_ZONE) -> Column:

@@ -42,21 +42,16 @@ def with_status(tables: Tables, name: str) -> DataFrame:
     return rows.select(*source.columns, F.coalesce(*failures, F.lit(OK)).alias("status"))
 
 
-class _CheckedTable(SnapshotTable):
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """A few statuses make few files without a shuffle, which would also cost the lines their id order."""
-        return rows
-
-
 class SourceStore:
     """The ingested tables. Each is split by status: `status=ok` is the table, the rest is its quarantine."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._stored = {
-            name: _CheckedTable(spark, f"{path}/{name}", StructType([*schema, StructField("status", TEXT)]), "status")
-            for name, schema in SOURCE_SCHEMAS.items()
-        }
+        self._stored = {}
+        for name, schema in SOURCE_SCHEMAS.items():
+            checked = StructType([*schema, StructField("status", TEXT)])
+            # A few statuses make few files without a shuffle, which would also cost the lines their id order.
+            self._stored[name] = SnapshotTable(spark, f"{path}/{name}", checked, "status", gather_by=())
 
     def ingest(self, tables: Tables) -> None:
         """Replace the stored tables. All inputs are opened first, so a wrong schema fails before any write."""

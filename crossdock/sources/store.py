@@ -41,7 +41,12 @@ class Commit:
 
 
 class StoredTable(ABC):
-    """A folder of commits, optionally split by one column. Subclasses say which commits make up the table."""
+    """A folder of commits. Subclasses say which of them make up the table.
+
+    Args:
+        split_by: a column that gives each commit one sub-folder per value.
+        gather_by: the columns whose rows are brought together so that there are few files; `split_by` by default.
+    """
 
     def __init__(
         self,
@@ -50,12 +55,17 @@ class StoredTable(ABC):
         schema: StructType,
         split_by: str | None = None,
         file_format: str = "parquet",
+        *,
+        gather_by: Sequence[str] | None = None,
+        compression: str | None = None,
     ) -> None:
         self.spark = spark
         self.root = Folder(spark, path)
         self.schema = schema
         self.split_by = split_by
         self.file_format = file_format
+        self.gather_by = [split_by] if split_by and gather_by is None else gather_by
+        self.write_options = {"compression": compression} if compression else {}
         self._finished: dict[str, Commit] = {}
         self._removed: set[str] = set()
 
@@ -84,8 +94,8 @@ class StoredTable(ABC):
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, dots, dashes and underscores: {label!r}")
         folder = self.root.create_child(name)
-        writer = self._lay_out(rows).selectExpr(*self.schema.names).write.format(self.file_format).mode("append")
-        (writer.partitionBy(self.split_by) if self.split_by else writer).save(folder.path)
+        laid_out = self._lay_out(rows).selectExpr(*self.schema.names)
+        laid_out.write.save(folder.path, self.file_format, "append", self.split_by, **self.write_options)
         commit = Commit(number, label, folder)
         for day in map(str, days):
             if day not in commit.parts:
@@ -95,13 +105,12 @@ class StoredTable(ABC):
         return commit
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Bring each folder's rows together, so that there are few files."""
-        if not self.split_by:
+        if not self.gather_by:
             return rows
         # Rebalancing splits a folder that is too large for one task, but would give all small ones to one task.
         if is_small(rows):
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.split_by)
-        return rows.hint("rebalance", self.split_by)
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.gather_by)
+        return rows.hint("rebalance", *self.gather_by)
 
     def _read(self, folders: Sequence[Folder], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema

@@ -31,10 +31,18 @@ def quantity_in(lines: Column) -> Column:
 
 
 class Outbox:
-    """Requests are only ever added, never updated."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = AppendTable(spark, path, _record_schema(BODY_SCHEMA), "business_date", "json")
+    """Requests are only ever added, never updated. Uncompressed, their JSON is twenty times the size of the lines."""
+
+    def __init__(self, spark: SparkSession, path: str, compression: str | None = "gzip") -> None:
+        self.table = AppendTable(
+            spark,
+            path,
+            _record_schema(BODY_SCHEMA),
+            split_by="business_date",
+            file_format="json",
+            gather_by=("business_date", "part_no"),
+            compression=compression,
+        )
 
     def write_requests(self, parts: DataFrame, comment: str = DEFAULT_COMMENT, label: str = "requests") -> Commit:
         """Add the rows of `request_parts`, each with the `run_id` that creates it. All appear or none does."""

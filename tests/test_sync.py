@@ -1,5 +1,6 @@
 """What the sync job writes, what it leaves alone, and how it recovers."""
 
+import gzip
 import json
 import logging
 from dataclasses import replace
@@ -58,8 +59,8 @@ def state(spark, tmp_path):
 
 
 def outbox_records(folder):
-    files = sorted(folder.glob("outbox/*/*/*.json"))
-    return [json.loads(line) for path in files for line in path.read_text().splitlines()]
+    files = sorted(folder.glob("outbox/*/*/*.json.gz"))
+    return [json.loads(line) for path in files for line in gzip.decompress(path.read_bytes()).splitlines()]
 
 
 def recorded_run(run_id, requested_at, prod=True, outcome="ok", job="main"):
