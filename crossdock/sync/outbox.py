@@ -31,7 +31,7 @@ def quantity_in(lines: Column) -> Column:
 
 
 class Outbox:
-    """Requests are only ever added, never updated. Uncompressed, their JSON is twenty times the size of the lines."""
+    """Requests are only ever added, never updated. Without compression their files are about ten times as large."""
 
     def __init__(self, spark: SparkSession, path: str, compression: str | None = "gzip") -> None:
         self.table = AppendTable(

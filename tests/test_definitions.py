@@ -76,3 +76,7 @@ def test_empty_tables_give_empty_results(on_empty_tables, name):
 def test_on_the_sample_tables(spark, sample_data):
     outcomes = compare_all(spark, ["plan_transfers", "nightly_sync", "read_sync_markers", "ship_logs"], sample_data)
     assert all(outcome.result() > 0 for outcome in outcomes.values())
+
+
+def test_on_lines_that_are_dealt_out_over_idle_cores(spark, larger_data):
+    assert rows_matching_sql(QUERIES["plan_transfers"](spark, larger_data), definition("plan_transfers"), larger_data)

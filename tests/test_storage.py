@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crossdock.plans.transfers import transfer_plan
+from crossdock.session import briefly_set
 from crossdock.sources.ingest import SourceStore
 from crossdock.sources.schemas import DATE, LONG, SOURCE_SCHEMAS, SchemaMismatch, schema_of
 from crossdock.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
@@ -67,6 +68,15 @@ def test_only_a_writer_s_own_superseded_folders_are_removed(spark, tmp_path, row
     assert rows_of(table.read()) == [(MONDAY, 3)]
 
 
+def test_a_briefly_changed_setting_is_restored_after_an_error(spark):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    with pytest.raises(InterruptedError), briefly_set(spark, setting, 3):
+        assert spark.conf.get(setting) == "3"
+        raise InterruptedError
+    assert spark.conf.get(setting) == before
+
+
 def test_a_label_cannot_leave_the_table(spark, tmp_path, rows):
     with pytest.raises(ValueError, match="label"):
         AppendTable(spark, str(tmp_path), SCHEMA).append(rows(), "x/../../y")
