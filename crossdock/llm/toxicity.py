@@ -4,56 +4,74 @@ The model is that of Wang and Manning, "Baselines and Bigrams" (2012), with a lo
 an n-gram occurs, not how often, so an insult weighs as much in a long text as in a short one.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-
-from crossdock.llm.arrays import code_points, flat_bytes, gram_hashes, owners, python_values, sorted_distinct
+from pyspark.sql import functions as F
+
+from crossdock.llm.arrays import (
+    bounds_of,
+    code_points,
+    flat_bytes,
+    gram_hashes,
+    owners,
+    python_values,
+    ranges,
+    sorted_distinct,
+)
 from crossdock.llm.corpus import text_string
-from crossdock.llm.tasks import Columns, count_into, with_computed
+from crossdock.llm.symbols import ALPHANUMERIC, Words
+from crossdock.llm.tasks import Columns, in_portions, map_batches, with_computed
 from crossdock.llm.training import MAX_EXAMPLES, minimize, prior_logit, sigmoid, training_sample
-from crossdock.sources.scratch import scratch_scope
+from crossdock.sources.scratch import materialize, scratch_scope
+
+GRAM_LENGTHS = range(3, 9)
+_WEIGHT_DECAY = 5e-4
 
-GRAM_LENGTHS = (3, 4, 5)
-_HASH_BITS = 20
-_BUCKETS = 1 << _HASH_BITS
-_WEIGHT_DECAY = 1e-3
 
+def _grams(texts: pa.Array, known: pd.Index | None = None) -> tuple[np.ndarray, np.ndarray, pd.Index]:
+    """The distinct pairs of a row and the number of one of its n-grams among the `known` hashes, by default all.
 
-def _grams(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and the hash bucket of one of its lower-cased n-grams, if that is `wanted`."""
-    points, bounds = code_points([f" {text.lower()} " for text in python_values(texts)])
-    rows = owners(np.diff(bounds))
-    found = []
-    for length in GRAM_LENGTHS:
-        buckets = (gram_hashes(points, length) >> (64 - _HASH_BITS)).view(np.int64)
-        at = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted[buckets])
-        at = at[rows[at] == rows[at + length - 1]]
-        found.append(rows[at] << _HASH_BITS | buckets[at])
-    pairs = sorted_distinct(np.concatenate(found))
-    return pairs >> _HASH_BITS, pairs & (_BUCKETS - 1)
+    N-grams are taken from each lower-cased word with a space on either side, once per distinct word of the batch.
+    """
+    words = Words(pc.utf8_lower(texts), ALPHANUMERIC)
+    points, bounds = code_points([f" {word} " for word in python_values(words.vocabulary.cast(pa.string()))])
+    fitting = [np.maximum(np.diff(bounds) - length + 1, 0) for length in GRAM_LENGTHS]
+    word = np.concatenate([owners(sizes) for sizes in fitting])
+    hashes = np.concatenate([gram_hashes(points, n)[ranges(bounds[:-1], fit)] for n, fit in zip(GRAM_LENGTHS, fitting)])
+    hashes = hashes.view(np.int64)
+    numbers, known = pd.Index(hashes).factorize() if known is None else (known.get_indexer(hashes), known)
+    word, numbers = word[numbers >= 0], numbers[numbers >= 0]
+
+    per_word = np.bincount(word, minlength=len(words.vocabulary))
+    sizes = per_word[words.codes]
+    found = numbers[np.argsort(word, kind="stable")][ranges(bounds_of(per_word)[words.codes], sizes)]
+    pairs = sorted_distinct(np.repeat(owners(np.diff(words.bounds)), sizes) << 32 | found)
+    return pairs >> 32, pairs & 0xFFFFFFFF, known
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The n-gram hash `buckets` that the model uses, in order, with the log-count ratio and the weight of each."""
+    """The hashes of the n-grams that the model uses, with the log-count ratio and the weight of each."""
 
-    buckets: np.ndarray
+    grams: pd.Index
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability that the text is toxic. A null or empty text gets that of no n-grams."""
-        effects = np.zeros(_BUCKETS, np.float32)
-        effects[self.buckets] = self.ratios * self.weights
-        wanted, bias = effects != 0, self.bias
+        effects = self.ratios * self.weights
 
         def scores(texts: pa.Array) -> Columns:
-            rows, buckets = _grams(texts, wanted)
-            return [sigmoid(bias + np.bincount(rows, effects[buckets], len(texts)))]
+            rows, numbers, _ = _grams(texts, self.grams)
+            return [sigmoid(self.bias + np.bincount(rows, effects[numbers], len(texts)))]
 
         return with_computed(docs, scores, [text_string(docs)], "score double")
 
@@ -68,57 +86,63 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most `max_examples` documents with a `label` in `labels`; see `training_sample` for odd rows.
 
-    The n-grams are counted on the executors. Only one bit per example and feature is collected for the fit.
+    The n-grams are counted and chosen on the executors. Only one bit per example and feature is collected for the fit.
     If no n-gram tells the labels apart, as when there are none, every text gets the smoothed share of toxic examples.
     """
-
-    def count(table: np.ndarray, batch: pa.RecordBatch) -> None:
-        rows, buckets = _grams(batch["text"])
-        np.add.at(table.ravel(), python_values(batch["label"])[rows] * _BUCKETS + buckets, 1)
-
     with scratch_scope():
         examples = training_sample(docs, labels, label, max_examples)
-        counts = count_into(examples, count, (2, _BUCKETS))
-        sizes = dict(examples.groupBy("label").count().collect())
-        buckets = _telling_buckets(counts, np.array([[sizes.get(False, 0)], [sizes.get(True, 0)]]), max_features)
-        presence, targets = _collect_presence(examples, buckets)
-
-    shares = (counts[:, buckets] + 1) / (counts.sum(axis=1, keepdims=True) + 1)
-    ratios = np.log(shares[1] / shares[0]).astype(np.float32)
+        chosen = _telling_grams(examples, max_features).toArrow()
+        grams, ratios = pd.Index(chosen["gram"].to_numpy()), chosen["ratio"].to_numpy().astype(np.float32)
+        presence, targets = _collect_presence(examples, grams)
     weights, bias = np.zeros_like(ratios), np.array([prior_logit(targets)])
 
     def gradients(batch: np.ndarray) -> list[np.ndarray]:
-        features = np.unpackbits(presence[batch], axis=1, count=len(buckets)) * ratios
+        features = np.unpackbits(presence[batch], axis=1, count=len(grams)) * ratios
         errors = (sigmoid(features @ weights + bias) - targets[batch]).astype(np.float32) / len(batch)
         return [errors @ features + _WEIGHT_DECAY * weights, errors.sum()]
 
-    if len(buckets):
+    if len(grams):
         minimize([weights, bias], gradients, len(targets))
-    return ToxicityModel(buckets, ratios, weights, float(bias[0]))
+    return ToxicityModel(grams, ratios, weights, float(bias[0]))
+
+
+def _telling_grams(examples: DataFrame, max_features: int) -> DataFrame:
+    """The n-grams that depend most on the label by a G-test, with their log-count `ratio`.
+
+    Among very many n-grams some look telling by chance, so the evidence required grows with their number.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in in_portions(batches):
+            rows, numbers, grams = _grams(batch["text"])
+            toxic = python_values(batch["label"])[rows]
+            yield grams.to_numpy(), *(np.bincount(numbers[side], minlength=len(grams)) for side in (toxic, ~toxic))
 
+    sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    per_gram = map_batches(examples, count, "gram long, toxic long, clean long").groupBy("gram").agg(*sums)
+    counts = materialize(per_gram)
+    n_grams, in_toxic, in_clean = counts.agg(F.count("*"), *sums).fillna(0).first()
+    n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("label")).first()
 
-def _telling_buckets(counts: np.ndarray, class_sizes: np.ndarray, max_features: int) -> np.ndarray:
-    """The buckets that depend most on the label by a G-test, of those that pass what chance gives among so many."""
-    seen = np.flatnonzero(counts.any(axis=0))
-    evidence = np.zeros(len(seen))
-    for observed in (counts[:, seen], class_sizes - counts[:, seen]):
-        expected = observed.sum(axis=0) * class_sizes / max(class_sizes.sum(), 1)
-        evidence += (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-12))).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[:max_features]
-    return np.sort(seen[best[evidence[best] > 0.75 * np.log(len(seen) + 1)]])
+    toxic, clean, n_clean = F.col("toxic"), F.col("clean"), n_examples - n_toxic
+    having, lacking = toxic + clean, n_examples - toxic - clean
+    cells = [(toxic, having * n_toxic), (clean, having * n_clean)]
+    cells += [(n_toxic - toxic, lacking * n_toxic), (n_clean - clean, lacking * n_clean)]
+    evidence = sum(F.when(seen > 0, seen * F.log(seen * n_examples / margins)).otherwise(0) for seen, margins in cells)
+    ratio = F.log((toxic + 1) / (in_toxic + 1) * (in_clean + 1) / (clean + 1))
+    telling = counts.where(evidence > 0.6 * math.log(n_grams + 1))
+    return telling.orderBy(evidence.desc(), "gram").limit(max_features).select("gram", ratio.alias("ratio"))
 
 
-def _collect_presence(examples: DataFrame, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each example, in order of id, a bit per bucket and the label."""
-    wanted = np.zeros(_BUCKETS, bool)
-    wanted[buckets] = True
+def _collect_presence(examples: DataFrame, grams: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """For each example, in order of id, a bit per n-gram and the label."""
 
     def bits(texts: pa.Array) -> Columns:
-        rows, found = _grams(texts, wanted)
-        present = np.zeros((len(texts), len(buckets)), bool)
-        present[rows, np.searchsorted(buckets, found)] = True
+        rows, numbers, _ = _grams(texts, grams)
+        present = np.zeros((len(texts), len(grams)), bool)
+        present[rows, numbers] = True
         return [[row.tobytes() for row in np.packbits(present, axis=1)]]
 
     table = with_computed(examples, bits, [examples["text"]], "bits binary").drop("text").toArrow().sort_by("doc_id")
     presence, _ = flat_bytes(table["bits"].combine_chunks())
-    return presence.reshape(len(table), (len(buckets) + 7) // 8), table["label"].to_numpy()
+    return presence.reshape(len(table), (len(grams) + 7) // 8), table["label"].to_numpy()
