@@ -2,7 +2,8 @@
 
 In random indexing (Kanerva et al., 2000) every word has a fixed, sparse, random index vector, and its meaning is the
 sum of the index vectors around it throughout the corpus. That takes one pass and no labels. Runs of punctuation
-and line ends count as words and case is kept, because that is where junk differs from prose.
+and line ends count as words and case is kept, because that is where junk differs from prose. Words of one shape
+share one entry of their index vectors, so that what is learned about some symbols carries over to others.
 """
 
 from dataclasses import dataclass
@@ -11,17 +12,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crossdock.llm.arrays import list_array, owners, row_sums
+from crossdock.llm.arrays import flat_bytes, list_array, owners, row_sums
 from crossdock.llm.corpus import text_bytes
 from crossdock.llm.symbols import WORDS_AND_MARKS, Words
 from crossdock.llm.tasks import Columns, count_into, with_computed
 from crossdock.llm.training import MAX_EXAMPLES, minimize, prior_logit, sigmoid, training_sample
 from crossdock.sources.scratch import scratch_scope
 
+_ALL_BYTES = [bytes([value]) for value in range(256)]
 # Words are hashed into a fixed number of buckets, which bounds the vectors at 8 MB for any corpus.
 WORD_BUCKETS = 1 << 16
 DIMENSIONS = 32
-_NONZEROS = 4
+# A word's shape by its last byte: lower case or other letter, upper case, digit, or mark.
+_SHAPES = 4
+_SHAPE_OF = np.array([(b.islower() or not b.isascii(), b.isupper(), b.isdigit(), True).index(True) for b in _ALL_BYTES])
+_INDEX_SIGNS = (1, 1, -1, 1, -1)
 _FEATURES = DIMENSIONS + 2
 _HIDDEN_UNITS = 32
 _WEIGHT_DECAY = 2e-3
@@ -30,14 +35,16 @@ _CALIBRATE_ON_ONE_IN = 5
 
 def _word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words(texts, WORDS_AND_MARKS)
-    return (words.hashes() % WORD_BUCKETS).view(np.int64), words.bounds
+    spellings, ends = flat_bytes(words.vocabulary)
+    shapes = _SHAPE_OF[spellings[ends[1:] - 1]][words.codes]
+    return (words.hashes() * _SHAPES % WORD_BUCKETS).view(np.int64) + shapes, words.bounds
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """A unit vector per word bucket, from the word itself and its two neighbours in all of `docs`; 0 if unseen."""
     random = np.random.default_rng(0)
-    positions = random.integers(DIMENSIONS, size=(_NONZEROS, WORD_BUCKETS), dtype=np.uint8)
-    signs = [1, -1] * (_NONZEROS // 2)
+    positions = random.integers(_SHAPES, DIMENSIONS, size=(len(_INDEX_SIGNS), WORD_BUCKETS), dtype=np.uint8)
+    positions[0] = np.arange(WORD_BUCKETS) % _SHAPES
 
     def add_contexts(table: np.ndarray, batch: pa.RecordBatch) -> None:
         buckets, bounds = _word_buckets(batch["text"])
@@ -45,7 +52,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         left, right = buckets[adjacent], buckets[adjacent + 1]
         cells = np.concatenate([buckets, left, right]) * DIMENSIONS
         contexts = np.concatenate([buckets, right, left])
-        for position, sign in zip(positions, signs):
+        for position, sign in zip(positions, _INDEX_SIGNS):
             np.add.at(table.ravel(), cells + position[contexts], sign)
 
     sums = count_into(docs.select(text_bytes(docs)), add_contexts, (WORD_BUCKETS, DIMENSIONS))
