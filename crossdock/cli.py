@@ -17,7 +17,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 
 from crossdock.functions.dates import BUSINESS_ZONE
-from crossdock.logs.archive import KEEP_DAYS, LogArchive
+from crossdock.logs.archive import JOB_BUCKETS, KEEP_DAYS, LogArchive
 from crossdock.logs.events import monitor_events
 from crossdock.logs.recorder import recorded
 from crossdock.logs.shipping import LogShipper
@@ -34,8 +34,9 @@ from crossdock.sources.tables import Tables, read_tables
 from crossdock.streaming.job import StreamJob, read_stream
 from crossdock.streaming.monitoring import ErrorAlerts, LiveMarkers, LogForwarder, UnfinishedRunAlerts
 from crossdock.streaming.receipts import DayCloser, LivePlan, LiveTotals, PlanningJob, ReceiptMatcher
-from crossdock.sync.delivery import Courier
+from crossdock.sync.delivery import DAYS_PER_STEP, Courier
 from crossdock.sync.job import Days, Run, SyncState, catch_up, chosen_day, sync_transfers
+from crossdock.sync.markers import read_marker_files
 from crossdock.sync.top_up import top_up
 from crossdock.sync.transports import HttpService, SignIn, SpoolFolder, Transport
 
@@ -100,9 +101,21 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
         job(tables, SyncState(spark, args.state), run).show(truncate=False)
 
 
+def _courier(spark: SparkSession, args: argparse.Namespace) -> Courier:
+    return Courier(spark, SyncState(spark, args.state).outbox, f"{args.state}/deliveries")
+
+
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
-    courier = Courier(spark, SyncState(spark, args.state).outbox, f"{args.state}/deliveries")
-    log.info("%d requests delivered", courier.deliver(_transport(spark, args), args.connections))
+    delivered = _courier(spark, args).deliver(_transport(spark, args), args.connections, args.days_per_step)
+    log.info("%d requests delivered", delivered)
+
+
+def _backlog(spark: SparkSession, args: argparse.Namespace) -> None:
+    _courier(spark, args).backlog().orderBy("oldest_pending_date").show(truncate=False)
+
+
+def _import_markers(spark: SparkSession, args: argparse.Namespace) -> None:
+    SyncState(spark, args.state).markers.restore(read_marker_files(spark, args.files))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,11 +133,11 @@ def _refresh_plan(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _archive_logs(spark: SparkSession, args: argparse.Namespace) -> None:
-    LogArchive(spark, args.state, args.keep).add(read_tables(spark, args.data, verify=["run_logs"]).run_logs)
+    LogArchive(spark, args.state, args.keep, buckets=args.buckets).add(read_tables(spark, args.data).run_logs)
 
 
 def _ship_logs(spark: SparkSession, args: argparse.Namespace) -> None:
-    events = monitor_events(read_tables(spark, args.data, verify=["run_logs"]).run_logs)
+    events = monitor_events(read_tables(spark, args.data).run_logs)
     LogShipper(spark, args.state, _transport(spark, args)).ship(events)
 
 
@@ -174,7 +187,7 @@ def _plan_inputs(
         ingested = SourceStore(spark, args.ingested).tables()
         given = {name: ingested[name] for name in sources}
     if args.database:
-        live = read_database(spark, _database(args.database), args.rounding)
+        live = read_database(spark, _database(args.database), args.rounding, args.route and args.route[:1])
         given = {name: live[name] for name in sources}
     if args.route:
         given["routes"] = single_route(spark, *args.route)
@@ -258,6 +271,10 @@ def _parser() -> argparse.ArgumentParser:
 
     deliver = command("deliver", _deliver, "offer the outbox's pending requests to their receiver", state, sending)
     deliver.add_argument("--connections", type=int, help="the most tasks that send at once")
+    deliver.add_argument("--days-per-step", type=int, default=DAYS_PER_STEP, help="dates between recording replies")
+    command("backlog", _backlog, "show each route's undelivered requests, oldest first", state)
+    markers = command("import-markers", _import_markers, "start the markers over from marker files", state)
+    markers.add_argument("--files", required=True, help="folder that holds <job>/<any name>.json")
 
     ingest = command("ingest", _ingest, "validate the source tables and store them", state)
     source = ingest.add_mutually_exclusive_group(required=True)
@@ -267,6 +284,7 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh-plan", _refresh_plan, "merge newly arrived receipts into the stored plan", state, planning)
     archive = command("archive-logs", _archive_logs, "add log events to the text archive", data, state)
     archive.add_argument("--keep", type=int, default=KEEP_DAYS, help="days that a job keeps besides its current one")
+    archive.add_argument("--buckets", type=int, default=JOB_BUCKETS, help="folders into which a day is split by job")
     command("ship-logs", _ship_logs, "send log events to the monitor, best effort", data, state, sending)
 
     jobs = command("stream", _stream, "run a streaming job").add_subparsers(dest="job", required=True)

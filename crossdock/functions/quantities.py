@@ -27,8 +27,11 @@ def reduce_scale(value: Column, scale: int, rounding: Rounding = "truncate") ->
 
 def percentage_of(quantity: Column, pct: Column, rounding: Rounding = "truncate") -> Column:
     """`quantity` times `pct` / 100, computed exactly and then cut to six places."""
-    # Two 19-digit factors need 39 digits, and Spark would round the product to fit 38.
-    product = quantity * pct.cast(DecimalType(18, 6))
+    # Two 19-digit factors need 39 digits, and Spark would round the product to fit 38. So a percentage that uses all
+    # its digits is multiplied in two parts.
+    whole = F.floor(pct)
+    in_parts = (quantity * whole).cast(DecimalType(31, 6)) + quantity * (pct - whole).cast(DecimalType(6, 6))
+    product = F.coalesce(quantity * pct.try_cast(DecimalType(18, 6)), in_parts)
     return (reduce_scale(product, 4, rounding) * F.lit(Decimal("0.01"))).cast(MEASURE)
 
 
@@ -42,7 +45,7 @@ def units_for(quantity: Column, pct: Column, rounding: Rounding = "truncate") ->
 
     This runs once per receipt line and takes half as many operations on wide decimals, which are slow.
     """
-    exact = quantity * (pct * 10_000).cast(DecimalType(18, 2))
+    exact = quantity * (pct * 10_000).try_cast(DecimalType(18, 2))
     millionths = (F.round(exact) if rounding == "half_up" else exact).try_cast("long")
     units = F.call_function("div", F.try_add(millionths, F.lit(999_999)), F.lit(1_000_000))
     return F.greatest(F.coalesce(units, F.ceil(percentage_of(quantity, pct, rounding)).cast("long")), F.lit(0))

@@ -1,7 +1,5 @@
 """The log archive: formatted text split by day, in which each job keeps its most recent days."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,65 +8,80 @@ from crossdock.logs.text import format_events, in_file_order, parse_records, rea
 from crossdock.operators.joins import lookup
 from crossdock.sources.schemas import DATE, INSTANT, LONG, TEXT, schema_of
 from crossdock.sources.scratch import materialize_with
-from crossdock.sources.store import DailyTable
-
-log = logging.getLogger(__name__)
+from crossdock.sources.store import SplitTable
 
 # The days that a job keeps besides its current one.
 KEEP_DAYS = 14
+JOB_BUCKETS = 4
 
 _JOB_DAY = ("job", "log_date")
+_INDEX_SCHEMA = schema_of(job=TEXT, log_date=DATE, part=TEXT)
 
 
-class _TextTable(DailyTable):
+class _TextTable(SplitTable):
     def _lay_out(self, rows: DataFrame) -> DataFrame:
-        return in_file_order(rows)
+        return in_file_order(rows, "part")
 
 
 class LogArchive:
     """`text` is for people and text tools. `events` holds the same lines with what is needed to merge into them.
 
-    Days count only if the job logged on them, so a job that rarely runs keeps a longer span.
+    Days count only if the job logged on them, so a job that rarely runs keeps a longer span. Each day is split into
+    `buckets` by job, in folders named `part=<day>.<bucket>`. The archive is the folders that the `_CURRENT` file of
+    the newest commit lists. A run deletes nothing that another wrote; it lists what has to go in `_EXPIRED`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keep: int = KEEP_DAYS, zone: str = BUSINESS_ZONE) -> None:
-        event_schema = schema_of(seq=LONG, job=TEXT, ts=INSTANT, log_date=DATE, line=TEXT)
-        self.events = DailyTable(spark, f"{path}/events", event_schema, "log_date")
-        self.text = _TextTable(spark, f"{path}/text", schema_of(line=TEXT, log_date=DATE), "log_date", "text")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keep: int = KEEP_DAYS,
+        zone: str = BUSINESS_ZONE,
+        buckets: int = JOB_BUCKETS,
+    ) -> None:
+        event_schema = schema_of(seq=LONG, job=TEXT, ts=INSTANT, log_date=DATE, line=TEXT, part=TEXT)
+        self.events = SplitTable(spark, f"{path}/events", event_schema, "part")
+        self.text = _TextTable(spark, f"{path}/text", schema_of(line=TEXT, part=TEXT), "part", "text")
         self.keep = keep
         self.zone = zone
+        self.buckets = buckets
 
     def add(self, logs: DataFrame) -> None:
         """Merge events of any age into the archive, and drop the days that they push out.
 
-        Only days that gain or lose something are written again. Adding an event twice changes nothing.
+        Only parts that gain or lose something are read and written again. Adding an event twice changes nothing.
         """
         arrived = format_events(logs, self.zone)
-        is_kept, is_held, is_new = F.col("is_kept"), F.col("is_held"), F.col("is_new")
-        changes = F.when(is_kept, is_new).otherwise(is_held)
-        job_days, days = materialize_with(self._job_days(arrived), F.collect_set(F.when(changes, F.col("log_date"))))
+        changes = F.when(F.col("is_kept"), F.col("is_new")).otherwise(F.col("is_held"))
+        job_days, parts = materialize_with(self._job_days(arrived), F.collect_set(F.when(changes, F.col("part"))))
+        index = job_days.where("is_kept").select(_INDEX_SCHEMA.names)
 
-        candidates = arrived.unionByName(self.events.read(days))
-        kept = lookup(candidates, job_days.where(is_kept), _JOB_DAY, "left_semi", spread=["seq"], hot_in=logs)
-        self.events.replace_days(kept.distinct(), days)
+        candidates = arrived.unionByName(self.events.read(parts).drop("part"))
+        kept = lookup(candidates, index, _JOB_DAY, spread=["seq"], hot_in=logs)
+        self.events.update(kept.dropDuplicates(["seq"]), replacing=parts, index=index)
         self._write_text()
-        if left := self.events.discard_superseded() + self.text.discard_superseded():
-            log.info("%d folders of earlier runs are no longer part of the archive, such as %s", len(left), left[0])
+        self.events.discard_superseded()
+        self.text.discard_superseded()
 
     def parse_text(self) -> DataFrame:
         """The records in the archive's current text."""
-        return parse_records(read_log_lines(self.text.spark, *(day.path for day in self.text.day_folders().values())))
+        paths = [folder.path for folders in self.text.folders().values() for folder in folders]
+        return parse_records(read_log_lines(self.text.spark, *paths))
 
     def _job_days(self, arrived: DataFrame) -> DataFrame:
-        """Every day of every job: whether it `is_held` already, `is_new` in part, and `is_kept` from now on."""
-        held = self.events.read().select(*_JOB_DAY, F.lit(False).alias("is_new"))
-        both = held.union(arrived.select(*_JOB_DAY, F.lit(True)))
-        days = both.groupBy(*_JOB_DAY).agg(F.max("is_new").alias("is_new"), F.max(~F.col("is_new")).alias("is_held"))
+        """Every day of every job: its `part`, and whether it `is_held`, `is_new` in part, and `is_kept` from now on."""
+        latest = self.events.latest()
+        held = self.events.read_index([latest] if latest else [], _INDEX_SCHEMA)
+        both = held.unionByName(arrived.select(*_JOB_DAY).distinct(), allowMissingColumns=True)
+        days = both.groupBy(*_JOB_DAY).agg(F.max("part").alias("held_in"), F.max(F.isnull("part")).alias("is_new"))
+        new_part = F.concat_ws(".", "log_date", F.pmod(F.hash("job"), F.lit(self.buckets)))
         age = F.row_number().over(Window.partitionBy("job").orderBy(F.desc("log_date"))) - 1
-        return days.withColumn("is_kept", age <= self.keep)
+        return days.withColumns(
+            {"part": F.coalesce("held_in", new_part), "is_held": F.isnotnull("held_in"), "is_kept": age <= self.keep}
+        )
 
     def _write_text(self) -> None:
-        """Write the text of each day that changed since the text was last written, by this or a stopped run."""
-        written = max((int(commit.label.removeprefix("events-")) for commit in self.text.commits()), default=0)
-        days = self.events.days_changed_after(written)
-        self.text.replace_days(self.events.read(days), days, f"events-{self.events.commits()[-1].number}")
+        """Write the text of each part that changed since the text was last written, by this or a stopped run."""
+        written = self.text.latest()
+        parts = self.events.changed_after(int(written.label.removeprefix("events-")) if written else 0)
+        self.text.update(self.events.read(parts), f"events-{self.events.latest().number}", replacing=parts)

@@ -4,7 +4,7 @@ Each flush restarts the timer, so where a batch ends depends on all earlier ones
 by fixed windows instead, which keeps the same limits without that dependence.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossdock.logs.events import distinct_events, level_at_least
@@ -14,28 +14,42 @@ from crossdock.operators.sequential import Recurrence, State, scan_groups
 
 
 def _buffer(max_events: int, interval: int) -> Recurrence:
-    """After each event: the batch that it joined, that batch's size and deadline, and whether it was flushed."""
+    """After each event: the batch that it joined, that batch's size and deadline, and whether it was flushed.
 
-    def add_event(state: State, seq: int, now: int) -> State:
-        first_seq, size, deadline, flushed = state
-        if size == 0:
-            deadline = now + interval
-        elif flushed:
-            size = 0
-        elif now >= deadline:
-            size, deadline = 0, deadline + interval
-        first_seq = first_seq if size else seq
-        if size + 1 == max_events or now >= deadline:
-            return first_seq, size + 1, now + interval, 1
-        return first_seq, size + 1, deadline, 0
+    For guessing, the state also has the event's time, `now`, and that of the last event that `restarted` the timer.
+    """
+
+    def add_event(state: Column, event: Column) -> dict[str, Column]:
+        now, was_flushed = event["micros"], state["flushed"] == 1
+        was_due = now >= state["deadline"]
+        is_empty = (state["size"] == 0) | was_flushed | was_due
+        size = F.when(is_empty, 1).otherwise(state["size"] + 1)
+        deadline = (
+            F.when(state["size"] == 0, now + interval)
+            .when(was_due & ~was_flushed, state["deadline"] + interval)
+            .otherwise(state["deadline"])
+        )
+        flushes = (size == max_events) | (now >= deadline)
+        return {
+            "first_seq": F.when(is_empty, event["seq"]).otherwise(state["first_seq"]),
+            "size": size,
+            "deadline": F.when(flushes, now + interval).otherwise(deadline),
+            "flushed": flushes,
+            "now": now,
+            "restarted": F.when(flushes, now).otherwise(state["restarted"]),
+        }
 
     def guess_end(start: State, last_start: State, last_end: State) -> State:
+        # At a steady pace only the timer flushes, so it keeps the rhythm with which it came in.
+        if last_end["restarted"] == last_start["restarted"]:
+            wait = (start["deadline"] - last_end["now"] - 1) % interval + 1
+            return last_end | {"deadline": last_end["now"] + wait, "restarted": start["restarted"]}
         # In a flood the timer never fires, so events carried in shift every batch. Any pause erases them instead.
-        first_seq, size, deadline, _ = last_end
-        size = (size + start[1] - last_start[1] - 1) % max_events + 1
-        return last_end if size == last_end[1] else (first_seq, size, deadline, int(size == max_events))
+        size = (last_end["size"] + start["size"] - last_start["size"] - 1) % max_events + 1
+        return last_end if size == last_end["size"] else last_end | {"size": size, "flushed": int(size == max_events)}
 
-    return Recurrence(add_event, ("seq", "micros"), {"first_seq": 0, "size": 0, "deadline": 0, "flushed": 0}, guess_end)
+    initial = dict.fromkeys(("first_seq", "size", "deadline", "flushed", "now", "restarted"), 0)
+    return Recurrence(add_event, initial, guess_end)
 
 
 def buffer_flushes(logs: DataFrame, max_events: int = BATCH_EVENTS, seconds: int = BATCH_SECONDS) -> DataFrame:

@@ -29,17 +29,17 @@ def ship_logs(spark: SparkSession, data_dir: str, transport: Transport | None =
     """The JSON batches in which the log is handed to `transport`, by default a spool folder."""
     folder = scratch_folder(spark, "log-batches")
     shipper = LogShipper(spark, f"{folder}/batches", transport or SpoolFolder(f"{folder}/monitor"))
-    shipper.ship(monitor_events(read_tables(spark, data_dir, verify=["run_logs"]).run_logs))
+    shipper.ship(monitor_events(read_tables(spark, data_dir).run_logs))
     return shipper.summaries()
 
 
 def archive_logs(spark: SparkSession, data_dir: str, second_stage_starts: date = date(2024, 4, 1)) -> DataFrame:
-    """The lines that an archive holds after taking in the log in two stages: each job's newest 15 days."""
-    logs = read_tables(spark, data_dir, verify=["run_logs"]).run_logs
-    archive = LogArchive(spark, scratch_folder(spark, "log-archive"))
-    archive.add(logs.where(local_date("ts") < second_stage_starts))
-    archive.add(logs.where(local_date("ts") >= second_stage_starts))
-    return archive.events.read().select("seq", "job", "log_date", "line")
+    """The lines that an archive holds after taking in the log in two runs: each job's newest 15 days."""
+    logs = read_tables(spark, data_dir).run_logs
+    folder, is_early = scratch_folder(spark, "log-archive"), local_date("ts") < second_stage_starts
+    for stage in (is_early, ~is_early):
+        LogArchive(spark, folder).add(logs.where(stage))
+    return LogArchive(spark, folder).events.read().select("seq", "job", "log_date", "line")
 
 
 def run_log_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

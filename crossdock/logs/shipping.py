@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 BATCH_EVENTS = 50
 BATCH_SECONDS = 2
 
+_OFFERED = "_OFFERED"
+
 BATCH_SCHEMA = schema_of(run_id=TEXT, window_start=INSTANT, batch_no=INT, seqs=ArrayType(LONG), body=TEXT)
 _BODY_TYPE = ArrayType(schema_of(integration_name=TEXT, level=TEXT, message=TEXT, run_id=TEXT, timestamp=LONG))
 
@@ -50,13 +52,21 @@ class LogShipper:
         self.transport = transport
 
     def ship(self, events: DataFrame, label: str = "batches") -> int:
-        """Batch, write and offer `monitor_events`. Returns how many batches did not arrive; none is retried."""
-        return self.offer(self.write_log_batches(window_batches(events), label))
+        """Batch, write and offer `monitor_events`. Returns how many batches did not arrive; none is retried.
+
+        Batches that a stopped run wrote but did not get to offer go first.
+        """
+        left_over = self.table.latest()
+        lost = self.offer(left_over) if left_over else 0
+        return lost + self.offer(self.write_log_batches(window_batches(events), label))
 
     def write_log_batches(self, batches: DataFrame, label: str = "batches") -> Commit:
         return self.table.append(batches, label)
 
     def offer(self, written: Commit) -> int:
+        """Hand over the batches of a commit unless that was done before, and return how many did not arrive."""
+        if written.folder.has(_OFFERED):
+            return 0
         transport = self.transport
 
         def count_losses(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,6 +75,7 @@ class LogShipper:
 
         batches = self.table.read([written]).select(_batch_id().alias("batch_id"), "body")
         lost = batches.mapInArrow(count_losses, "lost long").agg(F.zeroifnull(F.sum("lost"))).first()[0]
+        written.folder.mark(_OFFERED)
         if lost:
             log.warning("%d log batches did not reach the monitor; they are kept in %s", lost, written.folder.path)
         return lost

@@ -22,9 +22,9 @@ def format_events(logs: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
     return logs.select("seq", "job", "ts", local_date("ts", zone).alias("log_date"), line.alias("line"))
 
 
-def in_file_order(lines: DataFrame) -> DataFrame:
-    """Sort formatted events by day, job and time. A busy job's day runs on through consecutive files."""
-    return lines.orderBy("log_date", "job", "ts", "seq")
+def in_file_order(lines: DataFrame, folder: str = "log_date") -> DataFrame:
+    """Sort formatted events by `folder`, job and time. A busy job's day runs on through consecutive files."""
+    return lines.orderBy(folder, "job", "ts", "seq")
 
 
 def read_log_lines(spark: SparkSession, *paths: str) -> DataFrame:

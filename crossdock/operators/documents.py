@@ -8,10 +8,12 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from crossdock.operators.ordered import number_rows
 from crossdock.operators.receipts import LINE_KEY
-from crossdock.operators.routes import ROUTE
+from crossdock.operators.routes import ROUTE, SOURCE_DAY, attach_route
 from crossdock.sources.schemas import INT, TEXT, schema_of
 
 REQUEST_KEY = ("business_date", *ROUTE)
+# What tells apart the parts of one source or route.
+PART_KEY = ("business_date", "document_no", "part_no")
 DEFAULT_COMMENT = "replenishment_sync"
 
 # The most lines that are nested in one task at a time: about 6 MB of JSON.
@@ -59,14 +61,16 @@ def to_wire_records(plan: DataFrame, *keep: str | Column) -> DataFrame:
     )
 
 
-def request_parts(
+def nest_lines(
     plan: DataFrame,
-    keys: Sequence[str] = REQUEST_KEY,
+    keys: Sequence[str],
     ties: Sequence[str] = LINE_KEY,
     max_lines: int | None = None,
     part_lines: int = PART_LINES,
 ) -> DataFrame:
-    """Nest each request's ordered lines: one row per `keys`, `document_no` and `part_no`, with `LINES`.
+    """Number and nest lines: one row per `keys`, `document_no` and `part_no`, with `part_size` `LINES`.
+
+    The lines do not name their warehouses yet, so all routes from a source can share them; see `addressed`.
 
     Args:
         ties: what orders the lines of items that are equal but for case; by default their receipts.
@@ -81,13 +85,27 @@ def request_parts(
         line_num.cast("int").alias("LineNum"),
         F.col("item_code").alias("ItemCode"),
         F.col("quantity").alias("Quantity"),
-        F.col("from_warehouse").alias("FromWarehouseCode"),
-        F.col("to_warehouse").alias("WarehouseCode"),
     )
     part = (document_no.cast("int").alias("document_no"), (line_num / part_lines).cast("int").alias("part_no"))
     needed = dict.fromkeys([*keys, *ties, "item_code"])
     numbered = number_lines(plan.select(*needed, F.col("quantity").cast("double")), keys, ties)
-    return numbered.groupBy(*keys, *part).agg(F.sort_array(F.collect_list(line)).alias(LINES))
+    lines = F.sort_array(F.collect_list(line)).alias(LINES)
+    return numbered.groupBy(*keys, *part).agg(lines, F.count("*").alias("part_size"))
+
+
+def addressed(parts: DataFrame) -> DataFrame:
+    """Give each of the nested `LINES` the two warehouses of its row's route."""
+    route = F.col("from_warehouse").alias("FromWarehouseCode"), F.col("to_warehouse").alias("WarehouseCode")
+
+    def with_route(line: Column) -> Column:
+        return F.struct(*(line[name].alias(name) for name in ("LineNum", "ItemCode", "Quantity")), *route)
+
+    return parts.withColumn(LINES, F.transform(LINES, with_route))
+
+
+def request_parts(plan: DataFrame, keys: Sequence[str] = REQUEST_KEY, **options) -> DataFrame:
+    """The `addressed` parts of plan rows that already have their route. Takes the options of `nest_lines`."""
+    return addressed(nest_lines(plan, keys, **options).select(*keys, "document_no", "part_no", LINES))
 
 
 def request_body(comment: str = DEFAULT_COMMENT) -> Column:
@@ -100,23 +118,22 @@ def request_body(comment: str = DEFAULT_COMMENT) -> Column:
     )
 
 
-def build_requests(plan: DataFrame, comment: str = DEFAULT_COMMENT, part_lines: int = PART_LINES) -> DataFrame:
-    """One row per request: `business_date` and the fields of `BODY_SCHEMA`.
+def build_requests(
+    lines: DataFrame, routes: DataFrame, comment: str = DEFAULT_COMMENT, part_lines: int = PART_LINES
+) -> DataFrame:
+    """From the planned `lines` of each source, one row per request: `business_date` and the fields of `BODY_SCHEMA`.
 
     Sorting and nesting are spread over parts, but the result holds each request in a single row, which must
     fit in a task. The outbox stores and delivers the parts instead and has no such limit.
     """
     in_order = F.sort_array(F.collect_list(F.struct("part_no", LINES)))
-    parts = request_parts(plan, part_lines=part_lines)
-    requests = parts.groupBy(*REQUEST_KEY).agg(F.flatten(in_order[LINES]).alias(LINES))
+    parts = nest_lines(lines, SOURCE_DAY, part_lines=part_lines)
+    per_source = parts.groupBy(*SOURCE_DAY).agg(F.flatten(in_order[LINES]).alias(LINES))
+    requests = addressed(attach_route(per_source, routes, ["business_date"]))
     return requests.select("business_date", request_body(comment).alias("body")).select("business_date", "body.*")
 
 
-def requests_to_json(requests: DataFrame) -> DataFrame:
-    """Serialise the rows of `build_requests`: the request's key and its JSON `body`."""
-    return requests.select(
-        "business_date",
-        F.col("FromWarehouse").alias("from_warehouse"),
-        F.col("ToWarehouse").alias("to_warehouse"),
-        F.to_json(F.struct(*BODY_SCHEMA.names), {"ignoreNullFields": "false"}).alias("body"),
-    )
+def requests_to_json(parts: DataFrame, comment: str = DEFAULT_COMMENT) -> DataFrame:
+    """Serialise `addressed` parts: the request's key, `part_no`, and a JSON `body` with its header and those lines."""
+    body = F.to_json(request_body(comment), {"ignoreNullFields": "false"})
+    return parts.select(*REQUEST_KEY, "part_no", body.alias("body"))

@@ -7,6 +7,7 @@ size. Each slice is scanned on its own and then corrected by a carry that sums u
 In every function `order` should leave few ties within a group, as tied rows cannot be put in different slices.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -15,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crossdock.sources.scratch import materialize, materialize_with
-from crossdock.sources.sizes import is_small, shuffle_partitions
+from crossdock.sources.sizes import broadcast_bytes, is_small, shuffle_partitions
 
 SLICE = "_slice"
+_TYPICAL_ROW_BYTES = 100
 
 Order = Sequence[Column | str]
 Frame = Literal["before", "so_far", "group"]
@@ -56,41 +58,40 @@ class Groups:
         """All rows with `SLICE`, and with the columns of `links` where its `_piece` is their group and slice.
 
         Only the first and the last group of a slice can reach beyond it, so there are at most two links per
-        shuffle partition and they can be broadcast.
+        task and they can be broadcast.
         """
         rows = self.whole.unionByName(self.sliced, allowMissingColumns=True)
         return rows.join(F.broadcast(links), F.struct(*keys, SLICE) == F.col("_piece"), "left").drop("_piece")
 
 
-def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> Groups:
-    """Cut up the groups that would more than fill a shuffle partition. `SLICE` ascends with `keys` and `order`.
+def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Order, max_rows: float = math.inf) -> Groups:
+    """Cut up the groups that exceed a shuffle partition's share or `max_rows`. `SLICE` ascends with `keys` and `order`.
 
-    An input that is small enough to broadcast has no group that is too large for a task.
+    Groups are counted on their keys alone, and nothing is stored unless one is hot. A group or an input that is
+    small enough to broadcast is never too large for a task.
     """
+    partitions = shuffle_partitions(rows)
 
-    def sliced(hot_rows: DataFrame) -> DataFrame:
+    def sliced(hot_rows: DataFrame, slices: int) -> DataFrame:
         # Range boundaries come from a sample and differ between runs, so they are fixed by storing the result.
-        return materialize(hot_rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+        return materialize(hot_rows.repartitionByRange(slices, *keys, *order).withColumn(SLICE, F.spark_partition_id()))
 
     if not keys:
-        return Groups(rows.limit(0), sliced(rows))
+        return Groups(rows.limit(0), sliced(rows, partitions))
     if is_small(rows):
         return Groups(rows)
 
-    rows, total = materialize_with(rows, F.count("*"))
-    # Large inputs may have been filtered or aggregated down to little, which shows only now.
-    if is_small(rows):
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).select(F.struct(*keys).alias("_hot"), "_rows")
+    sizes, (total, largest) = materialize_with(sizes, F.struct(F.sum("_rows"), F.max("_rows")))
+    limit = min(max((total or 0) / partitions, broadcast_bytes(rows) / _TYPICAL_ROW_BYTES), max_rows)
+    if not total or largest <= limit:
         return Groups(rows)
 
-    fair_share = total / shuffle_partitions(rows)
-    oversized = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > fair_share)
-    # Fewer groups than there are partitions can each exceed a partition's share, so they can be broadcast.
-    hot, hot_count = materialize_with(oversized.select(F.struct(*keys).alias("_hot")), F.count("*"))
-    if not hot_count:
-        return Groups(rows)
+    # Each hot group fills at least one task, so there are few enough to broadcast.
+    hot, rows = sizes.where(F.col("_rows") > limit), materialize(rows)
     is_hot = F.struct(*keys) == F.col("_hot")
     whole, hot_rows = (rows.join(F.broadcast(hot), is_hot, how) for how in ("left_anti", "left_semi"))
-    return Groups(whole, sliced(hot_rows))
+    return Groups(whole, sliced(hot_rows, max(partitions, math.ceil(hot.agg(F.sum("_rows")).first()[0] / max_rows))))
 
 
 def running(rows: DataFrame, keys: Sequence[str], order: Order, **values: Running) -> DataFrame:

@@ -49,9 +49,14 @@ def attach_pack_sizes(items: DataFrame, sizes: DataFrame) -> DataFrame:
     return items.join(broadcast_if_small(sizes), "item_code", "left")
 
 
+def whole_size(size: Column, rounding: Rounding = "truncate") -> Column:
+    """A unit's size as an integer."""
+    return reduce_scale(size, 0, rounding).cast("int")
+
+
 def pack_of(size: Column, rounding: Rounding = "truncate") -> Column:
     """A unit's size as a whole number of at least 1. A pack of 1 means that there is no such pack."""
-    return reduce_scale(F.greatest(size, F.lit(1)), 0, rounding).cast("int")
+    return whole_size(F.greatest(size, F.lit(1)), rounding)
 
 
 def default_pack_sizes(rows: DataFrame, rounding: Rounding = "truncate") -> DataFrame:

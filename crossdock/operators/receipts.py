@@ -17,11 +17,20 @@ def receipts_on(receipts: DataFrame, first_day: date | Column | None, last_day:
     return receipts.where(is_between(F.col("created_date"), first_day, last_day))
 
 
-def lines_at(lines: DataFrame, warehouses: DataFrame | Sequence[str]) -> DataFrame:
-    """Keep the lines received at `warehouses`, a list or one-column table. A receipt can span warehouses."""
+def receipts_digest() -> Column:
+    """Aggregate: a short text that changes whenever a receipt joins or leaves the group."""
+    return F.concat_ws("x", F.count("*"), F.hex(F.bit_xor(F.xxhash64("receipt_id"))))
+
+
+def lines_at(lines: DataFrame, warehouses: DataFrame | Sequence[str], *, hot_in: DataFrame | None = None) -> DataFrame:
+    """Keep the lines received at `warehouses`, a list or one-column table. A receipt can span warehouses.
+
+    `hot_in` is where to look for busy warehouses if `lines` is costly to compute; see `lookup`.
+    """
     if not isinstance(warehouses, DataFrame):
         return lines.where(F.col("warehouse_code").isin(list(warehouses)))
-    return lookup(lines, warehouses.toDF("warehouse_code"), ["warehouse_code"], "left_semi", spread=LINE_KEY)
+    codes, hot_in = warehouses.toDF("warehouse_code"), lines if hot_in is None else hot_in
+    return lookup(lines, codes, ["warehouse_code"], "left_semi", spread=LINE_KEY, hot_in=hot_in)
 
 
 def join_receipt_lines(

@@ -33,14 +33,19 @@ def route_counts(routes: DataFrame) -> DataFrame:
     return distinct_routes(routes).groupBy("from_warehouse").agg(F.count("*").alias("route_count"))
 
 
-def attach_route(rows: DataFrame, routes: DataFrame, spread: Sequence[str] | None = None) -> DataFrame:
+def attach_route(
+    rows: DataFrame, routes: DataFrame, spread: Sequence[str] | None = None, *, hot_in: DataFrame | None = None
+) -> DataFrame:
     """Repeat each row for every route that leaves its `from_warehouse`, adding `to_warehouse`.
 
     Every route from a warehouse gets the same goods, so callers aggregate per source first where they can.
+    Those that cannot should say in `hot_in` where to find the busy sources; see `lookup`.
     """
-    return lookup(rows, distinct_routes(routes), ["from_warehouse"], spread=spread)
+    return lookup(rows, distinct_routes(routes), ["from_warehouse"], spread=spread, hot_in=hot_in)
 
 
-def attach_route_count(rows: DataFrame, routes: DataFrame, spread: Sequence[str] | None = None) -> DataFrame:
+def attach_route_count(
+    rows: DataFrame, routes: DataFrame, spread: Sequence[str] | None = None, *, hot_in: DataFrame | None = None
+) -> DataFrame:
     """Add `route_count`, the weight of a row in totals over all routes, instead of repeating the row."""
-    return lookup(rows, route_counts(routes), ["from_warehouse"], spread=spread)
+    return lookup(rows, route_counts(routes), ["from_warehouse"], spread=spread, hot_in=hot_in)

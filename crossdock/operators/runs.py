@@ -39,7 +39,7 @@ def resolve_business_date(runs: DataFrame, zone: str = BUSINESS_ZONE) -> DataFra
 
 def with_route(runs: DataFrame, routes: DataFrame, how: str = "inner") -> DataFrame:
     """Give each run its job's route. An inner join drops the runs of jobs that are not configured."""
-    return lookup(runs, routes, ["job"], how, spread=["run_id"])
+    return lookup(runs, routes, ["job"], how, spread=["run_id"], hot_in=runs)
 
 
 def routed_production_runs(runs: DataFrame, routes: DataFrame) -> DataFrame:

@@ -1,20 +1,23 @@
 """Recurrences: values that depend on the previous row's result, which no window function can express."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from crossdock.operators.ordered import SLICE, Order, slice_hot_groups
+from crossdock.operators.ordered import SLICE, slice_hot_groups
 from crossdock.sources.scratch import materialize
 
-State = tuple[int, ...]
+State = dict[str, int]
 
-_NO_SLICE = -1
+# A piece, the rows of a group within one slice, is folded as one array of at most about this many rows.
+PIECE_ROWS = 1 << 18
+# Appending to an array copies it, so states are listed for this many rows at a time.
+_CHUNK_ROWS = 64
+_GUESSING_PASSES = 3
 
 
 def same_end_or_unchanged(start: State, last_start: State, last_end: State) -> State:
@@ -24,103 +27,97 @@ def same_end_or_unchanged(start: State, last_start: State, last_end: State) -> S
 
 @dataclass(frozen=True)
 class Recurrence:
-    """`step(state, *inputs)` gives the state after a row. States and inputs are integers and never null.
+    """`step(state, row)` gives each part of the state after a row, from two structs. Parts are non-null integers.
 
     Attributes:
-        inputs: the columns passed to `step`.
         initial: the name of each part of the state, and its value before a group's first row.
-        guess_end: where a piece will end from a new start, given its last walk. A good guess saves passes; a bad
+        guess_end: where a piece will end from a new start, given its last fold. A good guess saves passes; a bad
             one never changes the result.
     """
 
-    step: Callable[..., State]
-    inputs: Sequence[str]
-    initial: dict[str, int]
+    step: Callable[[Column, Column], dict[str, Column]]
+    initial: State
     guess_end: Callable[[State, State, State], State] = same_end_or_unchanged
 
-    @property
-    def start(self) -> State:
-        return tuple(self.initial.values())
+    def state(self, parts: State | dict[str, Column]) -> Column:
+        return F.struct(*(F.lit(parts[name]).cast("long").alias(name) for name in self.initial))
 
+    def fold(self, rows: Column | str, start: Column | str) -> Column:
+        """The state after all `rows`."""
+        return F.aggregate(rows, start, lambda state, row: self.state(self.step(state, row)))
 
-def scan_groups(rows: DataFrame, keys: Sequence[str], order: Order, recurrence: Recurrence) -> DataFrame:
-    """Run `recurrence` over each group of `keys` in `order`, and add the state after each row as columns.
 
-    Rows stream through a task in constant memory. A hot group is also cut into slices, so that it is shared
-    among tasks, each starting from the state in which the slice before it ends.
+def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], recurrence: Recurrence) -> DataFrame:
+    """Run `recurrence` over each group of `keys` in ascending `order`, and add the state after each row as columns.
+
+    It all runs in the JVM. A hot group is cut into slices, so that it is shared among tasks, each starting from the
+    state in which the slice before it ends.
     """
-    groups = slice_hot_groups(rows, keys, order)
-    if groups.sliced is None:
-        whole = groups.whole.withColumns({SLICE: F.lit(_NO_SLICE), "_previous": F.lit(_NO_SLICE)})
-        return _walk(whole, keys, order, recurrence, {}).select(*rows.columns, *recurrence.initial)
-
-    links = materialize(_links(groups.sliced, keys))
-    pieces = groups.with_links(keys, links).fillna({"_previous": _NO_SLICE})
-    previous = dict(links.where("_goes_on").select(f"_piece.{SLICE}", "_previous").collect())
-    going_on = pieces.where(F.col(SLICE).isNotNull() & F.col("_goes_on"))
-    handed_over = _hand_over(going_on, previous, keys, order, recurrence)
-    return _walk(pieces, keys, order, recurrence, handed_over).select(*rows.columns, *recurrence.initial)
-
-
-def _links(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The pieces of groups that span slices, with the slice they continue and whether they go on."""
-    in_order = Window.partitionBy(*keys).orderBy(SLICE)
-    pieces = sliced.select(*keys, SLICE).distinct()
-    return pieces.select(
-        F.struct(*keys, SLICE).alias("_piece"),
-        F.lag(SLICE, default=_NO_SLICE).over(in_order).alias("_previous"),
-        F.lead(SLICE).over(in_order).isNotNull().alias("_goes_on"),
-    ).where((F.col("_previous") != _NO_SLICE) | F.col("_goes_on"))
-
-
-def _hand_over(
-    pieces: DataFrame, previous: dict[int, int], keys: Sequence[str], order: Order, recurrence: Recurrence
-) -> dict[int, State]:
-    """The exact state in which each slice leaves the group that goes on in the next one.
-
-    All pieces are walked in parallel from a guessed start, and walked again if the guess proves wrong. Every
-    pass settles at least one more piece of each group, and with good guesses two or three settle them all.
-    One state per partition is collected.
+    fields = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+    in_order = F.sort_array(F.collect_list(F.struct(*fields))).alias("_rows")
+    groups = slice_hot_groups(rows, keys, order, PIECE_ROWS)
+    pieces = groups.whole.groupBy(*keys).agg(in_order).withColumn("_start", recurrence.state(recurrence.initial))
+    if groups.sliced is not None:
+        sliced = groups.sliced.groupBy(*keys, SLICE).agg(in_order)
+        sliced = materialize(sliced.withColumn("_piece", F.monotonically_increasing_id()))
+        started = _with_starts(sliced, _exact_starts(sliced, keys, recurrence))
+        pieces = pieces.unionByName(started.select(pieces.columns))
+
+    cuts = F.sequence(F.lit(1), F.size("_rows"), F.lit(_CHUNK_ROWS))
+    chunks = F.transform(cuts, lambda cut: F.slice("_rows", cut, _CHUNK_ROWS))
+    all_but_last = F.slice("_chunks", 1, F.size("_chunks") - 1)
+    starts = _states(all_but_last, lambda state, chunk: recurrence.fold(chunk, state))
+    after = _states(F.col("_rows"), lambda state, row: recurrence.state(recurrence.step(state, row)))
+    return (
+        pieces.withColumn("_chunks", chunks)
+        .select(*keys, F.inline(F.arrays_zip("_chunks", starts)).alias("_rows", "_start"))
+        .select(*keys, F.inline(F.arrays_zip("_rows", F.slice(after, 2, _CHUNK_ROWS))).alias("_row", "_state"))
+        .select(*keys, "_row.*", "_state.*")
+        .select(*rows.columns, *recurrence.initial)
+    )
+
+
+def _states(items: Column, advance: Callable[[Column, Column], Column]) -> Column:
+    """`_start`, and the state after each of `items`."""
+
+    def extended(states: Column, item: Column) -> Column:
+        return F.array_append(states, advance(F.element_at(states, -1), item))
+
+    return F.aggregate(items, F.array("_start"), extended)
+
+
+def _with_starts(pieces: DataFrame, starts: dict[int, State]) -> DataFrame:
+    """The pieces that `starts` lists, each with its `_start`. There are at most two pieces per slice."""
+    states = pa.Table.from_pylist(list(starts.values())).to_struct_array()
+    listed = pieces.sparkSession.createDataFrame(pa.table({"_piece": list(starts), "_start": states}))
+    return pieces.where(F.col("_piece").between(min(starts), max(starts))).join(F.broadcast(listed), "_piece")
+
+
+def _exact_starts(pieces: DataFrame, keys: Sequence[str], recurrence: Recurrence) -> dict[int, State]:
+    """The state in which each piece begins. One state per piece is collected.
+
+    All pieces are folded in parallel from guessed starts, and again where a guess proves wrong. With good guesses
+    that settles them. After a few such passes a piece is folded only once its start is certain, so that no row is
+    folded more than a fixed number of times, whatever the recurrence and the number of slices.
     """
-    walked: dict[int, tuple[State, State]] = {}
-    while True:
-        ends: dict[int, State] = {}
-        starts: dict[int, State] = {}
-        for piece in sorted(previous):
-            start = ends.get(previous[piece], recurrence.start)
-            last_start, last_end = walked.get(piece, (None, None))
+    before = F.lag("_piece").over(Window.partitionBy(*keys).orderBy(SLICE))
+    in_order = sorted(pieces.select(SLICE, "_piece", before).collect())
+    folded: dict[int, tuple[State, State]] = {}
+    for passes in count():
+        starts, ends, certain, due = {}, {None: recurrence.initial}, {None}, []
+        for _, piece, previous in in_order:
+            start = starts[piece] = ends[previous]
+            last_start, ends[piece] = folded.get(piece, (None, start))
             if start == last_start:
-                ends[piece] = last_end
-            else:
-                starts[piece] = start
-                ends[piece] = recurrence.guess_end(start, last_start, last_end) if last_end else start
-        if not starts:
-            return ends
-        states = _walk(pieces.where(F.col(SLICE).isin(list(starts))), keys, order, recurrence, ends)
-        for piece, end in states.groupBy(SLICE).agg(F.max_by(F.struct(*recurrence.initial), "_position")).collect():
-            walked[piece] = starts[piece], tuple(end)
-
-
-def _walk(
-    pieces: DataFrame, keys: Sequence[str], order: Order, recurrence: Recurrence, handed_over: dict[int, State]
-) -> DataFrame:
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step, state = recurrence.step, recurrence.start
-        for batch in batches:
-            positions, previous, *inputs = (
-                batch[name].to_numpy().tolist() for name in ("_position", "_previous", *recurrence.inputs)
-            )
-            states = []
-            for position, continues, values in zip(positions, previous, zip(*inputs)):
-                if position == 1:
-                    state = handed_over.get(continues, recurrence.start)
-                state = step(state, *values)
-                states.append(state)
-            for name, column in zip(recurrence.initial, np.array(states, dtype=np.int64).T):
-                batch = batch.append_column(name, pa.array(column))
-            yield batch
-
-    position = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order))
-    in_order = pieces.withColumn("_position", position).sortWithinPartitions(*keys, SLICE, *order)
-    state_fields = [StructField(name, LongType()) for name in recurrence.initial]
-    return in_order.mapInArrow(walk, StructType([*in_order.schema, *state_fields]))
+                if previous in certain:
+                    certain.add(piece)
+                continue
+            if last_start:
+                ends[piece] = recurrence.guess_end(start, last_start, ends[piece])
+            if passes < _GUESSING_PASSES or previous in certain:
+                due.append(piece)
+        if not due:
+            return starts
+        started = _with_starts(pieces, {piece: starts[piece] for piece in due})
+        for piece, end in started.select("_piece", recurrence.fold("_rows", "_start")).collect():
+            folded[piece] = starts[piece], end.asDict()

@@ -14,36 +14,33 @@ from crossdock.functions.quantities import MEASURE, QUANTITY, loose_limit, round
 from crossdock.operators.documents import REQUEST_KEY
 from crossdock.operators.ordered import running, sum_of
 from crossdock.operators.receipts import LINE_KEY
-from crossdock.operators.routes import attach_route
-from crossdock.operators.sequential import Recurrence, State, scan_groups
-from crossdock.plans.transfers import planned_lines
+from crossdock.operators.sequential import Recurrence, scan_groups
+from crossdock.plans.transfers import per_route, planned_lines
 from crossdock.rules import STANDARD_RULES, Rules
+from crossdock.sources.scratch import materialize
 from crossdock.sources.tables import Tables
 
-# All routes from a source run up the same credit. The pack sizes follow from the item; as keys they let
-# Spark apply a filter on them before the running sum.
+# All routes from a source run up the same credit. The pack sizes follow from the item.
 _ACCOUNT = ("from_warehouse", "item_code", "inner_pack", "outer_pack")
 _ORDER = ("business_date", *LINE_KEY)
 
 
-def _move_offset(state: State, due_before: int, due: int, outer: int, most_loose: int) -> State:
-    _, offset = state
-    shipped_before = due_before + (offset - due_before) % outer
-    ships_loose = 0 < due - shipped_before <= most_loose
-    return offset, due % outer if ships_loose else offset
+def _move_offset(state: Column, line: Column) -> dict[str, Column]:
+    offset, grid = state["offset"], line["grid"]
+    shipped_before = line["due_before"] + F.pmod(offset - line["due_before"], grid)
+    needed = line["due"] - shipped_before
+    ships_loose = (needed > 0) & (needed <= line["most_loose"])
+    return {"offset_before": offset, "offset": F.when(ships_loose, line["due"] % grid).otherwise(offset)}
 
 
-_OFFSETS = Recurrence(
-    step=_move_offset,
-    inputs=("due_before", "due", "outer_pack", "most_loose"),
-    initial={"offset_before": 0, "offset": 0},
-)
+_OFFSETS = Recurrence(_move_offset, {"offset_before": 0, "offset": 0})
 
 
 def plan_with_credit(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Every plan row with the `quantity` still needed after earlier excess, possibly 0, and its `credit_after`."""
     lines = planned_lines(tables, rules).select(*_ACCOUNT, *_ORDER, "allocated_qty")
     allocated = F.col("allocated_so_far")
+    loose_or_outer = (F.col("inner_pack") == 1) & (F.col("outer_pack") > 1)
     due = running(lines, _ACCOUNT, _ORDER, allocated_so_far=sum_of("allocated_qty")).select(
         *_ACCOUNT,
         *_ORDER,
@@ -51,15 +48,15 @@ def plan_with_credit(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame
         whole_units(allocated - F.col("allocated_qty")).alias("due_before"),
         whole_units(allocated).alias("due"),
         loose_limit(F.col("outer_pack"), rules.outer_threshold).alias("most_loose"),
+        F.when(loose_or_outer, F.col("outer_pack")).otherwise(F.col("inner_pack")).alias("grid"),
     )
 
-    loose_or_outer = (F.col("inner_pack") == 1) & (F.col("outer_pack") > 1)
+    due = materialize(due)
     fixed_grid = due.where(~loose_or_outer).withColumns({name: F.lit(0) for name in _OFFSETS.initial})
     moving_grid = scan_groups(due.where(loose_or_outer), _ACCOUNT, _ORDER, _OFFSETS)
-    pack = F.when(loose_or_outer, F.col("outer_pack")).otherwise(F.col("inner_pack"))
 
     def shipped(units: str, offset: str) -> Column:
-        return round_up_to(F.col(units) - F.col(offset), pack) + F.col(offset)
+        return round_up_to(F.col(units) - F.col(offset), F.col("grid")) + F.col(offset)
 
     credited = fixed_grid.unionByName(moving_grid).withColumns(
         {
@@ -67,5 +64,5 @@ def plan_with_credit(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame
             "credit_after": (shipped("due", "offset") - allocated).cast(MEASURE),
         }
     )
-    routed = attach_route(credited, tables.routes, LINE_KEY)
+    routed = per_route(credited, tables)
     return routed.select(*REQUEST_KEY, *LINE_KEY, "item_code", "quantity", "credit_after")

@@ -1,8 +1,7 @@
 """A stored transfer plan that is kept current as receipts arrive."""
 
-from collections import defaultdict
 from collections.abc import Collection
-from datetime import date, datetime, time, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from crossdock.functions.dates import local_date, month_start
 from crossdock.functions.quantities import sum_quantity
 from crossdock.operators.documents import REQUEST_KEY
-from crossdock.operators.receipts import LINE_KEY
+from crossdock.operators.receipts import LINE_KEY, receipts_digest
 from crossdock.plans.scope import for_receipts
 from crossdock.plans.transfers import PLAN_SCHEMA, routed_lines
 from crossdock.rules import STANDARD_RULES, Rules
@@ -29,38 +28,40 @@ class StoredPlan:
         self.table = AppendTable(spark, path, StructType([*PLAN_SCHEMA, StructField("load", DATE)]), "business_date")
         self.rules = rules
 
-    def finished_loads(self) -> list[date]:
-        """The loads that were merged, in that order. A load is recorded by the same commit that holds its rows."""
-        return [date.fromisoformat(commit.label.removeprefix("load-")) for commit in self.table.commits()]
+    def finished_loads(self) -> dict[date, str]:
+        """The merged loads, each with the digest of its receipts then. The commit that holds its rows records both."""
+        labels = (commit.label.removeprefix("load-").partition("_") for commit in self.table.commits())
+        return {date.fromisoformat(load): digest for load, _, digest in labels}
 
-    def refresh(self, tables: Tables) -> list[date]:
-        """Merge the new loads, oldest first, and return them.
+    def refresh(self, tables: Tables, again: Collection[date] = ()) -> list[date]:
+        """Merge the loads that are new or whose receipts have changed, and those in `again`, and return them.
 
-        The newest finished load is merged again, because its month may have gone on since.
+        Loads may arrive in any order. A receipt without an arrival time counts as loaded on its business date.
         """
-        if finished := self.finished_loads():
-            since = datetime.combine(max(finished), time(), timezone.utc)
-            tables = for_receipts(tables, tables.receipts.where(F.col("loaded_at") >= since))
-        receipts = tables.receipts.withColumn("load", month_start(local_date("loaded_at", "UTC")))
-        # Lines carry no arrival time, so all loads are planned in one scan rather than one scan each.
-        plan = routed_lines(tables.replace(receipts=receipts), self.rules).select(self.table.schema.names)
-        plan, touched = materialize_with(plan, F.collect_set(F.struct("load", "business_date")), "load")
+        load = month_start(F.coalesce(local_date("loaded_at", "UTC"), "created_date"))
+        receipts, finished = tables.receipts.withColumn("load", load), self.finished_loads()
+        digests = dict(receipts.groupBy("load").agg(receipts_digest()).collect())
+        due = sorted(load for load, digest in digests.items() if finished.get(load) != digest or load in again)
+        if not due:
+            return []
 
-        days_by_load = defaultdict(set)
-        for load, day in touched:
-            days_by_load[load].add(day)
-        for load in sorted(days_by_load):
-            self.merge_load(load, plan.where(F.col("load") == load), days_by_load[load])
-        return sorted(days_by_load)
+        # Lines carry no arrival time, so all due loads are planned in one scan rather than one scan each.
+        plan = routed_lines(for_receipts(tables, receipts.where(F.col("load").isin(due))), self.rules)
+        touched = F.collect_set(F.struct("load", "business_date"))
+        plan, touched = materialize_with(plan.select(self.table.schema.names), touched, "load")
+        for load in due:
+            days = [day for arrival, day in touched if arrival == load]
+            self._merge(plan.where(F.col("load") == load), days, f"load-{load}_{digests[load]}")
+        return due
 
-    def merge_load(self, load: date, rows: DataFrame, days: Collection[date]) -> None:
+    def _merge(self, rows: DataFrame, days: Collection[date], label: str) -> None:
         """Add those of a load's `rows` whose line and destination are not stored yet in their `days`.
 
         A stored row is never changed, so a late receipt adds a file to its day instead of having it written again.
         """
         key = [*LINE_KEY, "to_warehouse"]
         stored = self.table.read_days(days).select(key)
-        self.table.append(rows.join(broadcast_if_small(stored), key, "left_anti"), f"load-{load}")
+        self.table.append(rows.join(broadcast_if_small(stored), key, "left_anti"), label)
 
     def request_totals(self) -> DataFrame:
         """Per business date and route: the stored lines and quantity, and the loads that contributed them."""

@@ -24,11 +24,14 @@ def pack_units(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     return join_units(units_of_type(tables.item_units, rules.unit_type), units)
 
 
+def largest_conversions(tables: Tables) -> DataFrame:
+    """Each unit's largest `base_qty`, with null as 0. No other can win, so a join need not multiply rows by them."""
+    return tables.unit_conversions.groupBy("unit_id").agg(F.max(F.zeroifnull("base_qty")).alias("base_qty"))
+
+
 def largest_pack_sizes(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The largest `inner_size` and `outer_size` of each item that has a pack unit with a conversion."""
-    # Only a unit's largest size can win, so the join need not multiply assignments by conversion rows.
-    unit_sizes = tables.unit_conversions.groupBy("unit_id").agg(F.max("base_qty").alias("base_qty"))
-    candidates = join_conversions(pack_units(tables, rules), unit_sizes)
+    candidates = join_conversions(pack_units(tables, rules), largest_conversions(tables))
     return candidates.groupBy("item_code").agg(inner_pack_size(), outer_pack_size())
 
 

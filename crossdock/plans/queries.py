@@ -5,17 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossdock.operators.documents import REQUEST_KEY, build_requests, to_wire_records
+from crossdock.operators.documents import build_requests, to_wire_records
 from crossdock.operators.ordered import number_rows
 from crossdock.operators.receipts import LINE_KEY
+from crossdock.operators.routes import SOURCE_DAY
 from crossdock.plans import what_if
 from crossdock.plans.carry_over import plan_with_credit
 from crossdock.plans.incremental import StoredPlan
 from crossdock.plans.items import percentage_sources, with_packs
 from crossdock.plans.network import cascade, reachable_warehouses
 from crossdock.plans.scope import for_days
-from crossdock.plans.transfers import allocations, transfer_plan
+from crossdock.plans.transfers import PLAN_SCHEMA, allocations, per_route, planned_lines, stated_lines, transfer_plan
 from crossdock.rules import STANDARD_RULES, Rules
+from crossdock.sources.schemas import SOURCE_SCHEMAS
 from crossdock.sources.scratch import scratch_folder
 from crossdock.sources.tables import PLAN_INPUTS, read_tables
 
@@ -29,7 +31,7 @@ def plan_transfers(
     rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """One pack-rounded transfer row per receipt line and route; by default for all dates and configured routes."""
-    tables = for_days(read_tables(spark, data_dir), first_day, last_day)
+    tables = for_days(read_tables(spark, data_dir, verify=SOURCE_SCHEMAS), first_day, last_day)
     return transfer_plan(tables if routes is None else tables.replace(routes=routes), rules)
 
 
@@ -53,7 +55,9 @@ def allocate_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_transfer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan as flat records under the consumers' field names, numbered in receipt order within each request."""
-    plan = number_rows(plan_transfers(spark, data_dir), REQUEST_KEY, LINE_KEY, "row_no")
+    tables = read_tables(spark, data_dir, verify=PLAN_INPUTS)
+    lines = stated_lines(tables).select([name for name in PLAN_SCHEMA.names if name != "to_warehouse"])
+    plan = per_route(number_rows(lines, SOURCE_DAY, LINE_KEY, "row_no"), tables)
     records = to_wire_records(plan, "business_date", F.col("row_no").cast("int"))
     key = ("business_date", "FromWarehouseCode", "WarehouseCode", "row_no")
     return records.select(*key, "ItemCode", "Quantity", "ReceivedQty", "FactorUsed")
@@ -61,14 +65,15 @@ def export_transfer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_request_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested request per business date and route, with its ordered lines."""
-    return build_requests(plan_transfers(spark, data_dir))
+    tables = read_tables(spark, data_dir, verify=PLAN_INPUTS)
+    return build_requests(planned_lines(tables), tables.routes)
 
 
 def refresh_plan_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals per request of a plan that is stored load by load and then refreshed once more."""
+    """The totals per request of a plan that is stored load by load and whose newest load is then applied again."""
     tables, stored = read_tables(spark, data_dir, verify=PLAN_INPUTS), StoredPlan(spark, scratch_folder(spark, "plan"))
-    stored.refresh(tables)
-    stored.refresh(tables)
+    loads = stored.refresh(tables)
+    stored.refresh(tables, again=loads[-1:])
     return stored.request_totals()
 
 

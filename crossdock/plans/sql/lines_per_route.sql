@@ -1,3 +1,4 @@
--- The routes along which each transferred line goes.
--- uses: plan_rows
-SELECT receipt_id, line_no, from_warehouse, to_warehouse, quantity::BIGINT AS quantity FROM plan_rows
+-- Each transferred line once per route, in the six fields of a transfer.
+-- uses: plan_transfers
+SELECT item_code, quantity, from_warehouse, to_warehouse, received_qty, pct_used, receipt_id, line_no
+FROM plan_transfers

@@ -5,22 +5,22 @@ The plan itself applies the same operators, but settles everything it can per it
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossdock.functions.dates import local_date
 from crossdock.operators import allocation, documents, packs, receipts, routes
-from crossdock.operators.documents import REQUEST_KEY
+from crossdock.operators.documents import PART_KEY, REQUEST_KEY
 from crossdock.operators.receipts import LINE_KEY
-from crossdock.plans.items import largest_pack_sizes, pack_units, with_packs
-from crossdock.plans.transfers import allocations, planned_lines, transfer_plan
+from crossdock.plans.items import largest_conversions, largest_pack_sizes, pack_units, with_packs
+from crossdock.plans.transfers import allocations, per_route, planned_lines, routed_lines, stated_lines, transfer_plan
 from crossdock.sources.tables import Tables, read_tables
 
 
-def receipts_of_ended_days(spark: SparkSession, data_dir: str, first_day: date | None = None) -> DataFrame:
-    """The headers that a sync may plan: those created from `first_day` on, up to and including yesterday."""
-    yesterday = F.date_sub(local_date(F.current_timestamp()), 1)
-    return receipts.receipts_on(read_tables(spark, data_dir).receipts, first_day, yesterday)
+def receipts_of_days(
+    spark: SparkSession, data_dir: str, first_day: date = date(2024, 1, 15), last_day: date | None = None
+) -> DataFrame:
+    """The headers created on the business date `first_day`, or from then up to and including `last_day`."""
+    return receipts.receipts_on(read_tables(spark, data_dir).receipts, first_day, last_day or first_day)
 
 
 def lines_at_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,14 +90,19 @@ def pack_size_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.select("item_code", "unit_id", "is_inner", "is_outer", "base_qty")
 
 
-def largest_inner_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winning inner size of each item that has one, as recorded."""
-    return largest_pack_sizes(read_tables(spark, data_dir)).select("item_code", "inner_size").dropna()
+def _whole_sizes(tables: Tables, kind: str, size: Column) -> DataFrame:
+    candidates = packs.join_conversions(pack_units(tables).where(f"is_{kind}"), largest_conversions(tables))
+    return candidates.groupBy("item_code").agg(packs.whole_size(size).alias(f"{kind}_size"))
 
 
-def largest_outer_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winning outer size of each item that has one, as recorded."""
-    return largest_pack_sizes(read_tables(spark, data_dir)).select("item_code", "outer_size").dropna()
+def whole_inner_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest size among each item's inner units as a whole number, with a missing size as 0."""
+    return _whole_sizes(read_tables(spark, data_dir), "inner", packs.inner_pack_size())
+
+
+def whole_outer_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest size among each item's outer units as a whole number, with a missing size as 0."""
+    return _whole_sizes(read_tables(spark, data_dir), "outer", packs.outer_pack_size())
 
 
 def items_with_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,10 +140,9 @@ def lines_with_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes along which each transferred line goes."""
-    tables = read_tables(spark, data_dir)
-    routed = routes.attach_route(planned_lines(tables), tables.routes, LINE_KEY)
-    return routed.select(*LINE_KEY, *routes.ROUTE, "quantity")
+    """Each transferred line once per route: item, quantity, both warehouses, received quantity and percentage."""
+    routed = routed_lines(read_tables(spark, data_dir))
+    return routed.select("item_code", "quantity", *routes.ROUTE, "received_qty", "pct_used", *LINE_KEY)
 
 
 def wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,10 +162,14 @@ def plan_in_item_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line number that each receipt line gets in its request."""
-    numbered = documents.number_lines(transfer_plan(read_tables(spark, data_dir)))
+    tables = read_tables(spark, data_dir)
+    lines = stated_lines(tables).select(*routes.SOURCE_DAY, *LINE_KEY, "item_code", "quantity")
+    numbered = per_route(documents.number_lines(lines, routes.SOURCE_DAY), tables)
     return numbered.select(*REQUEST_KEY, F.col("line_num").cast("int"), *LINE_KEY, "item_code", "quantity")
 
 
-def request_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON body of every request."""
-    return documents.requests_to_json(documents.build_requests(transfer_plan(read_tables(spark, data_dir))))
+def request_texts(spark: SparkSession, data_dir: str, part_lines: int = documents.PART_LINES) -> DataFrame:
+    """The JSON body of every request, in parts of at most `part_lines` lines."""
+    tables = read_tables(spark, data_dir)
+    parts = documents.nest_lines(planned_lines(tables), routes.SOURCE_DAY, part_lines=part_lines)
+    return documents.requests_to_json(documents.addressed(routes.attach_route(parts, tables.routes, PART_KEY)))

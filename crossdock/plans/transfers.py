@@ -12,7 +12,6 @@ from crossdock.operators.routes import SOURCE_DAY, attach_route
 from crossdock.plans.items import allocated_items, item_terms
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.schemas import DATE, INT, LONG, TEXT, schema_of
-from crossdock.sources.sizes import use_idle_cores
 from crossdock.sources.tables import Tables
 
 PLAN_SCHEMA = schema_of(
@@ -52,7 +51,7 @@ def candidate_lines(tables: Tables, terms: DataFrame) -> DataFrame:
     """Positive lines at a warehouse with a route, joined to their header and to their row of `terms`."""
     lines = tables.receipt_lines
     dated = join_receipt_lines(tables.receipts, keep_positive_quantity(lines), hot_in=lines)
-    routed = lines_at(use_idle_cores(dated, lines, "receipt_id"), tables.routes.select("from_warehouse"))
+    routed = lines_at(dated, tables.routes.select("from_warehouse"), hot_in=lines)
     return join_items(routed, terms, hot_in=lines).withColumnsRenamed(PLAN_NAMES)
 
 
@@ -72,11 +71,21 @@ def planned_lines(tables: Tables, rules: Rules = STANDARD_RULES, terms: DataFram
     )
 
 
-def routed_lines(tables: Tables, rules: Rules = STANDARD_RULES, terms: DataFrame | None = None) -> DataFrame:
-    """`planned_lines` once per route, with its quantities at the two decimal places that a transfer states."""
+def stated_lines(tables: Tables, rules: Rules = STANDARD_RULES, terms: DataFrame | None = None) -> DataFrame:
+    """`planned_lines` with their quantities at the two decimal places that a transfer states."""
     received = reduce_scale(F.col("received_qty"), QUANTITY.scale, rules.rounding).cast(QUANTITY)
     stated = {"quantity": F.col("quantity").cast(QUANTITY), "received_qty": received}
-    return attach_route(planned_lines(tables, rules, terms).withColumns(stated), tables.routes, LINE_KEY)
+    return planned_lines(tables, rules, terms).withColumns(stated)
+
+
+def per_route(lines: DataFrame, tables: Tables) -> DataFrame:
+    """Repeat planned `lines` for every route from their source."""
+    return attach_route(lines, tables.routes, LINE_KEY, hot_in=line_sources(tables))
+
+
+def routed_lines(tables: Tables, rules: Rules = STANDARD_RULES, terms: DataFrame | None = None) -> DataFrame:
+    """`stated_lines` once per route."""
+    return per_route(stated_lines(tables, rules, terms), tables)
 
 
 def transfer_plan(tables: Tables, rules: Rules = STANDARD_RULES, terms: DataFrame | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from crossdock.operators.packs import pack_of
 from crossdock.operators.receipts import LINE_KEY
 from crossdock.operators.routes import ROUTE, SOURCE_DAY, attach_route, attach_route_count
 from crossdock.plans.items import item_terms
-from crossdock.plans.transfers import candidate_lines, planned_lines
+from crossdock.plans.transfers import candidate_lines, per_route, planned_lines
 from crossdock.rules import STANDARD_RULES, Rounding, Rules
 from crossdock.sources.tables import Tables
 
@@ -69,7 +69,7 @@ def rounding_half_up(tables: Tables) -> DataFrame:
             "half_up_qty": packed("units_half_up", "inner_half_up", "outer_half_up"),
         }
     )
-    changed = attach_route(compared.where(F.col("truncated_qty") != F.col("half_up_qty")), tables.routes, LINE_KEY)
+    changed = per_route(compared.where(F.col("truncated_qty") != F.col("half_up_qty")), tables)
     return changed.select(*REQUEST_KEY, *LINE_KEY, "item_code", "truncated_qty", "half_up_qty")
 
 

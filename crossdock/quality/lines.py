@@ -11,9 +11,8 @@ from crossdock.operators.packs import keep_positive_quantity, promote_to_outer_p
 from crossdock.operators.receipts import LINE_KEY, join_items, join_receipt_lines
 from crossdock.operators.routes import SOURCE_DAY, attach_route_count, route_counts
 from crossdock.plans.items import item_terms, percentage_sources
-from crossdock.plans.transfers import PLAN_NAMES
+from crossdock.plans.transfers import PLAN_NAMES, line_sources
 from crossdock.rules import STANDARD_RULES, Rules
-from crossdock.sources.sizes import use_idle_cores
 from crossdock.sources.tables import Tables
 
 
@@ -41,8 +40,8 @@ def dispositions(tables: Tables) -> DataFrame:
 def overcommitments(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The days on which all routes from a warehouse together take more of an item than it received, net."""
     source = tables.receipt_lines.withColumnsRenamed(PLAN_NAMES)
-    dated = use_idle_cores(join_receipt_lines(tables.receipts, source), source, "receipt_id")
-    routed = attach_route_count(dated, tables.routes, LINE_KEY)
+    dated = join_receipt_lines(tables.receipts, source)
+    routed = attach_route_count(dated, tables.routes, LINE_KEY, hot_in=line_sources(tables))
     # Returns stay in, planned at 0, so that one pass gives both sums.
     lines = (
         join_items(routed, item_terms(tables, rules), hot_in=source)

@@ -11,7 +11,7 @@ from crossdock.operators.documents import REQUEST_KEY
 from crossdock.operators.ordered import running, sum_of
 from crossdock.operators.receipts import LINE_KEY
 from crossdock.operators.routes import ROUTE, attach_route, attach_route_count
-from crossdock.plans.transfers import planned_lines
+from crossdock.plans.transfers import line_sources, planned_lines
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.tables import Tables
 
@@ -62,7 +62,7 @@ def rounding_surplus(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame
     inner, outer, routes = F.col("inner_pack"), F.col("outer_pack"), F.col("route_count")
     promoted = takes_outer_pack(F.col("allocated_units"), inner, outer, rules.outer_threshold)
     rule = F.when(inner > 1, "inner").when(promoted, "outer").otherwise("piece").alias("rounding_rule")
-    lines = attach_route_count(planned_lines(tables, rules), tables.routes, LINE_KEY)
+    lines = attach_route_count(planned_lines(tables, rules), tables.routes, LINE_KEY, hot_in=line_sources(tables))
     per_weight = lines.groupBy(month_start("business_date").alias("month_start"), "group_id", rule, routes).agg(
         F.count("*").alias("lines"), F.sum("quantity").alias("quantity"), F.sum("allocated_qty").alias("allocated")
     )
@@ -97,7 +97,7 @@ def top_items(tables: Tables, ranks: int = 10, rules: Rules = STANDARD_RULES) ->
 
 def abc_classes(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Every transferred item ranked by planned volume, with its cumulative share and its class."""
-    lines = attach_route_count(planned_lines(tables, rules), tables.routes, LINE_KEY)
+    lines = attach_route_count(planned_lines(tables, rules), tables.routes, LINE_KEY, hot_in=line_sources(tables))
     over_all_routes = F.col("quantity") * F.col("route_count")
     items = lines.groupBy("item_code").agg(sum_quantity(over_all_routes).alias("total_quantity"))
     ranked = running(

@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
+from collections.abc import Iterable
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 
@@ -40,10 +42,16 @@ class Folder:
         file_system, path = self._locate()
         file_system.mkdirs(path)
 
-    def mark(self, name: str) -> None:
-        """Create the empty file `name` here; fail if it exists."""
+    def mark(self, name: str, lines: Iterable[str] = ()) -> None:
+        """Create the small text file `name` here, by default empty; fail if it exists."""
         file_system, path = (self / name)._locate()
-        file_system.create(path, False).close()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write("".join(f"{line}\n" for line in lines).encode())
+
+    def lines_of(self, name: str) -> list[str]:
+        file_system, path = (self / name)._locate()
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode().splitlines()
 
     def create_child(self, name: str) -> "OwnFolder":
         """Create the sub-folder `name`; fail if it exists."""

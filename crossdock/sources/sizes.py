@@ -10,13 +10,18 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def broadcast_bytes(rows: DataFrame) -> int:
+    """The session's broadcast threshold, which is also what any one task is trusted to hold."""
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the inputs of `rows` together fit the session's broadcast threshold.
 
     Spark's own estimate multiplies the sizes of joined inputs, so it takes every joined lookup table for
     huge. The sum of the inputs is the right bound for a result that has no more rows than they do.
     """
-    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= broadcast_bytes(rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -29,13 +34,3 @@ def shuffle_partitions(rows: DataFrame) -> int:
     settings = rows.sparkSession.conf
     initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or settings.get("spark.sql.shuffle.partitions"))
-
-
-def use_idle_cores(rows: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
-    """Deal `rows` out by `keys` if Spark reads their `source` in so few splits that most cores would idle.
-
-    A split is at least four mebibytes, which can be a million rows. A large source is left as it is, and so is
-    one too small to repay a shuffle.
-    """
-    cores, mebibytes = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(source) / 2**20
-    return rows.repartition(min(cores, int(4 * mebibytes)), *keys) if 1 < mebibytes < cores else rows

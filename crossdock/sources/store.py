@@ -2,26 +2,31 @@
 
 Every write goes to a new folder, `commit=<number>-<label>`, and counts only once that folder holds the file
 `_COMMITTED`. Nothing is overwritten, so a job that stops halfway leaves the table as it was, and a job can
-read the table that it is about to replace. A table has one writer at a time.
+read the table that it is about to replace. A table has one writer at a time. A commit may carry an `_index`, a small
+table that sums up its rows.
 """
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from itertools import chain
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crossdock.session import briefly_set
-from crossdock.sources.folders import Folder, OwnFolder
+from crossdock.sources.folders import Folder
 from crossdock.sources.scratch import materialize_with
 from crossdock.sources.sizes import is_small
 
-COMMITTED = "_COMMITTED"
+COMMITTED, CURRENT, EXPIRED, INDEX = "_COMMITTED", "_CURRENT", "_EXPIRED", "_index"
+_MOST_FOLDERS_PER_PART = 8
 _COMMIT_NAME = re.compile(r"commit=(\d+)-([\w.-]+)", re.ASCII)
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -66,8 +71,8 @@ class StoredTable(ABC):
         self.file_format = file_format
         self.gather_by = [split_by] if split_by and gather_by is None else gather_by
         self.write_options = {"compression": compression} if compression else {}
-        self._finished: dict[str, Commit] = {}
-        self._removed: set[str] = set()
+        self._known: dict[int, Commit] = {}
+        self._written: list[Commit] = []
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -75,34 +80,49 @@ class StoredTable(ABC):
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        started = self._started()
-        for name, commit in started.items():
-            if name not in self._finished and commit.folder.has(COMMITTED):
-                self._finished[name] = commit
-        return [self._finished[name] for name in started if name in self._finished]
+        return list(self._finished(self._started()))
+
+    def latest(self, label: str | None = None) -> Commit | None:
+        """The newest finished write, or the newest with this `label`. Older ones are not looked into."""
+        return next(self._finished(c for c in reversed(self._started()) if label in (None, c.label)), None)
 
     def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits())
+        return self.latest(label) is not None
+
+    def read_index(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
+        paths = [(commit.folder / INDEX / "rows").path for commit in commits]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self._read([], schema)
 
-    def _started(self) -> dict[str, Commit]:
+    def _started(self) -> list[Commit]:
         matches = sorted(filter(None, map(_COMMIT_NAME.fullmatch, self.root.names())), key=lambda match: int(match[1]))
-        return {match[0]: Commit(int(match[1]), match[2], self.root / match[0]) for match in matches}
+        return [Commit(int(match[1]), match[2], self.root / match[0]) for match in matches]
+
+    def _finished(self, commits: Iterable[Commit]) -> Iterator[Commit]:
+        for commit in commits:
+            if commit.number in self._known or commit.folder.has(COMMITTED):
+                yield self._known.setdefault(commit.number, commit)
 
-    def _commit(self, rows: DataFrame, label: str, days: Collection[date] = ()) -> Commit:
-        number = 1 + max((commit.number for commit in self._started().values()), default=0)
+    def _commit(
+        self,
+        rows: DataFrame,
+        label: str,
+        index: DataFrame | None = None,
+        before_marking: Callable[[Commit], None] | None = None,
+    ) -> Commit:
+        number = 1 + max((commit.number for commit in self._started()), default=0)
         name = f"commit={number:06d}-{label}"
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, dots, dashes and underscores: {label!r}")
-        folder = self.root.create_child(name)
+        commit = Commit(number, label, self.root.create_child(name))
         laid_out = self._lay_out(rows).selectExpr(*self.schema.names)
-        laid_out.write.save(folder.path, self.file_format, "append", self.split_by, **self.write_options)
-        commit = Commit(number, label, folder)
-        for day in map(str, days):
-            if day not in commit.parts:
-                commit.parts[day] = folder.create_child(f"{self.split_by}={day}")
-        folder.mark(COMMITTED)
-        self._finished[name] = commit
-        return commit
+        laid_out.write.save(commit.folder.path, self.file_format, "append", self.split_by, **self.write_options)
+        if index is not None:
+            index.write.parquet((commit.folder / INDEX / "rows").path)
+        if before_marking:
+            before_marking(commit)
+        commit.folder.mark(COMMITTED)
+        self._written.append(commit)
+        return self._known.setdefault(number, commit)
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         if not self.gather_by:
@@ -129,8 +149,8 @@ class StoredTable(ABC):
 class AppendTable(StoredTable):
     """A table to which rows are only ever added."""
 
-    def append(self, rows: DataFrame, label: str = "rows") -> Commit:
-        return self._commit(rows, label)
+    def append(self, rows: DataFrame, label: str = "rows", index: DataFrame | None = None) -> Commit:
+        return self._commit(rows, label, index)
 
     def read(self, commits: Sequence[Commit] | None = None, schema: StructType | None = None) -> DataFrame:
         """The rows of all commits or the given ones, optionally under another schema."""
@@ -142,65 +162,89 @@ class AppendTable(StoredTable):
         return self._read([part for commit in self.commits() for day, part in commit.parts.items() if day in wanted])
 
 
-class VersionedTable(StoredTable):
-    """A table in which newer commits take the place of older ones."""
-
-    @abstractmethod
-    def superseded(self) -> list[Folder]:
-        """The folders that are no longer part of the table."""
-
-    def discard_superseded(self) -> list[str]:
-        """Remove the superseded folders that this object wrote, and return the paths of the others."""
-        folders = [folder for folder in self.superseded() if folder.path not in self._removed]
-        for folder in folders:
-            if isinstance(folder, OwnFolder):
-                folder.remove()
-                self._removed.add(folder.path)
-        return [folder.path for folder in folders if not isinstance(folder, OwnFolder)]
-
-
-class SnapshotTable(VersionedTable):
+class SnapshotTable(StoredTable):
     """A table that is replaced as a whole."""
 
     def replace(self, rows: DataFrame, label: str = "rows") -> Commit:
         return self._commit(rows, label)
 
     def read(self) -> DataFrame:
-        return self._read([commit.folder for commit in self.commits()[-1:]])
+        latest = self.latest()
+        return self._read([latest.folder] if latest else [])
 
     def superseded(self) -> list[Folder]:
+        """The folders that are no longer part of the table, for housekeeping."""
         return [commit.folder for commit in self.commits()[:-1]]
 
+    def discard_superseded(self) -> None:
+        """Remove those of them that this object wrote."""
+        while len(self._written) > 1:
+            self._written.pop(0).folder.remove()
 
-class DailyTable(VersionedTable):
-    """A table split by date and replaced day by day. Lists of days are bounded by the calendar, not by the data."""
 
-    def replace_days(self, rows: DataFrame, days: Collection[date], label: str = "rows") -> Commit:
-        """Make `rows` the whole content of `days`. A day without rows is emptied; other days stay untouched."""
-        return self._commit(rows, label, days)
+class SplitTable(StoredTable):
+    """A table whose *parts*, the values of `split_by`, are replaced or added to separately.
 
-    def merge(
-        self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = "rows"
+    The parts are days or buckets, so that their number does not grow with the data. Each commit publishes two text
+    files of folders, relative to the table: `_CURRENT` lists the whole table and `_EXPIRED` what the commit
+    superseded. A reader needs only the newest commit, and housekeeping needs no code of ours.
+    """
+
+    def update(
+        self, rows: DataFrame, label: str = "rows", *, replacing: Collection = (), index: DataFrame | None = None
     ) -> Commit:
-        """Replace the days that `updates` touch with `combine(their stored rows, updates)`."""
-        updates, days = materialize_with(updates, F.collect_set(self.split_by))
-        return self.replace_days(combine(self.read(days), updates), days, label)
+        """Empty the parts in `replacing`, and add `rows` to their parts. A part in many folders is rewritten as one."""
+        before, replaced = self.folders(), set(map(str, replacing))
+        scattered = {part for part, folders in before.items() if len(folders) >= _MOST_FOLDERS_PER_PART} - replaced
+        if scattered:
+            rows = rows.select(self.schema.names).union(self.read(scattered))
 
-    def day_folders(self) -> dict[date, Folder]:
-        """The folder that holds each day's current rows."""
-        return dict(self._versions())
+        def publish(commit: Commit) -> None:
+            expired = [folder for part in replaced | scattered for folder in before.pop(part, [])]
+            current = [*chain(*before.values()), *commit.parts.values()]
+            for name, folders in ((CURRENT, current), (EXPIRED, expired)):
+                relative = sorted((folder.path.split("/")[-2:] for folder in folders), key=itemgetter(1))
+                commit.folder.mark(name, map("/".join, relative))
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        return self._read([folder for day, folder in self.day_folders().items() if days is None or day in days])
+        return self._commit(rows, label, index, publish)
 
-    def days_changed_after(self, commit_number: int) -> set[date]:
-        return {day for day, _ in self._versions(commit_number)}
+    def merge(
+        self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = "rows"
+    ) -> Commit:
+        """Replace the parts that `updates` touch with `combine(their stored rows, updates)`."""
+        updates, parts = materialize_with(updates, F.collect_set(self.split_by))
+        return self.update(combine(self.read(parts), updates), label, replacing=parts)
+
+    def folders(self) -> dict[str, list[Folder]]:
+        """The folders that hold each part's current rows."""
+        latest, folders = self.latest(), defaultdict(list)
+        for relative in latest.folder.lines_of(CURRENT) if latest else ():
+            folders[_part_of(relative)].append(self.root / relative)
+        return dict(folders)
+
+    def read(self, parts: Collection | None = None) -> DataFrame:
+        """All rows, or those of some parts. Other parts are not even listed."""
+        folders = self.folders()
+        wanted = folders if parts is None else folders.keys() & set(map(str, parts))
+        return self._read([folder for part in sorted(wanted) for folder in folders[part]])
+
+    def changed_after(self, commit_number: int) -> set[str]:
+        later = self._finished(commit for commit in self._started() if commit.number > commit_number)
+        return {part for c in later for part in (*c.parts, *map(_part_of, c.folder.lines_of(EXPIRED)))}
 
     def superseded(self) -> list[Folder]:
-        versions = self._versions()
-        current = dict(versions)
-        return [folder for day, folder in versions if folder is not current[day]]
+        """The folders that are no longer part of the table, for housekeeping."""
+        expired = (relative for commit in self.commits() for relative in commit.folder.lines_of(EXPIRED))
+        return [self.root / relative for relative in expired if self.root.has(relative)]
+
+    def discard_superseded(self) -> None:
+        """Remove those of them that this object wrote."""
+        current = {folder.path for folder in chain(*self.folders().values())}
+        for commit in self._written:
+            for part in [part for part, folder in commit.parts.items() if folder.path not in current]:
+                commit.parts.pop(part).remove()
+        self._written = [commit for commit in self._written if commit.parts]
+
 
-    def _versions(self, after: int = 0) -> list[tuple[date, Folder]]:
-        commits = (commit for commit in self.commits() if commit.number > after)
-        return [(date.fromisoformat(day), folder) for commit in commits for day, folder in commit.parts.items()]
+def _part_of(relative_path: str) -> str:
+    return relative_path.rpartition("=")[2]

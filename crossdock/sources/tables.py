@@ -45,10 +45,11 @@ class Tables:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *, verify: Collection[str] = ()) -> Tables:
-    """Read `<data_dir>/<table>.parquet` by column name with the declared schemas.
+    """Read `<data_dir>/<table>.parquet` by column name.
 
-    Parquet reads a missing column as nulls, which would plan nothing without an error. Jobs with side effects
-    therefore name their inputs in `verify`, whose stored schemas are compared with the declared ones at once.
+    A missing column would give a plausible but wrong result, so every table's stored schema is compared with the
+    declared one when it is opened. The tables in `verify` are opened at once and together, which is quicker, and
+    lets a job fail before it has any effect.
     """
 
     def verified(name: str) -> DataFrame:
@@ -56,5 +57,6 @@ def read_tables(spark: SparkSession, data_dir: str, *, verify: Collection[str] =
         check_schema(name, stored.schema)
         return stored.selectExpr(*SCHEMAS[name].names)
 
-    tables = Tables(lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
-    return tables.replace(**dict(zip(verify, in_parallel(spark, verified, verify))))
+    tables = Tables(verified)
+    in_parallel(spark, tables.__getitem__, verify)
+    return tables

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from crossdock.functions.dates import local_date, window_start
 from crossdock.logs.events import RUN_CLOSED, RUN_OPENED, distinct_events, level_at_least, monitor_events
-from crossdock.logs.shipping import BATCH_SECONDS, LogShipper
-from crossdock.sources.schemas import DATE, INSTANT, LONG, TEXT, schema_of
-from crossdock.sources.scratch import materialize
-from crossdock.sources.store import AppendTable, DailyTable, SnapshotTable
+from crossdock.logs.shipping import LogShipper, window_batches
+from crossdock.sources.schemas import DATE, INSTANT, INT, LONG, TEXT, schema_of
+from crossdock.sources.scratch import materialize_with
+from crossdock.sources.sizes import broadcast_if_small
+from crossdock.sources.store import SplitTable
 from crossdock.streaming.job import StreamJob
 from crossdock.sync.markers import MarkerStore, last_syncs
 from crossdock.sync.transports import Transport
@@ -18,6 +19,16 @@ from crossdock.sync.transports import Transport
 RUN_LIMIT_SECONDS = 600
 
 
+def _utc_date(instant: str) -> Column:
+    """The day under which an event is kept. One without a time is kept under the first day of 1970."""
+    return F.coalesce(local_date(instant, "UTC"), F.date_from_unix_date(F.lit(0)))
+
+
+def _values_of(batch: DataFrame, part: Column | str) -> list:
+    """The days or buckets that `batch` touches."""
+    return batch.agg(F.collect_set(part)).first()[0]
+
+
 class LiveMarkers(StreamJob):
     """Keeps each job's marker current from run reports in any order. The state is one entry per job."""
 
@@ -42,8 +53,8 @@ class LiveMarkers(StreamJob):
 class LogForwarder(StreamJob):
     """Forwards a log stream to the monitor, each event once however late its repeat comes.
 
-    The written batches are the memory of what was sent. A repeat has its original's time, so only batches
-    from the span of the arriving events are consulted, and no state grows with the log.
+    The numbers of the written events are kept by day. A repeat has its original's time, so only the days of the
+    arriving events are consulted, and a batch costs no more as the log grows.
     """
 
     inputs = ("run_logs",)
@@ -51,15 +62,19 @@ class LogForwarder(StreamJob):
     def __init__(self, spark: SparkSession, path: str, transport: Transport) -> None:
         super().__init__(spark, path)
         self.shipper = LogShipper(spark, f"{path}/batches", transport)
+        self.sent = SplitTable(spark, f"{path}/sent", schema_of(seq=LONG, utc_date=DATE), "utc_date")
 
     def apply_batch(self, batch: DataFrame, label: str) -> None:
-        if self.shipper.table.has(label):
-            return
-        window = F.unix_micros(window_start("ts", BATCH_SECONDS))
-        first, last = (F.timestamp_micros(F.lit(end)) for end in batch.agg(F.min(window), F.max(window)).first())
-        nearby = self.shipper.table.read().where(F.col("window_start").between(first, last))
-        sent = nearby.select(F.explode("seqs").alias("seq"))
-        self.shipper.ship(monitor_events(batch).join(sent, "seq", "left_anti"), label)
+        written = self.shipper.table.latest(label)
+        if not written:
+            sent = self.sent.read(_values_of(batch, _utc_date("ts")))
+            unsent = monitor_events(batch).join(sent, "seq", "left_anti")
+            written = self.shipper.write_log_batches(window_batches(unsent), label)
+        if not self.sent.has(label):
+            events = self.shipper.table.read([written]).select(F.explode("seqs"), _utc_date("window_start"))
+            self.sent.discard_superseded()
+            self.sent.update(events.toDF("seq", "utc_date"), label)
+        self.shipper.offer(written)
 
     def result(self) -> DataFrame:
         return self.shipper.events()
@@ -86,20 +101,20 @@ class ErrorAlerts(StreamJob):
             first_error_at=INSTANT,
             utc_date=DATE,
         )
-        self.errors = AppendTable(spark, f"{path}/errors", error_schema)
-        self.alerts = DailyTable(spark, f"{path}/alerts", alert_schema, "utc_date")
+        self.errors = SplitTable(spark, f"{path}/errors", error_schema, "utc_date")
+        self.alerts = SplitTable(spark, f"{path}/alerts", alert_schema, "utc_date")
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         (logs,) = streams
-        errors = logs.where(level_at_least("ERROR")).withColumn("utc_date", local_date("ts", "UTC"))
+        errors = logs.where(level_at_least("ERROR")).withColumn("utc_date", _utc_date("ts"))
         return errors.select(self.errors.schema.names)
 
     def apply_batch(self, batch: DataFrame, label: str) -> None:
         if not self.errors.has(label):
-            self.errors.append(batch, label)
-        days = batch.agg(F.collect_set("utc_date")).first()[0]
-        of_days = self.errors.read().where(F.col("utc_date").isin(days))
-        errors = distinct_events(of_days, "utc_date", "job", "run_id", "level", "ts")
+            self.errors.discard_superseded()
+            self.errors.update(batch, label)
+        days = _values_of(batch, "utc_date")
+        errors = distinct_events(self.errors.read(days), "utc_date", "job", "run_id", "level", "ts")
         alerts = errors.groupBy("utc_date", "job", window_start("ts", 3600).alias("hour_start")).agg(
             F.count("*").alias("error_count"),
             F.count_if(F.col("level") == "CRITICAL").alias("critical_count"),
@@ -107,7 +122,7 @@ class ErrorAlerts(StreamJob):
             F.min("ts").alias("first_error_at"),
         )
         self.alerts.discard_superseded()
-        self.alerts.replace_days(alerts, days, label)
+        self.alerts.update(alerts, label, replacing=days)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("utc_date")
@@ -116,39 +131,55 @@ class ErrorAlerts(StreamJob):
 class UnfinishedRunAlerts(StreamJob):
     """Keeps an alert for each run that opened and did not close in time; a late closing event withdraws it.
 
-    The state is the first opening and closing event of each run. The table holds only runs with an alert.
+    The job has no streaming state. Opening and closing events are added to a table split into `buckets` by run, a
+    number that must not change between starts. Only the runs of a batch are judged anew, and only the buckets in
+    which an alert appears, changes or goes are written again.
     """
 
     inputs = ("run_logs",)
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, path: str, limit_seconds: int = RUN_LIMIT_SECONDS) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, limit_seconds: int = RUN_LIMIT_SECONDS, buckets: int = 16
+    ) -> None:
         super().__init__(spark, path)
-        schema = schema_of(run_id=TEXT, job=TEXT, status=TEXT, opened_at=INSTANT, closed_at=INSTANT)
-        self.alerts = SnapshotTable(spark, f"{path}/alerts", schema)
+        event_schema = schema_of(seq=LONG, job=TEXT, run_id=TEXT, message=TEXT, ts=INSTANT, bucket=INT)
+        alert_schema = schema_of(run_id=TEXT, job=TEXT, status=TEXT, opened_at=INSTANT, closed_at=INSTANT, bucket=INT)
+        self.events = SplitTable(spark, f"{path}/events", event_schema, "bucket")
+        self.alerts = SplitTable(spark, f"{path}/alerts", alert_schema, "bucket")
         self.limit_seconds = limit_seconds
+        self.buckets = buckets
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         (logs,) = streams
-        message = F.col("message")
-        runs = logs.where(message.isin(RUN_OPENED, RUN_CLOSED)).groupBy("run_id")
-        runs = runs.agg(
-            F.min(F.when(message == RUN_OPENED, F.struct("ts", "seq", "job"))).alias("opening"),
-            F.min(F.when(message == RUN_CLOSED, F.col("ts"))).alias("closed_at"),
-        )
-        return runs.select("run_id", "opening.job", F.col("opening.ts").alias("opened_at"), "closed_at")
+        events = logs.where(F.col("message").isin(RUN_OPENED, RUN_CLOSED))
+        return events.withColumn("bucket", F.pmod(F.hash("run_id"), F.lit(self.buckets)))
 
     def apply_batch(self, batch: DataFrame, label: str) -> None:
-        status = F.when(F.col("closed_at").isNull(), "unfinished").when(self._overdue(F.col("closed_at")), "slow")
-        changed = materialize(batch.dropna(subset="opened_at").withColumn("status", status))
-        unchanged = self.alerts.read().join(changed, "run_id", "left_anti")
+        if not self.events.has(label):
+            self.events.discard_superseded()
+            self.events.update(batch, label)
+        touched, runs = _values_of(batch, "bucket"), broadcast_if_small(batch.select("run_id"))
+        before = self.alerts.read(touched).join(runs, "run_id", "left_semi").withColumn("status", F.lit(None))
+        raised = self._alerts(self.events.read(touched).join(runs, "run_id", "left_semi"))
+        changes, changed = materialize_with(raised.unionByName(before), F.collect_set("bucket"))
+        unchanged = self.alerts.read(changed).join(runs, "run_id", "left_anti")
         self.alerts.discard_superseded()
-        self.alerts.replace(unchanged.unionByName(changed.dropna(subset="status")), label)
+        self.alerts.update(unchanged.unionByName(changes.dropna(subset="status")), label, replacing=changed)
 
     def result(self, clock: datetime | None = None) -> DataFrame:
         """The alerts. With a `clock`, runs that still have time to close are left out."""
-        alerts = self.alerts.read()
+        alerts = self.alerts.read().drop("bucket")
         return alerts.where(self._overdue(F.lit(clock))) if clock else alerts
 
+    def _alerts(self, events: DataFrame) -> DataFrame:
+        message = F.col("message")
+        runs = events.groupBy("run_id", "bucket").agg(
+            F.min(F.when(message == RUN_OPENED, F.struct("ts", "seq", "job"))).alias("opening"),
+            F.min(F.when(message == RUN_CLOSED, F.col("ts"))).alias("closed_at"),
+        )
+        runs = runs.select("run_id", "bucket", "opening.job", F.col("opening.ts").alias("opened_at"), "closed_at")
+        status = F.when(F.col("closed_at").isNull(), "unfinished").when(self._overdue(F.col("closed_at")), "slow")
+        return runs.withColumn("status", status).dropna(subset=["opened_at", "status"])
+
     def _overdue(self, instant: Column) -> Column:
         return F.unix_micros(instant) - F.unix_micros("opened_at") > self.limit_seconds * 1_000_000

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from crossdock.functions.dates import BUSINESS_ZONE, instant_at, local_date
 from crossdock.functions.quantities import MEASURE, QUANTITY_TOTAL, sum_quantity
@@ -16,7 +17,7 @@ from crossdock.plans.transfers import PLAN_SCHEMA, planned_lines, transfer_plan
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.schemas import DATE, INSTANT, INT, LONG, SCHEMAS, TEXT, schema_of
 from crossdock.sources.scratch import materialize
-from crossdock.sources.store import AppendTable, DailyTable, SnapshotTable
+from crossdock.sources.store import AppendTable, SnapshotTable, SplitTable
 from crossdock.sources.tables import Tables
 from crossdock.streaming.job import StreamJob
 from crossdock.sync.outbox import Outbox
@@ -72,7 +73,7 @@ class LiveTotals(PlanningJob):
             total_quantity=QUANTITY_TOTAL,
             last_loaded_at=INSTANT,
         )
-        self.totals = DailyTable(spark, f"{path}/totals", schema, "business_date")
+        self.totals = SplitTable(spark, f"{path}/totals", schema, "business_date")
 
     def apply_batch(self, batch: DataFrame, label: str) -> None:
         if self.totals.has(label):
@@ -167,37 +168,49 @@ class ReceiptMatcher(StreamJob):
     """Matches headers and lines that arrive on separate streams, in either order and with any delay.
 
     Without a bound on the delay, Spark's stream-stream join would keep every line in its state for ever. This
-    job keeps only the headers' dates and the lines that are still waiting, both as tables.
+    job keeps only the headers' dates and the lines that are still waiting, both as tables. Those are split into
+    `parts` by runs of `ids_per_run` receipt ids, which must not change between starts. Ids grow with time, so a batch
+    opens few parts, and old orphans are left alone.
     """
 
     inputs = ("receipts", "receipt_lines")
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, ids_per_run: int = 1 << 14, parts: int = 1024) -> None:
         super().__init__(spark, path)
+        self.part = F.pmod(F.call_function("div", "receipt_id", F.lit(ids_per_run)), F.lit(parts))
         matched_schema = schema_of(
             receipt_id=LONG, line_no=INT, business_date=DATE, item_code=TEXT, quantity=MEASURE, warehouse_code=TEXT
         )
-        self.headers = AppendTable(spark, f"{path}/headers", schema_of(receipt_id=LONG, created_date=DATE))
+        header_schema = schema_of(receipt_id=LONG, created_date=DATE, part=LONG)
+        waiting_schema = StructType([*SCHEMAS["receipt_lines"], StructField("part", LONG)])
+        self.headers = SplitTable(spark, f"{path}/headers", header_schema, "part")
         self.matched = AppendTable(spark, f"{path}/matched", matched_schema)
-        self.waiting = SnapshotTable(spark, f"{path}/waiting", SCHEMAS["receipt_lines"])
+        self.waiting = SplitTable(spark, f"{path}/waiting", waiting_schema, "part")
         self.orphans = SnapshotTable(spark, f"{path}/orphans", SCHEMAS["receipt_lines"])
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         headers, lines = streams
-        return headers.unionByName(lines, allowMissingColumns=True)
+        return headers.unionByName(lines, allowMissingColumns=True).withColumn("part", self.part)
 
     def apply_batch(self, batch: DataFrame, label: str) -> None:
         if self.waiting.has(label):
             return
         is_line = F.col("line_no").isNotNull()
+        new_headers, new_lines = batch.where(~is_line), batch.where(is_line).select(self.waiting.schema.names)
+        touched = (F.collect_set(F.when(kind, F.col("part"))) for kind in (~is_line, is_line))
+        header_parts, line_parts = batch.agg(*touched).first()
         if not self.headers.has(label):
-            self.headers.append(batch.where(~is_line), label)
-        lines = self.waiting.read().union(batch.where(is_line).select(self.waiting.schema.names))
-        headers = headers_near(self.headers.read(), lines)
+            self.headers.discard_superseded()
+            self.headers.update(new_headers, label)
+
+        # A waiting line has met every earlier header, so only new lines are looked up among the stored ones.
+        woken = _with_header(self.waiting.read(header_parts), new_headers)
+        arrived = _with_header(new_lines, headers_near(self.headers.read(line_parts), new_lines))
+        lines = materialize(woken.unionByName(arrived), "has_header")
         if not self.matched.has(label):
-            self.matched.append(join_receipt_lines(headers, lines), label)
+            self.matched.append(lines.where("has_header"), label)
         self.waiting.discard_superseded()
-        self.waiting.replace(join_receipt_lines(headers, lines, "left_anti"), label)
+        self.waiting.update(lines.where("NOT has_header"), label, replacing=header_parts)
 
     def finish(self) -> None:
         """At the end of the input, write the lines that are still waiting apart as orphans."""
@@ -208,3 +221,8 @@ class ReceiptMatcher(StreamJob):
         lines = self.matched.read().unionByName(self.orphans.read(), allowMissingColumns=True)
         status = F.when(F.col("business_date").isNull(), "orphan").otherwise("matched").alias("status")
         return lines.select(*LINE_KEY, status, "business_date", "item_code", "quantity", "warehouse_code")
+
+
+def _with_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    known = headers.select("receipt_id", "created_date", F.lit(True).alias("has_header"))
+    return join_receipt_lines(known, lines, "left").fillna(False, "has_header")

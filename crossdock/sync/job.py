@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from crossdock.functions.dates import BUSINESS_ZONE, is_between
 from crossdock.functions.markers import marker_time
 from crossdock.logs.events import RUN_CLOSED, RUN_OPENED
-from crossdock.operators.documents import DEFAULT_COMMENT, REQUEST_KEY, request_parts
+from crossdock.operators.documents import DEFAULT_COMMENT, PART_KEY, REQUEST_KEY, addressed, nest_lines
 from crossdock.operators.joins import lookup
-from crossdock.operators.receipts import LINE_KEY
+from crossdock.operators.receipts import LINE_KEY, receipts_digest, receipts_on
+from crossdock.operators.routes import SOURCE_DAY, distinct_routes
 from crossdock.operators.runs import covering_runs, resolve_business_date
-from crossdock.plans.scope import for_days
-from crossdock.plans.transfers import line_sources, request_sizes, transfer_plan
+from crossdock.plans.scope import for_days, for_receipts
+from crossdock.plans.transfers import line_sources, planned_lines, request_sizes
 from crossdock.rules import STANDARD_RULES, Rules
+from crossdock.sources.scratch import materialize, materialize_with
 from crossdock.sources.store import Commit
 from crossdock.sources.tables import Tables
 from crossdock.sync.ledger import Ledger
@@ -123,8 +125,9 @@ def sync_transfers(tables: Tables, state: SyncState, run: Run) -> DataFrame:
         state.ledger.record()
         last_sync = marker_time(F.lit(run.clock), run.zone)
         state.markers.put(tables.routes.select("job", F.lit(run.run_id).alias("run_id"), last_sync.alias("last_sync")))
-        log.info("requests for %d business dates written to %s", len(created.parts), created.folder.path)
-        return state.outbox.summaries([created]).groupBy(*REQUEST_KEY).agg(F.sum("line_count").alias("line_count"))
+        for commit in created:
+            log.info("requests for %d business dates written to %s", len(commit.parts), commit.folder.path)
+        return state.outbox.keys(created).where(F.col("line_count") > 0).select(*REQUEST_KEY, "line_count")
 
 
 def catch_up(tables: Tables, state: SyncState, run: Run) -> DataFrame:
@@ -151,22 +154,50 @@ def chosen_day(spark: SparkSession, run: Run) -> Days:
     return Days(resolved.business_date, resolved.business_date)
 
 
-def create_requests(tables: Tables, state: SyncState, run: Run) -> Commit:
-    """The first step of a production run: write the requests of `run.days` that do not exist yet."""
+def create_requests(tables: Tables, state: SyncState, run: Run) -> list[Commit]:
+    """The first step of a production run: write the requests of `run.days` that do not exist yet, if any are due."""
     state.ledger.record()
-    tables = for_days(tables, run.days.first, run.days.last)
-    plan = transfer_plan(tables, run.rules)
+    if not (work := _due_work(tables, state, run)):
+        return []
+    due, tables = work
+    lines = planned_lines(tables, run.rules)
+    if not (run.force or state.ledger.is_blank()):
+        sources = due.select(*SOURCE_DAY)
+        lines = lookup(lines, sources, SOURCE_DAY, "left_semi", spread=LINE_KEY, hot_in=line_sources(tables))
+
+    # All routes from a source get the same lines, so those are sorted and nested once.
+    parts = materialize(nest_lines(lines, SOURCE_DAY, max_lines=run.max_lines))
+    due = due.withColumn("run_id", F.lit(run.run_id))
+    sizes = parts.groupBy(*SOURCE_DAY).agg(F.sum("part_size").alias("line_count"))
+    keys = due.join(sizes, list(SOURCE_DAY), "left").fillna(0, "line_count")
+    requests = addressed(lookup(parts, due, SOURCE_DAY, spread=PART_KEY, hot_in=parts))
+    return [state.outbox.write_requests(requests, run.comment, keys=keys)]
+
+
+def _due_work(tables: Tables, state: SyncState, run: Run) -> tuple[DataFrame, Tables] | None:
+    """The dates and routes that are still to be planned, and the tables narrowed to them. No line is read for this."""
+    headers = receipts_on(tables.receipts, run.days.first, run.days.last).dropna(subset="created_date")
+    # There is one entry per day with receipts, so the calendar bounds them.
+    digests = dict(headers.groupBy("created_date").agg(receipts_digest()).collect())
+    if not digests:
+        return None
+    listed = F.str_to_map(F.lit(",".join(f"{day}:{digest}" for day, digest in digests.items())))
+    due = distinct_routes(tables.routes).select("*", F.explode(listed).alias("business_date", "receipts"))
+    due = due.withColumn("business_date", F.col("business_date").cast("date"))
     if not run.force:
-        finished = _finished(state, run.days)
-        plan = lookup(plan, finished, REQUEST_KEY, "left_anti", spread=LINE_KEY, hot_in=line_sources(tables))
-    parts = request_parts(plan, max_lines=run.max_lines).withColumn("run_id", F.lit(run.run_id))
-    return state.outbox.write_requests(parts, run.comment)
+        due = state.ledger.still_due(due, min(digests), max(digests))
+    due, days = materialize_with(due, F.collect_set("business_date"))
+    if not days:
+        return None
+    if len(days) < len(digests):
+        headers = headers.where(F.col("created_date").isin(days))
+    return due, for_receipts(tables, headers)
 
 
 def _preview(tables: Tables, state: SyncState, run: Run) -> DataFrame:
-    sizes = request_sizes(for_days(tables, run.days.first, run.days.last), run.rules)
-    return sizes if run.force else sizes.join(_finished(state, run.days), list(REQUEST_KEY), "left_anti")
-
-
-def _finished(state: SyncState, days: Days) -> DataFrame:
-    return state.ledger.finished().where(days.contain("business_date")).select(*REQUEST_KEY)
+    if run.force or state.ledger.is_blank():
+        return request_sizes(for_days(tables, run.days.first, run.days.last), run.rules)
+    if not (work := _due_work(tables, state, run)):
+        return state.outbox.keys([]).select(*REQUEST_KEY, "line_count")
+    due, tables = work
+    return request_sizes(tables, run.rules).join(due, list(REQUEST_KEY), "left_semi")

@@ -1,33 +1,48 @@
 """The ledger: the business dates and routes that are finished, which later runs skip."""
 
-from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossdock.operators.documents import REQUEST_KEY
-from crossdock.sources.schemas import DATE, TEXT, schema_of
 from crossdock.sources.store import AppendTable, Commit
-from crossdock.sync.outbox import Outbox
+from crossdock.sync.outbox import KEY_SCHEMA, Outbox
 
-LEDGER_SCHEMA = schema_of(business_date=DATE, from_warehouse=TEXT, to_warehouse=TEXT, run_id=TEXT)
 _THROUGH = "through-outbox-"
 
 
 class Ledger:
-    """One row per finished request, with the run that finished it."""
+    """One row per finished request, with the run that finished it.
+
+    It also remembers the dates and routes that gave no request, with the receipts that their day had then, so that
+    they are not planned again until that day gains a receipt.
+    """
 
     def __init__(self, spark: SparkSession, path: str, outbox: Outbox) -> None:
         self.outbox = outbox
-        self.table = AppendTable(spark, path, LEDGER_SCHEMA)
+        self.table = AppendTable(spark, path, KEY_SCHEMA)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return _requests(self.table.read())
+
+    def is_blank(self) -> bool:
+        return not self.table.latest() and not self.outbox.table.latest()
 
     def finished(self) -> DataFrame:
         """The listed requests, and those that a stopped run wrote without listing them. Changes nothing."""
-        unrecorded = self._unrecorded()
-        return self.read().union(self._requests_in(unrecorded)) if unrecorded else self.read()
+        return _requests(self._entries())
+
+    def planned(self) -> DataFrame:
+        """The dates and routes that a run on this outbox has planned, whether or not that gave a request."""
+        return self._entries().dropna(subset="line_count").select(*REQUEST_KEY).distinct()
+
+    def still_due(self, keys: DataFrame, first_day: date, last_day: date) -> DataFrame:
+        """Those `keys` of the given days that have no request and were not found empty with the same `receipts`."""
+        done = self._entries().where(F.col("business_date").between(first_day, last_day)).alias("done")
+        same_key = [F.col(f"keys.{name}") == F.col(f"done.{name}") for name in REQUEST_KEY]
+        settles = _has_request() | (F.col("keys.receipts") == F.col("done.receipts"))
+        return keys.alias("keys").join(done, [*same_key, settles], "left_anti")
 
     def record(self) -> None:
         """List every write to the outbox that is not listed yet.
@@ -36,18 +51,28 @@ class Ledger:
         stopped run left unrecorded are picked up instead of being created again.
         """
         if unrecorded := self._unrecorded():
-            self.table.append(self._requests_in(unrecorded), f"{_THROUGH}{unrecorded[-1].number}")
+            self.table.append(self.outbox.keys(unrecorded), f"{_THROUGH}{unrecorded[-1].number}")
 
     def adopt(self, covering_runs: DataFrame) -> None:
         """List the dates and routes that runs outside this ledger have synced."""
         covered = covering_runs.groupBy(*REQUEST_KEY).agg(F.min("run_id").alias("run_id"))
-        self.table.append(covered.join(self.finished(), list(REQUEST_KEY), "left_anti"), "history")
+        unlisted = covered.join(self.finished(), list(REQUEST_KEY), "left_anti")
+        self.table.append(unlisted.to(KEY_SCHEMA), "history")
+
+    def _entries(self) -> DataFrame:
+        unrecorded = self._unrecorded()
+        return self.table.read().union(self.outbox.keys(unrecorded)) if unrecorded else self.table.read()
 
     def _unrecorded(self) -> list[Commit]:
         labels = (commit.label for commit in self.table.commits() if commit.label.startswith(_THROUGH))
         recorded = max((int(label.removeprefix(_THROUGH)) for label in labels), default=0)
-        return [commit for commit in self.outbox.table.commits() if commit.number > recorded and commit.parts]
+        return [commit for commit in self.outbox.table.commits() if commit.number > recorded]
+
+
+def _has_request() -> Column:
+    """The size of a request that was created elsewhere is unknown."""
+    return ~F.col("line_count").eqNullSafe(0)
+
 
-    def _requests_in(self, commits: Sequence[Commit]) -> DataFrame:
-        first_parts = self.outbox.table.read(commits).where((F.col("document_no") == 0) & (F.col("part_no") == 0))
-        return first_parts.select(LEDGER_SCHEMA.names)
+def _requests(entries: DataFrame) -> DataFrame:
+    return entries.where(_has_request()).select(*REQUEST_KEY, "run_id")

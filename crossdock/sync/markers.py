@@ -12,6 +12,20 @@ from crossdock.sources.store import SnapshotTable
 MARKER_SCHEMA = schema_of(job=TEXT, body=TEXT, run_id=TEXT, action=TEXT)
 
 
+def read_marker_files(spark: SparkSession, path: str) -> DataFrame:
+    """The marker files `<path>/<job>/*.json` as rows of `sync_markers`, each copied at its modification time.
+
+    A file of no bytes gives no row, like one that is absent.
+    """
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    return files.select(
+        F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("job"),
+        F.col("_metadata.file_modification_time").alias("copied_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def parse_markers(markers: DataFrame) -> DataFrame:
     """Add `last_sync_text` as `body` states it and the wall time `last_sync`; null where unreadable."""
     return (

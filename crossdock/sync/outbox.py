@@ -12,10 +12,14 @@ from pyspark.sql.types import DataType, StructType
 
 from crossdock.functions.quantities import QUANTITY, QUANTITY_TOTAL, sum_quantity
 from crossdock.operators.documents import BODY_SCHEMA, DEFAULT_COMMENT, LINES, REQUEST_KEY, request_body
-from crossdock.sources.schemas import DATE, INT, TEXT, schema_of
-from crossdock.sources.store import AppendTable, Commit
+from crossdock.sources.schemas import DATE, INT, LONG, TEXT, schema_of
+from crossdock.sources.store import INDEX, AppendTable, Commit
 
 DOCUMENT_KEY = (*REQUEST_KEY, "run_id", "document_no")
+# A date and route that a run planned, the digest of that day's `receipts`, and the lines that came of it, maybe none.
+KEY_SCHEMA = schema_of(
+    business_date=DATE, from_warehouse=TEXT, to_warehouse=TEXT, run_id=TEXT, receipts=TEXT, line_count=LONG
+)
 
 
 def _record_schema(body: DataType) -> StructType:
@@ -44,9 +48,24 @@ class Outbox:
             compression=compression,
         )
 
-    def write_requests(self, parts: DataFrame, comment: str = DEFAULT_COMMENT, label: str = "requests") -> Commit:
-        """Add the rows of `request_parts`, each with the `run_id` that creates it. All appear or none does."""
-        return self.table.append(parts.withColumn("body", request_body(comment)), label)
+    def write_requests(
+        self, parts: DataFrame, comment: str = DEFAULT_COMMENT, label: str = "requests", keys: DataFrame | None = None
+    ) -> Commit:
+        """Add the rows of `request_parts`, each with the `run_id` that creates it. All appear or none does.
+
+        `keys`, rows of `KEY_SCHEMA`, are stored beside the requests, which `keys()` then need not open.
+        """
+        index = None if keys is None else keys.select(KEY_SCHEMA.names)
+        return self.table.append(parts.withColumn("body", request_body(comment)), label, index)
+
+    def keys(self, commits: Sequence[Commit]) -> DataFrame:
+        """A row of `KEY_SCHEMA` for each date and route that `commits` dealt with."""
+        indexed = [commit for commit in commits if commit.folder.has(INDEX)]
+        keys = self.table.read_index(indexed, KEY_SCHEMA)
+        if others := [commit for commit in commits if commit not in indexed]:
+            sizes = self.summaries(others).groupBy(*REQUEST_KEY, "run_id").agg(F.sum("line_count").alias("line_count"))
+            keys = keys.unionByName(sizes, allowMissingColumns=True)
+        return keys
 
     def lines(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """One row per stored line, with the values that its JSON holds."""
@@ -81,7 +100,7 @@ class Outbox:
         )
 
     def texts(self, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """One row per stored part: `request_id`, `part_no` and the JSON text of its `body`.
+        """One row per stored part: `request_id`, date and route, `part_no` and the JSON text of its `body`.
 
         An id is `<date>/<from>/<to>/<run>/<document>/<commit number>` in plain ASCII. The commit keeps it unique
         even if a caller uses one run id twice.
@@ -89,4 +108,4 @@ class Outbox:
         records = self.table.read(commits, _record_schema(TEXT).add("commit", TEXT))
         key = (F.url_encode(F.col(name).cast("string")) for name in DOCUMENT_KEY)
         request_id = F.concat_ws("/", *key, F.substring_index("commit", "-", 1).cast(INT))
-        return records.select(request_id.alias("request_id"), "part_no", "body")
+        return records.select(request_id.alias("request_id"), *REQUEST_KEY, "part_no", "body")

@@ -125,7 +125,7 @@ def read_sync_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 def advance_sync_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's marker as rebuilt from its last production run that went well."""
     markers = _empty_state(spark).markers
-    markers.put(last_syncs(read_tables(spark, data_dir, verify=["sync_runs"]).sync_runs))
+    markers.put(last_syncs(read_tables(spark, data_dir).sync_runs))
     return markers.read().select("job", F.col("last_sync_text").alias("last_sync"))
 
 

@@ -15,6 +15,7 @@ from crossdock.plans.transfers import line_sources, planned_lines
 from crossdock.sources.scratch import materialize
 from crossdock.sources.tables import Tables
 from crossdock.sync.job import ALL_DAYS, Run, SyncState, logged
+from crossdock.sync.outbox import KEY_SCHEMA
 
 _ITEM_KEY = (*REQUEST_KEY, "item_code")
 
@@ -23,13 +24,15 @@ def top_up(tables: Tables, state: SyncState, run: Run) -> DataFrame:
     """The `quantity` of each item by which the plan for `run.days` exceeds all that the outbox has requested.
 
     A production run adds a request with those lines for each date and route, after which nothing is missing.
-    Dates and routes without any request are left to the sync, and nothing is ever taken back.
+    Dates and routes that no sync has planned are left to it, and nothing is ever taken back.
     """
     with logged(run):
         missing = _missing_quantities(tables, state, run)
         if run.prod:
-            parts = request_parts(missing, ties=["item_code"], max_lines=run.max_lines)
-            state.outbox.write_requests(parts.withColumn("run_id", F.lit(run.run_id)), run.comment, "top-up")
+            lines = missing.withColumn("run_id", F.lit(run.run_id))
+            parts = request_parts(lines, (*REQUEST_KEY, "run_id"), ties=["item_code"], max_lines=run.max_lines)
+            keys = lines.groupBy(*REQUEST_KEY, "run_id").agg(F.count("*").alias("line_count")).to(KEY_SCHEMA)
+            state.outbox.write_requests(parts, run.comment, "top-up", keys)
             state.ledger.record()
         return missing
 
@@ -42,11 +45,12 @@ def _missing_quantities(tables: Tables, state: SyncState, run: Run) -> DataFrame
     lines = state.outbox.lines().where(days.contain("business_date"))
     requested = lines.select(*_ITEM_KEY, F.col("quantity").cast("long").alias("requested"))
 
-    balances = materialize(
+    balances = (
         planned.unionByName(requested, allowMissingColumns=True)
         .groupBy(*_ITEM_KEY)
         .agg(F.sum("planned").alias("planned"), F.zeroifnull(F.sum("requested")).alias("requested"))
     )
-    synced = balances.where(F.col("requested") > 0).select(*REQUEST_KEY).distinct()
+    synced = state.ledger.planned().where(days.contain("business_date"))
     short = balances.select(*_ITEM_KEY, (F.col("planned") - F.col("requested")).alias("quantity")).where("quantity > 0")
-    return lookup(short, synced, REQUEST_KEY, "left_semi", spread=["item_code"], hot_in=line_sources(tables))
+    missing = lookup(short, synced, REQUEST_KEY, "left_semi", spread=["item_code"], hot_in=line_sources(tables))
+    return materialize(missing)

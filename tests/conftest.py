@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from crossdock.operators import sequential
 from crossdock.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, session_settings, write_tables
@@ -42,6 +43,20 @@ def any_size(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def folded_rows(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """Fills with the number of rows that each pass of a recurrence folds for its hot groups."""
+    passes, with_starts = [], sequential._with_starts
+
+    def counted(pieces, starts):
+        started = with_starts(pieces, starts)
+        passes.append(started.selectExpr("sum(size(_rows))").first()[0])
+        return started
+
+    monkeypatch.setattr(sequential, "_with_starts", counted)
+    return passes
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crossdock.functions.dates import parse_iso_wall_time
 from crossdock.functions.markers import marker_time
 from crossdock.operators.runs import resolve_business_date
-from crossdock.sync.markers import MarkerStore, last_syncs, parse_markers
+from crossdock.sync.markers import MarkerStore, last_syncs, parse_markers, read_marker_files
 from tests.support import day, frame, rows_of, session_settings
 
 VALID_TIMES = {
@@ -124,3 +124,14 @@ def test_advancing_repairs_markers_and_never_moves_one_back(spark, tmp_path):
     ]
     store.advance(syncs)
     assert rows_of(store.read(), "job", "last_sync", "action") == [(job, time, "kept") for job, time, _ in merged]
+
+
+def test_marker_files_are_read_whole_with_or_without_a_byte_order_mark(spark, tmp_path):
+    marker = '{\r\n  "last_sync": "2024-01-16T00:30:00.123"\r\n}'
+    for job, body in (("plain", marker), ("Bodø 1+2", f"\ufeff{marker}"), ("cut off", marker[:20])):
+        (tmp_path / job).mkdir()
+        (tmp_path / job / "marker.json").write_bytes(body.encode())
+        (tmp_path / job / "notes.txt").write_text("not a marker")
+    synced = datetime(2024, 1, 16, 0, 30, 0, 123_000)
+    found = rows_of(parse_markers(read_marker_files(spark, str(tmp_path))), "job", "last_sync")
+    assert found == [("Bodø 1+2", synced), ("cut off", None), ("plain", synced)]

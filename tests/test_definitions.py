@@ -78,5 +78,5 @@ def test_on_the_sample_tables(spark, sample_data):
     assert all(outcome.result() > 0 for outcome in outcomes.values())
 
 
-def test_on_lines_that_are_dealt_out_over_idle_cores(spark, larger_data):
+def test_the_plan_of_the_largest_sample(spark, larger_data):
     assert rows_matching_sql(QUERIES["plan_transfers"](spark, larger_data), definition("plan_transfers"), larger_data)

@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from crossdock.operators import sequential
+from crossdock.operators import ordered
 from crossdock.operators.joins import lookup
 from crossdock.operators.ordered import SLICE, lower_median, max_of, running, slice_hot_groups, sum_of
 from crossdock.operators.sequential import Recurrence, scan_groups
@@ -80,34 +80,48 @@ def test_only_hot_groups_are_sliced(spark, as_if_large, rows):
     assert set(rows_of(groups.whole) + rows_of(groups.sliced.drop(SLICE))) == set(rows)
 
 
+def test_no_copy_is_stored_unless_a_group_is_hot(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "materialize", lambda rows: pytest.fail("the rows were stored"))
+    rows = spark.range(100_000).selectExpr("id", "id % 200 AS key")
+    # Each group exceeds a partition's share, but is far too small to trouble a task.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "100k", "spark.sql.shuffle.partitions": "1000"}
+    with session_settings(spark, settings):
+        assert slice_hot_groups(rows, ["key"], ["id"]).whole is rows
+
+
 def test_lower_median(spark, any_size):
     counts = [("even", 1, 2), ("even", 9, 2), ("odd", 1, 1), ("odd", 5, 1), ("odd", 9, 1), ("top", 1, 2), ("top", 7, 3)]
     medians = lower_median(frame(spark, "key string, value int, n long", counts), ["key"], "value", "n")
     assert rows_of(medians) == [("even", 1, 4), ("odd", 5, 3), ("top", 7, 5)]
 
 
-def scan_by_loop(rows, recurrence):
+def scan_by_loop(rows, step, start):
     expected = set()
     for group in in_groups(rows):
-        state = recurrence.start
+        state = start
         for row in group:
-            state = recurrence.step(state, row[1])
-            expected.add((*row, *state))
+            state = step(state, row[1])
+            expected.add((*row, state))
     return expected
 
 
-def test_a_recurrence_that_never_forgets_is_still_exact(spark, any_size, rows):
-    checksum = Recurrence(lambda state, turn: ((state[0] * 31 + turn) % 1_000_003,), ["turn"], {"checksum": 7})
+def test_a_recurrence_that_never_forgets_is_still_exact(spark, any_size, rows, folded_rows):
+    def step(checksum, turn):
+        return (checksum * 31 + turn) % 1_000_003
+
+    checksum = Recurrence(lambda state, row: {"checksum": step(state["checksum"], row["turn"])}, {"checksum": 7})
     result = scan_groups(frame(spark, SCHEMA, rows), ["key"], ["turn"], checksum)
-    assert set(rows_of(result)) == scan_by_loop(rows, checksum)
+    assert "Arrow" not in plan_of(result) and "Python" not in plan_of(result)
+    assert set(rows_of(result)) == scan_by_loop(rows, step, 7)
+    assert sum(folded_rows) <= 5 * len(rows)
 
 
 @pytest.mark.parametrize("every", [3, 550])
-def test_a_recurrence_that_forgets_or_rests_needs_few_passes(spark, as_if_large, monkeypatch, every):
-    walks, walk = [], sequential._walk
-    monkeypatch.setattr(sequential, "_walk", lambda *args: walks.append(1) or walk(*args))
+def test_a_recurrence_that_forgets_or_rests_needs_few_passes(spark, as_if_large, folded_rows, every):
+    def step(state, row):
+        return {"mark": F.when(row["turn"] % every == 1, row["turn"]).otherwise(state["mark"])}
+
     rows = [("hot", turn, 0) for turn in range(600)]
-    last_mark = Recurrence(lambda state, turn: (turn,) if turn % every == 1 else state, ["turn"], {"mark": 0})
-    result = scan_groups(frame(spark, SCHEMA, rows), ["key"], ["turn"], last_mark)
-    assert set(rows_of(result)) == scan_by_loop(rows, last_mark)
-    assert len(walks) <= 3
+    result = scan_groups(frame(spark, SCHEMA, rows), ["key"], ["turn"], Recurrence(step, {"mark": 0}))
+    assert set(rows_of(result)) == scan_by_loop(rows, lambda mark, turn: turn if turn % every == 1 else mark, 0)
+    assert len(folded_rows) <= 3

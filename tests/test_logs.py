@@ -13,7 +13,6 @@ from crossdock.logs.events import monitor_events
 from crossdock.logs.queries import batch_log_events
 from crossdock.logs.shipping import LogShipper
 from crossdock.logs.text import parse_records, read_log_lines
-from crossdock.operators import sequential
 from crossdock.sources.tables import read_tables
 from crossdock.sync.transports import SpoolFolder
 from tests.support import frame, rows_of, session_settings, spooled, utc
@@ -80,13 +79,14 @@ def test_flushes_equal_a_simulation_at_every_pace(spark, any_size):
     assert rows_of(buffer_flushes(frame(spark, "run_logs", rows + rows[::9]))) == flushes_by_simulation(rows)
 
 
-def test_a_run_that_is_one_long_flood_is_batched_in_parallel(spark, as_if_large, monkeypatch):
-    walks, walk = [], sequential._walk
-    monkeypatch.setattr(sequential, "_walk", lambda *args: walks.append(1) or walk(*args))
-    rows = events_after([1] * 6_011)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+@pytest.mark.parametrize(("gap", "partitions"), [(1, 16), (137, 8), (137, 64)])
+def test_a_flood_or_a_steady_run_takes_few_passes_in_any_number_of_slices(
+    spark, as_if_large, folded_rows, gap, partitions
+):
+    rows = events_after([gap] * 6_011)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         assert rows_of(buffer_flushes(frame(spark, "run_logs", rows))) == flushes_by_simulation(rows)
-    assert len(walks) <= 4
+    assert len(folded_rows) <= 4 and len(rows) < sum(folded_rows) <= 4 * len(rows)
 
 
 @pytest.mark.parametrize("data", ["awkward_data", "sample_data"])
@@ -113,15 +113,21 @@ def test_an_unreachable_monitor_does_not_fail_the_job(spark, tmp_path):
     assert rows_of(shipper.summaries(), "batch_no", "event_count") == [(0, 50), (1, 50), (2, 20)]
 
 
+def published(folder, listing="_CURRENT"):
+    """The folders that the newest text commit lists, found as a shell script would."""
+    newest = max(Path(folder).glob("text/*/_COMMITTED")).parent
+    return [Path(folder, "text", line) for line in (newest / listing).read_text().splitlines()]
+
+
 def text_on_disk(folder):
     days = defaultdict(str)
-    for path in sorted(Path(folder).glob("text/*/*/*.txt")):
-        days[path.parent.name.removeprefix("log_date=")] += path.read_bytes().decode()
+    for part in published(folder):
+        for path in sorted(part.glob("*.txt")):
+            days[part.stem.removeprefix("part=")] += path.read_bytes().decode()
     return days
 
 
 def test_the_archive_keeps_each_job_s_newest_days_as_ordered_text(spark, any_size, tmp_path):
-    archive = LogArchive(spark, str(tmp_path), keep=1)
     earlier = [
         (1, "busy", "run", "INFO", "expires", "2024-01-31T10:00"),
         (2, "busy", "run", "INFO", "expires too", "2024-02-01T10:00"),
@@ -134,8 +140,9 @@ def test_the_archive_keeps_each_job_s_newest_days_as_ordered_text(spark, any_siz
         (6, "busy", "run", "INFO", "newest", "2024-02-09T10:00"),
         (7, "busy", "run", "INFO", "too old already", "2024-01-01T10:00"),
     ]
-    archive.add(frame(spark, "run_logs", earlier))
-    archive.add(frame(spark, "run_logs", later + earlier[-1:]))
+    for events in (earlier, later + earlier[-1:]):
+        LogArchive(spark, str(tmp_path), keep=1).add(frame(spark, "run_logs", events))
+    assert set(tmp_path.glob("text/*/part=*")) == {*published(tmp_path), *published(tmp_path, "_EXPIRED")}
     assert text_on_disk(tmp_path) == {
         "2024-02-01": "2024-02-01 11:00:00 DEBUG [rare] stays\n",
         "2024-02-05": "2024-02-05 00:00:00 INFO [busy] \n"
@@ -145,6 +152,15 @@ def test_the_archive_keeps_each_job_s_newest_days_as_ordered_text(spark, any_siz
     }
 
 
+def test_an_event_rewrites_only_its_own_job_s_bucket(spark, tmp_path):
+    events = [(n, f"job {n % 40}", "run", "INFO", "", "2024-02-01T10:00") for n in range(41)]
+    LogArchive(spark, str(tmp_path)).add(frame(spark, "run_logs", events[:40]))
+    before = set(published(tmp_path))
+    LogArchive(spark, str(tmp_path), buckets=7).add(frame(spark, "run_logs", events[40:]))
+    assert len(before) == 4 and len(before & set(published(tmp_path))) == 3
+    assert text_on_disk(tmp_path)["2024-02-01"].count("\n") == 41
+
+
 def test_text_that_a_stopped_run_did_not_write_is_made_up_for(spark, tmp_path, monkeypatch):
     stopped = LogArchive(spark, str(tmp_path))
     monkeypatch.setattr(stopped, "_write_text", lambda: None)

@@ -40,6 +40,8 @@ CASES = {
     "sizes are truncated": (100, 7, 10, "6.9", 24, 12),
     "allocations are truncated": ("2.000001", 50, 10, None, None, 1),
     "vanishes at six places": ("0.000001", 1, 10, None, None, None),
+    "a percentage with all its digits": ("0.000001", 10**12, 10, None, None, 10_000),
+    "and with a fraction": ("0.0001", "1000000000000.999999", 10, None, None, 1_000_000),
     "beyond 64-bit millionths": ("9999999999998.000001", 100, 10, None, None, 9_999_999_999_999),
 }
 PLANNED = {name: case[-1] for name, case in CASES.items() if case[-1]}
@@ -66,7 +68,10 @@ def one_item_per_case(folder, cases):
     [
         (Rules(), {}),
         (Rules(zero_override="exclude"), {"zero falls back": None}),
-        (Rules(rounding="half_up"), {"sizes are truncated": 7, "allocations are truncated": 2}),
+        (
+            Rules(rounding="half_up"),
+            {"sizes are truncated": 7, "allocations are truncated": 2, "and with a fraction": 1_000_001},
+        ),
         (Rules(outer_threshold=Decimal("0.69")), {"exactly 70 percent is not promoted": 10}),
     ],
 )
@@ -122,6 +127,7 @@ LINES = st.tuples(
 @given(lines=st.lists(LINES, min_size=50, max_size=150))
 def test_arithmetic_equals_exact_fractions(spark, rounding, lines):
     lines = [*lines, (Decimal("100.000001"), Decimal("99.999999"), 1, 1)]
+    lines += [(Decimal(quantity), Decimal("9999999999999.999999"), 1, 1) for quantity in ("99.999999", "-0.500001")]
     rows = frame(spark, "quantity decimal(19,6), pct decimal(19,6), inner_pack int, outer_pack int", lines)
     share = F.col("quantity"), F.col("pct"), rounding
     planned = round_to_packs(units_for(*share), F.col("inner_pack"), F.col("outer_pack"), Decimal("0.7"))

@@ -13,9 +13,9 @@ from crossdock.session import briefly_set
 from crossdock.sources.ingest import SourceStore
 from crossdock.sources.schemas import DATE, LONG, SOURCE_SCHEMAS, SchemaMismatch, schema_of
 from crossdock.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
-from crossdock.sources.store import AppendTable, DailyTable, SnapshotTable
+from crossdock.sources.store import AppendTable, SnapshotTable, SplitTable
 from crossdock.sources.tables import read_tables
-from tests.support import day, files_under, frame, rows_of
+from tests.support import day, files_under, frame, rows_of, write_tables
 
 SCHEMA = schema_of(day=DATE, value=LONG)
 MONDAY, TUESDAY, WEDNESDAY = day("2024-01-15"), day("2024-01-16"), day("2024-01-17")
@@ -46,16 +46,28 @@ def test_appends_add_up_in_a_folder_with_an_odd_name(spark, tmp_path, rows):
     assert rows_of(table.read()) == [(MONDAY, 1), (MONDAY, 1), (TUESDAY, 2)]
 
 
-def test_replacing_days_leaves_the_files_of_other_days_alone(spark, any_size, tmp_path, rows):
-    table = DailyTable(spark, str(tmp_path), SCHEMA, "day")
-    table.replace_days(rows((MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)), [MONDAY, TUESDAY, WEDNESDAY])
-    monday = files_under(table.day_folders()[MONDAY].path)
+def test_replacing_parts_leaves_the_files_of_other_parts_alone(spark, any_size, tmp_path, rows):
+    table = SplitTable(spark, str(tmp_path), SCHEMA, "day")
+    table.update(rows((MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)))
+    monday = files_under(table.folders()["2024-01-15"][0].path)
     table.merge(rows((TUESDAY, 20)), lambda stored, added: stored.union(added))
-    table.replace_days(rows(), [WEDNESDAY])
+    table.update(rows(), replacing=[WEDNESDAY])
 
-    reopened = DailyTable(spark, str(tmp_path), SCHEMA, "day")
+    reopened = SplitTable(spark, str(tmp_path), SCHEMA, "day")
     assert rows_of(reopened.read()) == [(MONDAY, 1), (TUESDAY, 2), (TUESDAY, 20)]
-    assert files_under(reopened.day_folders()[MONDAY].path) == monday
+    assert files_under(reopened.folders()["2024-01-15"][0].path) == monday
+    reopened.discard_superseded()
+    assert len(reopened.superseded()) == 2
+    table.discard_superseded()
+    assert reopened.superseded() == [] and reopened.read().count() == 3
+
+
+def test_a_part_that_is_added_to_again_and_again_stays_in_few_folders(spark, tmp_path, rows):
+    table = SplitTable(spark, str(tmp_path), SCHEMA, "day")
+    for value in range(10):
+        table.update(rows((MONDAY, value)))
+    assert len(table.folders()["2024-01-15"]) == 2
+    assert rows_of(table.read([MONDAY, TUESDAY])) == [(MONDAY, value) for value in range(10)]
 
 
 def test_only_a_writer_s_own_superseded_folders_are_removed(spark, tmp_path, rows):
@@ -63,7 +75,8 @@ def test_only_a_writer_s_own_superseded_folders_are_removed(spark, tmp_path, row
     table = SnapshotTable(spark, str(tmp_path), SCHEMA)
     own = table.replace(rows((MONDAY, 2)))
     table.replace(rows((MONDAY, 3)))
-    assert table.discard_superseded() == [earlier.folder.path]
+    table.discard_superseded()
+    assert [folder.path for folder in table.superseded()] == [earlier.folder.path]
     assert Path(earlier.folder.path).exists() and not Path(own.folder.path).exists()
     assert rows_of(table.read()) == [(MONDAY, 3)]
 
@@ -107,6 +120,13 @@ def test_a_wrong_schema_is_refused(spark, tmp_path, columns, complaint):
         read_tables(spark, str(tmp_path), verify=["units"])
 
 
+def test_a_plan_is_refused_when_a_percentage_column_is_missing(spark, tmp_path):
+    folder = write_tables(tmp_path)
+    pq.write_table(pa.table({"item_code": ["a"], "group_id": [1]}), tmp_path / "item_master.parquet")
+    with pytest.raises(SchemaMismatch, match="item_pct is missing"):
+        transfer_plan(read_tables(spark, folder))
+
+
 @pytest.mark.parametrize("verify", [[], ["units"]])
 def test_columns_are_read_by_name(spark, tmp_path, verify):
     pq.write_table(pa.table({"remark": ["x"], "unit_code": ["I6"], "unit_id": [1]}), tmp_path / "units.parquet")

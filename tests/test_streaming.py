@@ -1,7 +1,9 @@
 """The streaming jobs give their batch results, whatever the batches and wherever they are stopped."""
 
+from collections import defaultdict
 from contextlib import suppress
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +16,7 @@ from crossdock.streaming.monitoring import ErrorAlerts, LiveMarkers, LogForwarde
 from crossdock.streaming.receipts import DayCloser, LivePlan, LiveTotals, ReceiptMatcher
 from crossdock.sync.transports import SpoolFolder
 from tests.awkward import awkward_tables
-from tests.support import rows_matching_sql, day, rows_of, spooled, utc, write_table, write_tables
+from tests.support import day, frame, rows_matching_sql, rows_of, side_by_side, spooled, utc, write_table, write_tables
 
 ROWS = awkward_tables()
 
@@ -139,7 +141,7 @@ def test_a_late_report_never_moves_a_marker_back(stream, awkward_data):
 def test_each_event_is_forwarded_once_in_small_ordered_arrays(stream, tmp_path, awkward_data):
     monitor = SpoolFolder(str(tmp_path / "monitor"))
     stream.of(LogForwarder, monitor).deliver(run_logs=ROWS["run_logs"][::4])
-    stream.deliver(run_logs=ROWS["run_logs"])
+    stream.deliver(stop_after_writes=[1, 1], run_logs=ROWS["run_logs"])
     job = stream.deliver(stop_after_writes=[1], run_logs=ROWS["run_logs"][::7])
     event_count = rows_matching_sql(job.result().drop("batch_id"), definition("shape_log_events"), awkward_data)
 
@@ -188,6 +190,49 @@ def test_an_alert_is_withdrawn_when_a_timely_close_arrives_late(stream):
         event(8, "never opened", "closed", 0),
         event(0, "killed", "opened", 0, job="true job"),
     ]
-    job = stream.deliver(stop_after_writes=[1], run_logs=later + opened)
+    job = stream.deliver(stop_after_writes=[1, 1], run_logs=later + opened)
     alerts = rows_of(job.result(), "run_id", "job", "status")
     assert alerts == [("killed", "true job", "unfinished"), ("slow", "job", "slow")]
+
+
+@pytest.fixture(scope="module")
+def files_opened(spark, tmp_path_factory):
+    """Per job, how many stored files each of 30 daily batches opened. Each also brings a row for the day before."""
+    folder, read, opened = tmp_path_factory.mktemp("month"), StoredTable._read, defaultdict(list)
+    jobs = {
+        "forwarder": LogForwarder(spark, str(folder / "forwarder"), SpoolFolder(str(folder / "monitor"))),
+        "errors": ErrorAlerts(spark, str(folder / "errors")),
+        "runs": UnfinishedRunAlerts(spark, str(folder / "runs"), buckets=1),
+        "matcher": ReceiptMatcher(spark, str(folder / "matcher"), ids_per_run=10),
+    }
+
+    def counting(table, *arguments):
+        rows = read(table, *arguments)
+        opened[Path(table.root.path).parent.name][-1] += len(rows.inputFiles())
+        return rows
+
+    def feed(name):
+        for n in range(1, 31):
+            today, yesterday = (utc("2024-03-01T12:00") + timedelta(days=n - age) for age in (0, 1))
+            rows = {
+                "run_logs": [
+                    (2 * n, "job", f"run {n}", "ERROR", "run opened", today),
+                    (2 * n + 1, "job", f"run {n - 1}", "ERROR", "run closed", yesterday),
+                ],
+                "receipts": [(10 * n, today.date(), today), (10 * n - 9, yesterday.date(), today)],
+                "receipt_lines": [(10 * n + late, 0, "item", 1, "999") for late in range(3)],
+            }
+            opened[name].append(0)
+            batch = jobs[name].prepare(*(frame(spark, table, rows[table]) for table in jobs[name].inputs))
+            jobs[name].apply_batch(batch, f"batch-{n}")
+        return opened[name]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "_read", counting)
+        return side_by_side(feed, jobs)
+
+
+@pytest.mark.parametrize("name", ["forwarder", "errors", "runs", "matcher"])
+def test_a_batch_opens_no_more_files_as_history_grows(files_opened, name):
+    per_batch = files_opened[name].result()
+    assert 0 < max(per_batch[10:]) <= max(per_batch[:10])

@@ -9,14 +9,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from crossdock.operators.documents import build_requests, number_lines, requests_to_json
+from crossdock.operators.documents import LINES, build_requests, number_lines, request_parts, requests_to_json
 from crossdock.plans.incremental import StoredPlan
 from crossdock.plans.transfers import PLAN_SCHEMA, planned_lines, transfer_plan
 from crossdock.sources.tables import read_tables
-from crossdock.sync import run_queue
+from crossdock.sync import job, run_queue
 from crossdock.sync.job import ALL_DAYS, Days, Run, SyncState, catch_up, create_requests, sync_transfers
 from crossdock.sync.top_up import top_up
-from tests.support import day, files_under, frame, rows_of, utc, write_tables
+from tests.support import day, files_under, frame, plan_of, rows_of, utc, write_tables
 
 CLOCK = utc("2024-01-15T23:30")
 MONDAY, TUESDAY = day("2024-01-15"), day("2024-01-16")
@@ -100,6 +100,41 @@ def test_a_rerun_adds_a_request_only_when_forced(tables, state, tmp_path, caplog
     assert rows_of(state.markers.read(), "last_sync") == [(datetime(2024, 1, 16, 10),)] * 3
 
 
+def test_a_rerun_with_nothing_due_touches_no_receipt_line(tables, state):
+    sync_transfers(tables, state, Run(prod=True, days=ALL_DAYS))
+    for prod in (False, True):
+        assert rows_of(sync_transfers(tables.replace(receipt_lines=None), state, Run(prod=prod, days=ALL_DAYS))) == []
+
+
+def test_catching_up_one_day_reads_only_the_lines_near_its_receipts(tables, as_if_large, state, monkeypatch):
+    sync_transfers(tables, state, Run(prod=True, clock=CLOCK))
+    read = []
+    monkeypatch.setattr(job, "planned_lines", lambda given, rules: read.append(given) or planned_lines(given, rules))
+    assert rows_of(sync_transfers(tables, state, Run(prod=True, days=ALL_DAYS))) == [(TUESDAY, "999", "221", 1)]
+    assert "GreaterThanOrEqual(receipt_id,5), LessThanOrEqual(receipt_id,5)" in plan_of(read[0].receipt_lines)
+
+
+def test_a_day_that_gave_nothing_is_planned_again_once_it_gains_a_receipt(spark, tables, state):
+    without_lines = frame(spark, "receipts", [(99, TUESDAY, "2024-01-16T09:00")])
+    tuesday = Run(prod=True, days=Days(TUESDAY, TUESDAY))
+    assert rows_of(sync_transfers(tables.replace(receipts=without_lines), state, tuesday)) == []
+    assert rows_of(sync_transfers(tables, state, tuesday)) == [(TUESDAY, "999", "221", 1)]
+
+
+def test_a_top_up_serves_a_day_that_gave_nothing_until_its_items_were_corrected(tables, state):
+    sync_transfers(tables.replace(item_master=tables.item_master.limit(0)), state, Run(prod=True, days=Days(TUESDAY)))
+    assert rows_of(top_up(tables, state, Run(prod=True))) == [(TUESDAY, "999", "221", "a", 7)]
+    assert rows_of(state.ledger.read(), "business_date") == [(TUESDAY,)]
+
+
+def test_recording_the_ledger_opens_no_request(tables, state, tmp_path):
+    create_requests(tables, state, Run(prod=True, days=ALL_DAYS))
+    for path in tmp_path.glob("outbox/*/*/*.json.gz"):
+        path.write_bytes(b"deliberately corrupted for the test")
+    state.ledger.record()
+    assert rows_of(state.ledger.read(), "business_date") == [(MONDAY,), (TUESDAY,)]
+
+
 def test_a_failed_write_is_logged_and_leaves_no_marker(tables, state, caplog):
     too_much = tables.replace(item_groups=tables.item_groups.withColumn("group_pct", F.col("group_pct") * 10**15))
     with pytest.raises(Exception, match="OUT_OF_RANGE"):
@@ -156,9 +191,13 @@ def test_each_queued_production_run_writes_what_had_arrived(spark, any_size, tab
 
 
 def test_documents_do_not_depend_on_partitioning_or_part_size(tables, as_if_large):
-    plan = transfer_plan(tables).repartition(5)
-    (text,) = requests_to_json(build_requests(plan, part_lines=2)).where(F.col("business_date") == MONDAY).collect()
-    assert json.loads(text.body) == MONDAY_REQUEST
+    on_monday = F.col("business_date") == MONDAY
+    requests = build_requests(planned_lines(tables).repartition(5), tables.routes, part_lines=2)
+    (whole,) = requests.where(on_monday).collect()
+    assert whole.asDict(recursive=True) == MONDAY_REQUEST | {"business_date": MONDAY}
+    texts = requests_to_json(request_parts(transfer_plan(tables).repartition(5), part_lines=4)).where(on_monday)
+    parts = [json.loads(body) for _, body in rows_of(texts, "part_no", "body")]
+    assert parts == [MONDAY_REQUEST | {LINES: MONDAY_REQUEST[LINES][first : first + 4]} for first in (0, 4)]
 
 
 def test_lines_are_ordered_by_full_upper_case_and_code_point(spark):
@@ -175,13 +214,24 @@ def test_the_stored_plan_follows_arrivals_and_ends_equal_to_the_whole_plan(spark
 
     stored = StoredPlan(spark, str(tmp_path))
     before, autumn = files_under(tmp_path), stored.table.read_days([day("2023-10-28")]).inputFiles()
-    arrivals = {loaded_at.date().replace(day=1) for (loaded_at,) in rows_of(planned_lines(tables), "loaded_at")}
+    arrivals = {loaded_at.date().replace(day=1) for (loaded_at,) in rows_of(tables.receipts, "loaded_at")}
     assert stored.refresh(tables) == sorted(load for load in arrivals if load.year == 2024)
     assert before.items() <= files_under(tmp_path).items()
     assert stored.table.read_days([day("2023-10-28")]).inputFiles() == autumn != []
     assert rows_of(stored.table.read(), *PLAN_SCHEMA.names) == rows_of(transfer_plan(tables))
 
 
+def test_loads_out_of_order_or_from_the_future_lose_no_rows_and_an_empty_one_is_recorded(spark, tables, tmp_path):
+    arrivals = list(enumerate(["2031-01-01", "2024-03-01", "2024-01-20", "2024-01-16", None, "2024-02-01"], 1))
+    stored = StoredPlan(spark, str(tmp_path))
+    for known in (1, 3, 6):
+        so_far = tables.replace(receipts=frame(spark, "receipts", [(n, MONDAY, at) for n, at in arrivals[:known]]))
+        merged = stored.refresh(so_far)
+    assert merged == [day("2024-01-01"), day("2024-02-01")] and len(stored.finished_loads()) == 4
+    assert stored.refresh(so_far) == []
+    assert rows_of(stored.table.read(), *PLAN_SCHEMA.names) == rows_of(transfer_plan(so_far))
+
+
 def test_impossible_arguments_are_rejected():
     with pytest.raises(ValueError, match="time zone"):
         replace(Run(), clock=datetime(2024, 1, 1))
