@@ -102,7 +102,7 @@ def removed_positions(sequences: Sequence[tuple], window: int, within_document:
     for sequence in sequences:
         for _, content, time in windows(*sequence):
             earliest[content] = min(time, earliest.get(content, time))
-    later = [[start for start, content, time in windows(*sequence) if earliest[content] < time] for sequence in sequences]
+    later = [[start for start, content, time in windows(*row) if earliest[content] < time] for row in sequences]
     return [set().union(*(range(start, start + window) for start in starts)) for starts in later]
 
 

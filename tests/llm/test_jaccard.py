@@ -48,7 +48,7 @@ def test_crowded_homes_lose_and_double_no_link(spark, as_if_large):
 
 def test_a_large_group_of_near_copies_is_not_compared_block_against_block(spark, monkeypatch):
     compared, compare = [], jaccard._compare
-    monkeypatch.setattr(jaccard, "_compare", lambda seats, *rest: compared.append(seats.count()) or compare(seats, *rest))
+    monkeypatch.setattr(jaccard, "_compare", lambda rows, *rest: compared.append(rows.count()) or compare(rows, *rest))
     docs = frame(spark, DOCUMENTS, [(n, f"{prose(0, 200)} copy{n}") for n in range(1000)])
     assert set(rows_of(jaccard_groups(docs, block_sets=20), "component_id")) == {(0,)}
     assert sum(compared) == 2 * 1000

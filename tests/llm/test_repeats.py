@@ -63,7 +63,9 @@ def test_odd_and_overlapping_documents(spark, check, window):
     check(spark, odd_documents() + overlapping_documents(1, 90), window)
 
 
-@pytest.mark.parametrize(("check", "window"), [(check_words, 50), (check_words, 2), (check_bytes, 100), (check_bytes, 9)])
+@pytest.mark.parametrize(
+    ("check", "window"), [(check_words, 50), (check_words, 2), (check_bytes, 100), (check_bytes, 9)]
+)
 def test_crowded_prefixes_are_split_and_lengthened(spark, as_if_large, check, window):
     docs = overlapping_documents(2, 60)
     check(spark, [*docs, *docs[-3:] * 8, *((None, text) for _, text in docs[-9:])], window, group_segments=4)
@@ -106,7 +108,8 @@ def test_no_group_outgrows_its_limit_when_every_document_has_one_passage(spark,
         return search_groups(grouped, *arguments)
 
     monkeypatch.setattr(repeats, "_search_groups", measured)
-    check_words(spark, [(n, f"{prose(n, 20)} {prose(-1, 60)} {prose(-n, 20)}") for n in range(900)], 50, group_segments=50)
+    docs = [(n, f"{prose(n, 20)} {prose(-1, 60)} {prose(-n, 20)}") for n in range(900)]
+    check_words(spark, docs, 50, group_segments=50)
     assert len(largest) > 1 and max(largest) < 100
 
 
