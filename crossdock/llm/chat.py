@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from crossdock.llm.corpus import text_string
 from crossdock.llm.tasks import Columns, map_batches
+from crossdock.operators.ordered import running, sum_of
 
 # The template of a turn is TURN role TEXT text END.
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -24,11 +25,13 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 _NEEDS_ESCAPE = re.compile(r"<(?=\||/?s>|</?SYS>>)|\[(?=/?INST\])|\\")
 _ESCAPE = re.compile(r"\\(.)")
 _TOKENS_PER_BATCH = 1 << 17
+# Some hundred thousand tokens.
+SECTION_BYTES = 1 << 20
 
 TREE_SCHEMA = """
     input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     turns array<struct<start int, stop int, n_conversations int, ancestors array<struct<start int, stop int>>>>,
-    conversations array<struct<conv_id long, last_turn int>>
+    conversations array<struct<conv_id long, section long, is_whole boolean, last_turn int>>
 """
 
 
@@ -65,10 +68,10 @@ class _Tree:
     position_ids: list[int] = field(default_factory=list)
     loss_mask: list[bool] = field(default_factory=list)
     turns: list[dict] = field(default_factory=list)
-    conversations: list[tuple[int | None, int]] = field(default_factory=list)
+    conversations: list[dict] = field(default_factory=list)
     path: list[int] = field(default_factory=list)
 
-    def add(self, conv_id: int | None, shared: int, new_turns: Sequence[_Turn]) -> None:
+    def add(self, conversation: dict, shared: int, new_turns: Sequence[_Turn]) -> None:
         """Add a conversation that leaves the previous one after `shared` turns."""
         del self.path[shared:]
         for turn in new_turns:
@@ -81,7 +84,7 @@ class _Tree:
             self.turns.append(dict(start=start, stop=len(self.input_ids), n_conversations=0, ancestors=ancestors))
         for number in self.path:
             self.turns[number]["n_conversations"] += 1
-        self.conversations.append((conv_id, self.path[-1]))
+        self.conversations.append(conversation | {"last_turn": self.path[-1]})
 
     def row(self) -> tuple:
         return self.input_ids, self.position_ids, self.loss_mask, self.turns, self.conversations
@@ -113,6 +116,7 @@ def format_chat_trees(
     learn_from: str = "assistant",
     max_tokens: int = 16_384,
     max_conversations: int = 1024,
+    section_bytes: int = SECTION_BYTES,
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into one row of `TREE_SCHEMA` per tree.
 
@@ -121,8 +125,9 @@ def format_chat_trees(
 
     Conversations are sorted by their turns and cut into ranges, so that those with the same opening are neighbours
     and even a very common opening is spread over many tasks. A tree ends with its range, at `max_conversations`, or
-    before it would exceed `max_tokens`. A conversation is never cut and must fit in memory; a longer one gets a tree
-    to itself and its copies.
+    before it would exceed `max_tokens`. A longer conversation gets a tree to itself and its copies. One that exceeds
+    even `section_bytes` goes on, between turns, in further sections with trees of their own, so that no row or task
+    has to hold it whole.
 
     Every row is a turn, repeated rows included. They are ordered by `turn`, null last, and on ties by role and text.
     A null role or text is empty, and all rows with a null `conv_id` form one conversation.
@@ -139,30 +144,40 @@ def format_chat_trees(
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         tree, current = _Tree(), []
         for conversation in (row for batch in batches for row in batch.to_pylist()):
-            same = [turn.said == said for turn, said in zip(current, conversation["said"])]
-            shared = [*same, False].index(False)
-            current[shared:] = map(encoded, conversation["said"][shared:])
+            said = conversation.pop("said")
+            shared = [*(turn.said == entry for turn, entry in zip(current, said)), False].index(False)
+            current[shared:] = map(encoded, said[shared:])
             added = sum(len(turn.ids) for turn in current[shared:])
             too_long = added and len(tree.input_ids) + added > max_tokens
             if tree.conversations and (not shared or too_long or len(tree.conversations) == max_conversations):
                 yield tree.row()
                 tree, shared = _Tree(), 0
-            tree.add(conversation["conv_id"], shared, current[shared:])
+            tree.add(conversation, shared, current[shared:])
         if tree.conversations:
             yield tree.row()
 
-    said = F.struct(text_string(turns, "role"), text_string(turns)).alias("said")
-    in_order = F.sort_array(F.collect_list(F.struct(turns["turn"].isNull(), turns["turn"], said)))
-    conversations = turns.groupBy(turns["conv_id"].cast("long").alias("conv_id")).agg(in_order["said"].alias("said"))
     path = F.transform("said", lambda turn: F.xxhash64(turn))
-    neighbours = conversations.withColumn("path", path).orderBy("path", "conv_id").drop("path")
-    return map_batches(neighbours, lambda batches: _in_batches(trees(batches), sized_by=0), TREE_SCHEMA)
+    neighbours = _sections(turns, section_bytes).withColumn("path", path).orderBy("path", "conv_id", "section")
+    return map_batches(neighbours.drop("path"), lambda batches: _in_batches(trees(batches), sized_by=0), TREE_SCHEMA)
+
+
+def _sections(turns: DataFrame, section_bytes: int) -> DataFrame:
+    """Per `conv_id` and `section`, what was `said`, in order, and whether that `is_whole` conversation."""
+    rows = turns.select(turns["conv_id"].cast("long"), "turn", text_string(turns, "role"), text_string(turns))
+    size = F.octet_length("role") + F.octet_length("text") + len(TURN + TEXT + END)
+    order = [F.isnull("turn"), "turn", "role", "text"]
+    placed = running(rows, ["conv_id"], order, offset=sum_of(size, "before"), total=sum_of(size, "group"))
+    section = F.floor(F.col("offset") / section_bytes).alias("section")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", F.struct("role", "text").alias("said"))))
+    is_whole = F.sum(size) == F.max("total")
+    return placed.groupBy("conv_id", section).agg(is_whole.alias("is_whole"), in_order["said"].alias("said"))
 
 
 def read_chat_trees(trees: DataFrame, tokenizer_path: str) -> DataFrame:
     """The conversations in `trees`, decoded from the tokens that their last turn attends to.
 
-    Returns `conv_id`, the `formatted` text, its unescaped `turns`, and the unescaped `loss_text` under the loss mask.
+    Returns, per `conv_id` and ascending `section`, whether it `is_whole`, the `formatted` text, its unescaped `turns`,
+    and the unescaped `loss_text` under the loss mask.
     """
     tokenizer = _chat_tokenizer(tokenizer_path)
 
@@ -170,7 +185,7 @@ def read_chat_trees(trees: DataFrame, tokenizer_path: str) -> DataFrame:
         for tree in (row for batch in batches for row in batch.to_struct_array()):
             ids, learned = (np.asarray(tree[name].values) for name in ("input_ids", "loss_mask"))
             for conversation in tree["conversations"].as_py():
-                intervals = _intervals_through(tree["turns"][conversation["last_turn"]].as_py())
+                intervals = _intervals_through(tree["turns"][conversation.pop("last_turn")].as_py())
                 seen = np.concatenate([np.arange(span["start"], span["stop"]) for span in intervals])
                 formatted, loss_text = (
                     tokenizer.decode(ids[chosen].tolist(), skip_special_tokens=False)
@@ -178,8 +193,9 @@ def read_chat_trees(trees: DataFrame, tokenizer_path: str) -> DataFrame:
                 )
                 rendered = formatted.split(END)[:-1]
                 turns = [tuple(map(unescape, turn.removeprefix(TURN).split(TEXT))) for turn in rendered]
-                yield conversation["conv_id"], formatted, turns, unescape(loss_text)
+                yield *conversation.values(), formatted, turns, unescape(loss_text)
 
-    schema = "conv_id long, formatted string, turns array<struct<role string, text string>>, loss_text string"
+    schema = """conv_id long, section long, is_whole boolean,
+                formatted string, turns array<struct<role string, text string>>, loss_text string"""
     needed = trees.select("input_ids", "loss_mask", "turns", "conversations")
-    return map_batches(needed, lambda batches: _in_batches(conversations(batches), sized_by=1), schema)
+    return map_batches(needed, lambda batches: _in_batches(conversations(batches), sized_by=3), schema)

@@ -29,6 +29,8 @@ from crossdock.llm.tasks import Columns, with_computed
 
 _SPACE_MARK = "▁"
 _PORTION_CHARACTERS = 1 << 19
+# A run without a natural break gets a piece boundary this often, which bounds the steps and the size of a lattice.
+_LONGEST_BLOCK = 1024
 _NO_PIECE = -1
 
 
@@ -89,6 +91,9 @@ class PieceModel:
         is_edge[1:-1] = ~self._joinable.take(joining[:-1] * len(self._joinable) + joining[1:])
         is_edge[bounds] = True
         edges = np.flatnonzero(is_edge)
+        for block in np.flatnonzero(np.diff(edges) > _LONGEST_BLOCK):
+            is_edge[edges[block] : edges[block + 1] : _LONGEST_BLOCK] = True
+        edges = np.flatnonzero(is_edge)
 
         # Each position has its own random number, so a draw does not depend on the rows around it.
         counters = ranges(seeds, np.diff(bounds)).view(np.uint64)

@@ -126,7 +126,7 @@ def _repeated_spans(texts: DataFrame, search: Search) -> DataFrame:
 
 @stored_step
 def _shared_starts(texts: DataFrame, search: Search) -> DataFrame:
-    """Per document, the `starts` of the segments whose prefix occurs more than once. No text is shuffled for this."""
+    """Per document, the `starts` of the segments whose prefix occurs elsewhere too. No text is shuffled for this."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in in_portions(batches):
@@ -137,8 +137,9 @@ def _shared_starts(texts: DataFrame, search: Search) -> DataFrame:
             yield segments.prefix, batch["doc_rank"].take(segments.row), segments.first - symbols.bounds[segments.row]
 
     anchors = materialize(map_batches(texts.drop("text_key"), prefixes, "prefix long, doc_rank long, start int"))
+    recurs = F.count("*") > 1 if search.within_document else F.min("doc_rank") < F.max("doc_rank")
     # With both sides stored, adaptive execution can split a frequent prefix over several tasks.
-    shared = materialize(anchors.groupBy("prefix").count().where(F.col("count") > 1).select("prefix"))
+    shared = materialize(anchors.groupBy("prefix").agg(recurs.alias("recurs")).where("recurs").select("prefix"))
     return anchors.join(shared, "prefix", "left_semi").groupBy("doc_rank").agg(F.collect_set("start").alias("starts"))
 
 

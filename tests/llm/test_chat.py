@@ -44,7 +44,7 @@ def test_shared_turns_are_emitted_once_with_positions_and_ancestors(spark):
     ]
     assert tree.position_ids == [*range(16), *range(5, 16)]
     assert [at for at, learned in enumerate(tree.loss_mask) if learned] == [9, 20]
-    sharing = {conv_id: tree.turns[last].n_conversations for conv_id, last in tree.conversations}
+    sharing = {entry.conv_id: tree.turns[entry.last_turn].n_conversations for entry in tree.conversations}
     assert sharing == {1: 2, 2: 1, 3: 4, 4: 2}
 
 
@@ -69,6 +69,15 @@ def test_a_common_opening_gives_many_bounded_trees(spark, as_if_large):
     assert {conv_id: loss_text for conv_id, (_, loss_text) in read_back(trees).items()} == answers
 
 
+def test_a_conversation_with_a_third_of_all_rows_comes_in_bounded_sections(spark, any_size):
+    texts = [prose(number, 5) for number in range(600)]
+    rows = dialogue(0, *texts) + [row for number in range(1, 601) for row in dialogue(number, "Hi", "Hello")]
+    trees = format_chat_trees(frame(spark, TURNS, rows), TOKENIZER, section_bytes=2000)
+    sections = read_chat_trees(trees, TOKENIZER).where("NOT is_whole").orderBy("section").collect()
+    assert [turn.text for section in sections for turn in section.turns] == texts
+    assert max(len(section.formatted) for section in sections) < 2100
+
+
 def test_empty_table_and_lossy_tokenizer(spark):
     assert read_back(format_chat_trees(frame(spark, TURNS, []), TOKENIZER)) == {}
     with pytest.raises(ValueError, match="does not give back"):

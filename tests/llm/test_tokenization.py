@@ -108,7 +108,7 @@ def test_segmentations_are_drawn_in_proportion_to_their_weight(model, library_mo
 
 
 def test_odd_documents_survive_the_round_trip(spark):
-    docs = odd_documents()
+    docs = [*odd_documents(), (99, "ab" * 1_000_000)]
     encoded = encode_pieces(with_clashes(spark, docs, "piece_ids", "decoded_text"), PIECES)
     decoded = rows_of(decode_pieces(encoded, PIECES), "doc_id", "decoded_text", "lossless")
     assert decoded == in_order([(doc_id, text or "", True) for doc_id, text in docs])
