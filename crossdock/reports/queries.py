@@ -4,7 +4,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crossdock.reports import coverage, health, sketches, volume
+from crossdock.reports import balances, coverage, health, sketches, volume
 from crossdock.sources.scratch import scratch_folder
 from crossdock.sources.tables import read_tables
 
@@ -34,6 +34,11 @@ def rolling_inbound_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.inbound_load(read_tables(spark, data_dir))
 
 
+def projected_stock_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each warehouse's running balance of each item, from goods received and planned transfers in and out."""
+    return balances.stock_balances(read_tables(spark, data_dir))
+
+
 def request_pick_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outer packs, inner packs and loose units to pick for each item of each request."""
     return volume.pick_lists(read_tables(spark, data_dir))

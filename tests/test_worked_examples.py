@@ -323,3 +323,19 @@ def test_the_cascade_equals_a_walk_along_every_path(spark, tiny_data, sample_pla
     assert max(hop for _, hop, _, _ in sent) > 1
     expected = sorted((*key, len(quantities), sum(quantities)) for key, quantities in sent.items())
     assert rows_of(QUERIES["cascade_transfers"](spark, tiny_data)) == expected
+
+
+def test_stock_balances_follow_receipts_and_both_ends_of_each_transfer(ask):
+    loose = [(place, *rest) for place, item, *rest in ask("projected_stock_balances") if item == "loose"]
+    assert loose == [
+        ("A", FIRST_DAY, 7, 0, 16, -9),
+        ("A", WEEK_LATER, Decimal("7.5"), 0, 20, Decimal("-21.5")),
+        ("B", FIRST_DAY, 0, 8, 0, 8),
+        ("B", WEEK_LATER, 0, 10, 0, 18),
+        ("C", FIRST_DAY, 0, 8, 0, 8),
+        ("C", WEEK_LATER, 0, 10, 0, 18),
+    ]
+
+
+def test_a_route_to_itself_leaves_the_stock_balance_unchanged(ask):
+    assert ask("projected_stock_balances", routes=[("loop", "A", "A")])[0] == ("A", "boxed", FIRST_DAY, 52, 36, 36, 52)
