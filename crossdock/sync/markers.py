@@ -7,6 +7,7 @@ from crossdock.functions.dates import BUSINESS_ZONE, parse_iso_wall_time
 from crossdock.functions.markers import decode_marker, marker_body, marker_time, marker_value
 from crossdock.operators.runs import production_runs, went_well
 from crossdock.sources.schemas import TEXT, schema_of
+from crossdock.sources.scratch import materialize
 from crossdock.sources.store import SnapshotTable
 
 MARKER_SCHEMA = schema_of(job=TEXT, body=TEXT, run_id=TEXT, action=TEXT)
@@ -65,6 +66,20 @@ class MarkerStore:
         columns = {"run_id": F.lit(None).cast(TEXT), "action": F.lit("restored")}
         self.table.replace(latest_copies(copies).withColumns(columns), "restored")
 
+    def recover(self, copies: DataFrame) -> DataFrame:
+        """Start over from each job's newest readable copy, even if an older one holds a later time.
+
+        Returns each job's `file_count` and `unreadable_files`, the copy that it was `restored_from`, and that copy's
+        `last_sync`. A job without a readable copy has nulls for these two, and an unreadable marker.
+        """
+        readable = F.col("last_sync").isNotNull()
+        counts = F.count("*").alias("file_count"), F.count_if(~readable).alias("unreadable_files")
+        newest = F.max(F.when(readable, F.struct("copied_at", "last_sync", "body"))).alias("newest")
+        found = materialize(parse_markers(copies).groupBy("job").agg(*counts, newest))
+        self.restore(found.select("job", "newest.copied_at", "newest.body"))
+        restored_from = F.col("newest.copied_at").alias("restored_from")
+        return found.select("job", "file_count", "unreadable_files", restored_from, "newest.last_sync")
+
     def put(self, syncs: DataFrame) -> None:
         """Set the markers of the jobs in `syncs`, which has the columns of `last_syncs`."""
         self._upsert(syncs, replaces=F.lit(True))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from crossdock.functions.dates import parse_iso_wall_time
 from crossdock.functions.markers import marker_time
 from crossdock.operators.runs import resolve_business_date
+from crossdock.sync.marker_backups import backup_name, read_marker_backups
 from crossdock.sync.markers import MarkerStore, last_syncs, parse_markers, read_marker_files
-from tests.support import day, frame, rows_of, session_settings
+from tests.support import day, files_under, frame, rows_of, session_settings, utc
 
 VALID_TIMES = {
     "2026-02-26": "2026-02-26T00:00",
@@ -135,3 +136,24 @@ def test_marker_files_are_read_whole_with_or_without_a_byte_order_mark(spark, tm
     synced = datetime(2024, 1, 16, 0, 30, 0, 123_000)
     found = rows_of(parse_markers(read_marker_files(spark, str(tmp_path))), "job", "last_sync")
     assert found == [("Bodø 1+2", synced), ("cut off", None), ("plain", synced)]
+
+
+def test_markers_are_recovered_from_the_newest_readable_backup(spark, tmp_path):
+    odd_job, backups = "../Bodø 1+2%" * 40, tmp_path / "backups"
+    files = {
+        backup_name(odd_job, 1_000_000): b'{"last_sync": "2024-03-01"}',
+        backup_name(odd_job, 2_000_000): '\ufeff{\n"last_sync": "2024-01-01"\n}'.encode(),
+        backup_name(odd_job, 3_000_000): b"",
+        backup_name("", -1): b'{"last_sync": "2024-01-01", "note": "\xff"}',
+        "00/notes.json": b"not a marker",
+    }
+    for name, content in files.items():
+        (backups / name).parent.mkdir(parents=True, exist_ok=True)
+        (backups / name).write_bytes(content)
+    before, store = files_under(backups), MarkerStore(spark, str(tmp_path / "markers"))
+    assert rows_of(store.recover(read_marker_backups(spark, str(backups)))) == [
+        ("", 1, 1, None, None),
+        (odd_job, 3, 1, utc("1970-01-01T00:00:02"), datetime(2024, 1, 1)),
+    ]
+    assert rows_of(store.read(), "job", "last_sync") == [("", None), (odd_job, datetime(2024, 1, 1))]
+    assert files_under(backups) == before
