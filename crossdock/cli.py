@@ -111,7 +111,7 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _backlog(spark: SparkSession, args: argparse.Namespace) -> None:
-    _courier(spark, args).backlog().orderBy("oldest_pending_date").show(truncate=False)
+    _courier(spark, args).backlog().where("pending_requests > 0").orderBy("oldest_pending_date").show(truncate=False)
 
 
 def _import_markers(spark: SparkSession, args: argparse.Namespace) -> None:

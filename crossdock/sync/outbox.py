@@ -105,7 +105,16 @@ class Outbox:
         An id is `<date>/<from>/<to>/<run>/<document>/<commit number>` in plain ASCII. The commit keeps it unique
         even if a caller uses one run id twice.
         """
-        records = self.table.read(commits, _record_schema(TEXT).add("commit", TEXT))
+        return self._identified(commits, TEXT)
+
+    def part_sizes(self) -> DataFrame:
+        """Like `texts`, with each part's `line_count` and `quantity` in place of its body."""
+        lines = F.col("body")[LINES]
+        sizes = {"line_count": F.size(lines["Quantity"]), "quantity": quantity_in(lines)}
+        return self._identified(None, BODY_SCHEMA).withColumns(sizes).drop("body")
+
+    def _identified(self, commits: Sequence[Commit] | None, body: DataType) -> DataFrame:
+        records = self.table.read(commits, _record_schema(body).add("commit", TEXT))
         key = (F.url_encode(F.col(name).cast("string")) for name in DOCUMENT_KEY)
         request_id = F.concat_ws("/", *key, F.substring_index("commit", "-", 1).cast(INT))
         return records.select(request_id.alias("request_id"), *REQUEST_KEY, "part_no", "body")
