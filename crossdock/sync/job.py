@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timezone
@@ -35,7 +35,7 @@ class SyncState:
     """What the sync keeps between runs, under one folder."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
+        self.spark, self.path = spark, path
         self.outbox = Outbox(spark, f"{path}/outbox")
         self.ledger = Ledger(spark, f"{path}/ledger", self.outbox)
         self.markers = MarkerStore(spark, f"{path}/markers")
@@ -109,11 +109,14 @@ def logged(run: Run) -> Iterator[None]:
         log.info(RUN_CLOSED)
 
 
-def sync_transfers(tables: Tables, state: SyncState, run: Run) -> DataFrame:
+def sync_transfers(
+    tables: Tables, state: SyncState, run: Run, deliver: Callable[[], object] | None = None
+) -> DataFrame:
     """Carry out `run` for every route in `tables`, and return the `line_count` of each of its requests.
 
     A preview changes nothing. A production run writes the requests, then the ledger, then the markers, so a
     failure at any point leaves no marker claiming a sync that did not happen, and a rerun finishes the work.
+    `deliver` is called as soon as the requests are written; a marker then means that the receiver has them.
     """
     with logged(run):
         run = replace(run, days=run.days or chosen_day(state.spark, run))
@@ -122,6 +125,8 @@ def sync_transfers(tables: Tables, state: SyncState, run: Run) -> DataFrame:
             return _preview(tables, state, run)
 
         created = create_requests(tables, state, run)
+        if deliver:
+            deliver()
         state.ledger.record()
         last_sync = marker_time(F.lit(run.clock), run.zone)
         state.markers.put(tables.routes.select("job", F.lit(run.run_id).alias("run_id"), last_sync.alias("last_sync")))
