@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LAST_RANK = 2**63 - 1
+BITMAP_WORDS = 1 << 19
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +46,23 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def same_document(docs: DataFrame, found: DataFrame) -> Column:
     """The condition that joins results derived from `keyed_texts` back to their documents."""
     return (doc_rank(docs) == found["doc_rank"]) & (text_key(docs) == found["text_key"])
+
+
+def split_by_mention(
+    rows: DataFrame, rank: Column, found: DataFrame, words: int = BITMAP_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose `rank` may be a `doc_rank` of `found`, and the rest, which a join need not shuffle.
+
+    The ranks are hashed into a bitmap that is broadcast as at most `words` rows of 64 bits. As it fills up, more rows
+    land in the first part by chance, but no row that `found` mentions ever lands in the second.
+    """
+
+    def place(value: Column) -> tuple[Column, Column]:
+        slot = F.pmod(F.xxhash64(value), F.lit(64 * words))
+        return F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+
+    word, bit = place(found["doc_rank"])
+    bitmap = found.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    word, bit = place(rank)
+    is_set = (word == bitmap["word"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")

@@ -34,7 +34,7 @@ from crossdock.llm.arrays import (
     span_lists,
     true_runs,
 )
-from crossdock.llm.corpus import keyed_texts, same_document, text_bytes
+from crossdock.llm.corpus import doc_rank, keyed_texts, same_document, split_by_mention, text_bytes
 from crossdock.llm.symbols import Bytes, Words
 from crossdock.llm.tasks import Columns, in_portions, map_batches, stored_step, with_computed
 from crossdock.sources.scratch import materialize, materialize_with
@@ -104,9 +104,14 @@ def remove_repeats(docs: DataFrame, search: Search, size_column: str, kept_colum
         listed = span_lists(starts, stops, rows, symbols.bounds)
         return np.diff(symbols.bounds), removed, listed, symbols.without(starts, stops)
 
-    joined = docs.join(found, same_document(docs, found), "left")
+    touched, untouched = split_by_mention(docs, doc_rank(docs), found)
+    # The bitmap has put `found` into the plan already, so the join refers to it by fresh columns.
+    found = found.toDF(*found.columns)
+    joined = touched.join(found, same_document(docs, found), "left")
     schema = f"{size_column} long, n_removed long, removed_spans array<struct<start long, stop long>>"
-    return with_computed(joined, cut, [text_bytes(docs), found["spans"]], f"{schema}, {kept_column} binary", keep=docs)
+    schema, no_spans = f"{schema}, {kept_column} binary", F.lit(None).cast(found.schema["spans"].dataType)
+    with_spans = with_computed(joined, cut, [text_bytes(docs), found["spans"]], schema, keep=docs)
+    return with_spans.union(with_computed(untouched, cut, [text_bytes(docs), no_spans], schema))
 
 
 @stored_step
@@ -155,7 +160,8 @@ def _shared_segments(texts: DataFrame, shared_starts: DataFrame, search: Search)
             segments = segments.take(chosen)
             yield _segment_rows(batch, symbols, segments, 0, copies[chosen], segments.windows, search.window)
 
-    return map_batches(texts.join(shared_starts, "doc_rank"), excerpts, _SEGMENTS)
+    touched, _ = split_by_mention(texts, texts["doc_rank"], shared_starts)
+    return map_batches(touched.join(shared_starts, "doc_rank"), excerpts, _SEGMENTS)
 
 
 def _grouped(segments: DataFrame, limit: int) -> DataFrame:
@@ -184,10 +190,10 @@ def _search_groups(grouped: DataFrame, search: Search, prefix_length: int, longe
     def outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, group in _whole_groups(batches):
             symbols = search.symbols(batch["text"])
-            doc_rank, start, lead, copies, period = (
+            rank, start, lead, copies, period = (
                 batch[name].to_numpy() for name in ("doc_rank", "start", "lead", "copies", "period")
             )
-            repeated = search.find(Groups(symbols, group, doc_rank, start, lead), search.window)
+            repeated = search.find(Groups(symbols, group, rank, start, lead), search.window)
             yield from _span_rows(batch, symbols, repeated, search)
 
             undecided = (batch["part"].to_numpy() >= 0) & ~batch["witness"].to_numpy(zero_copy_only=False)
@@ -270,9 +276,9 @@ def _segment_rows(
 ) -> Columns:
     """`segments` as rows, for texts that begin `offset` symbols into their document."""
     start, length = offset + segments.first - symbols.bounds[segments.row], segments.windows + window - 1
-    doc_rank, text_key = (batch[name].take(segments.row) for name in ("doc_rank", "text_key"))
+    keys = (batch[name].take(segments.row) for name in ("doc_rank", "text_key"))
     texts = symbols.excerpts(segments.first, segments.first + length)
-    return doc_rank, text_key, start, start + length, copies, period, segments.prefix, segments.lead, texts
+    return *keys, start, start + length, copies, period, segments.prefix, segments.lead, texts
 
 
 def _span_rows(
