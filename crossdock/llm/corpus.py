@@ -1,6 +1,7 @@
 """The text tables, and the expressions by which operators read and tell apart documents."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,11 +50,11 @@ def same_document(docs: DataFrame, found: DataFrame) -> Column:
 
 
 def split_by_mention(
-    rows: DataFrame, rank: Column, found: DataFrame, words: int = BITMAP_WORDS
+    rows: DataFrame, key: Column, found: DataFrame, words: int = BITMAP_WORDS, *, column: str = "doc_rank"
 ) -> tuple[DataFrame, DataFrame]:
-    """The `rows` whose `rank` may be a `doc_rank` of `found`, and the rest, which a join need not shuffle.
+    """The `rows` whose `key` may be in the `column` of `found`, and the rest, which a join need not shuffle.
 
-    The ranks are hashed into a bitmap that is broadcast as at most `words` rows of 64 bits. As it fills up, more rows
+    The keys are hashed into a bitmap that is broadcast as at most `words` rows of 64 bits. As it fills up, more rows
     land in the first part by chance, but no row that `found` mentions ever lands in the second.
     """
 
@@ -61,8 +62,14 @@ def split_by_mention(
         slot = F.pmod(F.xxhash64(value), F.lit(64 * words))
         return F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
 
-    word, bit = place(found["doc_rank"])
+    word, bit = place(found[column])
     bitmap = found.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    word, bit = place(rank)
+    word, bit = place(key)
     is_set = (word == bitmap["word"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")
+
+
+def sparse_join(rows: DataFrame, found: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join with a stored table that matches few of the `rows`. Most others go before the shuffle."""
+    mentioned, _ = split_by_mention(rows, rows[on[0]], found, column=on[0])
+    return mentioned.join(found, list(on))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from crossdock.llm.arrays import bounds_of, list_array
 from crossdock.llm.components import connected_components
-from crossdock.llm.corpus import LAST_RANK, doc_rank, keyed_texts, text_key
+from crossdock.llm.corpus import LAST_RANK, doc_rank, keyed_texts, sparse_join, split_by_mention, text_key
 from crossdock.llm.set_trie import SetTrie
 from crossdock.llm.shingles import Shingler
 from crossdock.llm.tasks import Columns, in_portions, map_batches, stored_step, with_computed
@@ -66,9 +66,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     """The row with the least id of each of the `jaccard_groups`. Of rows equal in id and text, one stays."""
     found = _join(keyed_texts(docs), shingle_words, threshold, BLOCK_SETS, count_links=False)
     keys = ["doc_rank", "text_key"]
-    firsts = found.where(F.struct(*keys) == F.col("first")).select(*keys).distinct()
+    counted = found.groupBy(*keys, (F.struct(*keys) != F.col("first")).alias("goes")).count()
+    surplus = materialize(counted.where(F.col("goes") | (F.col("count") > 1)))
     rows = docs.select(doc_rank(docs), text_key(docs), F.struct("*")).toDF(*keys, "row")
-    return rows.dropDuplicates(keys).join(firsts, keys, "left_semi").select("row.*")
+    doubtful, clear = split_by_mention(rows, rows["doc_rank"], surplus)
+    return clear.union(doubtful.dropDuplicates(keys).join(surplus.where("goes"), keys, "left_anti")).select("row.*")
 
 
 def _id(rank: str, name: str) -> Column:
@@ -91,15 +93,12 @@ def _join(texts: DataFrame, shingle_words: int, threshold: float, block_sets: in
         ).withColumn("set_id", F.monotonically_increasing_id())
     )
 
-    size = F.least(F.greatest(F.col("n_shingles") / _SHINGLES_PER_SEAT, F.lit(1)) / block_sets, F.lit(1))
-    seats = _seats(sets, ratio).join(sets.select("set_id", "first.*", "copies", size.alias("size")), "set_id")
-    links = _links(_with_texts(seats, texts), shingler, ratio, count_links)
+    links = _links(_with_texts(_seats(sets, ratio, block_sets), texts), shingler, ratio, count_links)
 
     roots = connected_components(links).toDF("set_id", "root")
-    linked = materialize(sets.select("set_id", "first").join(roots, "set_id"))
-    leaders = materialize(linked.groupBy("root").agg(F.min("first").alias("leader")))
+    leaders = materialize(sets.join(roots, "set_id").groupBy("root").agg(F.min("first").alias("leader")))
     totals = links.groupBy(F.col("one").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
-    per_set = sets.join(linked.join(leaders, "root").select("set_id", "leader"), "set_id", "left")
+    per_set = sets.join(roots.join(leaders, "root").select("set_id", "leader"), "set_id", "left")
     return rows.join(per_set.join(totals, "set_id", "left").drop("n_shingles"), "digest", "left").select(
         "doc_rank",
         "text_key",
@@ -128,12 +127,12 @@ def _described(texts: DataFrame, shingler: Shingler, threshold: Fraction) -> Dat
 
 
 @stored_step
-def _seats(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The `home`s in which each set may meet a similar one, and whether it is a `resident` there."""
+def _seats(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """The `home`s in which each set may meet a similar one, whether it is a `resident`, and its `size` in blocks."""
     postings = sets.select("set_id", F.explode("prefix").alias("shingle"))
     shared = materialize(postings.groupBy("shingle").count().where(F.col("count") > 1))
     candidates = (
-        postings.join(shared, "shingle")
+        sparse_join(postings, shared, ["shingle"])
         .groupBy("set_id")
         .agg(F.collect_list("shingle").alias("shingles"), F.max(F.struct("count", "shingle")).alias("own"))
         .join(sets.select("set_id", "n_shingles", "evidence"), "set_id")
@@ -155,13 +154,16 @@ def _seats(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where(F.col("count") >= F.col("evidence"))
     )
     home, resident = F.greatest("home", "own")["shingle"], F.col("home") <= F.col("own")
-    return contacts.select("set_id", home.alias("home"), resident.alias("resident")).distinct()
+    seats = contacts.select("set_id", home.alias("home"), resident.alias("resident")).distinct()
+    size = F.least(F.greatest(F.col("n_shingles") / _SHINGLES_PER_SEAT, F.lit(1)) / block_sets, F.lit(1))
+    return seats.join(sets.select("set_id", "first.*", "copies", size.alias("size")), "set_id")
 
 
 @stored_step
 def _with_texts(seats: DataFrame, texts: DataFrame) -> DataFrame:
     """Give each seat the text of its set, which is smaller than the set itself."""
-    return seats.join(texts, ["doc_rank", "text_key"]).drop("doc_rank", "text_key").dropDuplicates(["home", "set_id"])
+    keys = ["doc_rank", "text_key"]
+    return sparse_join(texts, seats, keys).drop(*keys).dropDuplicates(["home", "set_id"])
 
 
 @stored_step

@@ -2,7 +2,7 @@
 
 import pytest
 
-from crossdock.llm.corpus import BITMAP_WORDS, LAST_RANK, doc_rank, split_by_mention
+from crossdock.llm.corpus import BITMAP_WORDS, LAST_RANK, doc_rank, sparse_join, split_by_mention
 from tests.llm.corpora import in_order, with_clashes
 from tests.support import frame, rows_of
 
@@ -16,3 +16,9 @@ def test_no_mentioned_row_is_set_aside_however_full_the_bitmap(spark, words):
     touched, rest = (rows_of(part, "doc_id", "text") for part in split_by_mention(docs, doc_rank(docs), found, words))
     assert in_order(touched + rest) == in_order(rows) and not set(rest) & set(mentioned)
     assert (touched == in_order(mentioned)) == (words > 1)
+
+
+def test_a_sparse_join_equals_a_plain_one(spark, as_if_large):
+    rows = frame(spark, "key long, part int", [(key, part) for key in (*range(-50, 50), 0, None) for part in (0, 1)])
+    found = frame(spark, "key long, part int, note string", [(0, 0, "a"), (0, 0, "b"), (-7, 1, "c"), (None, 0, "d")])
+    assert rows_of(sparse_join(rows, found, ["key", "part"])) == rows_of(rows.join(found, ["key", "part"]))
