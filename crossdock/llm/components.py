@@ -1,22 +1,65 @@
 """Connected components of a graph that stays on the executors."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossdock.llm.tasks import stored_step
+from crossdock.llm.tasks import Columns, map_batches, stored_step
 from crossdock.sources.scratch import materialize, materialize_with
 
+# 16 MB of node ids.
+TASK_EDGES = 1 << 20
+
 
 @stored_step
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Each `node` that `edges` (columns `one` and `other`) join to another, with the least of its component as `root`.
 
+    The edges, which should be a stored table, are first contracted to stars in portions of at most `task_edges`. That
+    needs no shuffle. Rounds of joins then unite the stars of different portions, if there are several.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        held = np.zeros((2, 0), np.int64)
+        for batch in batches:
+            held = np.hstack([held, [column.to_numpy() for column in batch.columns]])
+            while held.shape[1] > task_edges:
+                yield _stars(held[:, :task_edges])
+                held = held[:, task_edges:]
+        yield _stars(held)
+
+    proper = edges.select("one", "other").where(F.col("one") != F.col("other"))
+    portions = max(1, math.ceil(proper.count() / task_edges))
+    stars = map_batches(proper.coalesce(portions), contract, "node long, root long")
+    return stars if portions == 1 else _united(stars)
+
+
+def _stars(ends: np.ndarray) -> Columns:
+    """The nodes of the edges whose two ends are the rows of `ends`, and the least node connected with each."""
+    nodes, numbers = np.unique(ends, return_inverse=True)
+    (one, other), parent = numbers.reshape(ends.shape), np.arange(len(nodes))
+    while len(one):
+        np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
+        while ((above := parent[parent]) != parent).any():
+            parent = above
+        apart = parent[one] != parent[other]
+        one, other = parent[one[apart]], parent[other[apart]]
+    return nodes, nodes[parent]
+
+
+def _united(stars: DataFrame) -> DataFrame:
+    """Merge the stars that share a node.
+
     Every edge points from a node to a smaller parent. In each round a node skips to its least grandparent and hooks
     its other parents onto its least, until only stars are left (Liu and Tarjan, 2019). Paths about halve each round
     and the edges never multiply. Both sides of every join are stored, so adaptive execution can split a large star.
     """
     ends = F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent")
-    links, moved = materialize(edges.where(F.col("one") != F.col("other")).select(*ends).distinct()), True
+    links, moved = materialize(stars.where(F.col("node") != F.col("root")).toDF("node", "parent").distinct()), True
     while moved:
         least = materialize(links.groupBy("node").agg(F.min("parent").alias("least")))
         family = links.join(least, "node").join(least.toDF("parent", "above"), "parent", "left")

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from crossdock.llm import jaccard, queries
-from crossdock.llm.components import connected_components
+from crossdock.llm.components import TASK_EDGES, connected_components
 from crossdock.llm.jaccard import drop_near_duplicates, jaccard_groups, jaccard_join
 from crossdock.llm.set_trie import SetTrie
 from tests.llm.corpora import DOCUMENTS, in_order, odd_documents, prose, similarity_groups, table_rows, with_clashes
@@ -84,8 +84,9 @@ def test_the_trie_finds_exactly_the_similar_sets(stored, probes, threshold):
     ]
 
 
-def test_components_of_a_long_shuffled_path_and_a_star(spark):
+@pytest.mark.parametrize("task_edges", [1, 40, TASK_EDGES])
+def test_components_of_a_long_shuffled_path_and_a_star(spark, task_edges):
     path = random.Random(0).sample(range(500), 500)
     edges = [*zip(path, path[1:]), *((900, leaf) for leaf in range(600, 900)), (1000, 1000)]
-    roots = dict(rows_of(connected_components(frame(spark, "one long, other long", edges))))
+    roots = dict(rows_of(connected_components(frame(spark, "one long, other long", edges), task_edges)))
     assert roots == dict.fromkeys(path, 0) | dict.fromkeys(range(600, 901), 600)
