@@ -8,27 +8,35 @@ a lookup, and only the other pre-tokens are merged.
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Sequence
 from functools import lru_cache, partial
-from itertools import filterfalse
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, normalizers
 from tokenizers.models import Model
 
-from crossdock.llm.arrays import python_values
+from crossdock.llm.arrays import binary_array, bounds_of, changes, code_points, python_values, row_sums
 from crossdock.llm.corpus import text_string
 from crossdock.llm.tasks import Columns, with_computed
 
-# How byte-level tokenizers split text, and the bytes that their vocabularies spell as themselves.
-_PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Byte-level tokenizers split text into these contractions and into runs of one of these kinds of character.
+_CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
+_OTHER, _LETTER, _NUMBER, _WHITE_SPACE = range(4)
+_KIND_PATTERNS = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _WHITE_SPACE: r"\s"}
+# The bytes that their vocabularies spell as themselves.
 _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _STAND_INS = {byte: 0x100 + number for number, byte in enumerate(sorted(set(range(256)) - _VISIBLE_BYTES))}
 _BYTE_SPELLING = "".join(chr(_STAND_INS.get(byte, byte)) for byte in range(256))
 # Unicode has letters and numbers only in its first four planes.
 _LETTER_PLANES = range(0x40000)
+_SURROGATES = range(0xD800, 0xE000)
 _REMEMBERED_COUNTS = 400_000
+# The more text is split at once, the smaller the share of distinct pre-tokens.
+_PORTION_BYTES = 1 << 21
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -42,16 +50,39 @@ def _merged_length(model: Model, pre_token: str) -> int:
     return len(model.tokenize(pre_token.encode().decode("latin-1").translate(_BYTE_SPELLING)))
 
 
-def _pre_token_pattern() -> regex.Pattern:
-    """`_PRE_TOKEN` with the letters and numbers of the tokenizer library, which may know another Unicode version."""
-    characters, pattern = regex.sub(r"\p{Cs}", "", "".join(map(chr, _LETTER_PLANES))), _PRE_TOKEN
-    for kind in (r"\p{L}", r"\p{N}"):
-        theirs = normalizers.Replace(Regex(f"[^{kind}]+"), "").normalize_str(characters)
-        if disputed := set(theirs) ^ set(regex.findall(kind, characters)):
-            firsts = sorted(letter for letter in disputed if chr(ord(letter) - 1) not in disputed)
-            lasts = sorted(letter for letter in disputed if chr(ord(letter) + 1) not in disputed)
-            pattern = pattern.replace(kind, f"[{kind}~~[{''.join(map('-'.join, zip(firsts, lasts)))}]]")
-    return regex.compile(pattern, regex.VERSION1)
+def _character_kinds() -> np.ndarray:
+    """The kind of each code point by the tokenizer library, which may know another Unicode version than Python."""
+    characters = "".join(chr(point) for point in _LETTER_PLANES if point not in _SURROGATES)
+    kinds = np.full(len(_LETTER_PLANES) + 1, _OTHER, np.uint8)
+    for kind, pattern in _KIND_PATTERNS.items():
+        members, _ = code_points([normalizers.Replace(Regex(f"[^{pattern}]+"), "").normalize_str(characters)])
+        kinds[members] = kind
+    return kinds
+
+
+def _pre_tokens(texts: Sequence[str], character_kinds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The pre-tokens of all `texts`, and their bounds."""
+    points, bounds = code_points(texts)
+    kinds = character_kinds.take(points, mode="clip")
+    is_edge = np.append(changes(kinds), True)
+
+    # Where the text goes on after white space, its last character stands alone or, if a space, opens the next run.
+    is_edge[bounds] = False
+    last = np.flatnonzero((kinds == _WHITE_SPACE) & is_edge[1:])
+    is_edge[last + 1] = points[last] != ord(" ")
+    is_edge[last] = is_edge[bounds] = True
+
+    apostrophes = np.flatnonzero((points == ord("'")) & is_edge[:-1])
+    room = bounds[np.searchsorted(bounds, apostrophes, "right")] - apostrophes
+    for contraction in _CONTRACTIONS:
+        found = apostrophes[room >= len(contraction)]
+        for offset, character in enumerate(contraction):
+            found = found[points[found + offset] == ord(character)]
+        is_edge[found + 1], is_edge[found + len(contraction)] = False, True
+
+    data, edges = np.frombuffer("".join(texts).encode(), np.uint8), np.flatnonzero(is_edge)
+    byte_offsets = np.flatnonzero(np.append(data >> 6 != 0b10, True))
+    return binary_array(data, byte_offsets[edges]), np.searchsorted(edges, bounds)
 
 
 class TokenCounter:
@@ -70,20 +101,24 @@ class TokenCounter:
         ):
             raise ValueError(f"{tokenizer_path} is not a plain byte-level BPE tokenizer")
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
-        self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
-        self._pre_token = _pre_token_pattern()
+        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+        self._kinds = _character_kinds()
         self._whole, self._model, self._merged = whole_tokens(tokenizer), tokenizer.model, None
 
     def count(self, text: str) -> int:
+        return int(self.count_each([text])[0])
+
+    def count_each(self, texts: Sequence[str]) -> np.ndarray:
+        """The number of tokens of each text. A pre-token is looked up once, however often the texts have it."""
         # A cache cannot be sent to the executors, so each task starts its own.
-        self._merged = self._merged or lru_cache(_REMEMBERED_COUNTS)(partial(_merged_length, self._model))
-        parts = self._special.split(text)
-        tokens = len(parts) - 1
-        for part in parts:
-            pre_tokens = self._pre_token.findall(part)
-            rest = list(filterfalse(self._whole.__contains__, pre_tokens))
-            tokens += len(pre_tokens) - len(rest) + sum(map(self._merged, rest))
-        return tokens
+        merged = self._merged = self._merged or lru_cache(_REMEMBERED_COUNTS)(partial(_merged_length, self._model))
+        parts = [self._special.split(text) for text in texts]
+        pre_tokens, part_bounds = _pre_tokens(list(chain.from_iterable(parts)), self._kinds)
+        encoded = pre_tokens.dictionary_encode()
+        distinct = python_values(encoded.dictionary.cast(pa.string()))
+        lengths = np.array([1 if pre_token in self._whole else merged(pre_token) for pre_token in distinct], np.int64)
+        n_parts = np.fromiter(map(len, parts), np.int64)
+        return row_sums(lengths[encoded.indices.to_numpy()], part_bounds[bounds_of(n_parts)]) + n_parts - 1
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -91,6 +126,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     counter = TokenCounter(tokenizer_path)
 
     def counts(texts: pa.Array) -> Columns:
-        return [[counter.count(text) for text in python_values(texts)]]
+        return [counter.count_each(python_values(texts))]
 
-    return with_computed(docs, counts, [text_string(docs)], "n_tokens long")
+    return with_computed(docs, counts, [text_string(docs)], "n_tokens long", portion_bytes=_PORTION_BYTES)

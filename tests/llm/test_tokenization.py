@@ -49,6 +49,12 @@ def test_counts_equal_the_library_s(counter, library_count, text):
     assert counter.count(text) == library_count(text)
 
 
+@settings(max_examples=300)
+@given(texts=st.lists(st.text(" \n\u2003'stremvld1é!", max_size=9), max_size=8))
+def test_no_pre_token_reaches_into_the_next_text(counter, library_count, texts):
+    assert counter.count_each(texts).tolist() == list(map(library_count, texts))
+
+
 def test_counts_agree_for_the_characters_of_every_script(counter, library_count):
     for block in (*range(0, 0xD800, 2048), *range(0xE000, 0x20000, 2048), 0x32000, 0xE0000):
         text = "".join(f"{chr(point)}'s" for point in range(block, block + 2048))
