@@ -34,7 +34,7 @@ from crossdock.llm.arrays import (
     span_lists,
     true_runs,
 )
-from crossdock.llm.corpus import doc_rank, keyed_texts, same_document, split_by_mention, text_bytes
+from crossdock.llm.corpus import doc_rank, keyed_texts, same_document, sparse_join, split_by_mention, text_bytes
 from crossdock.llm.symbols import Bytes, Words
 from crossdock.llm.tasks import Columns, in_portions, map_batches, stored_step, with_computed
 from crossdock.sources.scratch import materialize, materialize_with
@@ -145,7 +145,7 @@ def _shared_starts(texts: DataFrame, search: Search) -> DataFrame:
     recurs = F.count("*") > 1 if search.within_document else F.min("doc_rank") < F.max("doc_rank")
     # With both sides stored, adaptive execution can split a frequent prefix over several tasks.
     shared = materialize(anchors.groupBy("prefix").agg(recurs.alias("recurs")).where("recurs").select("prefix"))
-    return anchors.join(shared, "prefix", "left_semi").groupBy("doc_rank").agg(F.collect_set("start").alias("starts"))
+    return sparse_join(anchors, shared, ["prefix"]).groupBy("doc_rank").agg(F.collect_set("start").alias("starts"))
 
 
 @stored_step
@@ -160,8 +160,7 @@ def _shared_segments(texts: DataFrame, shared_starts: DataFrame, search: Search)
             segments = segments.take(chosen)
             yield _segment_rows(batch, symbols, segments, 0, copies[chosen], segments.windows, search.window)
 
-    touched, _ = split_by_mention(texts, texts["doc_rank"], shared_starts)
-    return map_batches(touched.join(shared_starts, "doc_rank"), excerpts, _SEGMENTS)
+    return map_batches(sparse_join(texts, shared_starts, ["doc_rank"]), excerpts, _SEGMENTS)
 
 
 def _grouped(segments: DataFrame, limit: int) -> DataFrame:
