@@ -18,17 +18,18 @@ from pyspark.sql import functions as F
 from crossdock.llm.arrays import (
     bounds_of,
     code_points,
-    flat_bytes,
     gram_hashes,
+    list_array,
     owners,
     python_values,
     ranges,
+    row_sums,
     sorted_distinct,
 )
 from crossdock.llm.corpus import text_string
 from crossdock.llm.symbols import ALPHANUMERIC, Words
 from crossdock.llm.tasks import Columns, in_portions, map_batches, with_computed
-from crossdock.llm.training import MAX_EXAMPLES, minimize, prior_logit, sigmoid, training_sample
+from crossdock.llm.training import MAX_EXAMPLES, distinct_training_sample, minimize, prior_logit, sigmoid
 from crossdock.sources.scratch import materialize, scratch_scope
 
 GRAM_LENGTHS = range(3, 9)
@@ -77,37 +78,36 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    label: str = "toxic",
-    *,
-    max_examples: int = MAX_EXAMPLES,
-    max_features: int = 4096,
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", *, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
-    """Learn from at most `max_examples` documents with a `label` in `labels`; see `training_sample` for odd rows.
+    """Learn from at most `max_examples` distinct texts with a `label` in `labels`; see `distinct_training_sample`.
 
-    The n-grams are counted and chosen on the executors. Only one bit per example and feature is collected for the fit.
+    The n-grams are counted and tested on the executors, and every one that passes is a feature. Of each example, only
+    the numbers of the features that it has are collected for the fit.
     If no n-gram tells the labels apart, as when there are none, every text gets the smoothed share of toxic examples.
     """
     with scratch_scope():
-        examples = training_sample(docs, labels, label, max_examples)
-        chosen = _telling_grams(examples, max_features).toArrow()
+        examples = distinct_training_sample(docs, labels, label, max_examples)
+        chosen = _telling_grams(examples).toArrow().sort_by("gram")
         grams, ratios = pd.Index(chosen["gram"].to_numpy()), chosen["ratio"].to_numpy().astype(np.float32)
         presence, targets = _collect_presence(examples, grams)
     weights, bias = np.zeros_like(ratios), np.array([prior_logit(targets)])
 
     def gradients(batch: np.ndarray) -> list[np.ndarray]:
-        features = np.unpackbits(presence[batch], axis=1, count=len(grams)) * ratios
-        errors = (sigmoid(features @ weights + bias) - targets[batch]).astype(np.float32) / len(batch)
-        return [errors @ features + _WEIGHT_DECAY * weights, errors.sum()]
+        rows = [presence[example] for example in batch]
+        numbers, sizes = np.concatenate(rows, dtype=np.intp), [len(row) for row in rows]
+        logits = row_sums((ratios * weights)[numbers], bounds_of(sizes)) + bias
+        errors = (sigmoid(logits) - targets[batch]) / len(batch)
+        per_gram = np.bincount(numbers, np.repeat(errors, sizes), len(grams))
+        return [per_gram * ratios + _WEIGHT_DECAY * weights, errors.sum()]
 
     if len(grams):
         minimize([weights, bias], gradients, len(targets))
     return ToxicityModel(grams, ratios, weights, float(bias[0]))
 
 
-def _telling_grams(examples: DataFrame, max_features: int) -> DataFrame:
-    """The n-grams that depend most on the label by a G-test, with their log-count `ratio`.
+def _telling_grams(examples: DataFrame) -> DataFrame:
+    """All n-grams that depend on the label by a G-test, with their log-count `ratio`.
 
     Among very many n-grams some look telling by chance, so the evidence required grows with their number.
     """
@@ -131,18 +131,18 @@ def _telling_grams(examples: DataFrame, max_features: int) -> DataFrame:
     evidence = sum(F.when(seen > 0, seen * F.log(seen * n_examples / margins)).otherwise(0) for seen, margins in cells)
     ratio = F.log((toxic + 1) / (in_toxic + 1) * (in_clean + 1) / (clean + 1))
     telling = counts.where(evidence > 0.6 * math.log(n_grams + 1))
-    return telling.orderBy(evidence.desc(), "gram").limit(max_features).select("gram", ratio.alias("ratio"))
+    return telling.select("gram", ratio.alias("ratio"))
 
 
-def _collect_presence(examples: DataFrame, grams: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """For each example, in order of id, a bit per n-gram and the label."""
+def _collect_presence(examples: DataFrame, grams: pd.Index) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each example, in order of `text_key`, the numbers of its n-grams among `grams`, and the label."""
 
-    def bits(texts: pa.Array) -> Columns:
+    def present(texts: pa.Array) -> Columns:
         rows, numbers, _ = _grams(texts, grams)
-        present = np.zeros((len(texts), len(grams)), bool)
-        present[rows, numbers] = True
-        return [[row.tobytes() for row in np.packbits(present, axis=1)]]
+        return [list_array(numbers.astype(np.int32), bounds_of(np.bincount(rows, minlength=len(texts))))]
 
-    table = with_computed(examples, bits, [examples["text"]], "bits binary").drop("text").toArrow().sort_by("doc_id")
-    presence, _ = flat_bytes(table["bits"].combine_chunks())
-    return presence.reshape(len(table), (len(grams) + 7) // 8), table["label"].to_numpy()
+    table = with_computed(examples, present, [examples["text"]], "numbers array<int>").drop("text").toArrow()
+    # Views of the rows are put in order, as sorting the table would hold it twice.
+    order = np.argsort(table["text_key"].to_numpy())
+    presence = [row.values.to_numpy() for row in table["numbers"]]
+    return [presence[example] for example in order], table["label"].to_numpy()[order]

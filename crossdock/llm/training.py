@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossdock.llm.corpus import text_string
+from crossdock.llm.corpus import text_key, text_string
 from crossdock.sources.scratch import materialize
 
 MAX_EXAMPLES = 20_000
@@ -23,15 +23,37 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
 
     Null ids and labels are left out. An id counts once: with its majority label, true on a tie, and its least text.
     """
+    chosen = _label_per_id(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    examples = docs.select("doc_id", text_string(docs)).join(F.broadcast(chosen), "doc_id")
+    return materialize(examples.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
+
+
+def distinct_training_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
+    """Like `training_sample`, but an example is a distinct text, identified and chosen by its hash `text_key`.
+
+    A text has the least of its labelled ids and their majority label, true on a tie. Copies are merged before the
+    sample is drawn, so they neither outweigh other texts nor take their places.
+    """
+    keyed = docs.select("doc_id", text_key(docs).alias("text_key"), text_string(docs))
     chosen = (
-        labels.dropna(subset=["doc_id", label])
-        .groupBy("doc_id")
-        .agg((F.avg(F.col(label).cast("double")) >= 0.5).alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        keyed.drop("text")
+        .join(_label_per_id(labels, label), "doc_id")
+        .distinct()
+        .groupBy("text_key")
+        .agg(F.min("doc_id").alias("doc_id"), _majority("label"))
+        .orderBy("text_key")
         .limit(max_examples)
     )
-    examples = docs.select("doc_id", text_string(docs)).join(F.broadcast(chosen), "doc_id")
-    return materialize(examples.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
+    examples = keyed.join(F.broadcast(chosen), ["doc_id", "text_key"])
+    return materialize(examples.groupBy("doc_id", "text_key", "label").agg(F.min("text").alias("text")))
+
+
+def _label_per_id(labels: DataFrame, label: str) -> DataFrame:
+    return labels.dropna(subset=["doc_id", label]).groupBy("doc_id").agg(_majority(label))
+
+
+def _majority(label: str) -> Column:
+    return (F.avg(F.col(label).cast("double")) >= 0.5).alias("label")
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crossdock.llm import queries
 from crossdock.llm.quality import Network, fit_quality
 from crossdock.llm.toxicity import fit_toxicity
-from crossdock.llm.training import sigmoid, training_sample
+from crossdock.llm.training import distinct_training_sample, in_fold, sigmoid, training_sample
 from tests.llm.corpora import DOCUMENTS, odd_documents, prose, table_rows, with_clashes
 from tests.support import frame, rows_of
 
@@ -78,6 +78,47 @@ def test_the_training_sample_is_bounded_and_has_each_id_once(spark):
     assert training_sample(docs, labels, "flag", 2).count() == 2
 
 
+def test_copies_are_merged_before_the_distinct_sample_is_drawn(spark):
+    copies = [(doc_id, "copy") for doc_id in range(10, 100)]
+    docs = frame(spark, DOCUMENTS, [(0, "copy"), (1, "b"), (1, "a"), (2, None), (2, None), (3, ""), *copies])
+    labels = frame(spark, LABELS, [(1, 1), (2, 0), (3, 1), *((doc_id, int(doc_id < 20)) for doc_id, _ in copies)])
+    sample = distinct_training_sample(docs, labels, "flag", 4).select("doc_id", "label", "text")
+    assert rows_of(sample) == [(1, True, "a"), (1, True, "b"), (2, True, ""), (10, False, "copy")]
+    assert distinct_training_sample(docs, labels, "flag", 2).count() == 2
+
+
+def test_copies_of_an_example_change_no_toxicity_score(spark):
+    # "grumpkin" is an insult made up for the test.
+    rows = [(n, prose(n, 30, 50) + " grumpkin" * (n % 2), n % 2) for n in range(400)]
+    copies = [(-n, *rows[201][1:]) for n in range(1, 201)]
+    plain, copied = (frame(spark, f"{DOCUMENTS}, toxic int", some) for some in (rows, rows + copies))
+    assert rows_of(fit_toxicity(copied, copied).score(plain)) == rows_of(fit_toxicity(plain, plain).score(plain))
+
+
+def test_a_rare_insult_counts_beside_thousands_of_more_telling_grams(spark):
+    # The rant and the insult "grumpkin" are made up for the test.
+    rants = [f"{prose(0, 700, 10**6)} {number}" for number in range(100)]
+    texts = rants + [prose(number, 30, 50) + " grumpkin" * (number < 40) for number in range(200)]
+    labels = frame(spark, LABELS, [(doc_id, int(doc_id < 140)) for doc_id in range(300)])
+    model = fit_toxicity(frame(spark, DOCUMENTS, list(enumerate(texts))), labels, "flag")
+    unseen = frame(spark, DOCUMENTS, [(0, prose(999, 30, 50)), (1, prose(999, 30, 50) + " grumpkin")])
+    scores = dict(rows_of(model.score(unseen), "doc_id", "score"))
+    assert scores[0] < 0.3 and scores[1] >= queries.TOXIC_FROM
+    assert len(model.grams) > 10_000
+
+
+def test_held_out_recall_when_copies_of_one_text_are_a_third_of_the_rows(spark, larger_data):
+    docs = spark.read.parquet(f"{larger_data}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{larger_data}/labels.parquet").select("doc_id", "toxic")
+    # The copied text and its label are made up for the test.
+    copies = spark.range(-(docs.count() // 2), 0).select("id", F.lit(prose(0, 400, 10**6)))
+    all_labels = labels.union(copies.select("id", F.lit(1)))
+    model = fit_toxicity(docs.union(copies), all_labels.where(~in_fold(1, 3)))
+    judged = np.array(rows_of(model.score(docs.join(labels.where(in_fold(1, 3)), "doc_id")), "toxic", "score"))
+    toxic, flagged = judged[:, 0] == 1, judged[:, 1] >= queries.TOXIC_FROM
+    assert flagged[toxic].mean() > 0.85 and flagged[~toxic].mean() < 0.01
+
+
 def test_the_network_learns_a_nonlinear_rule_and_its_probabilities():
     random = np.random.default_rng(1)
     features = random.normal(size=(6000, 2))
