@@ -2,21 +2,23 @@
 
 A tree is one training sequence with its turns in depth-first order. Each token has the position that it would have in
 its own conversation, and may attend to the token intervals of its turn's ancestors and to its own turn so far. Every
-conversation therefore sees exactly what it would see alone.
+conversation therefore sees exactly what it would see alone, unless it is so long that it comes in sections: positions
+run on through those, but attention stays within each.
 """
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from crossdock.llm.arrays import python_values
 from crossdock.llm.corpus import text_string
-from crossdock.llm.tasks import Columns, map_batches
+from crossdock.llm.tasks import Columns, map_batches, with_computed
 from crossdock.operators.ordered import running, sum_of
 
 # The template of a turn is TURN role TEXT text END.
@@ -29,7 +31,7 @@ _TOKENS_PER_BATCH = 1 << 17
 SECTION_BYTES = 1 << 20
 
 TREE_SCHEMA = """
-    input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
+    input_ids array<int>, position_ids array<long>, loss_mask array<boolean>,
     turns array<struct<start int, stop int, n_conversations int, ancestors array<struct<start int, stop int>>>>,
     conversations array<struct<conv_id long, section long, is_whole boolean, last_turn int>>
 """
@@ -64,6 +66,7 @@ class _Turn:
 class _Tree:
     """A row of `TREE_SCHEMA` in the making. `path` lists the turns of the conversation added last."""
 
+    first_position: int = 0
     input_ids: list[int] = field(default_factory=list)
     position_ids: list[int] = field(default_factory=list)
     loss_mask: list[bool] = field(default_factory=list)
@@ -76,7 +79,8 @@ class _Tree:
         del self.path[shared:]
         for turn in new_turns:
             ancestors = _intervals_through(self.turns[self.path[-1]]) if self.path else []
-            start, position = len(self.input_ids), sum(span["stop"] - span["start"] for span in ancestors)
+            start = len(self.input_ids)
+            position = self.first_position + sum(span["stop"] - span["start"] for span in ancestors)
             self.input_ids += turn.ids
             self.loss_mask += turn.loss_mask
             self.position_ids += range(position, position + len(turn.ids))
@@ -127,7 +131,8 @@ def format_chat_trees(
     and even a very common opening is spread over many tasks. A tree ends with its range, at `max_conversations`, or
     before it would exceed `max_tokens`. A longer conversation gets a tree to itself and its copies. One that exceeds
     even `section_bytes` goes on, between turns, in further sections with trees of their own, so that no row or task
-    has to hold it whole.
+    has to hold it whole. A section's positions follow those of the section before it. Its `ancestors` are intervals of
+    its own tree, so they do not reach earlier sections.
 
     Every row is a turn, repeated rows included. They are ordered by `turn`, null last, and on ties by role and text.
     A null role or text is empty, and all rows with a null `conv_id` form one conversation.
@@ -141,36 +146,54 @@ def format_chat_trees(
         heading = ids.index(text_marker) + 1
         return _Turn(said, ids, [False] * heading + [said["role"] == learn_from] * (len(ids) - heading - 1) + [False])
 
+    def count_tokens(texts: pa.Array, roles: pa.Array) -> Columns:
+        said = zip(python_values(roles), python_values(texts))
+        return [[len(encoded({"role": role, "text": text}).ids) for role, text in said]]
+
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         tree, current = _Tree(), []
         for conversation in (row for batch in batches for row in batch.to_pylist()):
-            said = conversation.pop("said")
+            said, first_position = conversation.pop("said"), conversation.pop("first_position")
             shared = [*(turn.said == entry for turn, entry in zip(current, said)), False].index(False)
             current[shared:] = map(encoded, said[shared:])
             added = sum(len(turn.ids) for turn in current[shared:])
             too_long = added and len(tree.input_ids) + added > max_tokens
-            if tree.conversations and (not shared or too_long or len(tree.conversations) == max_conversations):
-                yield tree.row()
-                tree, shared = _Tree(), 0
+            same_opening = shared and first_position == tree.first_position
+            if not same_opening or too_long or len(tree.conversations) == max_conversations:
+                if tree.conversations:
+                    yield tree.row()
+                tree, shared = _Tree(first_position), 0
             tree.add(conversation, shared, current[shared:])
         if tree.conversations:
             yield tree.row()
 
     path = F.transform("said", lambda turn: F.xxhash64(turn))
-    neighbours = _sections(turns, section_bytes).withColumn("path", path).orderBy("path", "conv_id", "section")
+    sections = _sections(turns, section_bytes, count_tokens)
+    neighbours = sections.withColumn("path", path).orderBy("first_position", "path", "conv_id", "section")
     return map_batches(neighbours.drop("path"), lambda batches: _in_batches(trees(batches), sized_by=0), TREE_SCHEMA)
 
 
-def _sections(turns: DataFrame, section_bytes: int) -> DataFrame:
-    """Per `conv_id` and `section`, what was `said`, in order, and whether that `is_whole` conversation."""
+def _sections(turns: DataFrame, section_bytes: int, count_tokens: Callable[..., Columns]) -> DataFrame:
+    """Per `conv_id` and `section`: whether it `is_whole`, what was `said`, in order, and its `first_position`."""
     rows = turns.select(turns["conv_id"].cast("long"), "turn", text_string(turns, "role"), text_string(turns))
     size = F.octet_length("role") + F.octet_length("text") + len(TURN + TEXT + END)
     order = [F.isnull("turn"), "turn", "role", "text"]
     placed = running(rows, ["conv_id"], order, offset=sum_of(size, "before"), total=sum_of(size, "group"))
-    section = F.floor(F.col("offset") / section_bytes).alias("section")
+    placed = placed.withColumn("section", F.floor(F.col("offset") / section_bytes))
     in_order = F.sort_array(F.collect_list(F.struct("offset", F.struct("role", "text").alias("said"))))
     is_whole = F.sum(size) == F.max("total")
-    return placed.groupBy("conv_id", section).agg(is_whole.alias("is_whole"), in_order["said"].alias("said"))
+    sections = placed.groupBy("conv_id", "section").agg(is_whole.alias("is_whole"), in_order["said"].alias("said"))
+    starts = _first_positions(placed.where(F.col("total") > section_bytes), count_tokens)
+    started = sections.join(F.broadcast(starts), F.struct("conv_id", "section") == F.col("key"), "left")
+    return started.drop("key").fillna(0, "first_position")
+
+
+def _first_positions(turns: DataFrame, count_tokens: Callable[..., Columns]) -> DataFrame:
+    """Per `key` of `conv_id` and `section`, its `first_position`: the number of tokens in the sections before it."""
+    counted = with_computed(turns, count_tokens, [turns["text"], turns["role"]], "n_tokens long")
+    sizes = counted.groupBy("conv_id", "section").agg(F.sum("n_tokens").alias("n_tokens"))
+    before = F.sum("n_tokens").over(Window.partitionBy("conv_id").orderBy("section")) - F.col("n_tokens")
+    return sizes.select(F.struct("conv_id", "section").alias("key"), before.alias("first_position"))
 
 
 def read_chat_trees(trees: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -78,6 +78,24 @@ def test_a_conversation_with_a_third_of_all_rows_comes_in_bounded_sections(spark
     assert max(len(section.formatted) for section in sections) < 2100
 
 
+def test_positions_run_on_through_the_sections_of_a_conversation(spark, any_size):
+    # After openings of different lengths, equal sections come at different positions.
+    openings = {1: "Hi", 2: "Hi", 3: prose(0, 9), None: "é <s> \\" * 40}
+    rows = [row for conv_id, opening in openings.items() for row in dialogue(conv_id, opening, *["again"] * 40)]
+    turns = frame(spark, TURNS, rows + dialogue(4, "Hi", "again"))
+
+    def tokens_with_positions(**options):
+        trees = format_chat_trees(turns, TOKENIZER, **options).collect()
+        sections, found = [(entry, tree) for tree in trees for entry in tree.conversations], {}
+        for entry, tree in sorted(sections, key=lambda pair: pair[0].section):
+            last, tokens = tree.turns[entry.last_turn], list(zip(tree.input_ids, tree.position_ids))
+            for span in [*last.ancestors, last]:
+                found.setdefault(entry.conv_id, []).extend(tokens[span.start : span.stop])
+        return found
+
+    assert tokens_with_positions(section_bytes=200) == tokens_with_positions()
+
+
 def test_empty_table_and_lossy_tokenizer(spark):
     assert read_back(format_chat_trees(frame(spark, TURNS, []), TOKENIZER)) == {}
     with pytest.raises(ValueError, match="does not give back"):
