@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossdock.sources.sizes import is_small, shuffle_partitions
+from crossdock.sources.scratch import materialize
+from crossdock.sources.sizes import broadcast_bytes, is_small, shuffle_partitions
 
+LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 EVEN_SALTS = 16
 SAMPLE_FRACTION = 0.01
 # Any key beyond this many holds under a thousandth of the rows and is left to adaptive execution.
 MOST_SALTED_KEYS = 1000
+POPULAR_SAMPLE_FRACTION = 0.05
+_POPULAR_KEY_BYTES = 40
 
 
 def lookup(
@@ -36,7 +40,7 @@ def lookup(
         hot_in: a cheap scan with some or all of the `on` columns in which to find the frequent keys, for a
             table too large to copy. Only those keys are then salted. Without it all are, `EVEN_SALTS` ways.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in LOOKUP_JOINS:
         raise ValueError(f"a {how} join would return the copied table rows")
     if is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
@@ -46,6 +50,37 @@ def lookup(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_popular_first(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, spread: Sequence[str], hot_in: DataFrame
+) -> DataFrame:
+    """`lookup` for a `key` of which a minority of values holds much of the rows, as is usual for items.
+
+    Of a table too large to broadcast, the rows of the most frequent keys are broadcast, as many as the threshold has
+    room for. Only the rows of the other keys are shuffled. That reads `rows` twice, so they should be cheap to read.
+    """
+    room = broadcast_bytes(rows) // _POPULAR_KEY_BYTES
+    if room <= 0 or is_small(table) or is_small(hot_in) or (popular := _popular_keys(hot_in, key, room)) is None:
+        return lookup(rows, table, [key], how, spread=spread, hot_in=hot_in)
+    popular = F.broadcast(popular)
+    frequent = rows.join(popular, key, "left_semi").join(F.broadcast(table.join(popular, key, "left_semi")), key, how)
+    rare = lookup(rows.join(popular, key, "left_anti"), table, [key], how, spread=spread, hot_in=hot_in)
+    return frequent.union(rare)
+
+
+def _popular_keys(rows: DataFrame, key: str, room: int) -> DataFrame | None:
+    """At most `room` keys that are more frequent in a sample of `rows` than all others, or None if none stands out."""
+    counts = materialize(rows.select(key).dropna().sample(POPULAR_SAMPLE_FRACTION, seed=0).groupBy(key).count())
+    # A sample of n rows has fewer than sqrt(2n) different counts.
+    keys_per_count = dict(counts.groupBy("count").agg(F.count("*")).collect())
+    least = None
+    for count in sorted(keys_per_count, reverse=True):
+        room -= keys_per_count[count]
+        if room < 0:
+            break
+        least = count
+    return None if least is None else counts.where(F.col("count") >= least).select(key)
+
+
 def _salts_for_hot_keys(rows: DataFrame, on: Sequence[str]) -> Column:
     """The number of salts per key: 1, or more in proportion to the key's share of a sample of `rows`."""
     key = F.xxhash64(*(name for name in on if name in rows.columns))

@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossdock.functions.dates import is_between
-from crossdock.operators.joins import lookup
+from crossdock.operators.joins import LOOKUP_JOINS, lookup, lookup_popular_first
+from crossdock.sources.scratch import materialize_with
+from crossdock.sources.sizes import broadcast_bytes, is_small
 
 LINE_KEY = ("receipt_id", "line_no")
+_MASK_BYTES = 8
 
 
 def receipts_on(receipts: DataFrame, first_day: date | Column | None, last_day: date | Column | None) -> DataFrame:
@@ -38,15 +41,44 @@ def join_receipt_lines(
 ) -> DataFrame:
     """Give each line its header's columns, with `created_date` as `business_date`.
 
+    Without `loaded_at`, many headers differ in their id alone. If they are too many to broadcast but fit as
+    `_id_blocks`, the lines still need no shuffle, so leave that column out unless it is needed.
+
     `hot_in` is where to look for very long receipts if `lines` is costly to compute; see `lookup`.
     """
     headers = receipts.withColumnRenamed("created_date", "business_date")
+    if how in LOOKUP_JOINS and (blocks := _id_blocks(headers)) is not None:
+        block, bit = _block_and_bit()
+        is_listed = (block == F.col("_block")) & (F.col("_mask").bitwiseAND(bit) != 0)
+        joined = lines.join(F.broadcast(blocks), is_listed, how).drop("_block", "_mask", "_headers")
+        return joined.select("receipt_id", *joined.drop("receipt_id").columns)
     return lookup(lines, headers, ["receipt_id"], how, spread=LINE_KEY, hot_in=lines if hot_in is None else hot_in)
 
 
+def _block_and_bit() -> tuple[Column, Column]:
+    return F.shiftright("receipt_id", 6), F.expr("shiftleft(1L, int(receipt_id & 63))")
+
+
+def _id_blocks(headers: DataFrame) -> DataFrame | None:
+    """One row for the otherwise equal headers in each `_block` of 64 ids, with a bit of `_mask` for each of them.
+
+    None if that is needless, too large to broadcast, or would hide that a header comes twice.
+    """
+    room = broadcast_bytes(headers) // _MASK_BYTES
+    if "loaded_at" in headers.columns or room <= 0 or is_small(headers):
+        return None
+    block, bit = _block_and_bit()
+    alike = headers.dropna(subset="receipt_id").groupBy(block.alias("_block"), *headers.drop("receipt_id").columns)
+    blocks = alike.agg(F.bit_or(bit).alias("_mask"), F.count("*").alias("_headers"))
+    counts = F.struct(F.count("*"), F.count_if(F.col("_headers") > F.bit_count("_mask")))
+    blocks, (block_count, with_repeats) = materialize_with(blocks, counts)
+    return blocks if not with_repeats and block_count <= room and is_small(blocks) else None
+
+
 def join_items(lines: DataFrame, items: DataFrame, how: str = "inner", *, hot_in: DataFrame | None = None) -> DataFrame:
     """Give each line its item's columns. Codes match exactly, and a null code matches nothing.
 
     `hot_in` is where to look for frequent items if `lines` is costly to compute; see `lookup`.
     """
-    return lookup(lines, items, ["item_code"], how, spread=LINE_KEY, hot_in=lines if hot_in is None else hot_in)
+    hot_in = lines if hot_in is None else hot_in
+    return lookup_popular_first(lines, items, "item_code", how, spread=LINE_KEY, hot_in=hot_in)

@@ -8,6 +8,7 @@ from crossdock.functions.quantities import QUANTITY_TOTAL
 from crossdock.operators.joins import lookup
 from crossdock.operators.ordered import running, sum_of
 from crossdock.operators.routes import SOURCE_DAY
+from crossdock.sources.scratch import reusable
 
 
 def went_well() -> Column:
@@ -57,18 +58,19 @@ def failed_runs(runs: DataFrame, routes: DataFrame) -> DataFrame:
     return routed_production_runs(runs.where(F.col("outcome") == "failed"), routes)
 
 
-def with_visible_totals(runs: DataFrame, lines: DataFrame) -> DataFrame:
+def with_visible_totals(runs: DataFrame, lines: DataFrame, weight: str | None = None) -> DataFrame:
     """Add the `line_count` and `total_quantity` of the planned `lines` that had arrived when each run started.
 
     `runs` need `run_id`, `requested_at`, `business_date` and `from_warehouse`. Arrivals and runs are put on one
-    timeline per day and source and summed along it, so no run is ever paired with a line.
+    timeline per day and source and summed along it, so no run is ever paired with a line. If a row of `lines` sums up
+    several, `weight` names the column that counts them.
     """
     arrivals = lines.groupBy(*SOURCE_DAY, F.col("loaded_at").alias("requested_at")).agg(
-        F.count("*").alias("_lines"), F.sum("quantity").alias("_quantity")
+        F.sum(weight or F.lit(1)).alias("_lines"), F.sum("quantity").alias("_quantity")
     )
     # An arrival has no run_id, so it sorts before the runs that start at the same instant.
     timeline = running(
-        runs.unionByName(arrivals, allowMissingColumns=True),
+        reusable(runs.unionByName(arrivals, allowMissingColumns=True)),
         SOURCE_DAY,
         ["requested_at", "run_id"],
         line_count=sum_of("_lines"),

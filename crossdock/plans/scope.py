@@ -10,8 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossdock.operators.receipts import receipts_on
-from crossdock.sources.scratch import materialize_with
+from crossdock.operators.receipts import join_receipt_lines, receipts_on
+from crossdock.sources.scratch import materialize, materialize_with
 from crossdock.sources.sizes import is_small
 from crossdock.sources.tables import Tables
 
@@ -32,6 +32,19 @@ def for_receipts(tables: Tables, receipts: DataFrame) -> Tables:
     return tables.replace(receipts=receipts, receipt_lines=lines)
 
 
+def around_receipts(tables: Tables, wanted: DataFrame) -> Tables:
+    """The tables for planning at least the receipts that `wanted` names, however their ids are scattered.
+
+    A small input is cheaper to plan whole than to narrow.
+    """
+    if is_small(tables.receipt_lines):
+        return tables
+    ids = materialize(wanted.select("receipt_id").distinct())
+    lines = materialize(join_receipt_lines(ids, tables.receipt_lines, "left_semi"))
+    receipts = materialize(tables.receipts.join(ids, "receipt_id", "left_semi"))
+    return tables.replace(receipts=receipts, receipt_lines=lines)
+
+
 def headers_near(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     """The part of `receipts` that can hold the headers of `lines`."""
     if is_small(receipts):

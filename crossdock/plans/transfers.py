@@ -12,6 +12,7 @@ from crossdock.operators.routes import SOURCE_DAY, attach_route
 from crossdock.plans.items import allocated_items, item_terms
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.schemas import DATE, INT, LONG, TEXT, schema_of
+from crossdock.sources.sizes import broadcast_if_small
 from crossdock.sources.tables import Tables
 
 PLAN_SCHEMA = schema_of(
@@ -103,6 +104,28 @@ def request_sizes(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     return attach_route(per_source, tables.routes).select(*REQUEST_KEY, "line_count")
 
 
+def receipt_totals(tables: Tables, rules: Rules = STANDARD_RULES, terms: DataFrame | None = None) -> DataFrame:
+    """The number of planned `lines` and their `quantity` per receipt and source, with the header's columns.
+
+    Lines are summed before they meet their header, so that its arrival time does not travel with each of them.
+    """
+    lines = planned_lines(tables.replace(receipts=tables.receipts.select("receipt_id").distinct()), rules, terms)
+    per_receipt = lines.groupBy("receipt_id", "from_warehouse")
+    return _with_header(per_receipt.agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity")), tables)
+
+
+def receipt_sources(tables: Tables) -> DataFrame:
+    """Each header once per `from_warehouse` at which it has a line, planned or not."""
+    places = tables.receipt_lines.withColumnsRenamed(PLAN_NAMES).select("receipt_id", "from_warehouse")
+    return _with_header(places.distinct(), tables)
+
+
+def _with_header(rows: DataFrame, tables: Tables) -> DataFrame:
+    """A receipt has at most one of `rows` per warehouse, so none is hot."""
+    headers = tables.receipts.withColumnRenamed("created_date", "business_date")
+    return rows.join(broadcast_if_small(headers), "receipt_id")
+
+
 def line_sources(tables: Tables) -> DataFrame:
     """The `from_warehouse` of every receipt line: a one-column scan in which a join can find the busy sources."""
     return tables.receipt_lines.select(F.col("warehouse_code").alias("from_warehouse"))

@@ -12,7 +12,9 @@ from crossdock.operators.documents import REQUEST_KEY
 from crossdock.operators.joins import lookup
 from crossdock.operators.routes import ROUTE, SOURCE_DAY
 from crossdock.operators.runs import covering_runs, routed_production_runs, with_visible_totals
-from crossdock.plans.transfers import line_sources, planned_lines
+from crossdock.plans.scope import around_receipts
+from crossdock.plans.transfers import line_sources, planned_lines, receipt_sources, receipt_totals
+from crossdock.sources.scratch import reusable
 from crossdock.sources.tables import Tables
 
 CLOSING_HOURS = (0, 2, 4, 8, 24, 72)
@@ -56,7 +58,15 @@ def late_shortfall(tables: Tables) -> DataFrame:
 def repeated_postings(tables: Tables) -> DataFrame:
     """The dates and routes posted by several runs, and the quantity requested beyond the fullest posting."""
     posted = routed_production_runs(tables.sync_runs.where(F.col("outcome") == "ok"), tables.routes)
-    postings = with_visible_totals(posted.select(*REQUEST_KEY, "run_id", "requested_at"), planned_lines(tables))
+    posted = posted.select(*REQUEST_KEY, "run_id", "requested_at")
+    # Only the sources and days with a repeat need to be planned.
+    repeated = reusable(posted.groupBy(*REQUEST_KEY).count().where("count > 1").select(_source_day()).distinct())
+
+    def with_repeat(rows: DataFrame, spread: str) -> DataFrame:
+        return lookup(rows.select("*", _source_day()), repeated, ["source_day"], "left_semi", spread=[spread])
+
+    arrivals = receipt_totals(around_receipts(tables, with_repeat(receipt_sources(tables), "receipt_id")))
+    postings = with_visible_totals(with_repeat(posted, "run_id").drop("source_day"), arrivals, "lines")
     total = sum_quantity("total_quantity")
     requests = postings.groupBy(*REQUEST_KEY).agg(
         F.count("*").alias("run_count"),
@@ -67,6 +77,11 @@ def repeated_postings(tables: Tables) -> DataFrame:
     return requests.where(F.col("run_count") > 1)
 
 
+def _source_day() -> Column:
+    """As one value, in which a null equals a null."""
+    return F.struct(*SOURCE_DAY).alias("source_day")
+
+
 def contradicted_outcomes(tables: Tables) -> DataFrame:
     """The production runs that reported `empty` although lines had arrived, or `ok` although none had.
 

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from crossdock.operators import sequential
 from crossdock.session import build_session
 from tests.awkward import awkward_tables
+from tests.midsize import midsize_tables
 from tests.support import AS_IF_LARGE, session_settings, write_tables
 
 
@@ -77,6 +78,11 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def midsize_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("midsize"), **midsize_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
