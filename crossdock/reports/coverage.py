@@ -88,7 +88,8 @@ def contradicted_outcomes(tables: Tables) -> DataFrame:
     Either the run went wrong without failing, or receipts or item data were changed afterwards.
     """
     columns = ("run_id", "job", *REQUEST_KEY, "requested_at", "outcome")
-    seen = with_visible_totals(covering_runs(tables.sync_runs, tables.routes).select(*columns), planned_lines(tables))
+    runs = covering_runs(tables.sync_runs, tables.routes).select(*columns)
+    seen = with_visible_totals(runs, receipt_totals(tables), "lines")
     return seen.where((F.col("outcome") == "ok") != (F.col("line_count") > 0))
 
 

@@ -17,6 +17,7 @@ def plans_of(spark, name, data_dir):
     ("name", "passes"),
     [
         ("duplicate_requests", 1),
+        ("contradicted_run_outcomes", 1),
     ],
 )
 def test_planning_shuffles_lines_once_per_pass(spark, midsize_data, name, passes):
