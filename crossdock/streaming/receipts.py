@@ -13,7 +13,7 @@ from crossdock.operators.receipts import LINE_KEY, join_receipt_lines
 from crossdock.operators.routes import SOURCE_DAY, attach_route
 from crossdock.plans.items import item_terms
 from crossdock.plans.scope import for_receipts, headers_near
-from crossdock.plans.transfers import PLAN_SCHEMA, planned_lines, transfer_plan
+from crossdock.plans.transfers import PLAN_SCHEMA, receipt_totals, transfer_plan
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.schemas import DATE, INSTANT, INT, LONG, SCHEMAS, TEXT, schema_of
 from crossdock.sources.scratch import materialize
@@ -78,11 +78,11 @@ class LiveTotals(PlanningJob):
     def apply_batch(self, batch: DataFrame, label: str) -> None:
         if self.totals.has(label):
             return
-        lines = planned_lines(for_receipts(self.tables, batch), self.rules, self.terms)
+        receipts = receipt_totals(for_receipts(self.tables, batch), self.rules, self.terms)
         # A header arrives once and brings all its lines, so even the counts of receipts add up across batches.
-        added = lines.groupBy(*SOURCE_DAY).agg(
+        added = receipts.groupBy(*SOURCE_DAY).agg(
             F.count_distinct("receipt_id").alias("receipt_count"),
-            F.count("*").alias("line_count"),
+            F.sum("lines").alias("line_count"),
             sum_quantity().alias("total_quantity"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
