@@ -39,9 +39,11 @@ def order_by_item(plan: DataFrame) -> DataFrame:
     return plan.orderBy(_ignoring_case("to_warehouse"), _ignoring_case("item_code"), *LINE_KEY, "to_warehouse")
 
 
-def number_lines(plan: DataFrame, keys: Sequence[str] = REQUEST_KEY, ties: Sequence[str] = LINE_KEY) -> DataFrame:
+def number_lines(
+    plan: DataFrame, keys: Sequence[str] = REQUEST_KEY, ties: Sequence[str] = LINE_KEY, hot_in: DataFrame | None = None
+) -> DataFrame:
     """Add `line_num`, which counts each request's rows from 0 by item, ignoring case, then by `ties`."""
-    return number_rows(plan, keys, [_ignoring_case("item_code"), *ties], "line_num")
+    return number_rows(plan, keys, [_ignoring_case("item_code"), *ties], "line_num", hot_in=hot_in)
 
 
 def to_wire_records(plan: DataFrame, *keep: str | Column) -> DataFrame:
@@ -67,6 +69,7 @@ def nest_lines(
     ties: Sequence[str] = LINE_KEY,
     max_lines: int | None = None,
     part_lines: int = PART_LINES,
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
     """Number and nest lines: one row per `keys`, `document_no` and `part_no`, with `part_size` `LINES`.
 
@@ -76,6 +79,7 @@ def nest_lines(
         ties: what orders the lines of items that are equal but for case; by default their receipts.
         max_lines: cut a request into documents of this many lines, each numbered from 0. By default it is one.
         part_lines: a longer document comes in several consecutive parts, so that no row or task holds it whole.
+        hot_in: where to look for long requests if `plan` is costly to compute; see `slice_hot_groups`.
     """
     if max_lines is not None and max_lines < 1:
         raise ValueError("a document needs room for at least one line")
@@ -88,7 +92,7 @@ def nest_lines(
     )
     part = (document_no.cast("int").alias("document_no"), (line_num / part_lines).cast("int").alias("part_no"))
     needed = dict.fromkeys([*keys, *ties, "item_code"])
-    numbered = number_lines(plan.select(*needed, F.col("quantity").cast("double")), keys, ties)
+    numbered = number_lines(plan.select(*needed, F.col("quantity").cast("double")), keys, ties, hot_in)
     lines = F.sort_array(F.collect_list(line)).alias(LINES)
     return numbered.groupBy(*keys, *part).agg(lines, F.count("*").alias("part_size"))
 

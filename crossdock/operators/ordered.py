@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from crossdock.sources.scratch import materialize, materialize_with
 from crossdock.sources.sizes import broadcast_bytes, is_small, shuffle_partitions
 
-SLICE = "_slice"
+SLICE, WEIGHT = "_slice", "_rows"
 _TYPICAL_ROW_BYTES = 100
 
 Order = Sequence[Column | str]
@@ -64,11 +64,16 @@ class Groups:
         return rows.join(F.broadcast(links), F.struct(*keys, SLICE) == F.col("_piece"), "left").drop("_piece")
 
 
-def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Order, max_rows: float = math.inf) -> Groups:
+def slice_hot_groups(
+    rows: DataFrame, keys: Sequence[str], order: Order, max_rows: float = math.inf, *, hot_in: DataFrame | None = None
+) -> Groups:
     """Cut up the groups that exceed a shuffle partition's share or `max_rows`. `SLICE` ascends with `keys` and `order`.
 
     Groups are counted on their keys alone, and nothing is stored unless one is hot. A group or an input that is
     small enough to broadcast is never too large for a task.
+
+    Counting computes `rows` once more. If that is costly, pass as `hot_in` cheaper rows with the `keys`, whose groups
+    are about as large, counting each row by its `WEIGHT` if it has one. They decide only which groups are cut.
     """
     partitions = shuffle_partitions(rows)
 
@@ -78,28 +83,37 @@ def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Order, max_row
 
     if not keys:
         return Groups(rows.limit(0), sliced(rows, partitions))
-    if is_small(rows):
-        return Groups(rows)
-
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).select(F.struct(*keys).alias("_hot"), "_rows")
-    sizes, (total, largest) = materialize_with(sizes, F.struct(F.sum("_rows"), F.max("_rows")))
-    limit = min(max((total or 0) / partitions, broadcast_bytes(rows) / _TYPICAL_ROW_BYTES), max_rows)
-    if not total or largest <= limit:
+    if (hot := hot_groups(rows, keys, max_rows, hot_in=hot_in)) is None:
         return Groups(rows)
 
     # Each hot group fills at least one task, so there are few enough to broadcast.
-    hot, rows = sizes.where(F.col("_rows") > limit), materialize(rows)
-    is_hot = F.struct(*keys) == F.col("_hot")
+    rows, is_hot = materialize(rows), F.struct(*keys) == F.col("_hot")
     whole, hot_rows = (rows.join(F.broadcast(hot), is_hot, how) for how in ("left_anti", "left_semi"))
-    return Groups(whole, sliced(hot_rows, max(partitions, math.ceil(hot.agg(F.sum("_rows")).first()[0] / max_rows))))
+    return Groups(whole, sliced(hot_rows, max(partitions, math.ceil(hot.agg(F.sum(WEIGHT)).first()[0] / max_rows))))
 
 
-def running(rows: DataFrame, keys: Sequence[str], order: Order, **values: Running) -> DataFrame:
+def hot_groups(
+    rows: DataFrame, keys: Sequence[str], max_rows: float = math.inf, *, hot_in: DataFrame | None = None
+) -> DataFrame | None:
+    """The groups that `slice_hot_groups` cuts, if any: their keys as the struct `_hot`, and their size as `WEIGHT`."""
+    if is_small(rows):
+        return None
+    counted = rows if hot_in is None else hot_in
+    size = F.sum(WEIGHT) if WEIGHT in counted.columns else F.count("*")
+    sizes = counted.groupBy(*keys).agg(size.alias(WEIGHT)).select(F.struct(*keys).alias("_hot"), WEIGHT)
+    sizes, (total, largest) = materialize_with(sizes, F.struct(F.sum(WEIGHT), F.max(WEIGHT)))
+    limit = min(max((total or 0) / shuffle_partitions(rows), broadcast_bytes(rows) / _TYPICAL_ROW_BYTES), max_rows)
+    return sizes.where(F.col(WEIGHT) > limit) if total and largest > limit else None
+
+
+def running(
+    rows: DataFrame, keys: Sequence[str], order: Order, *, hot_in: DataFrame | None = None, **values: Running
+) -> DataFrame:
     """Add one column per entry of `values`, computed within each group of `keys` in `order`.
 
-    Without `keys` all rows form one group.
+    Without `keys` all rows form one group. For `hot_in`, see `slice_hot_groups`.
     """
-    groups = slice_hot_groups(rows, keys, order)
+    groups = slice_hot_groups(rows, keys, order, hot_in=hot_in)
     if groups.sliced is None:
         pieces, window = groups.whole, Window.partitionBy(*keys).orderBy(*order)
         carry = {name: F.lit(None) for name in values}
@@ -110,9 +124,11 @@ def running(rows: DataFrame, keys: Sequence[str], order: Order, **values: Runnin
     return pieces.select(*rows.columns, *results)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, *, hot_in: DataFrame | None = None
+) -> DataFrame:
     """Number the rows of each group from 0, without gaps."""
-    return running(rows, keys, order, **{name: sum_of(F.lit(1), "before")})
+    return running(rows, keys, order, hot_in=hot_in, **{name: sum_of(F.lit(1), "before")})
 
 
 def lower_median(counts: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:

@@ -31,10 +31,15 @@ PLAN_SCHEMA = schema_of(
 PLAN_NAMES = {"quantity": "received_qty", "warehouse_code": "from_warehouse"}
 
 
+def receipt_dates(tables: Tables) -> DataFrame:
+    """The headers without their arrival times, which makes them far cheaper to join; see `join_receipt_lines`."""
+    return tables.receipts.drop("loaded_at")
+
+
 def source_lines(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     """What the plan starts from: each line at a routed warehouse, with its date and both percentages."""
     routed = lines_at(tables.receipt_lines, tables.routes.select("from_warehouse"))
-    dated = join_receipt_lines(tables.receipts, routed, hot_in=tables.receipt_lines)
+    dated = join_receipt_lines(receipt_dates(tables), routed, hot_in=tables.receipt_lines)
     items = join_item_groups(tables.item_master, tables.item_groups)
     lines = normalize_measures(join_items(dated, items, hot_in=tables.receipt_lines), rules.rounding)
     received = F.col("quantity").alias("received_qty")
@@ -44,27 +49,30 @@ def source_lines(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
 def allocations(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The exact `allocated_qty` of each line at any warehouse, zero and negative ones included."""
     lines = normalize_measures(tables.receipt_lines, rules.rounding).withColumnRenamed("quantity", "received_qty")
-    dated = join_receipt_lines(tables.receipts, lines)
+    dated = join_receipt_lines(receipt_dates(tables), lines)
     return allocate_quantity(join_items(dated, allocated_items(tables, rules), hot_in=lines), rules.rounding)
 
 
-def candidate_lines(tables: Tables, terms: DataFrame) -> DataFrame:
+def candidate_lines(tables: Tables, terms: DataFrame, *, arrivals: bool = False) -> DataFrame:
     """Positive lines at a warehouse with a route, joined to their header and to their row of `terms`."""
-    lines = tables.receipt_lines
-    dated = join_receipt_lines(tables.receipts, keep_positive_quantity(lines), hot_in=lines)
+    lines, headers = tables.receipt_lines, tables.receipts if arrivals else receipt_dates(tables)
+    dated = join_receipt_lines(headers, keep_positive_quantity(lines), hot_in=lines)
     routed = lines_at(dated, tables.routes.select("from_warehouse"), hot_in=lines)
     return join_items(routed, terms, hot_in=lines).withColumnsRenamed(PLAN_NAMES)
 
 
-def planned_lines(tables: Tables, rules: Rules = STANDARD_RULES, terms: DataFrame | None = None) -> DataFrame:
+def planned_lines(
+    tables: Tables, rules: Rules = STANDARD_RULES, terms: DataFrame | None = None, *, arrivals: bool = False
+) -> DataFrame:
     """One row per receipt line that is transferred, before it is repeated for each route.
 
     Beside the pack-rounded `quantity` a row keeps all that went into it, such as `allocated_qty`,
-    `inner_pack`, `outer_pack`, `group_id` and `loaded_at`. Spark prunes what a caller does not use.
+    `inner_pack`, `outer_pack` and `group_id`. Spark prunes what a caller does not use. With `arrivals` it also
+    has its receipt's `loaded_at`, which on large input costs a shuffle of the lines.
     A job that plans many times can compute `item_terms` once and pass them as `terms`.
     """
     return (
-        candidate_lines(tables, item_terms(tables, rules) if terms is None else terms)
+        candidate_lines(tables, item_terms(tables, rules) if terms is None else terms, arrivals=arrivals)
         .transform(allocate_quantity, rules.rounding)
         .transform(keep_positive_quantity, "allocated_units")
         .transform(round_to_inner_pack)
@@ -126,6 +134,14 @@ def _with_header(rows: DataFrame, tables: Tables) -> DataFrame:
     return rows.join(broadcast_if_small(headers), "receipt_id")
 
 
+def line_source_days(tables: Tables) -> DataFrame:
+    """The date and source of every line at a routed warehouse: where to find the long requests without planning."""
+    lines = tables.receipt_lines
+    dated = join_receipt_lines(receipt_dates(tables), lines)
+    routed = lines_at(dated, tables.routes.select("from_warehouse"), hot_in=lines)
+    return routed.withColumnsRenamed(PLAN_NAMES).select(*SOURCE_DAY)
+
+
 def line_sources(tables: Tables) -> DataFrame:
     """The `from_warehouse` of every receipt line: a one-column scan in which a join can find the busy sources."""
     return tables.receipt_lines.select(F.col("warehouse_code").alias("from_warehouse"))

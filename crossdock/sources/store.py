@@ -108,13 +108,18 @@ class StoredTable(ABC):
         label: str,
         index: DataFrame | None = None,
         before_marking: Callable[[Commit], None] | None = None,
+        expand: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Commit:
         number = 1 + max((commit.number for commit in self._started()), default=0)
         name = f"commit={number:06d}-{label}"
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, dots, dashes and underscores: {label!r}")
         commit = Commit(number, label, self.root.create_child(name))
-        laid_out = self._lay_out(rows).selectExpr(*self.schema.names)
+        laid_out = self._lay_out(rows)
+        if expand:
+            # The writer would otherwise sort the expanded rows by folder.
+            laid_out = expand(laid_out.sortWithinPartitions(self.split_by) if self.split_by else laid_out)
+        laid_out = laid_out.selectExpr(*self.schema.names)
         laid_out.write.save(commit.folder.path, self.file_format, "append", self.split_by, **self.write_options)
         if index is not None:
             index.write.parquet((commit.folder / INDEX / "rows").path)
@@ -149,8 +154,15 @@ class StoredTable(ABC):
 class AppendTable(StoredTable):
     """A table to which rows are only ever added."""
 
-    def append(self, rows: DataFrame, label: str = "rows", index: DataFrame | None = None) -> Commit:
-        return self._commit(rows, label, index)
+    def append(
+        self,
+        rows: DataFrame,
+        label: str = "rows",
+        index: DataFrame | None = None,
+        expand: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> Commit:
+        """Add `rows`, or what `expand` makes of them once they are gathered. It should not shuffle them again."""
+        return self._commit(rows, label, index, expand=expand)
 
     def read(self, commits: Sequence[Commit] | None = None, schema: StructType | None = None) -> DataFrame:
         """The rows of all commits or the given ones, optionally under another schema."""

@@ -8,12 +8,12 @@ from pyspark.sql.types import StructField, StructType
 
 from crossdock.functions.dates import BUSINESS_ZONE, instant_at, local_date
 from crossdock.functions.quantities import MEASURE, QUANTITY_TOTAL, sum_quantity
-from crossdock.operators.documents import REQUEST_KEY, request_parts
+from crossdock.operators.documents import REQUEST_KEY, nest_lines
 from crossdock.operators.receipts import LINE_KEY, join_receipt_lines
 from crossdock.operators.routes import SOURCE_DAY, attach_route
 from crossdock.plans.items import item_terms
 from crossdock.plans.scope import for_receipts, headers_near
-from crossdock.plans.transfers import PLAN_SCHEMA, receipt_totals, transfer_plan
+from crossdock.plans.transfers import PLAN_SCHEMA, line_source_days, planned_lines, receipt_totals, transfer_plan
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.schemas import DATE, INSTANT, INT, LONG, SCHEMAS, TEXT, schema_of
 from crossdock.sources.scratch import materialize
@@ -153,8 +153,10 @@ class DayCloser(PlanningJob):
     def _close(self, waiting: DataFrame, last_day: date | None) -> None:
         if last_day and last_day > (self.closed_through() or date.min):
             label = f"through-{last_day}"
-            parts = request_parts(self.plan(waiting.where(F.col("created_date") <= last_day)))
-            self.outbox.write_requests(parts.withColumn("run_id", F.lit(label)), label=label)
+            tables = for_receipts(self.tables, waiting.where(F.col("created_date") <= last_day))
+            lines = planned_lines(tables, self.rules, self.terms)
+            parts = nest_lines(lines, SOURCE_DAY, hot_in=line_source_days(tables))
+            self.outbox.write_for_routes(parts.withColumn("run_id", F.lit(label)), tables.routes, label=label)
 
     def result(self) -> DataFrame:
         """Per business date and route: the lines and quantity in its request, and those that came too late."""

@@ -4,15 +4,25 @@ Each line of a file is one record: the request's key, with its `body` beside it.
 `PART_LINES` lines takes several records, `part_no` 0, 1, ..., which delivery joins into one body.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from crossdock.functions.quantities import QUANTITY, QUANTITY_TOTAL, sum_quantity
-from crossdock.operators.documents import BODY_SCHEMA, DEFAULT_COMMENT, LINES, REQUEST_KEY, request_body
+from crossdock.operators.documents import (
+    BODY_SCHEMA,
+    DEFAULT_COMMENT,
+    LINES,
+    PART_KEY,
+    REQUEST_KEY,
+    addressed,
+    request_body,
+)
+from crossdock.operators.routes import attach_route
 from crossdock.sources.schemas import DATE, INT, LONG, TEXT, schema_of
+from crossdock.sources.sizes import is_small
 from crossdock.sources.store import INDEX, AppendTable, Commit
 
 DOCUMENT_KEY = (*REQUEST_KEY, "run_id", "document_no")
@@ -49,14 +59,34 @@ class Outbox:
         )
 
     def write_requests(
-        self, parts: DataFrame, comment: str = DEFAULT_COMMENT, label: str = "requests", keys: DataFrame | None = None
+        self,
+        parts: DataFrame,
+        comment: str = DEFAULT_COMMENT,
+        label: str = "requests",
+        keys: DataFrame | None = None,
+        expand: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Commit:
         """Add the rows of `request_parts`, each with the `run_id` that creates it. All appear or none does.
 
-        `keys`, rows of `KEY_SCHEMA`, are stored beside the requests, which `keys()` then need not open.
+        `keys`, rows of `KEY_SCHEMA`, are stored beside the requests, which `keys()` then need not open. Parts are
+        shuffled to their day's files. To keep that small, pass those of `nest_lines` and let `expand` complete them.
         """
+
+        def records(gathered: DataFrame) -> DataFrame:
+            return (expand(gathered) if expand else gathered).withColumn("body", request_body(comment))
+
         index = None if keys is None else keys.select(KEY_SCHEMA.names)
-        return self.table.append(parts.withColumn("body", request_body(comment)), label, index)
+        return self.table.append(parts, label, index, records)
+
+    def write_for_routes(self, parts: DataFrame, routes: DataFrame, **options) -> Commit:
+        """Add each source's nested `parts` once per route that leaves it. Takes the options of `write_requests`."""
+
+        def routed(rows: DataFrame) -> DataFrame:
+            return attach_route(rows, routes, PART_KEY)
+
+        if is_small(routes):
+            return self.write_requests(parts, expand=lambda gathered: addressed(routed(gathered)), **options)
+        return self.write_requests(routed(parts), expand=addressed, **options)
 
     def keys(self, commits: Sequence[Commit]) -> DataFrame:
         """A row of `KEY_SCHEMA` for each date and route that `commits` dealt with."""

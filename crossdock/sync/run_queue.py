@@ -27,8 +27,8 @@ def process_runs(tables: Tables, outbox: Outbox, rules: Rules = STANDARD_RULES)
     Runs are independent: two production runs of one date and route both create a request. A run whose request
     is in the outbox already does not create it again.
     """
-    lines = planned_lines(tables, rules).select(*SOURCE_DAY, *LINE_KEY, "item_code", "quantity", "loaded_at")
-    lines = materialize(lines)
+    lines = planned_lines(tables, rules, arrivals=True)
+    lines = materialize(lines.select(*SOURCE_DAY, *LINE_KEY, "item_code", "quantity", "loaded_at"))
     runs = with_route(resolve_business_date(tables.sync_runs), tables.routes, "left")
     runs = with_visible_totals(runs.select("run_id", "job", "mode", "requested_at", *REQUEST_KEY), lines)
     action = (

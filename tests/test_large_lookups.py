@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crossdock.operators.joins import _popular_keys
+from crossdock.operators.ordered import WEIGHT, number_rows
 from crossdock.operators.receipts import join_items, join_receipt_lines
 from tests.midsize import HEADER_SHUFFLE, MIDSIZE, count
 from tests.support import plan_of, rows_of, session_settings
@@ -45,3 +46,11 @@ def test_no_more_popular_keys_are_chosen_than_there_is_room_for(spark):
     rows = spark.range(20_000).selectExpr("IF(id % 2 = 0, id % 10, id) AS key")
     assert rows_of(_popular_keys(rows, "key", 50)) == [(0,), (2,), (4,), (6,), (8,)]
     assert _popular_keys(rows.where("key > 10"), "key", 50) is None
+
+
+@pytest.mark.parametrize("said_to_be_hot", [0, 9])
+def test_numbers_do_not_depend_on_which_group_is_taken_for_hot(spark, as_if_large, said_to_be_hot):
+    rows = spark.range(90).selectExpr("id", "id % 3 AS key")
+    sizes = spark.range(10).toDF("key").withColumn(WEIGHT, F.when(F.col("key") == said_to_be_hot, 500).otherwise(1))
+    numbered = number_rows(rows, ["key"], ["id"], "place", hot_in=sizes)
+    assert rows_of(numbered, "id", "place") == [(n, n // 3) for n in range(90)]
