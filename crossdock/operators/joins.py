@@ -81,6 +81,16 @@ def _popular_keys(rows: DataFrame, key: str, room: int) -> DataFrame | None:
     return None if least is None else counts.where(F.col("count") >= least).select(key)
 
 
+def clustered(rows: DataFrame, keys: Sequence[str], spread: Sequence[str], hot_in: DataFrame) -> DataFrame:
+    """Partition `rows` by `keys` and a new column `salt`, which deals out the frequent keys by `spread`.
+
+    Grouping by those and further columns then needs no shuffle. Neighbouring rows of one key stay neighbours, so they
+    compress far better than when dealt out by the whole group key. For `hot_in`, see `lookup`.
+    """
+    salt = F.pmod(F.hash(*spread), _salts_for_hot_keys(hot_in, keys))
+    return rows.withColumn("salt", salt).repartition(*keys, "salt")
+
+
 def _salts_for_hot_keys(rows: DataFrame, on: Sequence[str]) -> Column:
     """The number of salts per key: 1, or more in proportion to the key's share of a sample of `rows`."""
     key = F.xxhash64(*(name for name in on if name in rows.columns))

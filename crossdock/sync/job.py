@@ -19,7 +19,7 @@ from crossdock.operators.receipts import LINE_KEY, receipts_digest, receipts_on
 from crossdock.operators.routes import SOURCE_DAY, distinct_routes
 from crossdock.operators.runs import covering_runs, resolve_business_date
 from crossdock.plans.scope import for_days, for_receipts
-from crossdock.plans.transfers import line_sources, planned_lines, request_sizes
+from crossdock.plans.transfers import line_source_days, line_sources, planned_lines, request_sizes
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.scratch import materialize, materialize_with
 from crossdock.sources.store import Commit
@@ -166,17 +166,26 @@ def create_requests(tables: Tables, state: SyncState, run: Run) -> list[Commit]:
         return []
     due, tables = work
     lines = planned_lines(tables, run.rules)
-    if not (run.force or state.ledger.is_blank()):
+    # The tables hold only the days that are due. If every route is due on each, no line or part needs looking up.
+    all_due = run.force or state.ledger.is_blank() or _has_every_route(due, tables.routes)
+    if not all_due:
         sources = due.select(*SOURCE_DAY)
         lines = lookup(lines, sources, SOURCE_DAY, "left_semi", spread=LINE_KEY, hot_in=line_sources(tables))
 
     # All routes from a source get the same lines, so those are sorted and nested once.
-    parts = materialize(nest_lines(lines, SOURCE_DAY, max_lines=run.max_lines))
+    parts = materialize(nest_lines(lines, SOURCE_DAY, max_lines=run.max_lines, hot_in=line_source_days(tables)))
     due = due.withColumn("run_id", F.lit(run.run_id))
     sizes = parts.groupBy(*SOURCE_DAY).agg(F.sum("part_size").alias("line_count"))
     keys = due.join(sizes, list(SOURCE_DAY), "left").fillna(0, "line_count")
-    requests = addressed(lookup(parts, due, SOURCE_DAY, spread=PART_KEY, hot_in=parts))
-    return [state.outbox.write_requests(requests, run.comment, keys=keys)]
+    if all_due:
+        parts = parts.withColumn("run_id", F.lit(run.run_id))
+        return [state.outbox.write_for_routes(parts, tables.routes, comment=run.comment, keys=keys)]
+    requests = lookup(parts, due, SOURCE_DAY, spread=PART_KEY, hot_in=parts)
+    return [state.outbox.write_requests(requests, run.comment, keys=keys, expand=addressed)]
+
+
+def _has_every_route(due: DataFrame, routes: DataFrame) -> bool:
+    return due.groupBy("business_date").count().where(F.col("count") < distinct_routes(routes).count()).isEmpty()
 
 
 def _due_work(tables: Tables, state: SyncState, run: Run) -> tuple[DataFrame, Tables] | None:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossdock.operators.documents import REQUEST_KEY, request_parts
-from crossdock.operators.joins import lookup
-from crossdock.operators.routes import SOURCE_DAY, attach_route
+from crossdock.operators.joins import clustered, lookup
+from crossdock.operators.routes import SOURCE_DAY
 from crossdock.plans.scope import for_days
-from crossdock.plans.transfers import line_sources, planned_lines
+from crossdock.plans.transfers import line_sources, per_route, planned_lines
 from crossdock.sources.scratch import materialize
 from crossdock.sources.tables import Tables
 from crossdock.sync.job import ALL_DAYS, Run, SyncState, logged
@@ -40,17 +40,17 @@ def top_up(tables: Tables, state: SyncState, run: Run) -> DataFrame:
 def _missing_quantities(tables: Tables, state: SyncState, run: Run) -> DataFrame:
     days = run.days or ALL_DAYS
     tables = for_days(tables, days.first, days.last)
-    per_source = planned_lines(tables, run.rules).groupBy(*SOURCE_DAY, "item_code")
-    planned = attach_route(per_source.agg(F.sum("quantity").alias("planned")), tables.routes)
+    planned = per_route(planned_lines(tables, run.rules), tables).select(*_ITEM_KEY, "quantity")
     lines = state.outbox.lines().where(days.contain("business_date"))
-    requested = lines.select(*_ITEM_KEY, F.col("quantity").cast("long").alias("requested"))
+    requested = lines.select(*_ITEM_KEY, (-F.col("quantity").cast("long")).alias("quantity"))
 
     balances = (
-        planned.unionByName(requested, allowMissingColumns=True)
-        .groupBy(*_ITEM_KEY)
-        .agg(F.sum("planned").alias("planned"), F.zeroifnull(F.sum("requested")).alias("requested"))
+        planned.unionByName(requested)
+        .transform(clustered, SOURCE_DAY, ["item_code"], line_sources(tables))
+        .groupBy(*_ITEM_KEY, "salt")
+        .agg(F.sum("quantity").alias("quantity"))
     )
     synced = state.ledger.planned().where(days.contain("business_date"))
-    short = balances.select(*_ITEM_KEY, (F.col("planned") - F.col("requested")).alias("quantity")).where("quantity > 0")
+    short = balances.select(*_ITEM_KEY, "quantity").where("quantity > 0")
     missing = lookup(short, synced, REQUEST_KEY, "left_semi", spread=["item_code"], hot_in=line_sources(tables))
     return materialize(missing)

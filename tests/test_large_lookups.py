@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from crossdock.operators.joins import _popular_keys
+from crossdock.operators.joins import _popular_keys, clustered
 from crossdock.operators.ordered import WEIGHT, number_rows
 from crossdock.operators.receipts import join_items, join_receipt_lines
 from tests.midsize import HEADER_SHUFFLE, MIDSIZE, count
@@ -54,3 +54,9 @@ def test_numbers_do_not_depend_on_which_group_is_taken_for_hot(spark, as_if_larg
     sizes = spark.range(10).toDF("key").withColumn(WEIGHT, F.when(F.col("key") == said_to_be_hot, 500).otherwise(1))
     numbered = number_rows(rows, ["key"], ["id"], "place", hot_in=sizes)
     assert rows_of(numbered, "id", "place") == [(n, n // 3) for n in range(90)]
+
+
+def test_clustering_deals_a_hot_key_out(spark, as_if_large):
+    rows = spark.range(60_000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
+    tasks = clustered(rows, ["key"], ["id"], rows).select(F.spark_partition_id().alias("task"))
+    assert max(size for _, size in tasks.groupBy("task").count().collect()) < 60_000 / 4
