@@ -10,13 +10,13 @@ from pyspark.sql.types import StructField, StructType
 from crossdock.functions.dates import local_date, month_start
 from crossdock.functions.quantities import sum_quantity
 from crossdock.operators.documents import REQUEST_KEY
-from crossdock.operators.receipts import LINE_KEY, receipts_digest
+from crossdock.operators.receipts import LINE_KEY, join_receipt_lines, receipts_digest
 from crossdock.plans.scope import for_receipts
 from crossdock.plans.transfers import PLAN_SCHEMA, routed_lines
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.schemas import DATE
-from crossdock.sources.scratch import materialize_with
-from crossdock.sources.sizes import broadcast_if_small
+from crossdock.sources.scratch import materialize, materialize_with
+from crossdock.sources.sizes import broadcast_if_small, is_small
 from crossdock.sources.store import AppendTable
 from crossdock.sources.tables import Tables
 
@@ -51,17 +51,21 @@ class StoredPlan:
         plan, touched = materialize_with(plan.select(self.table.schema.names), touched, "load")
         for load in due:
             days = [day for arrival, day in touched if arrival == load]
-            self._merge(plan.where(F.col("load") == load), days, f"load-{load}_{digests[load]}")
+            in_load = F.col("load") == load
+            self._merge(plan.where(in_load), receipts.where(in_load), days, f"load-{load}_{digests[load]}")
         return due
 
-    def _merge(self, rows: DataFrame, days: Collection[date], label: str) -> None:
+    def _merge(self, rows: DataFrame, receipts: DataFrame, days: Collection[date], label: str) -> None:
         """Add those of a load's `rows` whose line and destination are not stored yet in their `days`.
 
         A stored row is never changed, so a late receipt adds a file to its day instead of having it written again.
         """
         key = [*LINE_KEY, "to_warehouse"]
-        stored = self.table.read_days(days).select(key)
-        self.table.append(rows.join(broadcast_if_small(stored), key, "left_anti"), label)
+        stored = self.table.read_days(days)
+        if not is_small(stored):
+            # Only rows of the load's own receipts can repeat, and a new load has none stored.
+            stored = materialize(join_receipt_lines(receipts.select("receipt_id"), stored, "left_semi"))
+        self.table.append(rows.join(broadcast_if_small(stored.select(key)), key, "left_anti"), label)
 
     def request_totals(self) -> DataFrame:
         """Per business date and route: the stored lines and quantity, and the loads that contributed them."""

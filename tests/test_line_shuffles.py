@@ -19,6 +19,7 @@ def plans_of(spark, name, data_dir):
         ("duplicate_requests", 1),
         ("contradicted_run_outcomes", 1),
         ("backfill_sync", 2),
+        ("refresh_plan_incrementally", 2),
     ],
 )
 def test_planning_shuffles_lines_once_per_pass(spark, midsize_data, name, passes):
