@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crossdock.operators import allocation, documents, packs, receipts, routes
 from crossdock.operators.documents import PART_KEY, REQUEST_KEY
 from crossdock.operators.receipts import LINE_KEY
-from crossdock.plans.items import largest_conversions, largest_pack_sizes, pack_units, with_packs
+from crossdock.plans.items import item_terms, largest_conversions, largest_pack_sizes, pack_units
 from crossdock.plans.transfers import allocations, per_route, planned_lines, routed_lines, stated_lines, transfer_plan
 from crossdock.sources.tables import Tables, read_tables
 
@@ -120,8 +120,7 @@ _ROUNDING_COLUMNS = (*LINE_KEY, "allocated_qty", "inner_pack", "outer_pack", "qu
 
 
 def _in_inner_packs(tables: Tables) -> DataFrame:
-    sizes = with_packs(tables.item_master.select("item_code"), tables)
-    return packs.round_to_inner_pack(receipts.join_items(allocations(tables), sizes, hot_in=tables.receipt_lines))
+    return packs.round_to_inner_pack(allocations(tables, terms=item_terms(tables)))
 
 
 def lines_in_inner_packs(spark: SparkSession, data_dir: str) -> DataFrame:

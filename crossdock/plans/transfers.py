@@ -46,11 +46,15 @@ def source_lines(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     return lines.select(*LINE_KEY, "business_date", "warehouse_code", "item_code", received, "item_pct", "group_pct")
 
 
-def allocations(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The exact `allocated_qty` of each line at any warehouse, zero and negative ones included."""
+def allocations(tables: Tables, rules: Rules = STANDARD_RULES, terms: DataFrame | None = None) -> DataFrame:
+    """The exact `allocated_qty` of each line at any warehouse, zero and negative ones included.
+
+    With `item_terms` as `terms`, the same join gives each line its pack sizes too.
+    """
     lines = normalize_measures(tables.receipt_lines, rules.rounding).withColumnRenamed("quantity", "received_qty")
     dated = join_receipt_lines(receipt_dates(tables), lines)
-    return allocate_quantity(join_items(dated, allocated_items(tables, rules), hot_in=lines), rules.rounding)
+    items = allocated_items(tables, rules) if terms is None else terms
+    return allocate_quantity(join_items(dated, items, hot_in=lines), rules.rounding)
 
 
 def candidate_lines(tables: Tables, terms: DataFrame, *, arrivals: bool = False) -> DataFrame:

@@ -20,6 +20,7 @@ def plans_of(spark, name, data_dir):
         ("contradicted_run_outcomes", 1),
         ("backfill_sync", 2),
         ("refresh_plan_incrementally", 2),
+        ("lines_in_final_packs", 1),
     ],
 )
 def test_planning_shuffles_lines_once_per_pass(spark, midsize_data, name, passes):
