@@ -21,6 +21,7 @@ def plans_of(spark, name, data_dir):
         ("backfill_sync", 2),
         ("refresh_plan_incrementally", 2),
         ("lines_in_final_packs", 1),
+        ("lines_with_quantity", 1),
     ],
 )
 def test_planning_shuffles_lines_once_per_pass(spark, midsize_data, name, passes):
