@@ -22,6 +22,7 @@ def plans_of(spark, name, data_dir):
         ("refresh_plan_incrementally", 2),
         ("lines_in_final_packs", 1),
         ("lines_with_quantity", 1),
+        ("lines_in_inner_packs", 1),
     ],
 )
 def test_planning_shuffles_lines_once_per_pass(spark, midsize_data, name, passes):
