@@ -123,15 +123,20 @@ def request_body(comment: str = DEFAULT_COMMENT) -> Column:
 
 
 def build_requests(
-    lines: DataFrame, routes: DataFrame, comment: str = DEFAULT_COMMENT, part_lines: int = PART_LINES
+    lines: DataFrame,
+    routes: DataFrame,
+    comment: str = DEFAULT_COMMENT,
+    part_lines: int = PART_LINES,
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
     """From the planned `lines` of each source, one row per request: `business_date` and the fields of `BODY_SCHEMA`.
 
     Sorting and nesting are spread over parts, but the result holds each request in a single row, which must
-    fit in a task. The outbox stores and delivers the parts instead and has no such limit.
+    fit in a task. The outbox stores and delivers the parts instead and has no such limit. For `hot_in`, see
+    `nest_lines`.
     """
     in_order = F.sort_array(F.collect_list(F.struct("part_no", LINES)))
-    parts = nest_lines(lines, SOURCE_DAY, part_lines=part_lines)
+    parts = nest_lines(lines, SOURCE_DAY, part_lines=part_lines, hot_in=hot_in)
     per_source = parts.groupBy(*SOURCE_DAY).agg(F.flatten(in_order[LINES]).alias(LINES))
     requests = addressed(attach_route(per_source, routes, ["business_date"]))
     return requests.select("business_date", request_body(comment).alias("body")).select("business_date", "body.*")

@@ -15,7 +15,15 @@ from crossdock.plans.incremental import StoredPlan
 from crossdock.plans.items import percentage_sources, with_packs
 from crossdock.plans.network import cascade, reachable_warehouses
 from crossdock.plans.scope import for_days
-from crossdock.plans.transfers import PLAN_SCHEMA, allocations, per_route, planned_lines, stated_lines, transfer_plan
+from crossdock.plans.transfers import (
+    PLAN_SCHEMA,
+    allocations,
+    line_source_days,
+    per_route,
+    planned_lines,
+    stated_lines,
+    transfer_plan,
+)
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.schemas import SOURCE_SCHEMAS
 from crossdock.sources.scratch import scratch_folder
@@ -66,7 +74,7 @@ def export_transfer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_request_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested request per business date and route, with its ordered lines."""
     tables = read_tables(spark, data_dir, verify=PLAN_INPUTS)
-    return build_requests(planned_lines(tables), tables.routes)
+    return build_requests(planned_lines(tables), tables.routes, hot_in=line_source_days(tables))
 
 
 def refresh_plan_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
