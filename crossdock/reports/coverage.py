@@ -40,14 +40,14 @@ def uncovered_stretches(runs: DataFrame, routes: DataFrame, first_day: date, las
 def late_shortfall(tables: Tables) -> DataFrame:
     """Per synced date and route, the plan rows whose receipt arrived after the last run that covers them."""
     runs = covering_runs(tables.sync_runs, tables.routes)
-    last_runs = runs.groupBy(*REQUEST_KEY).agg(F.max("requested_at").alias("last_run_at"))
-    receipts = (
-        planned_lines(tables)
-        .groupBy(*SOURCE_DAY, "receipt_id", "loaded_at")
-        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
-    )
-    synced = lookup(receipts, last_runs, SOURCE_DAY, spread=["receipt_id"], hot_in=line_sources(tables))
-    missed = synced.where(F.col("loaded_at") > F.col("last_run_at"))
+    last_runs = reusable(runs.groupBy(*REQUEST_KEY).agg(F.max("requested_at").alias("last_run_at")))
+
+    def after_last_run(receipts: DataFrame) -> DataFrame:
+        synced = lookup(receipts, last_runs, SOURCE_DAY, spread=["receipt_id"], hot_in=line_sources(tables))
+        return synced.where(F.col("loaded_at") > F.col("last_run_at"))
+
+    # Only the receipts that came too late somewhere need to be planned.
+    missed = after_last_run(receipt_totals(around_receipts(tables, after_last_run(receipt_sources(tables)))))
     return missed.groupBy(*REQUEST_KEY, "last_run_at").agg(
         F.count("*").alias("missed_receipts"),
         F.sum("lines").alias("missed_lines"),
