@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossdock.functions.quantities import QUANTITY_TOTAL, sum_quantity
+from crossdock.functions.quantities import QUANTITY_TOTAL
 from crossdock.operators.receipts import join_items, join_receipt_lines
-from crossdock.operators.routes import SOURCE_DAY, attach_route
-from crossdock.plans.transfers import line_sources, stated_lines
+from crossdock.plans.transfers import per_route, planned_lines, receipt_dates
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.tables import Tables
 
@@ -22,8 +21,9 @@ def stock_balances(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     The balance starts from 0 and knows no sales. It turns negative where the plan sends more than was received.
     """
     movements = _receipts(tables).unionByName(_transfers(tables, rules), allowMissingColumns=True)
-    sums = (F.zeroifnull(F.sum(name)).cast(kind).alias(name) for name, kind in _MOVEMENTS.items())
-    daily = movements.groupBy(*_STOCK_DAY).agg(*sums)
+    sums = (F.zeroifnull(F.sum(F.col(name).cast(kind))).cast(kind).alias(name) for name, kind in _MOVEMENTS.items())
+    # The daily sums and the window share one shuffle.
+    daily = movements.repartition("warehouse_code", "item_code").groupBy(*_STOCK_DAY).agg(*sums)
     # After the daily sums, the calendar bounds a window however busy its warehouse and item are.
     so_far = Window.partitionBy("warehouse_code", "item_code").orderBy("business_date")
     change = F.col("received_qty") + F.col("inbound_qty") - F.col("outbound_qty")
@@ -32,20 +32,19 @@ def stock_balances(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
 
 def _receipts(tables: Tables) -> DataFrame:
     lines = tables.receipt_lines
-    dated = join_receipt_lines(tables.receipts, lines.dropna(subset="warehouse_code"), hot_in=lines)
+    dated = join_receipt_lines(receipt_dates(tables), lines.dropna(subset="warehouse_code"), hot_in=lines)
     known = join_items(dated, tables.item_master.select("item_code"), hot_in=lines)
     return known.select(*_STOCK_DAY, F.col("quantity").alias("received_qty"))
 
 
 def _transfers(tables: Tables, rules: Rules) -> DataFrame:
-    """Two rows for each day, item and route: one at the source and one at the destination."""
+    """Two rows for each planned line and route: one at the source and one at the destination."""
 
     def at(warehouse: str, inbound: Column, outbound: Column) -> Column:
         code = F.col(warehouse).alias("warehouse_code")
         return F.struct(code, inbound.alias("inbound_qty"), outbound.alias("outbound_qty"))
 
-    sent = stated_lines(tables, rules).groupBy(*SOURCE_DAY, "item_code").agg(sum_quantity().alias("quantity"))
-    routed = attach_route(sent, tables.routes, ("business_date", "item_code"), hot_in=line_sources(tables))
-    moved, nothing = F.col("quantity"), F.lit(0).cast(QUANTITY_TOTAL)
+    routed = per_route(planned_lines(tables, rules), tables)
+    moved, nothing = F.col("quantity"), F.lit(0).cast("long")
     ends = F.array(at("from_warehouse", nothing, moved), at("to_warehouse", moved, nothing))
     return routed.select("item_code", "business_date", F.inline(ends))

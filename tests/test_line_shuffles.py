@@ -30,3 +30,8 @@ def plans_of(spark, name, data_dir):
 def test_planning_shuffles_lines_once_per_pass(spark, midsize_data, name, passes):
     plans = plans_of(spark, name, midsize_data)
     assert (count(HEADER_SHUFFLE, plans), count(ITEM_SHUFFLE, plans)) == (0, passes)
+
+
+def test_daily_sums_and_balances_share_a_shuffle(spark, midsize_data):
+    plans = plans_of(spark, "projected_stock_balances", midsize_data)
+    assert (count(HEADER_SHUFFLE, plans), count(r"Exchange hashpartitioning\(warehouse_code", plans)) == (0, 1)
