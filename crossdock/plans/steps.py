@@ -12,7 +12,15 @@ from crossdock.operators import allocation, documents, packs, receipts, routes
 from crossdock.operators.documents import PART_KEY, REQUEST_KEY
 from crossdock.operators.receipts import LINE_KEY
 from crossdock.plans.items import item_terms, largest_conversions, largest_pack_sizes, pack_units
-from crossdock.plans.transfers import allocations, per_route, planned_lines, routed_lines, stated_lines, transfer_plan
+from crossdock.plans.transfers import (
+    allocations,
+    line_source_days,
+    per_route,
+    planned_lines,
+    routed_lines,
+    stated_lines,
+    transfer_plan,
+)
 from crossdock.sources.tables import Tables, read_tables
 
 
@@ -163,7 +171,7 @@ def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line number that each receipt line gets in its request."""
     tables = read_tables(spark, data_dir)
     lines = stated_lines(tables).select(*routes.SOURCE_DAY, *LINE_KEY, "item_code", "quantity")
-    numbered = per_route(documents.number_lines(lines, routes.SOURCE_DAY), tables)
+    numbered = per_route(documents.number_lines(lines, routes.SOURCE_DAY, hot_in=line_source_days(tables)), tables)
     return numbered.select(*REQUEST_KEY, F.col("line_num").cast("int"), *LINE_KEY, "item_code", "quantity")
 
 

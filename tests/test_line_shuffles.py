@@ -25,6 +25,7 @@ def plans_of(spark, name, data_dir):
         ("lines_in_inner_packs", 1),
         ("build_request_documents", 1),
         ("late_receipt_shortfall", 1),
+        ("numbered_lines", 1),
     ],
 )
 def test_planning_shuffles_lines_once_per_pass(spark, midsize_data, name, passes):
