@@ -65,7 +65,7 @@ def export_transfer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan as flat records under the consumers' field names, numbered in receipt order within each request."""
     tables = read_tables(spark, data_dir, verify=PLAN_INPUTS)
     lines = stated_lines(tables).select([name for name in PLAN_SCHEMA.names if name != "to_warehouse"])
-    plan = per_route(number_rows(lines, SOURCE_DAY, LINE_KEY, "row_no"), tables)
+    plan = per_route(number_rows(lines, SOURCE_DAY, LINE_KEY, "row_no", hot_in=line_source_days(tables)), tables)
     records = to_wire_records(plan, "business_date", F.col("row_no").cast("int"))
     key = ("business_date", "FromWarehouseCode", "WarehouseCode", "row_no")
     return records.select(*key, "ItemCode", "Quantity", "ReceivedQty", "FactorUsed")
