@@ -17,6 +17,7 @@ from crossdock.plans.transfers import (
     line_source_days,
     per_route,
     planned_lines,
+    receipt_dates,
     routed_lines,
     stated_lines,
     transfer_plan,
@@ -41,7 +42,7 @@ def lines_at_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_with_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that have a header, with its business date."""
     tables = read_tables(spark, data_dir)
-    return receipts.join_receipt_lines(tables.receipts, tables.receipt_lines).drop("loaded_at")
+    return receipts.join_receipt_lines(receipt_dates(tables), tables.receipt_lines)
 
 
 def lines_with_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,5 +179,6 @@ def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_texts(spark: SparkSession, data_dir: str, part_lines: int = documents.PART_LINES) -> DataFrame:
     """The JSON body of every request, in parts of at most `part_lines` lines."""
     tables = read_tables(spark, data_dir)
-    parts = documents.nest_lines(planned_lines(tables), routes.SOURCE_DAY, part_lines=part_lines)
+    lines = planned_lines(tables)
+    parts = documents.nest_lines(lines, routes.SOURCE_DAY, part_lines=part_lines, hot_in=line_source_days(tables))
     return documents.requests_to_json(documents.addressed(routes.attach_route(parts, tables.routes, PART_KEY)))

@@ -37,3 +37,11 @@ def test_planning_shuffles_lines_once_per_pass(spark, midsize_data, name, passes
 def test_daily_sums_and_balances_share_a_shuffle(spark, midsize_data):
     plans = plans_of(spark, "projected_stock_balances", midsize_data)
     assert (count(HEADER_SHUFFLE, plans), count(r"Exchange hashpartitioning\(warehouse_code", plans)) == (0, 1)
+
+
+def test_request_texts_are_planned_once(spark, midsize_data):
+    expected = rows_of(steps.request_texts(spark, midsize_data, part_lines=40))
+    with session_settings(spark, MIDSIZE), written_plans(spark) as plans:
+        texts = steps.request_texts(spark, midsize_data, part_lines=40)
+        assert count(ITEM_SHUFFLE, "".join([*plans, plan_of(texts)])) == 1
+        assert rows_of(texts) == expected
