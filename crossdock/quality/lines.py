@@ -11,7 +11,7 @@ from crossdock.operators.packs import keep_positive_quantity, promote_to_outer_p
 from crossdock.operators.receipts import LINE_KEY, join_items, join_receipt_lines
 from crossdock.operators.routes import SOURCE_DAY, attach_route_count, route_counts
 from crossdock.plans.items import item_terms, percentage_sources
-from crossdock.plans.transfers import PLAN_NAMES, line_sources
+from crossdock.plans.transfers import PLAN_NAMES, line_sources, receipt_dates
 from crossdock.rules import STANDARD_RULES, Rules
 from crossdock.sources.tables import Tables
 
@@ -19,7 +19,7 @@ from crossdock.sources.tables import Tables
 def dispositions(tables: Tables) -> DataFrame:
     """For every line, `planned` or the first rule that drops it, and the number of routes that it goes along."""
     source = tables.receipt_lines.withColumnsRenamed(PLAN_NAMES)
-    lines = join_receipt_lines(tables.receipts, source, "left")
+    lines = join_receipt_lines(receipt_dates(tables), source, "left")
     lines = lookup(lines, route_counts(tables.routes), ["from_warehouse"], "left", spread=LINE_KEY)
     lines = allocate_quantity(join_items(lines, percentage_sources(tables), "left", hot_in=source))
     disposition = (
@@ -40,7 +40,7 @@ def dispositions(tables: Tables) -> DataFrame:
 def overcommitments(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The days on which all routes from a warehouse together take more of an item than it received, net."""
     source = tables.receipt_lines.withColumnsRenamed(PLAN_NAMES)
-    dated = join_receipt_lines(tables.receipts, source)
+    dated = join_receipt_lines(receipt_dates(tables), source)
     routed = attach_route_count(dated, tables.routes, LINE_KEY, hot_in=line_sources(tables))
     # Returns stay in, planned at 0, so that one pass gives both sums.
     lines = (

@@ -10,7 +10,7 @@ from crossdock.functions.dates import month_start
 from crossdock.functions.quantities import QUANTITY
 from crossdock.operators.receipts import join_receipt_lines
 from crossdock.operators.routes import attach_route
-from crossdock.plans.transfers import planned_lines, routed_lines
+from crossdock.plans.transfers import planned_lines, receipt_dates, routed_lines
 from crossdock.sources.schemas import DATE, LONG, TEXT, schema_of
 from crossdock.sources.store import SnapshotTable
 from crossdock.sources.tables import Tables
@@ -64,7 +64,7 @@ def frequent_items(tables: Tables, share: float = 0.002) -> DataFrame:
     With 20 / `share` counters an estimate is off by less than a quarter of `share`, so a cut at three quarters
     of it keeps both promises.
     """
-    lines = join_receipt_lines(tables.receipts, tables.receipt_lines.where(F.col("item_code").isNotNull()))
+    lines = join_receipt_lines(receipt_dates(tables), tables.receipt_lines.where(F.col("item_code").isNotNull()))
     most_items, counters = math.ceil(2 / share), math.ceil(20 / share)
     months = lines.groupBy(month_start("business_date").alias("month_start")).agg(
         F.count("*").alias("month_lines"),

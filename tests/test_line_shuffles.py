@@ -27,6 +27,7 @@ def plans_of(spark, name, data_dir):
         ("late_receipt_shortfall", 1),
         ("numbered_lines", 1),
         ("export_transfer_rows", 1),
+        ("line_dispositions", 1),
     ],
 )
 def test_planning_shuffles_lines_once_per_pass(spark, midsize_data, name, passes):
