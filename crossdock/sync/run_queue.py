@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossdock.operators.documents import REQUEST_KEY, request_parts
+from crossdock.operators.documents import LINES, REQUEST_KEY, addressed, nest_lines
 from crossdock.operators.joins import lookup
-from crossdock.operators.ordered import number_rows
+from crossdock.operators.ordered import WEIGHT, hot_groups, number_rows
 from crossdock.operators.receipts import LINE_KEY
 from crossdock.operators.routes import SOURCE_DAY
 from crossdock.operators.runs import resolve_business_date, with_route, with_visible_totals
 from crossdock.plans.transfers import planned_lines
 from crossdock.rules import STANDARD_RULES, Rules
-from crossdock.sources.scratch import materialize
+from crossdock.sources.scratch import materialize, reusable
 from crossdock.sources.tables import Tables
 from crossdock.sync.outbox import Outbox
 
@@ -40,20 +40,34 @@ def process_runs(tables: Tables, outbox: Outbox, rules: Rules = STANDARD_RULES)
     runs = materialize(runs.withColumn("action", action))
     done = outbox.table.read().select("run_id").distinct()
     creating = runs.where(F.col("action") == "created").join(done, "run_id", "left_anti")
-    outbox.write_requests(_requests_of(creating, lines))
+    outbox.write_requests(_requests_of(creating, lines), expand=addressed)
 
     report = runs.select("run_id", "job", "mode", "business_date", "line_count", "total_quantity", "action")
     return report.withColumn("marker_advanced", (F.col("mode") == "prod") & (F.col("action") != "unknown_job"))
 
 
 def _requests_of(runs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The request parts of each run. Runs that saw the same lines share the work of sorting and nesting them."""
+    """The nested parts of each run. Runs that saw the same lines share the work of sorting and nesting them."""
     team_key = (*_VIEW_KEY, "team")
     numbered = number_rows(runs.select(*_VIEW_KEY, "run_id", "requested_at"), _VIEW_KEY, ["run_id"], "turn")
     teams = numbered.groupBy(*_VIEW_KEY, F.floor(F.col("turn") / _TEAM_SIZE).alias("team")).agg(
         F.min("requested_at").alias("requested_at"), F.collect_list("run_id").alias("run_ids")
     )
-    seen = lookup(lines, teams.drop("run_ids"), SOURCE_DAY, spread=LINE_KEY, hot_in=lines)
-    parts = request_parts(seen.where(F.col("loaded_at") <= F.col("requested_at")), team_key)
-    shared = lookup(parts, teams, team_key, spread=["part_no"], hot_in=lines)
-    return shared.withColumn("run_id", F.explode("run_ids"))
+    teams, has_arrived = reusable(teams), F.col("loaded_at") <= F.col("requested_at")
+    sizes = teams.withColumn(WEIGHT, F.col("line_count"))
+    if hot_groups(lines, SOURCE_DAY, hot_in=_pairs_per_day(lines, teams)) is None:
+        # No day of a source is too much for a task, so pairing, numbering and nesting share one shuffle.
+        seen = lines.join(teams, list(SOURCE_DAY))
+        shared = nest_lines(seen.where(has_arrived), (*team_key, "run_ids"), hot_in=sizes)
+    else:
+        seen = lookup(lines, teams.drop("run_ids"), SOURCE_DAY, spread=LINE_KEY, hot_in=lines)
+        parts = nest_lines(seen.where(has_arrived), team_key, hot_in=sizes)
+        shared = lookup(parts, teams, team_key, spread=["part_no"], hot_in=lines)
+    return shared.select(*REQUEST_KEY, "document_no", "part_no", LINES, F.explode("run_ids").alias("run_id"))
+
+
+def _pairs_per_day(lines: DataFrame, teams: DataFrame) -> DataFrame:
+    """For each date and source, its number of lines times its number of teams as `WEIGHT`."""
+    team_counts = teams.groupBy(*SOURCE_DAY).agg(F.count("*").alias("teams"))
+    counts = lines.groupBy(*SOURCE_DAY).count().join(team_counts, list(SOURCE_DAY), "left")
+    return counts.withColumn(WEIGHT, F.col("count") * F.coalesce("teams", F.lit(1)))

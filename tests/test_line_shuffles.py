@@ -46,3 +46,7 @@ def test_request_texts_are_planned_once(spark, midsize_data):
         texts = steps.request_texts(spark, midsize_data, part_lines=40)
         assert count(ITEM_SHUFFLE, "".join([*plans, plan_of(texts)])) == 1
         assert rows_of(texts) == expected
+
+
+def test_queued_runs_pair_and_nest_their_lines_in_one_shuffle(spark, midsize_data):
+    assert count(SOURCE_DAY_SHUFFLE, plans_of(spark, "process_run_queue", midsize_data)) == 0
