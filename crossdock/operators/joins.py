@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from crossdock.sources.scratch import materialize
 from crossdock.sources.sizes import broadcast_bytes, is_small, shuffle_partitions
@@ -17,6 +18,8 @@ SAMPLE_FRACTION = 0.01
 MOST_SALTED_KEYS = 1000
 POPULAR_SAMPLE_FRACTION = 0.05
 _POPULAR_KEY_BYTES = 40
+# A decimal of up to this many digits takes 8 bytes of a shuffled row, and a wider one 24.
+_COMPACT_DIGITS = 18
 
 
 def lookup(
@@ -63,8 +66,25 @@ def lookup_popular_first(
         return lookup(rows, table, [key], how, spread=spread, hot_in=hot_in)
     popular = F.broadcast(popular)
     frequent = rows.join(popular, key, "left_semi").join(F.broadcast(table.join(popular, key, "left_semi")), key, how)
-    rare = lookup(rows.join(popular, key, "left_anti"), table, [key], how, spread=spread, hot_in=hot_in)
-    return frequent.union(rare)
+    others, restored = _compact_decimals(rows.join(popular, key, "left_anti"), keep=[*spread, *table.columns])
+    rare = lookup(others, table, [key], how, spread=spread, hot_in=hot_in).withColumns(restored)
+    return frequent.union(rare.drop(*set(others.columns) - set(rows.columns)))
+
+
+def _compact_decimals(rows: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """`rows` with their wide decimals narrowed, except those in `keep`, and the expressions that restore them.
+
+    A value that needs all its digits goes into an extra column that is otherwise null. These columns come first,
+    where they are the same bytes in nearly every row and so compress to nothing.
+    """
+    narrowed, oversized, restored = {}, [], {}
+    for field in rows.schema:
+        name, kind = field.name, field.dataType
+        if name not in keep and isinstance(kind, DecimalType) and kind.scale <= _COMPACT_DIGITS < kind.precision:
+            narrowed[name] = F.col(name).try_cast(DecimalType(_COMPACT_DIGITS, kind.scale))
+            oversized.append(F.when(narrowed[name].isNull(), F.col(name)).alias(f"_wide_{name}"))
+            restored[name] = F.coalesce(F.col(name).cast(kind), f"_wide_{name}")
+    return rows.select(*oversized, "*").withColumns(narrowed), restored
 
 
 def _popular_keys(rows: DataFrame, key: str, room: int) -> DataFrame | None:

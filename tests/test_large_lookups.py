@@ -42,6 +42,19 @@ def test_lines_of_popular_items_are_joined_without_a_shuffle(spark, how):
         assert rows_of(joined) == rows_of(lines.join(items, "item_code", how))
 
 
+@pytest.mark.parametrize("how", JOINS)
+def test_quantities_are_shuffled_narrow_and_lose_no_digit(spark, how):
+    code = "string(IF(id % 2 = 0, id % 20, id)) AS item_code"
+    amounts = "'0.000001', '999999999999.999999', '1000000000000', '-9999999999999.999999', NULL"
+    quantity = f"CAST(array({amounts})[int(id % 5)] AS decimal(19, 6)) AS quantity"
+    lines = spark.range(6000).selectExpr("id AS receipt_id", "0 AS line_no", code, quantity)
+    items = spark.range(3000).selectExpr("id AS group_id", "string(id) AS item_code")
+    with session_settings(spark, MIDSIZE):
+        joined, plain = join_items(lines, items, how), lines.join(items, "item_code", how)
+        assert count(r"try_cast\(quantity#\d+ as decimal\(18,6\)\) AS quantity", plan_of(joined)) == 1
+        assert (joined.dtypes, rows_of(joined)) == (plain.dtypes, rows_of(plain))
+
+
 def test_no_more_popular_keys_are_chosen_than_there_is_room_for(spark):
     rows = spark.range(20_000).selectExpr("IF(id % 2 = 0, id % 10, id) AS key")
     assert rows_of(_popular_keys(rows, "key", 50)) == [(0,), (2,), (4,), (6,), (8,)]
