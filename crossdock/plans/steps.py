@@ -132,6 +132,10 @@ def _in_inner_packs(tables: Tables) -> DataFrame:
     return packs.round_to_inner_pack(allocations(tables, terms=item_terms(tables)))
 
 
+def _in_final_packs(tables: Tables) -> DataFrame:
+    return packs.promote_to_outer_pack(_in_inner_packs(tables)).select(*_ROUNDING_COLUMNS)
+
+
 def lines_in_inner_packs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each allocation rounded up to inner packs; 0 where it is not positive."""
     return _in_inner_packs(read_tables(spark, data_dir)).select(*_ROUNDING_COLUMNS)
@@ -139,12 +143,15 @@ def lines_in_inner_packs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_in_final_packs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each allocation after loose goods have been raised to outer packs."""
-    return packs.promote_to_outer_pack(_in_inner_packs(read_tables(spark, data_dir))).select(*_ROUNDING_COLUMNS)
+    return _in_final_packs(read_tables(spark, data_dir))
 
 
 def lines_with_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rounded lines that move something, at any warehouse."""
-    return packs.keep_positive_quantity(lines_in_final_packs(spark, data_dir), "allocated_units")
+    tables = read_tables(spark, data_dir)
+    # Percentages are positive, so a line that received nothing moves nothing and need not travel to its item.
+    received = tables.replace(receipt_lines=packs.keep_positive_quantity(tables.receipt_lines))
+    return packs.keep_positive_quantity(_in_final_packs(received), "allocated_units")
 
 
 def lines_per_route(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,10 @@ def test_the_plan_stays_in_the_jvm_and_reads_each_large_table_once(spark, any_si
     assert "loaded_at" not in scan_of(plan, "receipts")
 
 
+def test_lines_that_received_nothing_are_dropped_before_any_join(spark, as_if_large, midsize_data):
+    assert "GreaterThan(quantity,0" in scan_of(plan_of(steps.lines_with_quantity(spark, midsize_data)), "receipt_lines")
+
+
 def test_small_lookup_tables_leave_the_lines_unshuffled(spark, tiny_data):
     assert "SortMergeJoin" not in plan_of(plan_transfers(spark, tiny_data))
 
